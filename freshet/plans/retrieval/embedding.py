@@ -1,0 +1,77 @@
+"""Text embedding on the executors, with a model of the caller's choice."""
+
+import logging
+import sys
+from collections.abc import Callable, Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Tasks receive this module's code with them, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Takes whole texts and returns one vector for each. It may raise, and is then tried again.
+Model = Callable[[list[str]], Sequence[Sequence[float]]]
+
+ATTEMPTS = 3
+TEXTS_PER_CALL = 64
+HASHED_DIMENSIONS = 512
+
+
+def hashed_words(texts: list[str]) -> np.ndarray:
+    """The offline model: a text's words, weighted by the log of their count and hashed with signs.
+
+    Texts that share words point the same way. The last dimension is a small constant, so that no
+    text has the zero vector.
+    """
+    pieces = pc.split_pattern_regex(pc.utf8_lower(pa.array(texts, pa.large_string())), r"[^\pL\pN]+")
+    words = pc.list_flatten(pieces).dictionary_encode()
+    vocabulary = words.dictionary.to_numpy(zero_copy_only=False)
+    uses = pc.list_parent_indices(pieces).to_numpy() * len(vocabulary) + words.indices.to_numpy()
+    distinct_uses, counts = np.unique(uses, return_counts=True)
+    text, word = np.divmod(distinct_uses, len(vocabulary))
+
+    slot, is_negative = np.divmod(pd.util.hash_array(vocabulary, categorize=False), 2)
+    dimension = (slot % (HASHED_DIMENSIONS - 1)).astype(np.int64)
+    sign = np.where(is_negative, -1.0, 1.0) * (vocabulary != "")
+    vectors = np.zeros((len(texts), HASHED_DIMENSIONS))
+    np.add.at(vectors, (text, dimension[word]), sign[word] * (1 + np.log(counts)))
+    vectors[:, -1] = 0.01
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def embed(rows: DataFrame, text: str, model: Model = hashed_words) -> DataFrame:
+    """Replace the column `text` by its `embedding`; rows with a null or empty text drop.
+
+    Texts go to the model in groups. If a group fails, each of its texts gets its remaining
+    attempts alone, and one that fails all `ATTEMPTS` has a null embedding.
+    """
+    schema = rows.drop(text).withColumn("embedding", F.lit(None).cast("array<float>")).schema
+
+    def embed_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, TEXTS_PER_CALL):
+                group = batch.slice(start, TEXTS_PER_CALL)
+                vectors = _with_retries(model, group[text].to_pylist(), ATTEMPTS)
+                column = pa.array(vectors, pa.list_(pa.float32()))
+                yield group.drop_columns(text).append_column("embedding", column)
+
+    return rows.where(F.col(text) != "").mapInArrow(embed_batches, schema)
+
+
+def _with_retries(model: Model, texts: list[str], attempts: int) -> list[np.ndarray | None]:
+    try:
+        vectors = np.asarray(model(texts), dtype=np.float32)
+        if vectors.ndim != 2 or len(vectors) != len(texts) or not np.isfinite(vectors).all():
+            raise ValueError("The model did not return one finite vector per text")
+        return list(vectors)
+    except Exception as error:
+        logging.getLogger(__name__).warning("Embedding %d texts failed: %r", len(texts), error)
+    if attempts == 1:
+        return [None] * len(texts)
+    return [_with_retries(model, [text], attempts - 1)[0] for text in texts]

@@ -1,0 +1,28 @@
+"""Aggregates that Spark's own streaming state can keep, upserted into a stored table."""
+
+from abc import abstractmethod
+
+from pyspark.sql import DataFrame
+
+from freshet.sources.source import Source
+from freshet.streaming.batch import Batch
+from freshet.streaming.job import Job
+
+
+class AggregateJob(Job):
+    """A native streaming aggregate, for measures whose state has a fixed size per key.
+
+    Spark emits the keys that a batch changed, and they are upserted into the job's one keyed
+    table. Nothing stored is read back, so a batch costs the same however long the history is.
+    """
+
+    @abstractmethod
+    def aggregate(self, streams: Source) -> DataFrame:
+        """The streaming aggregate, with one row per key of the table."""
+
+    def inputs(self, streams: Source) -> dict[str, DataFrame]:
+        return {"changed": self.aggregate(streams)}
+
+    def update(self, batch: Batch) -> None:
+        (name,) = self.keyed_tables
+        batch.upsert(name, batch["changed"])
