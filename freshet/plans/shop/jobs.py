@@ -26,7 +26,8 @@ class TopSpendersJob(Job):
     def update(self, batch: Batch) -> None:
         for table in ("users", "sales"):
             batch.mirror(table, batch[table])
-        batch.accumulate("spending_totals", views.spending_totals(live_rows(batch.delta("sales"))))
+        spending = views.spending_totals(live_rows(batch.delta("sales")))
+        batch.accumulate("spending_totals", spending, finish=views.with_known_values)
         _rank_spenders(batch)
 
 
@@ -37,7 +38,6 @@ class ShopJob(Job):
         **TopSpendersJob.keyed_tables,
         "products": ("product_id",),
         "sales_summary": ("sale_id",),
-        "login_totals": WINDOW,
         "active_users": WINDOW,
         "quantity_totals": ("product_id", *WINDOW),
         "top_products": ("sales_rank",),
@@ -50,14 +50,14 @@ class ShopJob(Job):
         for table in ("users", "products", "sales"):
             batch.mirror(table, batch[table])
         sales, users = live_rows(batch.delta("sales")), live_rows(batch.delta("users"))
-        batch.accumulate("spending_totals", views.spending_totals(sales))
-        batch.accumulate("quantity_totals", views.quantity_totals(sales))
-        batch.accumulate("login_totals", views.login_totals(users))
+        spending, quantities = views.spending_totals(sales), views.quantity_totals(sales)
+        batch.accumulate("spending_totals", spending, finish=views.with_known_values)
+        batch.accumulate("quantity_totals", quantities, finish=views.with_known_values)
+        batch.accumulate("active_users", views.login_totals(users), finish=views.active_users)
 
         products = live_rows(batch.read("products"))
         self._summarise_sales(batch, products)
         batch.overwrite("top_products", views.top_products(batch.read("quantity_totals"), products))
-        batch.refresh("active_users", views.active_users, "login_totals")
         _rank_spenders(batch)
 
     @staticmethod

@@ -59,13 +59,18 @@ def spending_totals(sales: DataFrame) -> DataFrame:
     return sales.groupBy("user_id").agg(*_weighted_total(F.col("total_price"), MONEY))
 
 
+def with_known_values(totals: DataFrame) -> DataFrame:
+    """The quantity or spending totals that still have a value behind them."""
+    return totals.where(F.col("known_values") > 0)
+
+
 def top_products(
     totals: DataFrame, products: DataFrame, k: int = 5, per_minute: bool = False
 ) -> DataFrame:
     """The largest quantities sold within a minute by category and name, overall or per minute."""
     names = ("category", "product_name")
     sold = (
-        balanced_join(_known(totals), products.select("product_id", *names), ["product_id"])
+        balanced_join(with_known_values(totals), products.select("product_id", *names), ["product_id"])
         .groupBy(*names, *WINDOW)
         .agg(F.sum("total").alias("total_quantity_sold"))
     )
@@ -79,7 +84,7 @@ def top_spenders(
     """The users who have spent most, overall or per minute of their last login."""
     spenders = (
         tumble(users, "last_login", MINUTE)
-        .join(_known(totals), "user_id")
+        .join(with_known_values(totals), "user_id")
         .select("user_id", "username", "email", F.col("total").alias("total_spent"), *WINDOW)
     )
     return _leaders(spenders, [F.desc("total_spent"), "user_id"], k, "spend_rank", per_minute)
@@ -93,10 +98,6 @@ def _weighted_total(value: Column, total_type: str) -> list[Column]:
     ]
 
 
-def _known(totals: DataFrame) -> DataFrame:
-    return totals.where(F.col("known_values") > 0)
-
-
 def _leaders(rows: DataFrame, order: Order, k: int, rank: str, per_minute: bool) -> DataFrame:
     if per_minute:
         return top_k_per_group(rows, ["window_start"], order, k, rank).select(rank, *rows.columns)

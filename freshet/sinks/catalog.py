@@ -39,7 +39,8 @@ class CatalogTable:
             new_rows = without(new_rows, known.select(*keys))
         else:
             self._create(rows.schema, self.location)
-        new_rows.writeTo(self.name).append() if self._merges else self._insert(new_rows)
+        new_rows.write.format(self.table_format).mode("append").saveAsTable(self.name)
+        self.spark.catalog.refreshTable(self.name)
 
     def upsert(self, batch: int, rows: DataFrame, keys: Sequence[str], version: str) -> None:
         """Keep each key's row with the highest `version`; readers see all of a batch or none."""
@@ -55,9 +56,6 @@ class CatalogTable:
     def _create(self, schema: T.StructType, location: str) -> None:
         self.spark.catalog.createTable(self.name, location, self.table_format, schema)
 
-    def _insert(self, rows: DataFrame) -> None:
-        rows.write.format(self.table_format).mode("append").saveAsTable(self.name)
-
     def _merge(self, rows: DataFrame, keys: Sequence[str], version: str) -> None:
         if not self.spark.catalog.tableExists(self.name):
             self._create(rows.schema, self.location)

@@ -5,10 +5,14 @@ import time
 from collections.abc import Iterator
 from pathlib import Path
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
 from freshet import build_session
+from freshet.sources.schemas import TABLES
+from tests.support import roughen
 
 
 @pytest.fixture(scope="session")
@@ -33,3 +37,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def untidy_data(data_root: Path, tmp_path_factory: pytest.TempPathFactory) -> Path:
+    """The medium-sized tables, shuffled, with repeated rows and rows full of nulls added."""
+    folder, random = tmp_path_factory.mktemp("untidy"), np.random.default_rng(7)
+    for table in TABLES:
+        rows = pq.read_table(data_root / "sf0.01" / f"{table}.parquet")
+        pq.write_table(roughen(rows, random), folder / f"{table}.parquet")
+    return folder

@@ -9,7 +9,9 @@ from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -19,6 +21,9 @@ from freshet.sources.schemas import TABLES
 
 START = datetime(2024, 3, 12, 9)
 
+_NEVER_NULL = {"feed", "topic", "ingested_at", "committed_at", "op", "row_id", "table_name"}
+_IDENTIFYING = {"seq", "message_id", "doc_id", "vec_id"}
+
 
 def at(seconds: float = 0, **more: float) -> datetime:
     """A time relative to 09:00 UTC, one hour before the default clock."""
@@ -48,6 +53,21 @@ def messages(topic: str, payloads: Iterable[Mapping | str | None], first_id: int
     ]
 
 
+def roughen(rows: pa.Table, random: np.random.Generator) -> pa.Table:
+    """`rows` shuffled, plus copies of a tenth of them in which any value may have become null."""
+    copies = rows.take(random.choice(len(rows), len(rows) // 10))
+    columns = []
+    for name, values in zip(copies.column_names, copies.columns):
+        if name in _IDENTIFYING:
+            values = pa.array(pc.max(rows[name]).as_py() + 1 + np.arange(len(copies)))
+        elif name not in _NEVER_NULL:
+            lost = random.random(len(copies)) < 0.1
+            values = values.take(pa.array(np.arange(len(copies)), mask=lost))
+        columns.append(values)
+    both = pa.concat_tables([rows, pa.table(columns, schema=rows.schema)])
+    return both.take(random.permutation(len(both)))
+
+
 def statement_for(query_name: str) -> str | None:
     """The DuckDB statement that stands beside a query, if it has one."""
     domain, name = query_name.split(".")
@@ -76,7 +96,7 @@ def assert_rows(actual: DataFrame, expected: DataFrame | pa.Table | Iterable) ->
     """The same rows in any order; doubles may differ by summation error."""
     found, wanted = rows_of(actual), rows_of(expected)
     differing = [(one, other) for one, other in zip(found, wanted) if not _close(one, other)]
-    assert (len(found), differing[:3]) == (len(wanted), [])
+    assert len(found) == len(wanted) and not differing, (len(found), len(wanted), differing[:3])
 
 
 def assert_matches_sql(actual: DataFrame, statement: str, folder: Path) -> int:
