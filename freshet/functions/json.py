@@ -5,105 +5,127 @@ from a broken message. Here a payload is accepted only if it is exactly one JSON
 field that does not hold its declared type is null without harming its neighbours.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from freshet.functions.time import ISO_FORMAT, parse_time
 
+MESSAGE_FORMAT = {
+    "ignoreNullFields": "false",
+    "timestampFormat": ISO_FORMAT + "XXX",
+    "timestampNTZFormat": ISO_FORMAT,
+}
+
 _STRICT_SYNTAX = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "broken",
 }
 
-MESSAGE_FORMAT = {
-    "ignoreNullFields": "false",
-    "timestampFormat": ISO_FORMAT + "XXX",
-    "timestampNTZFormat": ISO_FORMAT,
+# The kinds of variant that each declared type accepts.
+_ACCEPTED_KINDS = {
+    T.IntegerType: "BIGINT",
+    T.LongType: "BIGINT",
+    T.DoubleType: "BIGINT|DECIMAL|DOUBLE",
+    T.BooleanType: "BOOLEAN",
 }
 
-_WRITTEN_AS_TEXT = (T.StringType, T.TimestampType)
+
+def parse_value(payload: Column, value_type: str) -> Column:
+    """The one JSON value that `payload` is; null if any part of it does not fit `value_type`."""
+    # The end of this envelope is reached only if the value is complete and nothing trails it.
+    text = F.concat(F.lit('{"items":['), payload, F.lit(',null],"closed":true}'))
+    envelope = f"items array<{value_type}>, closed boolean, broken string"
+    return _apply(
+        "e -> IF(e.broken IS NULL AND e.closed AND size(e.items) = 2, e.items[0], NULL)",
+        F.from_json(text, envelope, _STRICT_SYNTAX),
+    )
 
 
-def parse_enclosed(payload: Column, value_type: T.DataType) -> Column:
-    """Parse `payload` inside an envelope whose end is reached only if nothing trails the value.
+def parse_object(payload: Column, schema: T.StructType) -> Column:
+    """The fields of `payload` as a struct, or null unless it is one JSON object.
 
-    Pass the result to `enclosed_value`.
+    Most payloads fit their schema and are parsed straight into it. Only the others are parsed a
+    second time, into fields that accept any value and are then checked one by one. A string field
+    takes any value, as its JSON text; a quoted number is not a number. Times stay text until
+    `object_fields`, so a query converts only those that it uses.
     """
-    envelope = (
-        T.StructType()
-        .add("items", T.ArrayType(value_type))
-        .add("closed", T.BooleanType())
-        .add("broken", T.StringType())
-    )
-    text = F.concat(F.lit('{"items":['), payload, F.lit(',null],"closed":true}'))
-    return F.from_json(text, envelope, _STRICT_SYNTAX)
+    fitting = parse_value(payload, _layout(schema, _declared_type))
+    lenient = parse_value(payload, _struct_of(schema, _any_value))
+    return F.coalesce(fitting, _apply(f"object -> {_checked('object', schema, top=True)}", lenient))
 
 
-def enclosed_value(envelope: Column) -> Column:
-    """The value from `parse_enclosed`, or null unless the payload was one complete value."""
-    whole = envelope["broken"].isNull() & envelope["closed"] & (F.size(envelope["items"]) == 2)
-    return F.when(whole, F.get(envelope["items"], 0))
+def object_fields(parsed: Column, schema: T.StructType) -> list[Column]:
+    """The fields from `parse_object` as columns; times inside lists and objects stay text."""
+    columns = []
+    for field in schema:
+        value = parsed[field.name]
+        is_time = isinstance(field.dataType, T.TimestampType)
+        columns.append((parse_time(value) if is_time else value).alias(field.name))
+    return columns
 
 
-def untyped(schema: T.StructType) -> T.StructType:
-    """A schema with the same fields that accepts any JSON value in each; see `typed`."""
-    return T.StructType(
-        [
-            T.StructField(
-                field.name,
-                T.StringType() if isinstance(field.dataType, _WRITTEN_AS_TEXT) else T.VariantType(),
-            )
-            for field in schema
-        ]
-    )
+def to_message(row: Column) -> Column:
+    """A struct as JSON text that keeps nulls and microseconds."""
+    return F.to_json(row, MESSAGE_FORMAT)
 
 
-def typed(value: Column, declared: T.DataType) -> Column:
-    """A field parsed with an `untyped` schema as its declared type, or null if it holds another.
+def quoted(name: str) -> str:
+    """A column or field of exactly that name, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
 
-    A string field takes any value, as its JSON text. A quoted number is not a number.
-    """
-    if isinstance(declared, (T.ArrayType, T.StructType)):
-        value = value.try_cast(_layout(declared))
-    return _typed_leaves(value, declared)
 
+def _apply(sql_lambda: str, value: Column) -> Column:
+    """The lambda's result for `value`, which is computed once however often it is used."""
+    return F.get(F.call_function("transform", F.array(value), F.expr(sql_lambda)), 0)
 
-def is_number(value: Column) -> Column:
-    """Whether a variant holds a JSON number."""
-    return F.substring_index(F.schema_of_variant(value), "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
 
+def _is_text(declared: T.DataType) -> bool:
+    return isinstance(declared, (T.StringType, T.TimestampType))
 
-def to_message(row: Column) -> Column:
-    """A struct as JSON text that keeps nulls and microseconds."""
-    return F.to_json(row, MESSAGE_FORMAT)
 
+def _declared_type(leaf: T.DataType) -> str:
+    return "string" if _is_text(leaf) else leaf.simpleString()
 
-def _layout(declared: T.DataType) -> T.DataType:
-    """The lists and objects of `declared`, with leaves that accept any value."""
-    if isinstance(declared, T.ArrayType):
-        return T.ArrayType(_layout(declared.elementType))
-    if isinstance(declared, T.StructType):
-        return T.StructType([T.StructField(f.name, _layout(f.dataType)) for f in declared])
-    return T.StringType() if isinstance(declared, _WRITTEN_AS_TEXT) else T.VariantType()
+
+def _any_value(declared: T.DataType) -> str:
+    return "string" if _is_text(declared) else "variant"
+
+
+def _struct_of(declared: T.StructType, field_type: Callable[[T.DataType], str]) -> str:
+    fields = ", ".join(f"{quoted(field.name)} {field_type(field.dataType)}" for field in declared)
+    return f"struct<{fields}>"
+
+
+def _layout(declared: T.DataType, leaf_type: Callable[[T.DataType], str]) -> str:
+    """The lists and objects of `declared`, with `leaf_type` for each plain value in them."""
+    match declared:
+        case T.ArrayType():
+            return f"array<{_layout(declared.elementType, leaf_type)}>"
+        case T.StructType():
+            return _struct_of(declared, lambda inner: _layout(inner, leaf_type))
+    return leaf_type(declared)
 
 
-def _typed_leaves(value: Column, declared: T.DataType) -> Column:
+def _checked(value: str, declared: T.DataType, top: bool = False) -> str:
+    """SQL for a leniently parsed `value` as `declared`, with null wherever it holds other types."""
     match declared:
-        case T.StringType() | T.VariantType():
+        case T.StringType() | T.TimestampType() | T.VariantType():
             return value
-        case T.TimestampType():
-            return parse_time(value)
-        case T.IntegerType() | T.LongType():
-            return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(declared))
-        case T.DoubleType() | T.DecimalType():
-            return F.when(is_number(value), value.try_cast(declared))
-        case T.BooleanType():
-            return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast(declared))
         case T.ArrayType():
-            return F.transform(value, lambda item: _typed_leaves(item, declared.elementType))
+            return f"transform({value}, item -> {_checked('item', declared.elementType)})"
         case T.StructType():
-            fields = [_typed_leaves(value[f.name], f.dataType).alias(f.name) for f in declared]
-            return F.when(value.isNotNull(), F.struct(*fields))
-    raise TypeError(f"JSON fields cannot be declared as {declared.simpleString()}")
+            fields = []
+            for field in declared:
+                inner = f"{value}.{quoted(field.name)}"
+                if top and isinstance(field.dataType, (T.ArrayType, T.StructType)):
+                    inner = f"try_cast({inner} AS {_layout(field.dataType, _any_value)})"
+                fields.append(f"{_checked(inner, field.dataType)} AS {quoted(field.name)}")
+            return f"IF({value} IS NULL, NULL, struct({', '.join(fields)}))"
+    if type(declared) not in _ACCEPTED_KINDS:
+        raise TypeError(f"JSON fields cannot be declared as {declared.simpleString()}")
+    fits = f"schema_of_variant({value}) RLIKE '^({_ACCEPTED_KINDS[type(declared)]})'"
+    return f"IF({fits}, try_cast({value} AS {declared.simpleString()}), NULL)"

@@ -40,6 +40,15 @@ def rounded_quotient(dividend: Column, divisor: Column) -> Column:
     return sign * truncated_quotient(top * 2 + bottom, bottom * 2)
 
 
+def rounded_mean_price(total: Column, count: Column) -> Column:
+    """The mean of prices in whole cents, halves away from zero; null without prices.
+
+    The quotient keeps ten digits below the cent, which settles the rounding of any mean of fewer
+    than ten billion prices.
+    """
+    return F.round(F.try_divide(total.cast("decimal(28,2)"), count), 2).cast(PRICE)
+
+
 def rounded_sample_deviation(count: Column, total: Column, squares: Column) -> Column:
     """The integer nearest to the sample standard deviation of integers; null below two values.
 

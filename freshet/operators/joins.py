@@ -130,7 +130,8 @@ def asof_join(
     )
 
     newest = F.last("_match", ignorenulls=True)
-    earlier = Window.partitionBy(*keys).orderBy("_period").rowsBetween(Window.unboundedPreceding, -1)
+    periods = Window.partitionBy(*keys).orderBy("_period")
+    earlier = periods.rowsBetween(Window.unboundedPreceding, -1)
     carried_in = latest_per_key(instants, [*keys, "_period"], "_match").select(
         *keys, "_period", newest.over(earlier).alias("_match")
     )

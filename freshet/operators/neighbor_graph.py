@@ -24,6 +24,9 @@ from freshet.session import checkpointed
 Pivots = dict[int, np.ndarray]
 
 HOME_CELLS = 4
+FEWEST_CELLS = 32
+# Sending a query to a cell costs about as much as comparing it with this many vectors there.
+CELL_ROWS = 4096
 CALIBRATION_QUERIES = 256
 # The pivots are broadcast, so they hold at most this many numbers (128 MB).
 PIVOT_VALUES = 2**24
@@ -65,7 +68,8 @@ def _sample(vectors: DataFrame, size: int, purpose: str) -> DataFrame:
 
 def _choose_pivots(vectors: DataFrame) -> Pivots:
     count, longest = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
-    wanted = min(2 * math.isqrt(count), PIVOT_VALUES // (longest or 1))
+    worthwhile = max(count * HOME_CELLS // CELL_ROWS, FEWEST_CELLS)
+    wanted = min(worthwhile, 2 * math.isqrt(count), PIVOT_VALUES // (longest or 1))
     sample = by_length(_sample(vectors, wanted, "pivots").toArrow())
     return {length: units for length, (_, units) in sample.items()}
 

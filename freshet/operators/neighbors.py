@@ -23,9 +23,9 @@ TILE_ROWS = 8192
 def usable(vectors: DataFrame) -> DataFrame:
     """The rows whose vector has a direction."""
     largest = F.greatest(F.array_max("vector"), -F.array_min("vector"))
-    # Nulls sort first, and NaN counts as greater than infinity.
-    has_no_null = F.get(F.sort_array("vector"), 0).isNotNull()
-    return vectors.where((largest > 0) & (largest < float("inf")) & has_no_null)
+    # The search for NaN gives null, not false, in a vector with a null element.
+    is_numeric = ~F.array_contains("vector", F.lit(float("nan")).cast("float"))
+    return vectors.where(is_numeric & (largest > 0) & (largest < float("inf")))
 
 
 def nearest(

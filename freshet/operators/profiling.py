@@ -1,26 +1,19 @@
-"""Descriptions of unfamiliar data: column statistics of tables, and fields of JSON topics."""
+"""Column statistics of an unfamiliar table."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from freshet.functions.json import enclosed_value, parse_enclosed
-from freshet.functions.time import parse_time
-from freshet.operators.joins import balanced_join
+from freshet.functions.json import quoted
 
 PROFILE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
-def quoted(name: str) -> Column:
-    """The column of exactly that name, whatever characters it holds."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def profile_table(rows: DataFrame) -> DataFrame:
     """Row count, nulls, least and greatest value of each column of a flat table, in one scan."""
 
     def describe(field: T.StructField) -> Column:
-        values = quoted(field.name)
+        values = F.col(quoted(field.name))
         return F.struct(
             F.lit(field.name).alias("column_name"),
             F.count("*").alias("row_count"),
@@ -33,83 +26,6 @@ def profile_table(rows: DataFrame) -> DataFrame:
     return rows.agg(columns.alias("columns")).select(F.inline("columns"))
 
 
-def infer_fields(messages: DataFrame) -> DataFrame:
-    """The top-level fields of each topic and their types, judged from all of its JSON objects.
-
-    A field's type is its most frequent kind of value, ties going to the alphabetically first.
-    Whole numbers count as `decimal` in a field that has any fraction, and a field that is always
-    null is a `string`. The counts say how far a table of these types would fit the topic.
-    """
-    return describe_fields(count_kinds(messages))
-
-
-def count_kinds(messages: DataFrame) -> DataFrame:
-    """Per topic, field and kind of value: its `values`, and the `objects` that start with one.
-
-    Empty objects are counted under a null field name.
-    """
-    envelope = parse_enclosed(F.col("payload"), T.VariantType())
-    fields = enclosed_value(F.col("envelope")).try_cast("map<string,variant>")
-    return (
-        messages.select("topic", "payload", F.explode(F.array(envelope)).alias("envelope"))
-        .select("topic", "payload", F.explode(F.array(fields)).alias("fields"))
-        .where(F.col("fields").isNotNull())
-        .select("topic", "payload", F.posexplode_outer("fields").alias("at", "field_name", "value"))
-        .withColumn("stored_as", F.schema_of_variant("value"))
-        .groupBy("topic", "field_name", _kind().alias("kind"))
-        .agg(
-            F.count("*").alias("values"),
-            F.count_if(F.coalesce("at", F.lit(0)) == 0).alias("objects"),
-        )
-    )
-
-
-def describe_fields(kind_counts: DataFrame) -> DataFrame:
-    """Turn the output of `count_kinds` into that of `infer_fields`."""
-    field = ("topic", "field_name")
-    kind, values = F.col("kind"), F.col("values")
-    has_fractions = F.bool_or(kind == "decimal").over(Window.partitionBy(*field))
-    known = F.when(kind.isNotNull(), values).otherwise(0)
-    commonest = F.min(F.when(kind.isNotNull(), F.struct(-values, kind)))["kind"]
-    fields = (
-        kind_counts.where(F.col("field_name").isNotNull())
-        .withColumn("kind", F.when((kind == "bigint") & has_fractions, "decimal").otherwise(kind))
-        .groupBy(*field, "kind")
-        .agg(F.sum(values).alias("values"))
-        .groupBy(*field)
-        .agg(
-            F.coalesce(commonest, F.lit("string")).alias("inferred_type"),
-            F.sum(values).alias("present_count"),
-            F.sum(values - known).alias("null_count"),
-            (F.sum(known) - F.max(known)).alias("mismatch_count"),
-        )
-    )
-    sizes = kind_counts.groupBy("topic").agg(F.sum("objects").alias("topic_rows"))
-    return balanced_join(fields, sizes, ["topic"])
-
-
-def _kind() -> Column:
-    stored_as, value = F.col("stored_as"), F.col("value")
-    is_time = parse_time(value.try_cast("string")).isNotNull()
-    return (
-        F.when(stored_as.isNull() | (stored_as == "VOID"), None)
-        .when(stored_as == "STRING", F.when(is_time, "timestamp").otherwise("string"))
-        .when(stored_as == "BIGINT", "bigint")
-        .when(stored_as == "BOOLEAN", "boolean")
-        .when(stored_as.startswith("ARRAY"), "array")
-        .when(stored_as.startswith("OBJECT"), "object")
-        .when((F.abs(value.try_cast("double")) >= 2.0**63) & _written_whole(), "bigint")
-        .otherwise("decimal")
-    )
-
-
-def _written_whole() -> Column:
-    """Whether the field's text is all digits, which a variant forgets beyond 64 bits."""
-    entries = F.map_entries(F.from_json("payload", "map<string,string>"))
-    own = F.filter(entries, lambda entry: entry["key"] == F.col("field_name"))
-    return F.try_element_at(own, F.lit(-1))["value"].rlike(r"^-?\d+$")
-
-
 def _as_text(value: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):
         return F.date_format(value, PROFILE_TIME_FORMAT)

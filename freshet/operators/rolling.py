@@ -1,8 +1,11 @@
 """Exact aggregates over sliding time frames, in linear time and bounded groups.
 
-A `RANGE BETWEEN` window sorts a whole key in one task and aggregates every frame afresh, which is
-quadratic for a dense key. Here rows first collapse to distinct instants, and time is cut into
-slices that divide the frame's span. A frame then consists of
+A `RANGE BETWEEN` window sorts a whole key in one task and aggregates every frame afresh. That is
+the cheapest plan for a key with few rows, and quadratic for a busy one. So the keys are counted
+first, and only the quiet ones go through such a window.
+
+A busy key's rows collapse to distinct instants, and time is cut into slices that divide the
+frame's span. A frame then consists of
 
 * the head of the row's own slice, up to the row's offset in it,
 * the tail of the slice one span earlier, from that same offset on, and
@@ -16,17 +19,29 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from itertools import chain, count
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freshet.functions.numbers import floor_quotient
-from freshet.functions.time import micros
+from freshet.functions.time import NO_TIME, micros
 from freshet.operators.joins import balanced_join, with_values
 
+# Up to this many rows per key, aggregating each frame afresh costs less than slicing.
+QUIET_ROWS = 4096
+# The busy keys are broadcast only while there are at most this many; beyond, all keys are sliced.
+LISTED_KEYS = 100_000
 LONGEST_SLICE = timedelta(seconds=10)
 
 
+class Frame(NamedTuple):
+    """The time from `before` a row through `after` it, both ends included."""
+
+    before: timedelta
+    after: timedelta = NO_TIME
+
+
 @dataclass(frozen=True)
 class Measure:
     """An aggregate that skips nulls and whose partial results can be aggregated again."""
@@ -41,12 +56,8 @@ def sum_of(value: Column) -> Measure:
 
 
 def count_of(value: Column) -> Measure:
-    """The number of non-null values, which is 0 for an empty frame."""
-    return Measure(
-        value.isNotNull().cast("bigint"),
-        F.sum,
-        lambda one, other: F.coalesce(one + other, one, other, F.lit(0)),
-    )
+    """The number of non-null values."""
+    return sum_of(value.isNotNull().cast("bigint"))
 
 
 def min_of(value: Column) -> Measure:
@@ -61,58 +72,68 @@ Measures = Mapping[str, Measure]
 
 
 def rolling(
-    rows: DataFrame, keys: Sequence[str], time: str, frames: Mapping[timedelta, Measures]
-) -> DataFrame:
-    """For each span in `frames`, add its measures over the key's rows of that span up to the row.
-
-    Both ends are included, so rows with equal times get equal values. Rows lacking a key or a
-    time drop.
-    """
-    result = located = _located(rows, keys, time)
-    for span, measures in frames.items():
-        totals = _trailing_totals(_values(located, keys, measures), keys, micros(span), measures)
-        result = balanced_join(result, totals, [*keys, "_at"])
-    return result.select(*rows.columns, *chain.from_iterable(frames.values()))
-
-
-def band_totals(
-    probes: DataFrame,
-    events: DataFrame,
+    rows: DataFrame,
     keys: Sequence[str],
     time: str,
-    before: timedelta,
-    after: timedelta,
-    measures: Measures,
+    frames: Mapping[Frame, Measures],
+    quiet_rows: int = QUIET_ROWS,
+    listed_keys: int = LISTED_KEYS,
 ) -> DataFrame:
-    """Add to each probe `measures` over its key's events from `before` it through `after` it.
+    """Add to each row the measures of each of `frames`, over its key's rows in that frame.
 
-    This is an interval join followed by an aggregate, without ever forming the pairs. Probes
-    lacking a key or a time drop.
+    Rows with equal times get equal values, and rows lacking a key or a time drop. Calling this
+    runs one job, which counts the rows per key.
     """
-    band_ends = _located(probes, keys, time, delay=after)
-    points = _values(_located(events, keys, time), keys, measures).unionByName(
-        band_ends.select(*keys, "_at"), allowMissingColumns=True
-    )
-    totals = _trailing_totals(points, keys, micros(before + after), measures)
-    return balanced_join(band_ends, totals, [*keys, "_at"]).select(*probes.columns, *measures)
-
-
-def _located(
-    rows: DataFrame, keys: Sequence[str], time: str, delay: timedelta = timedelta(0)
+    if any(min(frame) < NO_TIME or max(frame) == NO_TIME for frame in frames):
+        raise ValueError("A frame must hold its own row and span a positive time")
+    located = with_values(rows, *keys, time).withColumn("_at", F.unix_micros(time))
+    sizes = located.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    busy = sizes.where(F.col("_rows") > quiet_rows).select(*keys).limit(listed_keys + 1).toArrow()
+
+    if not busy.num_rows:
+        framed = _by_window(located, keys, frames)
+    elif busy.num_rows > listed_keys:
+        framed = _by_slices(located, keys, frames)
+    else:
+        listed = F.broadcast(rows.sparkSession.createDataFrame(busy))
+        quiet, crowded = (located.join(listed, list(keys), how) for how in ("anti", "semi"))
+        framed = _by_window(quiet, keys, frames).unionByName(_by_slices(crowded, keys, frames))
+    return framed.select(*rows.columns, *chain.from_iterable(frames.values()))
+
+
+def _by_window(
+    located: DataFrame, keys: Sequence[str], frames: Mapping[Frame, Measures]
 ) -> DataFrame:
-    return with_values(rows, *keys, time).withColumn("_at", F.unix_micros(time) + micros(delay))
+    in_time_order = Window.partitionBy(*keys).orderBy("_at")
+    columns = {}
+    for frame, measures in frames.items():
+        reach = in_time_order.rangeBetween(-micros(frame.before), micros(frame.after))
+        columns |= {name: m.aggregate(m.value).over(reach) for name, m in measures.items()}
+    return located.withColumns(columns)
 
 
-def _values(located: DataFrame, keys: Sequence[str], measures: Measures) -> DataFrame:
-    return located.select(*keys, "_at", *(m.value.alias(name) for name, m in measures.items()))
+def _by_slices(
+    located: DataFrame, keys: Sequence[str], frames: Mapping[Frame, Measures]
+) -> DataFrame:
+    framed = located
+    for frame, measures in frames.items():
+        lead = micros(frame.after)
+        values = (measure.value.alias(name) for name, measure in measures.items())
+        points = located.select(*keys, "_at", *values)
+        if lead:
+            # A frame that looks ahead is the trailing frame of an empty point at its end.
+            ends = located.select(*keys, (F.col("_at") + lead).alias("_at"))
+            points = points.unionByName(ends, allowMissingColumns=True)
+        totals = _trailing_totals(points, keys, micros(frame.before) + lead, measures)
+        per_instant = totals.withColumn("_at", F.col("_at") - lead)
+        framed = balanced_join(framed, per_instant, [*keys, "_at"])
+    return framed
 
 
 def _trailing_totals(
     points: DataFrame, keys: Sequence[str], span: int, measures: Measures
 ) -> DataFrame:
     """One row per key and distinct `_at`, with the measures over `[_at - span, _at]`."""
-    if span <= 0:
-        raise ValueError("A frame must span a positive time")
     slices = next(n for n in count(-(-span // micros(LONGEST_SLICE))) if span % n == 0)
     width = span // slices
     totals = [measure.aggregate(name).alias(name) for name, measure in measures.items()]

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from freshet.functions.time import HOUR
 from freshet.plans.airline import views
 from freshet.sinks.outbox import from_messages
-from freshet.sources.messages import accepted
 from freshet.streaming.batch import Batch
 from freshet.streaming.job import ClockedJob, TopicJob
 
@@ -29,8 +28,8 @@ class CheckinNotificationJob(TopicJob, ClockedJob):
     outboxes = ("notifications",)
 
     def update(self, batch: Batch) -> None:
-        batch.append("passengers", accepted(batch["passengers"]))
-        self.quarantine(batch)
+        batch.append("passengers", batch["passengers"])
+        batch.append("quarantine", batch["rejected"])
         then, now = self.clock(batch)
         candidates = batch.written("passengers") if now == then else batch.read("passengers")
         due = views.due_passengers(candidates, now, self.departs_after, self.departs_by)
@@ -55,9 +54,9 @@ class MealShortageJob(TopicJob):
     outboxes = ("shortage_alerts",)
 
     def update(self, batch: Batch) -> None:
-        batch.accumulate("checkin_counts", views.checkin_counts(accepted(batch["checkins"])))
-        batch.accumulate("meal_reports", views.meal_reports(accepted(batch["meals"])))
-        self.quarantine(batch)
+        batch.accumulate("checkin_counts", views.checkin_counts(batch["checkins"]))
+        batch.accumulate("meal_reports", views.meal_reports(batch["meals"]))
+        batch.append("quarantine", batch["rejected"])
         batch.refresh("meal_status", views.meal_status, "checkin_counts", "meal_reports")
         batch.append("shortage_alerts", views.shortages(batch.revised("meal_status")))
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from freshet.plans.betting import views
+from freshet.sources.inputs import feeds
 from freshet.sources.source import Source
 from freshet.streaming.aggregate import AggregateJob
 from freshet.streaming.batch import Batch
@@ -14,6 +15,7 @@ USER = ("user_id",)
 class PositionRiskJob(Job):
     """Value every betting position at its latest market price, and grade its risk."""
 
+    inputs = feeds("betting_feed", "position", "price")
     append_tables = ("positions", "prices")
     keyed_tables = {
         "latest_price": views.POSITION,
@@ -23,9 +25,6 @@ class PositionRiskJob(Job):
         "risk_level_summary": ("risk_level",),
     }
 
-    def inputs(self, streams: Source) -> dict[str, DataFrame]:
-        return {name: streams.feed("betting_feed", name) for name in ("position", "price")}
-
     def update(self, batch: Batch) -> None:
         batch.append("positions", batch["position"])
         batch.append("prices", batch["price"])
@@ -42,12 +41,10 @@ class PositionRiskJob(Job):
 class BettingBehaviorJob(Job):
     """Keep a current list of the bettors whose exposure is high and who lose on average."""
 
+    inputs = feeds("betting_feed", "profile", "bet", "position")
     append_tables = ("profiles",)
     keyed_tables = {"betting_patterns": USER, "exposure": USER, "high_risk_users": USER}
 
-    def inputs(self, streams: Source) -> dict[str, DataFrame]:
-        return {name: streams.feed("betting_feed", name) for name in ("profile", "bet", "position")}
-
     def update(self, batch: Batch) -> None:
         batch.append("profiles", batch["profile"])
         batch.accumulate(

@@ -1,10 +1,8 @@
 """The streaming job that bills households."""
 
-from pyspark.sql import DataFrame
-
 from freshet.operators.changes import live_rows
 from freshet.plans.energy import views
-from freshet.sources.source import Source
+from freshet.sources.inputs import changes, table
 from freshet.streaming.batch import Batch
 from freshet.streaming.job import Job
 
@@ -15,6 +13,7 @@ class EnergyBillingJob(Job):
     A change of plan bills all of the meter's months anew and removes the former plan's bills.
     """
 
+    inputs = {"readings": table("meter_readings"), "customers": changes("customers")}
     keyed_tables = {
         "customers": ("customer_id",),
         "window_totals": views.METER_WINDOW,
@@ -23,12 +22,6 @@ class EnergyBillingJob(Job):
         "bills": ("meter_id",),
     }
 
-    def inputs(self, streams: Source) -> dict[str, DataFrame]:
-        return {
-            "readings": streams.table("meter_readings"),
-            "customers": streams.changes("customers"),
-        }
-
     def update(self, batch: Batch) -> None:
         batch.mirror("customers", batch["customers"])
         batch.accumulate("window_totals", views.window_totals(batch["readings"]))

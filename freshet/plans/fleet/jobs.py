@@ -1,11 +1,8 @@
 """The streaming job that joins a fleet's seven topics."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from freshet.plans.fleet import views
-from freshet.sinks.folders import visible
-from freshet.sources.messages import accepted
 from freshet.streaming.batch import Batch
 from freshet.streaming.job import TopicJob
 
@@ -21,22 +18,17 @@ class FleetJoinJob(TopicJob):
     append_tables = (*views.PARTS, "combinations", "quarantine")
 
     def update(self, batch: Batch) -> None:
-        arrivals = {topic: f"_{topic}_batch" for topic in self.topics}
-        for topic, columns in views.PARTS.items():
-            part = accepted(batch[topic]).selectExpr(*columns)
-            batch.append(topic, part.withColumn(arrivals[topic], F.lit(batch.number)))
-        self.quarantine(batch)
-
-        wide = views.combinations(self._parts_with_news(batch))
-        completed_now = wide.where(F.greatest(*arrivals.values()) == batch.number)
-        batch.append("combinations", visible(completed_now))
-
-    def _parts_with_news(self, batch: Batch) -> dict[str, DataFrame]:
+        for topic in self.topics:
+            batch.append(topic, views.numbered_part(topic, batch[topic], batch.number))
+        batch.append("quarantine", batch["rejected"])
+        completed = views.combinations(self._parts_with_news(batch), since=batch.number)
+        batch.append("combinations", completed)
+
+    @staticmethod
+    def _parts_with_news(batch: Batch) -> dict[str, DataFrame]:
         """The stored messages of the trucks that have a new message or ship to a new warehouse."""
-        by_truck = [topic for topic in self.topics if topic != "warehouses"]
         new_places = batch.touched(["warehouse_location"], "warehouses")
-        trucks = batch.scope(
-            views.TRUCK, batch.previous("shipments", new_places), *map(batch.written, by_truck)
-        )
-        parts = {topic: batch.read(topic, trucks) for topic in by_truck}
+        redirected = batch.previous("shipments", new_places)
+        trucks = batch.scope(views.TRUCK, redirected, *map(batch.written, views.BY_TRUCK))
+        parts = {topic: batch.read(topic, trucks) for topic in views.BY_TRUCK}
         return parts | {"warehouses": batch.read("warehouses")}

@@ -13,7 +13,7 @@ def fleet_combinations(spark: SparkSession, folder: str) -> DataFrame:
 
 def fleet_overview(spark: SparkSession, folder: str) -> DataFrame:
     """Each truck's load, fuel and maintenance cost, with its routes and who drives them."""
-    topic = Source(spark, folder).topic
-    trucks = topic("trucks")
-    figures = views.truck_figures(trucks, topic("shipments"), topic("fuel"), topic("maintenance"))
-    return views.fleet_overview(figures, trucks, topic("routes"), topic("drivers"))
+    names = ("trucks", "shipments", "fuel", "maintenance", "routes", "drivers")
+    trucks, shipments, fuel, maintenance, routes, drivers = Source(spark, folder).topics(*names)
+    figures = views.truck_figures(trucks, shipments, fuel, maintenance)
+    return views.fleet_overview(figures, trucks, routes, drivers)

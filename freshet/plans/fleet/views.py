@@ -2,12 +2,14 @@
 
 from collections.abc import Mapping
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freshet.functions.numbers import MONEY, exact, from_cents, rounded_quotient
 from freshet.operators.joins import balanced_join, collapse_copies
+from freshet.session import checkpointed
 
 TRUCK = ("truck_id",)
 
@@ -24,21 +26,35 @@ PARTS = {
     "fuel": ("truck_id", "fuel_log_id", "fuel_date", "liters_filled"),
     "maintenance": ("truck_id", "maintenance_id", "maintenance_date", "cost_usd"),
 }
+BY_TRUCK = tuple(topic for topic in PARTS if topic != "warehouses")
 
 
-def combinations(parts: Mapping[str, DataFrame]) -> DataFrame:
-    """Every combination of one row from each of the `PARTS` that belong to the same truck.
+def numbered_part(topic: str, messages: DataFrame, arrival: int = 0) -> DataFrame:
+    """A topic's columns of the wide table, with the number of the delivery that brought them."""
+    return messages.selectExpr(*PARTS[topic]).withColumn("_arrival", F.lit(arrival))
 
-    The joins form a balanced tree, so only the last one multiplies out and its result is never
-    shuffled.
+
+def combinations(parts: Mapping[str, DataFrame], since: int = 0) -> DataFrame:
+    """The combinations of a truck's rows from all `parts` whose last row arrived from `since` on.
+
+    Trucks that lack a part drop first, so no join builds rows that the result does not have. The
+    joins form a balanced tree: only the last one multiplies out, and it is never shuffled.
     """
-    crewed = balanced_join(parts["drivers"], parts["trucks"], TRUCK)
-    loads = balanced_join(parts["shipments"], parts["warehouses"], ["warehouse_location"])
-    upkeep = balanced_join(parts["fuel"], parts["maintenance"], TRUCK)
-    wide = balanced_join(
-        balanced_join(crewed, upkeep, TRUCK), balanced_join(loads, parts["routes"], TRUCK), TRUCK
-    )
-    return wide.select(*dict.fromkeys(column for name in PARTS for column in parts[name].columns))
+    places = parts["warehouses"].select("warehouse_location")
+    shipments = balanced_join(parts["shipments"], places, places.columns, "semi")
+    complete = checkpointed(_trucks_in_all({**parts, "shipments": shipments}))
+
+    def pairs(topic: str, other: str, key: str = "truck_id") -> DataFrame:
+        return _pairs(balanced_join(parts[topic], complete, TRUCK, "semi"), parts[other], key)
+
+    vehicles = _pairs(pairs("drivers", "trucks"), pairs("fuel", "maintenance"))
+    journeys = _pairs(pairs("shipments", "warehouses", "warehouse_location"), parts["routes"])
+    is_new = F.col("_arrival") >= since
+    wide = _pairs(vehicles.where(is_new), journeys)
+    if since:
+        wide = wide.unionByName(_pairs(vehicles.where(~is_new), journeys.where(is_new)))
+    columns = dict.fromkeys(column for topic in PARTS for column in parts[topic].columns)
+    return wide.select(*columns).drop("_arrival")
 
 
 def truck_figures(
@@ -92,3 +108,23 @@ def fleet_overview(
     )
     described = balanced_join(trucks.select(*TRUCK, "truck_model"), figures, TRUCK)
     return balanced_join(described, driven.drop("driver_id"), TRUCK)
+
+
+def _trucks_in_all(parts: Mapping[str, DataFrame]) -> DataFrame:
+    sightings = (
+        parts[topic].select(*TRUCK, F.lit(1 << position).alias("topic"))
+        for position, topic in enumerate(BY_TRUCK)
+    )
+    return (
+        reduce(DataFrame.union, sightings)
+        .groupBy(*TRUCK)
+        .agg(F.bit_count(F.bit_or("topic")).alias("topics"))
+        .where(F.col("topics") == len(BY_TRUCK))
+        .select(*TRUCK)
+    )
+
+
+def _pairs(left: DataFrame, right: DataFrame, key: str = "truck_id") -> DataFrame:
+    """An inner join in which a pair arrives with the later of its two rows."""
+    joined = balanced_join(left, right.withColumnRenamed("_arrival", "_other"), [key])
+    return joined.withColumn("_arrival", F.greatest("_arrival", "_other")).drop("_other")

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 
 from freshet.operators.windows import WINDOW
 from freshet.plans.flights import views
-from freshet.sources.messages import accepted
 from freshet.streaming.batch import Batch
 from freshet.streaming.job import TopicJob
 
@@ -23,8 +22,8 @@ class FlightTrackingJob(TopicJob):
     }
 
     def update(self, batch: Batch) -> None:
-        batch.append("flights", views.flatten_flights(accepted(batch["flight_responses"])))
-        self.quarantine(batch)
+        batch.append("flights", views.flatten_flights(batch["flight_responses"]))
+        batch.append("quarantine", batch["rejected"])
         flights = batch.written("flights")
         batch.accumulate("airport_movements", views.airport_movements(flights))
         batch.accumulate("zone_movements", views.zone_movements(flights))

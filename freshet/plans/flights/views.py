@@ -6,9 +6,10 @@ A flight belongs to the hour of its scheduled arrival, also where it counts as a
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freshet.functions.time import HOUR
+from freshet.functions.time import HOUR, parse_time
 from freshet.operators.joins import with_values
 from freshet.operators.windows import group_by_window
+from freshet.sources.schemas import FLIGHT_TIMES
 
 # The sentence about each flight, the columns that fill it, and the text for a missing one.
 SENTENCE = "%s flight %s is currently in the air, flying from %s (%s) to %s (%s)"
@@ -43,8 +44,10 @@ def flatten_flights(responses: DataFrame) -> DataFrame:
         "item.flight.icao AS flight_icao",
         *fields_of("item.flight.codeshared", "codeshared"),
     )
+    times = [f"{end}_{time}" for end in ("departure", "arrival") for time in FLIGHT_TIMES]
+    timed = flat.withColumns({name: parse_time(F.col(name)) for name in times})
     parts = (F.coalesce(part, F.lit(MISSING_PART)) for part in SENTENCE_PARTS)
-    return flat.withColumn("flight_info", F.format_string(SENTENCE, *parts))
+    return timed.withColumn("flight_info", F.format_string(SENTENCE, *parts))
 
 
 def airline_hourly_flights(flights: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from freshet.plans.marketing import views
-from freshet.sources.source import Source
+from freshet.sources.inputs import feeds
 from freshet.streaming.batch import Batch
 from freshet.streaming.job import Job
 
@@ -16,6 +16,7 @@ class MarketingJob(Job):
     Campaigns and variants may arrive after their events; they then revise those events' windows.
     """
 
+    inputs = feeds("marketing_feed", "event", "campaign", "variant")
     append_tables = ("events", "campaigns", "variants")
     keyed_tables = {
         "campaign_performance": CAMPAIGN_WINDOW,
@@ -23,10 +24,6 @@ class MarketingJob(Job):
         "channel_attribution": (*views.CHANNEL, "window_start"),
     }
 
-    def inputs(self, streams: Source) -> dict[str, DataFrame]:
-        feeds = ("event", "campaign", "variant")
-        return {name: streams.feed("marketing_feed", name) for name in feeds}
-
     def update(self, batch: Batch) -> None:
         batch.append("events", views.windowed(batch["event"]))
         batch.append("campaigns", batch["campaign"])

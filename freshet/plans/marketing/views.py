@@ -69,9 +69,8 @@ def channel_attribution(events: DataFrame) -> DataFrame:
 
 
 def events_per_minute(events: DataFrame) -> DataFrame:
-    return events.groupBy(window_start("event_time", MINUTE).alias("minute_start"), "event_type").agg(
-        F.count("event_id").alias("total_events")
-    )
+    minute = window_start("event_time", MINUTE).alias("minute_start")
+    return events.groupBy(minute, "event_type").agg(F.count("event_id").alias("total_events"))
 
 
 def channel_hourly_revenue(events: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from freshet.functions.time import MINUTE, NO_TIME, window_start
 from freshet.operators.windows import periods_near
 from freshet.plans.markets import views
-from freshet.sources.source import Source
+from freshet.sources.inputs import feeds
 from freshet.streaming.batch import Batch, View
 from freshet.streaming.job import Job
 
@@ -21,12 +21,10 @@ ASSET_MINUTE = ("asset_id", "_period")
 class MarketEnrichmentJob(Job):
     """Enrich ticks with rolling price, spread and volatility, and with nearby sector data."""
 
+    inputs = feeds("market_feed", "tick", "enrichment")
     append_tables = ("ticks", "enrichment")
     keyed_tables = {"tick_stats": ASSET_MINUTE, "enriched_ticks": ASSET_MINUTE}
 
-    def inputs(self, streams: Source) -> dict[str, DataFrame]:
-        return {name: streams.feed("market_feed", name) for name in ("tick", "enrichment")}
-
     def update(self, batch: Batch) -> None:
         batch.append("ticks", _by_minute(batch["tick"]))
         batch.append("enrichment", _by_minute(batch["enrichment"]))
@@ -38,12 +36,10 @@ class MarketEnrichmentJob(Job):
 class MarketSurveillanceJob(Job):
     """Flag price spikes and possible spoofing in quotes, and unusual volume in trades."""
 
+    inputs = feeds("market_feed", "trade", "quote")
     append_tables = ("trades", "quotes")
     keyed_tables = {"trade_flags": ASSET_MINUTE, "quote_flags": ASSET_MINUTE}
 
-    def inputs(self, streams: Source) -> dict[str, DataFrame]:
-        return {name: streams.feed("market_feed", name) for name in ("trade", "quote")}
-
     def update(self, batch: Batch) -> None:
         batch.append("trades", _by_minute(batch["trade"]))
         batch.append("quotes", _by_minute(batch["quote"]))

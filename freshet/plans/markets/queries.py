@@ -30,4 +30,4 @@ def price_series_per_second(spark: SparkSession, folder: str) -> DataFrame:
     """The mean rolling price of the enriched ticks, second by second."""
     source = Source(spark, folder)
     ticks, enrichment = source.feed("market_feed", "tick"), source.feed("market_feed", "enrichment")
-    return views.price_series(ticks, views.tick_stats(ticks), enrichment)
+    return views.price_series(views.tick_stats(ticks), enrichment)

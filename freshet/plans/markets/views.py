@@ -1,6 +1,5 @@
 """Views of market ticks, trades and quotes. Rows lacking an asset or a time drop everywhere."""
 
-from datetime import timedelta
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -9,13 +8,13 @@ from pyspark.sql import functions as F
 from freshet.functions.numbers import (
     exact,
     from_cents,
-    rounded_quotient,
+    rounded_mean_price,
     rounded_sample_deviation,
     to_cents,
 )
 from freshet.functions.time import MINUTE, SECOND, window_start
 from freshet.operators.joins import interval_join
-from freshet.operators.rolling import band_totals, count_of, max_of, min_of, rolling, sum_of
+from freshet.operators.rolling import Frame, count_of, max_of, min_of, rolling, sum_of
 
 ASSET = ("asset_id",)
 
@@ -30,23 +29,22 @@ def tick_stats(ticks: DataFrame) -> DataFrame:
 
     All three are rounded to cents from their exact values.
     """
-    price = to_cents(F.col("price"))
-    spread = to_cents(F.col("ask_price") - F.col("bid_price"))
+    price, spread = F.col("price"), F.col("ask_price") - F.col("bid_price")
     measures = {
         "prices": count_of(price),
         "price_sum": sum_of(price),
-        "price_squares": sum_of(price * price),
+        "squared_cents": sum_of(to_cents(price) * to_cents(price)),
         "spreads": count_of(spread),
         "spread_sum": sum_of(spread),
     }
-    prices, price_sum, squares, spreads, spread_sum = map(F.col, measures)
-    volatility = rounded_sample_deviation(prices, price_sum, squares)
-    return rolling(ticks, ASSET, "event_time", {TICK_FRAME: measures}).select(
+    prices, price_sum, squared_cents, spreads, spread_sum = map(F.col, measures)
+    volatility = rounded_sample_deviation(prices, to_cents(price_sum), squared_cents)
+    return rolling(ticks, ASSET, "event_time", {Frame(TICK_FRAME): measures}).select(
         "asset_id",
         "event_time",
         "price",
-        from_cents(rounded_quotient(price_sum, prices)).alias("average_price"),
-        from_cents(rounded_quotient(spread_sum, spreads)).alias("bid_ask_spread"),
+        rounded_mean_price(price_sum, prices).alias("average_price"),
+        rounded_mean_price(spread_sum, spreads).alias("bid_ask_spread"),
         from_cents(volatility).alias("rolling_volatility"),
     )
 
@@ -57,10 +55,11 @@ def enriched_ticks(ticks: DataFrame, stats: DataFrame, enrichment: DataFrame) ->
     The result has a row per combination, so it grows steeply with an asset's tick rate. To
     summarise it, weigh by counts as `price_series` does.
     """
+    # Only the first join can drop a tick, so no later one builds rows that the result lacks.
     neighbours = (
+        (enrichment, "sector_performance", "sentiment_score"),
         (stats, "average_price", "bid_ask_spread"),
         (stats, "rolling_volatility"),
-        (enrichment, "sector_performance", "sentiment_score"),
     )
     rows = ticks.select("asset_id", "event_time", "price")
     for table, *columns in neighbours:
@@ -81,28 +80,27 @@ def enriched_ticks(ticks: DataFrame, stats: DataFrame, enrichment: DataFrame) ->
     )
 
 
-def price_series(ticks: DataFrame, stats: DataFrame, enrichment: DataFrame) -> DataFrame:
+def price_series(stats: DataFrame, enrichment: DataFrame) -> DataFrame:
     """The number and mean `average_price` of the `enriched_ticks` in every second.
 
     No combination is formed: a tick with n ticks and e enrichment rows nearby stands for
     n * n * e rows, in which each nearby mean occurs n * e times.
     """
-    nearby = stats.select(*ASSET, "event_time", "average_price", F.lit(1).alias("tick")).unionByName(
-        enrichment.select(*ASSET, "event_time", F.lit(1).alias("note")), allowMissingColumns=True
-    )
+    ticks = stats.select(*ASSET, "event_time", "average_price", F.lit(1).alias("tick"))
+    notes = enrichment.select(*ASSET, "event_time", F.lit(1).alias("note"))
     measures = {
         "ticks": count_of(F.col("tick")),
         "notes": count_of(F.col("note")),
         "means": count_of(F.col("average_price")),
         "mean_sum": sum_of(F.col("average_price")),
     }
-    counted = band_totals(
-        ticks, nearby, ASSET, "event_time", ENRICHMENT_BAND, ENRICHMENT_BAND, measures
-    )
+    both = ticks.unionByName(notes, allowMissingColumns=True)
+    band = Frame(ENRICHMENT_BAND, ENRICHMENT_BAND)
     repeats = F.col("ticks") * F.col("notes")
     weighted_sum = F.sum(F.col("mean_sum").cast("double") * repeats)
     return (
-        counted.where(F.col("notes") > 0)
+        rolling(both, ASSET, "event_time", {band: measures})
+        .where("tick IS NOT NULL AND notes > 0")
         .groupBy(window_start("event_time", SECOND).alias("second_start"))
         .agg(
             F.sum(F.col("ticks") * repeats).alias("enriched_rows"),
@@ -116,7 +114,7 @@ def trade_flags(trades: DataFrame, factor: Decimal = Decimal("1.5")) -> DataFram
     volume = F.col("volume")
     measures = {"volumes": count_of(volume), "volume_sum": sum_of(volume)}
     unusual = exact(volume) * F.col("volumes") > F.col("volume_sum") * F.lit(factor)
-    return rolling(trades, ASSET, "event_time", {VOLUME_FRAME: measures}).select(
+    return rolling(trades, ASSET, "event_time", {Frame(VOLUME_FRAME): measures}).select(
         "trade_id", "asset_id", "event_time", "volume", _flag(unusual).alias("unusual_volume")
     )
 
@@ -135,13 +133,13 @@ def quote_flags(
     price, volume = F.col("price"), F.col("rolling_volume")
     extremes = {"low": min_of(price), "high": max_of(price)}
     volumes = {"volumes": count_of(volume), "volume_sum": sum_of(volume)}
-    framed = rolling(quotes, ASSET, "event_time", {SPIKE_FRAME: extremes, VOLUME_FRAME: volumes})
+    frames = {Frame(SPIKE_FRAME): extremes, Frame(VOLUME_FRAME): volumes}
 
     low, price_range = F.col("low"), F.col("high") - F.col("low")
     is_spike = (low > 0) & (price_range > low * F.lit(spike))
     is_tight = F.abs(F.col("bid_price") - F.col("ask_price")) < F.lit(tight_spread)
     is_thin = exact(volume) * F.col("volumes") < F.col("volume_sum") * F.lit(thin_volume)
-    return framed.select(
+    return rolling(quotes, ASSET, "event_time", frames).select(
         "asset_id",
         "event_time",
         _ratio(price_range, low).alias("percent_change"),

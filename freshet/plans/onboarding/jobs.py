@@ -2,23 +2,26 @@
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from freshet.operators.profiling import infer_fields
 from freshet.plans.onboarding import views
-from freshet.session import scratch_folder, setting
+from freshet.session import scratch_folder, temporary_settings
 from freshet.sinks.folders import VersionedTable
+from freshet.sources.inference import infer_fields
 from freshet.sources.source import Source
 
 # Topics that use data, such as ids, for field names have no sensible table and are refused.
 MAX_COLUMNS = 100_000
 CONCURRENT_LOADS = 8
 
+# Field names come from the data: their case matters, and `${...}` in one is plain text.
+LITERAL_NAMES = {"spark.sql.caseSensitive": "true", "spark.sql.variable.substitute": "false"}
+
 
 def onboard_topics(source: Source, output: str, topics: Sequence[str] = ()) -> DataFrame:
     """Infer the fields of `topics`, or of all, load a typed table for each, and return the fields.
@@ -39,18 +42,21 @@ def onboard_topics(source: Source, output: str, topics: Sequence[str] = ()) -> D
     kinds = F.map_from_entries(F.collect_list(F.struct("field_name", "inferred_type")))
     schemas = fields.groupBy("topic", "topic_rows").agg(kinds.alias("kinds")).collect()
 
-    def load(schema: Row) -> DataFrame:
+    def load(schema: Row) -> dict[str, object]:
         topic = F.lit(schema.topic)
         own = staged.where((F.col("topic_hash") == F.xxhash64(topic)) & (F.col("topic") == topic))
         location = f"{output}/tables/{quote(schema.topic, safe='')}.table"
         table = VersionedTable(spark, location).write(views.typed_table(own, schema.kinds))
-        return views.table_report(schema.topic, location, schema.topic_rows, table)
-
-    # Fields whose names differ only in case are different columns.
-    with setting(spark, "spark.sql.caseSensitive", "true"):
-        with ThreadPoolExecutor(CONCURRENT_LOADS) as threads:
-            loads = [threads.submit(inheritable_thread_target(spark)(load), s) for s in schemas]
-        if loads:
-            report = reduce(DataFrame.union, (done.result() for done in loads))
-            VersionedTable(spark, f"{output}/report").write(report)
+        return {
+            "topic": schema.topic,
+            "location": location,
+            "row_count": schema.topic_rows,
+            "preview": [row.json for row in views.preview(table).collect()],
+        }
+
+    with temporary_settings(spark, LITERAL_NAMES), ThreadPoolExecutor(CONCURRENT_LOADS) as threads:
+        loads = [threads.submit(inheritable_thread_target(spark)(load), each) for each in schemas]
+    if loads:
+        report = pa.Table.from_pylist([done.result() for done in loads])
+        VersionedTable(spark, f"{output}/report").write(spark.createDataFrame(report))
     return fields

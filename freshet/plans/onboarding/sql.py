@@ -18,7 +18,8 @@ widened AS (
         AS kind
     FROM kinds WINDOW field AS (PARTITION BY topic, field_name)),
 judged AS (
-    SELECT *, first(kind) OVER (PARTITION BY topic, field_name ORDER BY uses DESC, kind) AS commonest
+    SELECT *,
+        first(kind) OVER (PARTITION BY topic, field_name ORDER BY uses DESC, kind) AS commonest
     FROM (SELECT *, count(kind) OVER (PARTITION BY topic, field_name, kind) AS uses FROM widened))
 SELECT topic, field_name, coalesce(commonest, 'string') AS inferred_type, count(*) AS present_count,
     count(*) FILTER (kind IS NULL) AS null_count,

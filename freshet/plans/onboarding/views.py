@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from freshet.functions.json import to_message, typed
-from freshet.sources.messages import parse_objects
+from freshet.functions.json import object_fields, parse_object, to_message
+from freshet.sources.messages import with_parsed
 
 PREVIEW_ROWS = 5
 
@@ -25,27 +25,17 @@ COLUMN_TYPES = {
 
 def typed_table(messages: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
     """One row per JSON object: its message's id, and a column under each field's exact name."""
-    schema = T.StructType([T.StructField(name, COLUMN_TYPES[kinds[name]]) for name in sorted(kinds)])
+    schema = T.StructType([T.StructField(f, COLUMN_TYPES[kinds[f]]) for f in sorted(kinds)])
     id_column = "message_id"
     while id_column in map(str.lower, kinds):
         id_column += "_"
-    content = F.col("_object")
     return (
-        parse_objects(messages, schema)
-        .where(content.isNotNull())
-        .select(
-            F.col("message_id").alias(id_column),
-            *(typed(content[field.name], field.dataType).alias(field.name) for field in schema),
-        )
+        with_parsed(messages, "content", parse_object(F.col("payload"), schema))
+        .where(F.col("content").isNotNull())
+        .select(F.col("message_id").alias(id_column), *object_fields(F.col("content"), schema))
     )
 
 
-def table_report(topic: str, location: str, row_count: int, table: DataFrame) -> DataFrame:
-    """One row that describes a loaded table, with its first rows as JSON text."""
-    preview = F.collect_list(to_message(F.struct("*"))).alias("preview")
-    return table.limit(PREVIEW_ROWS).agg(
-        F.lit(topic).alias("topic"),
-        F.lit(location).alias("location"),
-        F.lit(row_count).cast("bigint").alias("row_count"),
-        preview,
-    )
+def preview(table: DataFrame) -> DataFrame:
+    """A table's first rows as JSON text."""
+    return table.limit(PREVIEW_ROWS).select(to_message(F.struct("*")).alias("json"))

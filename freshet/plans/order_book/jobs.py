@@ -7,6 +7,7 @@ from freshet.functions.time import NO_TIME, window_start
 from freshet.operators.windows import periods_near
 from freshet.plans.order_book import views
 from freshet.sinks.folders import VersionedTable, visible
+from freshet.sources.inputs import feeds
 from freshet.sources.source import Source
 from freshet.streaming.batch import Batch
 from freshet.streaming.job import Job
@@ -17,13 +18,11 @@ BOOK_WINDOW = (*views.BOOK, "_period")
 class SpoofingAlertJob(Job):
     """Detect bursts of large cancels near the best quote, and publish new and changed alerts."""
 
+    inputs = feeds("book_records", "order", "quote")
     append_tables = ("orders", "quotes", "skipped_orders", "skipped_quotes")
     keyed_tables = {"alerts": BOOK_WINDOW}
     outboxes = ("alert_feed",)
 
-    def inputs(self, streams: Source) -> dict[str, DataFrame]:
-        return {name: streams.feed("book_records", name) for name in ("order", "quote")}
-
     def update(self, batch: Batch) -> None:
         size, lookback = views.ALERT_WINDOW, views.QUOTE_LOOKBACK
         period = {"_period": window_start("ts_event", size)}

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from freshet.functions.numbers import exact
 from freshet.functions.time import NO_TIME, SECOND, window_start
 from freshet.operators.joins import balanced_join, interval_join, with_values
-from freshet.operators.rolling import band_totals, count_of
+from freshet.operators.rolling import Frame, count_of, rolling
 from freshet.operators.windows import periods_near
+from freshet.session import checkpointed
 
 BOOK = ("symbol", "venue")
 
@@ -98,22 +99,17 @@ def spoofing_alerts(
     )
 
     is_near = F.abs(exact("_price") - F.col("best")) * 100 < exact("best") * within_percent
-    matches = (
+    matches = checkpointed(
         cancels.withColumn("_period", window_start("ts_event", SECOND))
         .transform(balanced_join, prices_in_reach, [*side_of_book, "_period"])
         .where(is_near)
+        .select(*best_prices.columns, "cancels")
     )
-    counted = band_totals(
-        matches,
-        best_prices,
-        [*side_of_book, "best"],
-        "ts_event",
-        before=QUOTE_LOOKBACK,
-        after=NO_TIME,
-        measures={"quotes": count_of(F.col("best"))},
-    )
+    both = matches.unionByName(best_prices.withColumn("quote", F.lit(1)), allowMissingColumns=True)
+    quotes_behind = {Frame(QUOTE_LOOKBACK): {"quotes": count_of(F.col("quote"))}}
     return (
-        counted.groupBy(window_start("ts_event", ALERT_WINDOW).alias("window_start"), *BOOK)
+        with_values(rolling(both, [*side_of_book, "best"], "ts_event", quotes_behind), "cancels")
+        .groupBy(window_start("ts_event", ALERT_WINDOW).alias("window_start"), *BOOK)
         .agg(F.sum(F.col("cancels") * F.col("quotes")).alias("num_cancellations"))
         .where(F.col("num_cancellations") > 1)
     )

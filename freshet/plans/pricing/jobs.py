@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from freshet.plans.pricing import views
 from freshet.sources.database import Database
-from freshet.sources.source import Source
+from freshet.sources.inputs import feeds
 from freshet.streaming.batch import Batch
 from freshet.streaming.job import Job
 
@@ -23,6 +23,7 @@ class DynamicPricingJob(Job):
     database: Database | None = None
     product_query: str = "SELECT * FROM products"
 
+    inputs = feeds("stock_feed", "purchase", "restock")
     append_tables = ("products",)
     keyed_tables = {
         "movements": ("product_id", "inventory_window"),
@@ -30,9 +31,6 @@ class DynamicPricingJob(Job):
         "prices": views.PRODUCT,
     }
 
-    def inputs(self, streams: Source) -> dict[str, DataFrame]:
-        return {name: streams.feed("stock_feed", name) for name in ("purchase", "restock")}
-
     def update(self, batch: Batch) -> None:
         if batch.is_first:
             batch.append("products", self._products().select(*views.PRODUCT_COLUMNS))

@@ -6,7 +6,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from freshet.plans.purchases import views
-from freshet.sources.messages import accepted
 from freshet.sources.source import Source
 from freshet.streaming.aggregate import AggregateJob
 from freshet.streaming.batch import Batch
@@ -24,9 +23,9 @@ class PurchaseBalanceJob(TopicJob):
     keyed_tables = {"customer_totals": ("customer_id",), "balances": ("customer_id",)}
 
     def update(self, batch: Batch) -> None:
-        inbound, outbound = (accepted(batch[topic]) for topic in self.topics)
+        inbound, outbound = (batch[topic] for topic in self.topics)
         batch.accumulate("customer_totals", views.customer_totals(inbound, outbound))
-        self.quarantine(batch)
+        batch.append("quarantine", batch["rejected"])
         batch.refresh("balances", views.balances, "customer_totals")
 
 

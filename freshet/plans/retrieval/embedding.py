@@ -1,6 +1,7 @@
 """Text embedding on the executors, with a model of the caller's choice."""
 
 import logging
+import string
 import sys
 from collections.abc import Callable, Iterator, Sequence
 
@@ -21,6 +22,7 @@ Model = Callable[[list[str]], Sequence[Sequence[float]]]
 ATTEMPTS = 3
 TEXTS_PER_CALL = 64
 HASHED_DIMENSIONS = 512
+PUNCTUATION = string.punctuation + "¡¿«»‘’‚“”„…–—"
 
 
 def hashed_words(texts: list[str]) -> np.ndarray:
@@ -29,8 +31,8 @@ def hashed_words(texts: list[str]) -> np.ndarray:
     Texts that share words point the same way. The last dimension is a small constant, so that no
     text has the zero vector.
     """
-    pieces = pc.split_pattern_regex(pc.utf8_lower(pa.array(texts, pa.large_string())), r"[^\pL\pN]+")
-    words = pc.list_flatten(pieces).dictionary_encode()
+    pieces = pc.utf8_split_whitespace(pc.utf8_lower(pa.array(texts, pa.large_string())))
+    words = pc.utf8_trim(pc.list_flatten(pieces), PUNCTUATION).dictionary_encode()
     vocabulary = words.dictionary.to_numpy(zero_copy_only=False)
     uses = pc.list_parent_indices(pieces).to_numpy() * len(vocabulary) + words.indices.to_numpy()
     distinct_uses, counts = np.unique(uses, return_counts=True)

@@ -44,7 +44,7 @@ def embed_documents(
     wanted = checkpointed(digests)
     stored = table.read().select(*wanted.columns) if run else wanted.limit(0)
     changed = without(wanted, stored)
-    vectors = _vectors_for(changed, documents, AppendTable(spark, checkpoint), model)
+    vectors = _vectors_for(changed, source, AppendTable(spark, checkpoint), model)
     rows = balanced_join(changed, vectors, ["_digest"]).select("doc_id", "embedding", "_digest")
     table.replace(run, without(stored, wanted), rows)
 
@@ -65,14 +65,12 @@ def build_contexts(source: Source, output: str, hits: int = views.HITS) -> DataF
     return VersionedTable(source.spark, output).write(contexts)
 
 
-def _vectors_for(
-    changed: DataFrame, documents: DataFrame, known: AppendTable, model: Model
-) -> DataFrame:
+def _vectors_for(changed: DataFrame, source: Source, known: AppendTable, model: Model) -> DataFrame:
     """All known vectors by digest, after adding those of the `changed` documents' unseen texts."""
     run = known.next_batch()
     unseen = changed.groupBy("_digest").agg(F.min("doc_id").alias("doc_id"))
     if run:
         unseen = unseen.join(with_values(known.read(), "embedding"), "_digest", "left_anti")
-    texts = documents.join(unseen, "doc_id").select("_digest", "text")
-    known.append(run, embed(texts, "text", model))
+    texts = source.table("documents").join(unseen, "doc_id").select("_digest", "text")
+    known.append(run, embed(source.spread("documents", texts), "text", model))
     return with_values(known.read(), "embedding")

@@ -38,7 +38,8 @@ def free_text_search(
     source = Source(spark, folder)
     asked = source.topic("questions").selectExpr("message_id", "question", "question AS text")
     questions = checkpointed(embed(asked, "text", model))
-    documents = embed(source.table("documents").withColumnRenamed("doc_id", "vec_id"), "text", model)
+    texts = source.table("documents").withColumnRenamed("doc_id", "vec_id")
+    documents = embed(source.spread("documents", texts), "text", model)
     return (
         views.nearest_documents(questions, documents, hits)
         .join(questions, "message_id")

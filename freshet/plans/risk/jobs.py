@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from freshet.operators.joins import without
 from freshet.operators.ranking import at_maximum
 from freshet.plans.risk import views
-from freshet.sources.messages import accepted
 from freshet.streaming.batch import Batch
 from freshet.streaming.job import TopicJob
 
@@ -22,8 +21,8 @@ class HighestRiskJob(TopicJob):
     keyed_tables = {"top_score": ("risk",), "highest_risks": ("risk",)}
 
     def update(self, batch: Batch) -> None:
-        self.quarantine(batch)
-        records = views.risk_records(accepted(batch["user_risk"]))
+        batch.append("quarantine", batch["rejected"])
+        records = views.risk_records(batch["user_risk"])
         scores = records.select("risk")
         if not batch.is_first:
             scores = scores.unionByName(batch.previous("top_score"))

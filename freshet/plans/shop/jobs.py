@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from freshet.operators.changes import live_rows
 from freshet.operators.windows import WINDOW
 from freshet.plans.shop import views
-from freshet.sources.source import Source
+from freshet.sources.inputs import changes
 from freshet.streaming.batch import Batch
 from freshet.streaming.job import Job
 
@@ -13,6 +13,7 @@ from freshet.streaming.job import Job
 class TopSpendersJob(Job):
     """Keep the ten biggest spenders current while sales and users change or disappear."""
 
+    inputs = {name: changes(name) for name in ("users", "sales")}
     keyed_tables = {
         "users": ("user_id",),
         "sales": ("sale_id",),
@@ -20,9 +21,6 @@ class TopSpendersJob(Job):
         "top_spenders": ("spend_rank",),
     }
 
-    def inputs(self, streams: Source) -> dict[str, DataFrame]:
-        return {table: streams.changes(table) for table in ("users", "sales")}
-
     def update(self, batch: Batch) -> None:
         for table in ("users", "sales"):
             batch.mirror(table, batch[table])
@@ -34,6 +32,7 @@ class TopSpendersJob(Job):
 class ShopJob(Job):
     """Split one change stream into user, product and sale mirrors, and keep their summaries."""
 
+    inputs = {name: changes(name) for name in ("users", "products", "sales")}
     keyed_tables = {
         **TopSpendersJob.keyed_tables,
         "products": ("product_id",),
@@ -43,9 +42,6 @@ class ShopJob(Job):
         "top_products": ("sales_rank",),
     }
 
-    def inputs(self, streams: Source) -> dict[str, DataFrame]:
-        return {table: streams.changes(table) for table in ("users", "products", "sales")}
-
     def update(self, batch: Batch) -> None:
         for table in ("users", "products", "sales"):
             batch.mirror(table, batch[table])

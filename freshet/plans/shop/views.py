@@ -19,7 +19,7 @@ def counted_once(rows: DataFrame) -> DataFrame:
 
 
 def sales_summary(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Total and mean price per sale, product and minute; a sale is one row, so both are its price."""
+    """Total and mean price per sale, product and minute: a sale is one row, so its price."""
     listed = balanced_join(sales, products.select("product_id"), ["product_id"], "left_semi")
     return tumble(listed, "sale_timestamp", MINUTE).selectExpr(
         "sale_id",
@@ -69,8 +69,9 @@ def top_products(
 ) -> DataFrame:
     """The largest quantities sold within a minute by category and name, overall or per minute."""
     names = ("category", "product_name")
+    named = products.select("product_id", *names)
     sold = (
-        balanced_join(with_known_values(totals), products.select("product_id", *names), ["product_id"])
+        balanced_join(with_known_values(totals), named, ["product_id"])
         .groupBy(*names, *WINDOW)
         .agg(F.sum("total").alias("total_quantity_sold"))
     )

@@ -2,13 +2,10 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-
 from freshet.functions.time import MINUTE, window_start
 from freshet.plans.telemetry import views
 from freshet.sinks.catalog import CatalogTable
-from freshet.sources.messages import accepted
-from freshet.sources.source import Source
+from freshet.sources.inputs import table
 from freshet.streaming.batch import Batch
 from freshet.streaming.job import ClockedJob, Job, TopicJob
 from freshet.streaming.scope import Scope
@@ -19,6 +16,8 @@ MACHINE = ("machine_id",)
 class MachineMonitoringJob(ClockedJob):
     """Raise anomaly and maintenance alerts per machine and minute; late rows revise them."""
 
+    inputs = {"readings": table("machine_readings")}
+    caches_input = False
     append_tables = ("readings",)
     keyed_tables = {
         "minute_stats": ("machine_id", "window_start"),
@@ -26,9 +25,6 @@ class MachineMonitoringJob(ClockedJob):
         "maintenance_alerts": MACHINE,
     }
 
-    def inputs(self, streams: Source) -> dict[str, DataFrame]:
-        return {"readings": streams.table("machine_readings")}
-
     def update(self, batch: Batch) -> None:
         minute = window_start("ts", MINUTE)
         batch.append("readings", batch["readings"].withColumn("window_start", minute))
@@ -49,11 +45,10 @@ class TelemetryLandingJob(Job):
     of it that overlaps its own times.
     """
 
+    inputs = {"readings": table("machine_readings")}
+    caches_input = False
     append_tables = ("readings",)
 
-    def inputs(self, streams: Source) -> dict[str, DataFrame]:
-        return {"readings": streams.table("machine_readings")}
-
     def update(self, batch: Batch) -> None:
         batch.append_new("readings", batch["readings"])
 
@@ -75,8 +70,8 @@ class SensorTableJob(TopicJob):
         return CatalogTable(self.spark, self.table_name, self.table_format, location)
 
     def update(self, batch: Batch) -> None:
-        self.quarantine(batch)
-        readings = accepted(batch["machine_sensors"]).select(
+        batch.append("quarantine", batch["rejected"])
+        readings = batch["machine_sensors"].select(
             "sensor_id", "temperature", "reading_ts", "message_id"
         )
         self.sensors.upsert(batch.number, readings, ["sensor_id"], "message_id")

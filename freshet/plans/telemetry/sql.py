@@ -48,7 +48,8 @@ MAINTENANCE_ALERTS = f"""
 WITH baselines AS (
     SELECT machine_id, metric, avg(value) AS baseline FROM {_VALUES}
     WHERE ts < {AS_OF} - INTERVAL '5 minutes' GROUP BY ALL),
-minutes AS (SELECT machine_id, window_start, metric, avg(value) AS mean FROM {_VALUES} GROUP BY ALL),
+minutes AS (
+    SELECT machine_id, window_start, metric, avg(value) AS mean FROM {_VALUES} GROUP BY ALL),
 tests(precedence, metric, allowed, alert) AS (VALUES
     (1, 'winding_temperature', 5, 'Potential Overheating'),
     (2, 'vibration_level', 0.1, 'Increased Vibration'),

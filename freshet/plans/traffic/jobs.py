@@ -13,6 +13,7 @@ from freshet.plans.traffic import forecaster, views
 from freshet.plans.traffic.forecaster import Forecaster, Scaling
 from freshet.sinks.folders import VersionedTable
 from freshet.sinks.outbox import Outbox, from_messages
+from freshet.sources.inputs import table
 from freshet.sources.source import Source
 from freshet.streaming.batch import Batch
 from freshet.streaming.job import ClockedJob
@@ -63,6 +64,8 @@ class TrafficPredictionJob(ClockedJob):
     model: str
     zone: str = views.DEFAULT_ZONE
 
+    inputs = {"passages": table("road_passages", *views.PASSAGE_COLUMNS)}
+    caches_input = False
     keyed_tables = {
         "minute_totals": views.ROAD_MINUTE,
         "features": views.ROAD_MINUTE,
@@ -75,10 +78,6 @@ class TrafficPredictionJob(ClockedJob):
     def forecaster(self) -> Forecaster:
         return Forecaster.load(self.spark, self.model)
 
-    def inputs(self, streams: Source) -> dict[str, DataFrame]:
-        columns = ("road_id", "feed", "event_time", "vehicle_speed_kph")
-        return {"passages": streams.table("road_passages").select(*columns)}
-
     def update(self, batch: Batch) -> None:
         batch.accumulate("minute_totals", views.minute_totals(batch["passages"]))
         forecast = self.forecaster.forecast()

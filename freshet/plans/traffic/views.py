@@ -10,6 +10,7 @@ from freshet.operators.joins import with_values
 from freshet.operators.ranking import latest_per_key
 from freshet.operators.windows import temporal_filter
 
+PASSAGE_COLUMNS = ("road_id", "feed", "event_time", "vehicle_speed_kph")
 ROAD_MINUTE = ("road_id", "window_start")
 DEFAULT_ZONE = "Asia/Shanghai"
 DEFAULT_SPLIT = datetime(2024, 3, 12, 17, 30)

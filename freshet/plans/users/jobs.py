@@ -10,6 +10,7 @@ from freshet.plans.users import views
 from freshet.sinks.catalog import CatalogTable
 from freshet.sinks.database import DatabaseTable
 from freshet.sinks.folders import VersionedTable
+from freshet.sources.inputs import changes
 from freshet.sources.source import Source
 from freshet.streaming.batch import Batch
 from freshet.streaming.job import Job
@@ -18,11 +19,10 @@ from freshet.streaming.job import Job
 class UserMirrorJob(Job):
     """Mirror the user table from its change log, whatever the order of the changes."""
 
+    inputs = {"changes": changes("users")}
+    caches_input = False
     keyed_tables = {"users": ("user_id",)}
 
-    def inputs(self, streams: Source) -> dict[str, DataFrame]:
-        return {"changes": streams.changes("users")}
-
     def update(self, batch: Batch) -> None:
         batch.mirror("users", batch["changes"])
 
@@ -41,11 +41,10 @@ class CityAgeJob(Job):
 
     target: DatabaseTable | None = None
 
+    inputs = {"changes": changes("users", "city", "age")}
+    caches_input = False
     keyed_tables = {"users": ("user_id",), "age_totals": ("city",), "city_ages": ("city",)}
 
-    def inputs(self, streams: Source) -> dict[str, DataFrame]:
-        return {"changes": streams.changes("users").select("user_id", "city", "age", "seq", "op")}
-
     def update(self, batch: Batch) -> None:
         batch.mirror("users", batch["changes"])
         moves = live_rows(batch.delta("users"))
@@ -63,16 +62,15 @@ class UserHistoryJob(Job):
     table_name: str
     table_format: str = "parquet"
 
+    inputs = {"changes": changes("users")}
+
     @property
     def history(self) -> CatalogTable:
         location = f"{self.output}/user_history"
         return CatalogTable(self.spark, self.table_name, self.table_format, location)
 
-    def inputs(self, streams: Source) -> dict[str, DataFrame]:
-        return {"images": views.row_images(streams.changes("users"))}
-
     def update(self, batch: Batch) -> None:
-        self.history.append_new(batch["images"], ["seq"])
+        self.history.append_new(views.row_images(batch["changes"]), ["seq"])
 
 
 def publish_city_changes(source: Source, output: str) -> DataFrame:

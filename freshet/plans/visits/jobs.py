@@ -9,7 +9,7 @@ from freshet.functions.time import MINUTE
 from freshet.operators.changes import live_rows
 from freshet.plans.visits import views
 from freshet.sinks.database import DatabaseTable
-from freshet.sources.messages import accepted
+from freshet.sources.inputs import changes, table
 from freshet.sources.source import Source
 from freshet.streaming.aggregate import AggregateJob
 from freshet.streaming.batch import Batch
@@ -25,8 +25,8 @@ class VisitLandingJob(TopicJob):
     append_tables = ("visits", "quarantine")
 
     def update(self, batch: Batch) -> None:
-        batch.append("visits", views.typed_visits(accepted(batch["website_visits"])))
-        self.quarantine(batch)
+        batch.append("visits", views.typed_visits(batch["website_visits"]))
+        batch.append("quarantine", batch["rejected"])
 
 
 class PageStatsJob(Job):
@@ -36,12 +36,10 @@ class PageStatsJob(Job):
     spreads over the cluster like any other data.
     """
 
+    inputs = {"visits": table("site_visits", "page_id", "user_id", "action_time")}
     append_tables = ("visitors",)
     keyed_tables = {"page_stats": ("page_id",)}
 
-    def inputs(self, streams: Source) -> dict[str, DataFrame]:
-        return {"visits": streams.table("site_visits").select("page_id", "user_id", "action_time")}
-
     def update(self, batch: Batch) -> None:
         batch.append_new("visitors", views.visitors(batch["visits"]))
         increments = views.page_increments(batch["visits"], batch.written("visitors"))
@@ -64,12 +62,10 @@ class VisitEnrichmentJob(Job):
     their visits brings them in.
     """
 
+    inputs = {"visits": table("site_visits"), "users": changes("users")}
     append_tables = ("visits",)
     keyed_tables = {"users": ("user_id",), "enriched_visits": ("user_id",)}
 
-    def inputs(self, streams: Source) -> dict[str, DataFrame]:
-        return {"visits": streams.table("site_visits"), "users": streams.changes("users")}
-
     def update(self, batch: Batch) -> None:
         batch.append("visits", batch["visits"])
         batch.mirror("users", batch["users"])
@@ -91,16 +87,10 @@ class VisitActionsJob(Job):
 
     target: DatabaseTable | None = None
 
+    inputs = {"visits": table("site_visits"), "users": changes("users", *views.USER_DETAILS)}
     append_tables = ("deliveries",)
     keyed_tables = {"users": ("user_id",), "action_counts": ACTION_KEY, "user_actions": ACTION_KEY}
 
-    def inputs(self, streams: Source) -> dict[str, DataFrame]:
-        details = ("user_id", "first_name", "last_name", "age", "seq", "op")
-        return {
-            "visits": streams.table("site_visits"),
-            "users": streams.changes("users").select(*details),
-        }
-
     def update(self, batch: Batch) -> None:
         batch.accumulate("action_counts", views.action_counts(batch["visits"]))
         batch.mirror("users", batch["users"])
@@ -127,12 +117,10 @@ class OnTimeVisitsJob(Job):
 
     lateness: timedelta = 10 * MINUTE
 
+    inputs = {"visits": table("site_visits")}
     append_tables = ("set_aside",)
     keyed_tables = {"visit_counts": ("page_id", "window_start", "window_end")}
 
-    def inputs(self, streams: Source) -> dict[str, DataFrame]:
-        return {"visits": streams.table("site_visits")}
-
     def update(self, batch: Batch) -> None:
         on_time = views.is_on_time(self.lateness)
         batch.append("set_aside", batch["visits"].where(~on_time))

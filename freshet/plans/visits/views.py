@@ -11,6 +11,7 @@ from freshet.operators.ranking import top_k
 from freshet.operators.windows import group_by_window, tumble
 
 VISIT_WINDOW = 3 * MINUTE
+USER_DETAILS = ("first_name", "last_name", "age")
 
 # 8,192 registers: at most 8 KB per page, for a standard error of about 1.2%.
 SKETCH_PRECISION = 13
@@ -102,7 +103,7 @@ def action_counts(visits: DataFrame) -> DataFrame:
 
 def actions_with_users(counts: DataFrame, users: DataFrame) -> DataFrame:
     """`action_counts` with the names and age of the user, where there is one."""
-    details = users.select("user_id", "first_name", "last_name", "age")
+    details = users.select("user_id", *USER_DETAILS)
     return balanced_join(counts, details, ["user_id"], "left").select(
         *details.columns, "page_id", "num_actions", "window_end"
     )

@@ -1,10 +1,8 @@
 """Streaming jobs over warehouse stock counts and sales."""
 
-from pyspark.sql import DataFrame
-
 from freshet.operators.windows import temporal_filter
 from freshet.plans.warehouse import views
-from freshet.sources.source import Source
+from freshet.sources.inputs import feeds
 from freshet.streaming.batch import Batch
 from freshet.streaming.job import ClockedJob
 
@@ -12,12 +10,10 @@ from freshet.streaming.job import ClockedJob
 class RecentSalesJob(ClockedJob):
     """Keep seven-day sales per warehouse and product correct as sales arrive and time passes."""
 
+    inputs = feeds("stock_feed", "sale")
     append_tables = ("sales",)
     keyed_tables = {"recent_sales": views.ITEM}
 
-    def inputs(self, streams: Source) -> dict[str, DataFrame]:
-        return {"sale": streams.feed("stock_feed", "sale")}
-
     def update(self, batch: Batch) -> None:
         batch.append("sales", batch["sale"])
         then, now = self.clock(batch)
@@ -37,12 +33,10 @@ class RecentSalesJob(ClockedJob):
 class WarehouseInventoryJob(RecentSalesJob):
     """Mark stock counts that need a reorder, and estimate how long each stock will last."""
 
+    inputs = feeds("stock_feed", "sale", "inventory")
     append_tables = ("sales", "stock_counts", "inventory_status")
     keyed_tables = {"recent_sales": views.ITEM, "stock_forecast": views.ITEM}
 
-    def inputs(self, streams: Source) -> dict[str, DataFrame]:
-        return {name: streams.feed("stock_feed", name) for name in ("sale", "inventory")}
-
     def update(self, batch: Batch) -> None:
         batch.append("stock_counts", batch["inventory"])
         batch.append("inventory_status", views.inventory_status(batch["inventory"]))

@@ -1,10 +1,8 @@
 """The streaming job over web server logs."""
 
-from pyspark.sql import DataFrame
-
 from freshet.operators.windows import WINDOW
 from freshet.plans.web_logs import views
-from freshet.sources.source import Source
+from freshet.sources.inputs import table
 from freshet.streaming.batch import Batch
 from freshet.streaming.job import Job
 
@@ -16,6 +14,7 @@ class WebLogMonitoringJob(Job):
     table of those already seen, so even a crawler's minute is revised from a few rows.
     """
 
+    inputs = {"logs": table("web_logs", *views.LOG_COLUMNS)}
     append_tables = ("latency_counts", "addresses")
     keyed_tables = {
         "user_metrics": views.USER_MINUTE,
@@ -28,10 +27,6 @@ class WebLogMonitoringJob(Job):
         "security_summary": WINDOW,
     }
 
-    def inputs(self, streams: Source) -> dict[str, DataFrame]:
-        unused = ("user_agent", "url", "http_method", "user_id")
-        return {"logs": streams.table("web_logs").drop(*unused)}
-
     def update(self, batch: Batch) -> None:
         logs = batch["logs"]
         batch.append("latency_counts", views.latency_counts(logs))

@@ -19,7 +19,9 @@ SELECT window_start, window_end,
     row_number() OVER (PARTITION BY window_start ORDER BY n DESC, user_action)::INTEGER
         AS action_rank,
     user_action, n AS count_user_activity
-FROM (SELECT window_start, window_end, user_action, count(user_action) AS n FROM {_LOGS} GROUP BY ALL)
+FROM (
+    SELECT window_start, window_end, user_action, count(user_action) AS n
+    FROM {_LOGS} GROUP BY ALL)
 QUALIFY action_rank <= 5"""
 
 REFERRER_ACTIVITY = f"""

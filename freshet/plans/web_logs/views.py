@@ -19,6 +19,16 @@ from freshet.operators.windows import (
     tumble,
 )
 
+LOG_COLUMNS = (
+    "request_timestamp",
+    "ip_address",
+    "status_code",
+    "response_time",
+    "referrer",
+    "username",
+    "user_action",
+    "security_level",
+)
 USER_MINUTE = ("username", *WINDOW)
 FIRST_ERROR_STATUS = 400
 

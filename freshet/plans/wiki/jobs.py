@@ -2,7 +2,6 @@
 
 from freshet.operators.windows import WINDOW
 from freshet.plans.wiki import views
-from freshet.sources.messages import accepted
 from freshet.streaming.batch import Batch
 from freshet.streaming.job import TopicJob
 
@@ -15,7 +14,7 @@ class WikiMonitoringJob(TopicJob):
     keyed_tables = {"contribution_counts": WINDOW}
 
     def update(self, batch: Batch) -> None:
-        edits = views.clean_edits(accepted(batch["wiki_edits"]))
+        edits = views.clean_edits(batch["wiki_edits"])
         batch.append("edits", edits)
         batch.accumulate("contribution_counts", views.contribution_counts(edits))
-        self.quarantine(batch)
+        batch.append("quarantine", batch["rejected"])

@@ -19,4 +19,4 @@ def clean_edits(spark: SparkSession, folder: str) -> DataFrame:
 def assembled_edits(spark: SparkSession, folder: str) -> DataFrame:
     """Every recent change with its contributor's latest contribution and profile."""
     topics = ("wiki_changes", "wiki_contributions", "wiki_users")
-    return views.assemble_edits(*map(Source(spark, folder).topic, topics))
+    return views.assemble_edits(*Source(spark, folder).topics(*topics))

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,19 +22,23 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# What `build_session` adds. A session started elsewhere works without these.
+PREFERRED_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Streaming state lives on disk, so its size is not bound by the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Recording the Python line of each expression would slow the planning of every batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def build_session(
     name: str = "freshet", master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
     """Start a session for the library's jobs; without `master`, spark-submit decides."""
-    builder = (
-        SparkSession.builder.appName(name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
-        .config(map=settings or {})
-    )
+    builder = SparkSession.builder.appName(name).config(map=PREFERRED_SETTINGS | (settings or {}))
     if master:
         builder = builder.master(master)
     return prepare_session(builder.getOrCreate())
@@ -42,20 +46,19 @@ def build_session(
 
 def prepare_session(spark: SparkSession) -> SparkSession:
     """Apply `REQUIRED_SETTINGS` to a session that was started elsewhere."""
-    for name, value in REQUIRED_SETTINGS.items():
-        spark.conf.set(name, value)
+    _apply(spark, REQUIRED_SETTINGS)
     return spark
 
 
 @contextmanager
-def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change one setting of the session for the length of a `with` block."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a `with` block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    _apply(spark, settings)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        _apply(spark, before)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -88,3 +91,8 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
+
+
+def _apply(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    for name, value in settings.items():
+        spark.conf.set(name, value)

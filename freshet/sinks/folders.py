@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from freshet.filesystem import Folder, draft_name
-from freshet.sources.source import literal_path
+from freshet.filesystem import Folder, draft_name, literal_path
 
 Restriction = Callable[[DataFrame], DataFrame]
 

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshet.filesystem import Folder
-from freshet.sources.source import literal_path
+from freshet.filesystem import Folder, literal_path
 
 
 def load_documents(spark: SparkSession, folder: str, pattern: str) -> DataFrame:

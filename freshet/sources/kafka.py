@@ -19,9 +19,14 @@ class Broker:
     servers: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def read_options(self, topics: Sequence[str], since: datetime | None) -> dict[str, str]:
-        """Connector options that read `topics`, or all of them, from `since` or the beginning."""
-        options = {"kafka.bootstrap.servers": self.servers}
+    def read_options(
+        self, topics: Sequence[str], since: datetime | None, tasks: int
+    ) -> dict[str, str]:
+        """Connector options that read `topics`, or all of them, from `since` or the beginning.
+
+        The offsets are cut into at least `tasks` ranges, so a hot partition is read in parallel.
+        """
+        options = {"kafka.bootstrap.servers": self.servers, "minPartitions": str(tasks)}
         if topics:
             options["subscribe"] = ",".join(topics)
         else:

@@ -4,54 +4,54 @@ A message is `message_id`, `topic`, `ingested_at` and `payload`, whether it come
 from an archive in files. Everything here works on tables and on streams alike.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from freshet.functions.json import enclosed_value, parse_enclosed, typed, untyped
+from freshet.functions.json import object_fields, parse_object
 
 
-def parse_objects(messages: DataFrame, schema: T.StructType) -> DataFrame:
-    """Add `_object`: the payload's fields, not yet typed, or null unless it is one JSON object."""
-    envelope = parse_enclosed(F.col("payload"), untyped(schema))
-    # Filters cannot move below a generator, so each payload is parsed only once.
-    parsed = messages.withColumn("_envelope", F.explode(F.array(envelope)))
-    return parsed.withColumn("_object", enclosed_value(F.col("_envelope"))).drop("_envelope")
+def with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
+    """Add a costly column that is computed once, even if later filters use it.
+
+    Spark would copy a plain expression into each filter, but moves no filter below a generator.
+    """
+    return rows.withColumn(name, F.explode(F.array(parsed)))
 
 
-def screen(messages: DataFrame, schema: str, required: Sequence[str] = ()) -> DataFrame:
-    """Decode every message and note its `problem`, if any, for `accepted` and `rejected`.
+def screen(
+    messages: DataFrame, schemas: Mapping[str, T.StructType], required: Sequence[str] = ()
+) -> DataFrame:
+    """Parse the messages of several topics in one pass, for `accepted` and `rejected`.
 
     A message is rejected if its payload is not one JSON object or lacks a `required` field.
     """
-    declared = T.StructType.fromDDL(schema)
-    content = F.col("_object")
-    fields = {field.name: typed(content[field.name], field.dataType) for field in declared}
-    problem = F.when(content.isNull(), "not a JSON object")
-    for name in required:
-        problem = problem.when(fields[name].isNull(), f"no {name}")
-    return parse_objects(messages, declared).select(
-        "message_id",
-        "ingested_at",
-        *(value.alias(name) for name, value in fields.items()),
-        "topic",
-        problem.alias("problem"),
-        F.when(problem.isNotNull(), F.col("payload")).alias("payload"),
+    objects = (
+        F.when(F.col("topic") == topic, parse_object(F.col("payload"), schema)).alias(topic)
+        for topic, schema in schemas.items()
     )
+    contents = [F.col("objects")[topic] for topic in schemas]
 
+    def lacks(values: Sequence[Column]) -> Column:
+        return ~F.array_contains(F.array(*(value.isNotNull() for value in values)), True)
 
-def accepted(screened: DataFrame) -> DataFrame:
-    return screened.where(F.col("problem").isNull()).drop("topic", "problem", "payload")
+    problem = F.when(lacks(contents), "not a JSON object")
+    for name in required:
+        problem = problem.when(lacks([content[name] for content in contents]), f"no {name}")
+    return with_parsed(messages, "objects", F.struct(*objects)).withColumns(
+        {"problem": problem, "payload": F.when(problem.isNotNull(), F.col("payload"))}
+    )
 
 
-def rejected(screened: DataFrame) -> DataFrame:
-    return screened.where(F.col("problem").isNotNull()).select(
-        "message_id", "topic", "ingested_at", "payload", "problem"
-    )
+def accepted(screened: DataFrame, topic: str, schema: T.StructType) -> DataFrame:
+    """One typed row per sound message of `topic`, with its `message_id` and `ingested_at`."""
+    sound = screened.where((F.col("topic") == topic) & F.col("problem").isNull())
+    fields = object_fields(F.col("objects")[topic], schema)
+    return sound.select("message_id", "ingested_at", *fields)
 
 
-def decode(messages: DataFrame, schema: str) -> DataFrame:
-    """One typed row per JSON object, with its `message_id` and `ingested_at`."""
-    return accepted(screen(messages, schema))
+def rejected(screened: DataFrame) -> DataFrame:
+    """The other messages, unchanged, each with its `problem`."""
+    return screened.where(F.col("problem").isNotNull()).drop("objects")

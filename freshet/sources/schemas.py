@@ -1,5 +1,7 @@
 """The declared schemas of all inputs: raw tables, the feeds inside them, and JSON topics."""
 
+from pyspark.sql import types as T
+
 TABLES = {
     "web_logs": """
         request_timestamp timestamp, ip_address string, user_agent string, url string,
@@ -108,9 +110,10 @@ DATABASE_TABLES = {
 
 _FLIGHT = "flight_id string, flight_number string, carrier_code string, flight_date string"
 _AIRPORT = "airport string, timezone string, iata string, icao string, terminal string, gate string"
-_TIMETABLE = """
-    delay int, scheduled timestamp, estimated timestamp, actual timestamp,
-    estimated_runway timestamp, actual_runway timestamp"""
+
+# These times lie inside a list, so they stay text until the flights are flattened.
+FLIGHT_TIMES = ("scheduled", "estimated", "actual", "estimated_runway", "actual_runway")
+_TIMETABLE = "delay int, " + ", ".join(f"{time} string" for time in FLIGHT_TIMES)
 
 TOPICS = {
     "website_visits": "timestamp timestamp, user_id bigint, page_id bigint, action string",
@@ -165,3 +168,7 @@ TOPICS = {
                     flight_number string, flight_iata string>>>>""",
     "questions": "question string, embedding array<double>",
 }
+
+
+def topic_schemas(*topics: str) -> dict[str, T.StructType]:
+    return {topic: T.StructType.fromDDL(TOPICS[topic]) for topic in topics}

@@ -1,6 +1,5 @@
 """One handle on all inputs, which reads them either as tables or as streams."""
 
-import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from datetime import datetime
@@ -8,15 +7,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freshet.filesystem import literal_path
 from freshet.functions.time import instant
 from freshet.operators.changes import current_rows
-from freshet.session import prepare_session
+from freshet.session import checkpointed, prepare_session
+from freshet.sources import inputs
 from freshet.sources.kafka import Broker, as_messages
-from freshet.sources.messages import decode
-from freshet.sources.schemas import DATABASE_TABLES, FEEDS, TABLES, TOPICS
+from freshet.sources.messages import accepted, screen
+from freshet.sources.schemas import DATABASE_TABLES, TABLES, topic_schemas
 
-# A backlog is worked off in batches of this size, so that a failure repeats only one of them.
-DEFAULT_STREAM_OPTIONS = {"maxBytesPerTrigger": str(256 * 2**30)}
+# A backlog is worked off in batches that grow with the cluster, which holds each while it runs.
+BATCH_BYTES_PER_CORE = 512 * 2**20
 
 
 @dataclass
@@ -24,46 +25,50 @@ class Source:
     """The inputs under `folder`, each a Parquet file or folder named `<table>.parquet`.
 
     With a `broker`, topics are read from Kafka instead of the `topic_messages` archive.
+    `stream_options` go to Spark's file stream, in place of the default limit on a batch's size.
     Creating a source applies the library's required settings to the session.
     """
 
     spark: SparkSession
     folder: str
     broker: Broker | None = None
-    stream_options: Mapping[str, str] = field(default_factory=DEFAULT_STREAM_OPTIONS.copy)
+    stream_options: Mapping[str, str] = field(default_factory=dict)
     is_streaming: bool = False
 
     def __post_init__(self) -> None:
         prepare_session(self.spark)
-        self._streams: dict[str, DataFrame] = {}
 
     def streaming(self) -> "Source":
         """The same inputs as streams, which pick up new files as they appear."""
         return replace(self, is_streaming=True)
 
     def table(self, name: str) -> DataFrame:
+        """A raw table with its declared schema."""
         folder = literal_path(str(self.folder).rstrip("/"))
         if not self.is_streaming:
             return self.spark.read.schema(TABLES[name]).parquet(f"{folder}/{name}.parquet")
-        # All uses of a table share one stream, so that a batch gives each of them the same files.
-        if name not in self._streams:
-            reader = self.spark.readStream.schema(TABLES[name]).options(**self.stream_options)
-            # A file stream refuses the path of a single file, but takes a pattern that matches it.
-            self._streams[name] = reader.parquet(f"{folder}/{{{name}.parquet}}")
-        return self._streams[name]
+        batch_bytes = BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        options = self.stream_options or {"maxBytesPerTrigger": batch_bytes}
+        reader = self.spark.readStream.schema(TABLES[name]).options(**options)
+        # A file stream refuses the path of a single file, but takes a pattern that matches it.
+        return reader.parquet(f"{folder}/{{{name}.parquet}}")
+
+    def spread(self, table: str, rows: DataFrame) -> DataFrame:
+        """`rows` of `table`, dealt out to all cores ahead of costly work on each row.
+
+        A table with many splits keeps the cluster busy as it lies, and is not shuffled.
+        """
+        splits = replace(self, is_streaming=False).table(table).rdd.getNumPartitions()
+        is_small = splits <= 2 * self.spark.sparkContext.defaultParallelism
+        return rows.hint("rebalance") if is_small else rows
 
     def feed(self, table: str, name: str) -> DataFrame:
         """The rows and columns of one feed, out of a table that carries several."""
-        return self.table(table).where(F.col("feed") == name).select(*FEEDS[table][name].split())
+        return inputs.feeds(table, name)[name].pick(self.table(table))
 
     def changes(self, table: str) -> DataFrame:
         """One table's changes out of the database's log, with its key under its own name."""
-        key, columns = DATABASE_TABLES[table]
-        return (
-            self.table("db_changes")
-            .where(F.col("table_name") == table)
-            .select(F.col("row_id").alias(key), *columns.split(), "seq", "committed_at", "op")
-        )
+        return inputs.changes(table).pick(self.table("db_changes"))
 
     def current(self, table: str) -> DataFrame:
         """The rows that a database table holds at the end of its change log."""
@@ -75,7 +80,8 @@ class Source:
         """The messages of `topics`, or of all, ingested from `since` to just before `until`."""
         if self.broker:
             reader = self.spark.readStream if self.is_streaming else self.spark.read
-            options = self.broker.read_options(topics, since)
+            tasks = self.spark.sparkContext.defaultParallelism
+            options = self.broker.read_options(topics, since, tasks)
             messages = as_messages(reader.format("kafka").options(**options).load())
         else:
             messages = self.table("topic_messages")
@@ -85,15 +91,18 @@ class Source:
             messages = messages.where(F.col("ingested_at") >= instant(since))
         if until:
             messages = messages.where(F.col("ingested_at") < instant(until))
-        return messages
+        return messages if self.broker else self.spread("topic_messages", messages)
 
     def topic(
         self, name: str, since: datetime | None = None, until: datetime | None = None
     ) -> DataFrame:
         """The JSON objects of a declared topic as typed rows."""
-        return decode(self.messages(name, since=since, until=until), TOPICS[name])
-
-
-def literal_path(path: str) -> str:
-    """Escape the characters that Spark's readers would take for a pattern."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+        schemas = topic_schemas(name)
+        screened = screen(self.messages(name, since=since, until=until), schemas)
+        return accepted(screened, name, schemas[name])
+
+    def topics(self, *names: str) -> list[DataFrame]:
+        """Like `topic` for several at once, with one pass over the messages. Not for streams."""
+        schemas = topic_schemas(*names)
+        screened = checkpointed(screen(self.messages(*names), schemas))
+        return [accepted(screened, name, schemas[name]) for name in names]

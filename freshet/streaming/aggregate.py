@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from freshet.sources.source import Source
 from freshet.streaming.batch import Batch
-from freshet.streaming.job import Job
+from freshet.streaming.job import Frames, Job
 
 
 class AggregateJob(Job):
@@ -20,9 +20,12 @@ class AggregateJob(Job):
     def aggregate(self, streams: Source) -> DataFrame:
         """The streaming aggregate, with one row per key of the table."""
 
-    def inputs(self, streams: Source) -> dict[str, DataFrame]:
-        return {"changed": self.aggregate(streams)}
-
     def update(self, batch: Batch) -> None:
         (name,) = self.keyed_tables
         batch.upsert(name, batch["changed"])
+
+    def _streams(self, source: Source) -> Frames:
+        return {"changed": self.aggregate(source)}
+
+    def _inputs(self, arrived: Frames) -> Frames:
+        return arrived

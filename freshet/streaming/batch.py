@@ -114,7 +114,9 @@ class Batch:
                 frames.append(table.stale_keys(self.number) if has_keys else self.replaced(name))
         return self.scope(keys, *frames)
 
-    def widened(self, scope: Scope, period: timedelta, before: timedelta, after: timedelta) -> Scope:
+    def widened(
+        self, scope: Scope, period: timedelta, before: timedelta, after: timedelta
+    ) -> Scope:
         """A scope keyed by `_period`, extended to the periods within `before` and `after` of it."""
         if scope.keys is None:
             return scope

@@ -7,6 +7,7 @@ no row is ever too late.
 """
 
 from abc import ABC, abstractmethod
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -19,36 +20,40 @@ from pyspark.sql.streaming import StreamingQuery
 
 from freshet.filesystem import Folder
 from freshet.functions.time import in_utc
-from freshet.session import scratch_folder
+from freshet.session import scratch_folder, temporary_settings
 from freshet.sinks.folders import AppendTable, KeyedTable, visible
 from freshet.sinks.outbox import Outbox
-from freshet.sources.messages import rejected, screen
-from freshet.sources.schemas import TOPICS
+from freshet.sources.inputs import Input, narrowed
+from freshet.sources.messages import accepted, rejected, screen
+from freshet.sources.schemas import topic_schemas
 from freshet.sources.source import Source
 from freshet.streaming.batch import Batch
 
+Frames = dict[str, DataFrame]
+
+# A batch is cached for moments only, and compressing it would cost more than reading it did.
+STREAM_SETTINGS = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+
 
 @dataclass
 class Job(ABC):
     """Reads `source`, keeps tables under `output`, and records its progress under `checkpoint`.
 
-    A subclass declares its tables, names its input streams and says how a batch updates the
-    tables. Starting it again with the same three locations resumes where it stopped.
+    A subclass declares its `inputs` and its tables, and says how a batch updates the tables.
+    Starting it again with the same three locations resumes where it stopped.
     """
 
     source: Source
     output: str
     checkpoint: str
 
+    inputs: ClassVar[Mapping[str, Input]] = {}
     append_tables: ClassVar[Sequence[str]] = ()
     keyed_tables: ClassVar[Mapping[str, Sequence[str]]] = {}
     outboxes: ClassVar[Sequence[str]] = ()
+    # A job that goes over a batch's rows only once need not hold them.
     caches_input: ClassVar[bool] = True
 
-    @abstractmethod
-    def inputs(self, streams: Source) -> dict[str, DataFrame]:
-        """The streams to read, under the names by which `update` finds their new rows."""
-
     @abstractmethod
     def update(self, batch: Batch) -> None:
         """Bring every table up to date with one batch of input."""
@@ -83,17 +88,18 @@ class Job(ABC):
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start in the background; with an interval such as `"30 seconds"`, keep running."""
-        streams = self._streams()
+        streams = self._streams(self.source.streaming())
         layout = {name: stream.columns for name, stream in streams.items()}
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            _interleave(streams)
-            .writeStream.outputMode("update")
-            .foreachBatch(lambda rows, number: self._process(rows, number, layout))
-            .option("checkpointLocation", self.checkpoint)
-            .trigger(**trigger)
-            .start()
-        )
+        with temporary_settings(self.spark, STREAM_SETTINGS):
+            return (
+                _interleave(streams)
+                .writeStream.outputMode("update")
+                .foreachBatch(lambda rows, number: self._process(rows, number, layout))
+                .option("checkpointLocation", self.checkpoint)
+                .trigger(**trigger)
+                .start()
+            )
 
     def read(self, name: str) -> DataFrame:
         """A table after the last complete batch, without its `_` bookkeeping columns.
@@ -109,16 +115,25 @@ class Job(ABC):
     def _complete_batches(self) -> Folder:
         return Folder(self.spark, f"{self.output}/_complete")
 
-    def _streams(self) -> dict[str, DataFrame]:
-        return self.inputs(self.source.streaming())
+    def _streams(self, source: Source) -> Frames:
+        """One stream per raw table, however many of the inputs lie in it."""
+        sharing = defaultdict(list)
+        for each in self.inputs.values():
+            sharing[each.table].append(each)
+        return {table: narrowed(source.table(table), parts) for table, parts in sharing.items()}
+
+    def _inputs(self, arrived: Frames) -> Frames:
+        """The inputs that `update` sees, out of the new rows of each of the `_streams`."""
+        return {name: each.pick(arrived[each.table]) for name, each in self.inputs.items()}
 
     def _process(self, rows: DataFrame, number: int, layout: Mapping[str, Sequence[str]]) -> None:
         self._claim_output()
-        if self.caches_input:
-            # Counting also runs every partition, which stateful streams need on a replay too.
-            rows.persist().count()
         try:
-            with Batch(self.spark, number, _separate(rows, layout), self.tables) as batch:
+            if self.caches_input:
+                # Counting also runs every partition, which stateful streams need on a replay too.
+                rows.persist().count()
+            inputs = self._inputs(_separate(rows, layout))
+            with Batch(self.spark, number, inputs, self.tables) as batch:
                 self.update(batch)
         finally:
             rows.unpersist()
@@ -133,25 +148,26 @@ class Job(ABC):
 
 @dataclass(kw_only=True)
 class TopicJob(Job):
-    """A job over JSON topics, read from their first message or from ingestion time `since`."""
+    """A job over JSON `topics`, read from their first message or from ingestion time `since`.
+
+    A batch has each topic's typed rows under the topic's name. Messages that are no JSON object,
+    or lack one of the `required_fields`, are under `rejected`.
+    """
 
     since: datetime | None = None
 
     topics: ClassVar[Sequence[str]]
     required_fields: ClassVar[Sequence[str]] = ()
 
-    def inputs(self, streams: Source) -> dict[str, DataFrame]:
-        return {
-            topic: screen(
-                streams.messages(topic, since=self.since), TOPICS[topic], self.required_fields
-            )
-            for topic in self.topics
-        }
+    def _streams(self, source: Source) -> Frames:
+        messages = source.messages(*self.topics, since=self.since)
+        screened = screen(messages, topic_schemas(*self.topics), self.required_fields)
+        return super()._streams(source) | {"messages": screened}
 
-    def quarantine(self, batch: Batch) -> None:
-        """Append the batch's undecodable messages to the table `quarantine`."""
-        rejects = (rejected(batch[topic]) for topic in self.topics)
-        batch.append("quarantine", reduce(DataFrame.unionByName, rejects))
+    def _inputs(self, arrived: Frames) -> Frames:
+        screened, schemas = arrived["messages"], topic_schemas(*self.topics)
+        typed = {topic: accepted(screened, topic, schema) for topic, schema in schemas.items()}
+        return super()._inputs(arrived) | typed | {"rejected": rejected(screened)}
 
 
 @dataclass(kw_only=True)
@@ -179,26 +195,26 @@ class ClockedJob(Job):
         then = now if batch.is_first else readings.read_text(str(batch.number - 1))
         return datetime.fromisoformat(then), datetime.fromisoformat(now)
 
-    def _streams(self) -> dict[str, DataFrame]:
+    def _streams(self, source: Source) -> Frames:
         self.set_clock(self.as_of)
         settings = self.spark.readStream.text(f"{self.checkpoint}/clock/settings")
-        return super()._streams() | {"clock": settings.select()}
+        return super()._streams(source) | {"clock": settings.select()}
 
 
-def _interleave(streams: Mapping[str, DataFrame]) -> DataFrame:
+def _interleave(streams: Frames) -> DataFrame:
     """Several streams as one, so that a single checkpoint covers them; `_separate` undoes it."""
     tagged = (
         stream.toDF(*(f"{name}__{column}" for column in stream.columns)).withColumn(
-            "_input", F.lit(name)
+            "_stream", F.lit(name)
         )
         for name, stream in streams.items()
     )
     return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tagged)
 
 
-def _separate(rows: DataFrame, layout: Mapping[str, Sequence[str]]) -> dict[str, DataFrame]:
+def _separate(rows: DataFrame, layout: Mapping[str, Sequence[str]]) -> Frames:
     return {
-        name: rows.where(F.col("_input") == name).selectExpr(
+        name: rows.where(F.col("_stream") == name).selectExpr(
             *(f"`{name}__{column}` AS `{column}`" for column in columns)
         )
         for name, columns in layout.items()
