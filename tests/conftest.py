@@ -5,15 +5,24 @@ import time
 from collections.abc import Iterator
 from pathlib import Path
 
+import hypothesis
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
 from freshet import build_session
+from freshet.session import unique_name
+from freshet.sources.database import Database
 from freshet.sources.schemas import TABLES
 from tests.support import roughen
 
+# Every example runs Spark jobs, so there are few, and each holds many rows.
+hypothesis.settings.register_profile(
+    "spark", max_examples=8, deadline=None, derandomize=True, phases=[hypothesis.Phase.generate]
+)
+hypothesis.settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -23,6 +32,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(scratch / "shared"),
+        "spark.sql.maxMetadataStringLength": "2000",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
@@ -47,3 +58,9 @@ def untidy_data(data_root: Path, tmp_path_factory: pytest.TempPathFactory) -> Pa
         rows = pq.read_table(data_root / "sf0.01" / f"{table}.parquet")
         pq.write_table(roughen(rows, random), folder / f"{table}.parquet")
     return folder
+
+
+@pytest.fixture
+def database(spark: SparkSession) -> Database:
+    """An empty in-memory database inside Spark's own process; it opens no port."""
+    return Database(f"jdbc:derby:memory:{unique_name('test')};create=true")

@@ -1,6 +1,8 @@
 """Helpers for building small inputs and comparing results."""
 
+import contextlib
 import importlib
+import io
 import json
 import math
 import uuid
@@ -83,6 +85,12 @@ def run_sql(statement: str, folder: Path) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def plan_of(rows: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def rows_of(result: DataFrame | pa.Table | Iterable) -> list[tuple]:
     """Rows as plain tuples in a canonical order, with times in UTC and without a zone."""
     if isinstance(result, DataFrame):
