@@ -1,4 +1,4 @@
-"""The command line: list, run and inspect the jobs and queries.
+"""The command line: list, run and inspect the jobs and queries, or ask in SQL.
 
 A job's or query's own parameters become options, so `as_of` is given as `--as-of`.
 """
@@ -72,20 +72,31 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in registry.jobs().items():
         command = _add_command(jobs, name, job, _run_job)
         command.add_argument("--kafka", metavar="SERVERS", help="read topics from this cluster")
+        _add_result_options(command)
         if inspect.isclass(job):
-            tables = [*job.append_tables, *job.keyed_tables, *job.outboxes]
             mode = command.add_mutually_exclusive_group()
             mode.add_argument("--every", metavar="INTERVAL", help='keep running, e.g. "30 seconds"')
-            mode.add_argument("--show", choices=tables, help="print a stored table; run nothing")
+            mode.add_argument("--sql", help=f"only query {', '.join(job.table_names())}")
 
     query_command = commands.add_parser("query", help="run a query once")
     queries = query_command.add_subparsers(required=True, metavar="QUERY")
     for name, query in registry.queries().items():
-        command = _add_command(queries, name, query, _run_query)
-        command.add_argument("--save", metavar="FOLDER", help="write Parquet instead of printing")
+        _add_result_options(_add_command(queries, name, query, _run_query))
+
+    sql = commands.add_parser("sql", help="run a Spark SQL statement over the inputs")
+    sql.set_defaults(perform=_run_sql)
+    sql.add_argument("statement")
+    sql.add_argument("--input", required=True, metavar="FOLDER", help="where the inputs are")
+    sql.add_argument("--kafka", metavar="SERVERS", help="read topics from this cluster")
+    _add_result_options(sql)
     return parser
 
 
+def _add_result_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--rows", type=int, default=20, help="how many rows to print")
+    command.add_argument("--save", metavar="FOLDER", help="write all rows as Parquet instead")
+
+
 def _add_command(
     commands: argparse.Action, name: str, member: Callable, perform: Callable
 ) -> argparse.ArgumentParser:
@@ -123,20 +134,33 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _run_job(arguments: argparse.Namespace) -> None:
-    broker = Broker(arguments.kafka) if arguments.kafka else None
-    source = Source(build_session(), arguments.input, broker)
-    outcome: Job | DataFrame = arguments.member(source, **_settings(arguments))
+    outcome: Job | DataFrame = arguments.member(_source(arguments), **_settings(arguments))
     if isinstance(outcome, DataFrame):
-        outcome.show()
-    elif arguments.show:
-        outcome.read(arguments.show).show()
+        _deliver(outcome, arguments)
+    elif arguments.sql:
+        outcome.register_views()
+        _deliver(outcome.spark.sql(arguments.sql), arguments)
     else:
         outcome.start(arguments.every).awaitTermination()
 
 
 def _run_query(arguments: argparse.Namespace) -> None:
-    result = arguments.member(build_session(), arguments.input, **_settings(arguments))
+    _deliver(arguments.member(build_session(), arguments.input, **_settings(arguments)), arguments)
+
+
+def _run_sql(arguments: argparse.Namespace) -> None:
+    source = _source(arguments)
+    source.register_views()
+    _deliver(source.spark.sql(arguments.statement), arguments)
+
+
+def _source(arguments: argparse.Namespace) -> Source:
+    broker = Broker(arguments.kafka) if arguments.kafka else None
+    return Source(build_session(), arguments.input, broker)
+
+
+def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.save:
         result.write.parquet(arguments.save)
     else:
-        result.show()
+        result.show(arguments.rows, truncate=60)

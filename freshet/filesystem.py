@@ -11,7 +11,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._hadoop_path = self._java("hadoop.fs.Path")
         self._root = self._hadoop_path(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -23,7 +24,11 @@ class Folder:
         """The entries that Spark would read: all but those starting with `_` or `.`."""
         if not self._files.exists(self._root):
             return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._root))
+        statuses = self._files.listStatus(self._root)
+        paths = self._java("hadoop.fs.FileUtil").stat2Paths(statuses)
+        # The listing as one text, `{path,path}`, saves several calls into the JVM per entry.
+        listing = self._java("commons.lang3.ArrayUtils").toString(paths)
+        names = f",{listing[1:-1]}".split(f",{self.uri().rstrip('/')}/")[1:]
         return [name for name in names if not name.startswith(("_", "."))]
 
     def contains(self, name: str) -> bool:
@@ -56,6 +61,9 @@ class Folder:
         self.rename(draft, name)
         return text
 
+    def _java(self, name: str):
+        return getattr(self._jvm, f"org.apache.{name}")
+
     def _child(self, name: str):
         return self._hadoop_path(self._root, name)
 

@@ -11,7 +11,10 @@ MONEY = "decimal(38,2)"
 
 
 def exact(number: Column | str) -> Column:
-    """An integer widened to 38 digits, so that sums and products of it do not overflow."""
+    """An integer widened to 38 digits, so that sums and products of it do not overflow.
+
+    Compare it with integers only: having no digit to spare, Spark would round a fraction first.
+    """
     return (F.col(number) if isinstance(number, str) else number).cast("decimal(38,0)")
 
 

@@ -29,8 +29,14 @@ def current_rows(change_log: DataFrame, keys: Sequence[str]) -> DataFrame:
     return live_rows(latest_per_key(change_log, keys, "seq"))
 
 
-def change_feed(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The changes that turn `old` into `new`, both holding one row per key; null is a key too."""
+def change_feed(old: DataFrame, new: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The changes that turn `old` into `new`, both holding one row per key; null is a key too.
+
+    Without `keys`, rows may repeat, and a changed row is a delete and an insert.
+    """
+    if not keys:
+        deletes = old.exceptAll(new).select(F.lit(DELETE).alias("op"), "*")
+        return deletes.union(new.exceptAll(old).select(F.lit(INSERT), "*"))
     values = [name for name in new.columns if name not in keys]
     row = F.struct(*values)
     versions = (

@@ -80,6 +80,8 @@ def interval_join(
     hot key therefore spreads over its buckets, and a row meets only its neighbours in time. A
     right row is offered to at most two buckets and a left row lies in one, so no pair repeats.
     The two sides must share no column name but `keys`. Null keys and times never match.
+
+    Both sides may be streams. Spark then keeps all their rows, unless they have watermarks.
     """
     if before + after < timedelta(0):
         raise ValueError("The band ends before it starts")
@@ -94,6 +96,10 @@ def interval_join(
         floor_quotient(left_at, width) == F.col("_bucket"),
         left_at.between(earliest, latest),
     ]
+    if left.isStreaming:
+        # The same band in the form from which Spark tells when a row can be forgotten.
+        stated = F.col(right_time)
+        condition.append(F.col(left_time).between(stated - F.lit(after), stated + F.lit(before)))
     return left.join(offered, condition, how).drop("_bucket", *aliases.values())
 
 

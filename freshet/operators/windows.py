@@ -28,6 +28,13 @@ def group_by_window(
     return tumble(rows, time, size).groupBy(*keys, *WINDOW)
 
 
+def watermarked(rows: DataFrame, time: str, lateness: timedelta | None) -> DataFrame:
+    """A stream that may ignore rows over `lateness` behind its newest; unchanged for None."""
+    if lateness is None:
+        return rows
+    return rows.withWatermark(time, f"{micros(lateness)} microseconds")
+
+
 def window_totals(
     rows: DataFrame,
     keys: Sequence[str],
@@ -44,7 +51,7 @@ def window_totals(
     if lateness is None:
         return group_by_window(rows, keys, time, size).agg(*measures)
     totals = (
-        rows.withWatermark(time, f"{micros(lateness)} microseconds")
+        watermarked(rows, time, lateness)
         .groupBy(*keys, F.window(time, f"{micros(size)} microseconds"))
         .agg(*measures)
     )

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame
 from freshet.plans.betting import views
 from freshet.sources.inputs import feeds
 from freshet.sources.source import Source
-from freshet.streaming.aggregate import AggregateJob
 from freshet.streaming.batch import Batch
 from freshet.streaming.job import Job
+from freshet.streaming.native import AggregateJob
 
 USER = ("user_id",)
 
@@ -61,5 +61,5 @@ class BettingPatternsJob(AggregateJob):
 
     keyed_tables = {"betting_patterns": USER}
 
-    def aggregate(self, streams: Source) -> DataFrame:
+    def result(self, streams: Source) -> DataFrame:
         return views.betting_patterns(views.bet_totals(streams.feed("betting_feed", "bet")))

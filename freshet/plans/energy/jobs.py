@@ -1,6 +1,5 @@
 """The streaming job that bills households."""
 
-from freshet.operators.changes import live_rows
 from freshet.plans.energy import views
 from freshet.sources.inputs import changes, table
 from freshet.streaming.batch import Batch
@@ -14,8 +13,8 @@ class EnergyBillingJob(Job):
     """
 
     inputs = {"readings": table("meter_readings"), "customers": changes("customers")}
+    mirrors = ("customers",)
     keyed_tables = {
-        "customers": ("customer_id",),
         "window_totals": views.METER_WINDOW,
         "net_energy": views.METER_WINDOW,
         "monthly_usage": views.METER_MONTH,
@@ -23,15 +22,10 @@ class EnergyBillingJob(Job):
     }
 
     def update(self, batch: Batch) -> None:
-        batch.mirror("customers", batch["customers"])
+        batch.mirror("customers")
         batch.accumulate("window_totals", views.window_totals(batch["readings"]))
         batch.refresh(
             "net_energy", lambda totals: views.with_month(views.net_energy(totals)), "window_totals"
         )
         batch.refresh("monthly_usage", views.monthly_usage, "net_energy")
-        batch.refresh(
-            "bills",
-            lambda usage, customers: views.current_bills(usage, live_rows(customers)),
-            "monthly_usage",
-            "customers",
-        )
+        batch.refresh("bills", views.current_bills, "monthly_usage", "customers")

@@ -21,6 +21,12 @@ def net_energy_per_month(spark: SparkSession, folder: str) -> DataFrame:
     return views.net_energy_per_month(net_energy_per_window(spark, folder))
 
 
+def energy_by_price_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The net energy of every tiered or time-of-use customer, per five minutes."""
+    customers = Source(spark, folder).current("customers")
+    return views.windows_by_plan(net_energy_per_window(spark, folder), customers)
+
+
 def estimated_tier_bill(spark: SparkSession, folder: str) -> DataFrame:
     """Each tiered household's energy and bill, projected to the month's end."""
     customers = Source(spark, folder).current("customers")

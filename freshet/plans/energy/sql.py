@@ -22,6 +22,11 @@ SELECT meter_id, date_trunc('month', window_end) AS month_start,
     date_trunc('year', window_end) AS year_start, sum(total_energy) AS total_energy
 FROM ({NET_ENERGY_PER_WINDOW}) GROUP BY ALL"""
 
+ENERGY_BY_PRICE_PLAN = f"""
+SELECT row_id AS customer_id, price_plan, meter_id, window_end, total_energy
+FROM ({NET_ENERGY_PER_WINDOW}) JOIN {current("customers")} USING (meter_id)
+WHERE price_plan IN ('tier', 'time of use')"""
+
 
 def _billed(condition: str) -> str:
     return f"""(

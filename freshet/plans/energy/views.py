@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freshet.functions.time import MINUTE, days_in_month, window_end
-from freshet.operators.joins import collapse_copies, with_values
+from freshet.operators.joins import balanced_join, collapse_copies, with_values
 
 METER_WINDOW = ("meter_id", "window_end")
 METER_MONTH = ("meter_id", "month_start")
@@ -46,6 +46,14 @@ def net_energy(totals: DataFrame) -> DataFrame:
     )
 
 
+def windows_by_plan(windows: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each window's net energy for each of its meter's billed customers: the lines of a bill."""
+    billed = customers.where(F.col("price_plan").isin(TIER, TIME_OF_USE))
+    return balanced_join(billed, windows, ["meter_id"]).select(
+        "customer_id", "price_plan", *METER_WINDOW, "total_energy"
+    )
+
+
 def with_month(windows: DataFrame) -> DataFrame:
     return windows.withColumn("month_start", F.date_trunc("month", "window_end"))
 

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freshet.functions.numbers import (
-    exact,
     from_cents,
     rounded_mean_price,
     rounded_sample_deviation,
@@ -113,7 +112,7 @@ def trade_flags(trades: DataFrame, factor: Decimal = Decimal("1.5")) -> DataFram
     """Flag trades whose volume exceeds `factor` times their asset's trailing mean volume."""
     volume = F.col("volume")
     measures = {"volumes": count_of(volume), "volume_sum": sum_of(volume)}
-    unusual = exact(volume) * F.col("volumes") > F.col("volume_sum") * F.lit(factor)
+    unusual = volume * F.col("volumes") > F.col("volume_sum") * F.lit(factor)
     return rolling(trades, ASSET, "event_time", {Frame(VOLUME_FRAME): measures}).select(
         "trade_id", "asset_id", "event_time", "volume", _flag(unusual).alias("unusual_volume")
     )
@@ -138,7 +137,7 @@ def quote_flags(
     low, price_range = F.col("low"), F.col("high") - F.col("low")
     is_spike = (low > 0) & (price_range > low * F.lit(spike))
     is_tight = F.abs(F.col("bid_price") - F.col("ask_price")) < F.lit(tight_spread)
-    is_thin = exact(volume) * F.col("volumes") < F.col("volume_sum") * F.lit(thin_volume)
+    is_thin = volume * F.col("volumes") < F.col("volume_sum") * F.lit(thin_volume)
     return rolling(quotes, ASSET, "event_time", frames).select(
         "asset_id",
         "event_time",

@@ -1,16 +1,20 @@
 """Jobs over raw order book records."""
 
+from dataclasses import dataclass
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freshet.functions.time import NO_TIME, window_start
-from freshet.operators.windows import periods_near
+from freshet.operators.windows import periods_near, watermarked
 from freshet.plans.order_book import views
 from freshet.sinks.folders import VersionedTable, visible
 from freshet.sources.inputs import feeds
 from freshet.sources.source import Source
 from freshet.streaming.batch import Batch
 from freshet.streaming.job import Job
+from freshet.streaming.native import JoinJob
 
 BOOK_WINDOW = (*views.BOOK, "_period")
 
@@ -39,6 +43,28 @@ class SpoofingAlertJob(Job):
         batch.append("alert_feed", visible(batch.revised("alerts")))
 
 
+@dataclass(kw_only=True)
+class QuotedOrdersJob(JoinJob):
+    """Pair each add and cancel with the quotes of the second before it, as either arrives.
+
+    With `lateness`, Spark forgets the records that lie that far behind the newest, and ignores
+    any that come later still. Without it, no pair is missed and the state grows with the input.
+    """
+
+    lateness: timedelta | None = None
+
+    append_tables = ("quoted_orders",)
+
+    def result(self, streams: Source) -> DataFrame:
+        orders, quotes = (
+            watermarked(streams.feed("book_records", name), "ts_event", self.lateness)
+            for name in ("order", "quote")
+        )
+        return views.orders_with_recent_quotes(
+            views.normalized_orders(orders), views.normalized_quotes(quotes), "inner"
+        )
+
+
 def normalize_orders(source: Source, output: str) -> DataFrame:
     """Normalise the order records, and report those with an unknown action under `output`."""
     raw = source.feed("book_records", "order")

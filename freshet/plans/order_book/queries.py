@@ -29,3 +29,8 @@ def orders_with_recent_quotes(spark: SparkSession, folder: str) -> DataFrame:
         views.normalized_orders(source.feed("book_records", "order")),
         views.normalized_quotes(source.feed("book_records", "quote")),
     )
+
+
+def quoted_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Join the order and quote streams into pairs of an order and a quote just before it."""
+    return jobs.QuotedOrdersJob.backfill(spark, folder).read("quoted_orders")

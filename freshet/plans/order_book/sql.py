@@ -24,6 +24,8 @@ SELECT o.* EXCLUDE (order_id), q.ts_event AS quote_time, q.bid_px_00, q.ask_px_0
 FROM ({NORMALIZED_ORDERS}) o LEFT JOIN ({NORMALIZED_QUOTES}) q ON {_QUOTED_JUST_BEFORE}
 WHERE o.event_type IN ('add', 'cancel')"""
 
+QUOTED_ORDERS = f"SELECT * FROM ({ORDERS_WITH_RECENT_QUOTES}) WHERE quote_time IS NOT NULL"
+
 SPOOFING_ALERTS = f"""
 SELECT window_start, symbol, venue, count(*) AS num_cancellations
 FROM (

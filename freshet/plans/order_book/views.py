@@ -68,11 +68,11 @@ def skipped_quotes(raw_quotes: DataFrame) -> DataFrame:
     return raw_quotes.where(~_has_levels().eqNullSafe(True))
 
 
-def orders_with_recent_quotes(orders: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Each add and cancel with every quote of the second before it, or alone if there is none."""
+def orders_with_recent_quotes(orders: DataFrame, quotes: DataFrame, how: str = "left") -> DataFrame:
+    """Each add and cancel with every quote of the second before it; by default, alone if none."""
     placed = orders.where(F.col("event_type").isin("add", "cancel")).drop("order_id", "_price")
     recent = quotes.select(*BOOK, F.col("ts_event").alias("quote_time"), "bid_px_00", "ask_px_00")
-    return interval_join(placed, recent, BOOK, "ts_event", "quote_time", QUOTE_LOOKBACK, how="left")
+    return interval_join(placed, recent, BOOK, "ts_event", "quote_time", QUOTE_LOOKBACK, how=how)
 
 
 def spoofing_alerts(

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 
 from freshet.plans.purchases import views
 from freshet.sources.source import Source
-from freshet.streaming.aggregate import AggregateJob
 from freshet.streaming.batch import Batch
 from freshet.streaming.job import TopicJob
+from freshet.streaming.native import AggregateJob
 
 
 class PurchaseBalanceJob(TopicJob):
@@ -37,5 +37,5 @@ class OutboundVolumeJob(AggregateJob):
 
     keyed_tables = {"outbound_per_minute": ("window_end",)}
 
-    def aggregate(self, streams: Source) -> DataFrame:
+    def result(self, streams: Source) -> DataFrame:
         return views.outbound_per_minute(streams.topic(views.OUTBOUND), self.lateness)

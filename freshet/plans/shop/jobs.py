@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from freshet.operators.changes import live_rows
 from freshet.operators.windows import WINDOW
 from freshet.plans.shop import views
 from freshet.sources.inputs import changes
@@ -13,18 +12,16 @@ from freshet.streaming.job import Job
 class TopSpendersJob(Job):
     """Keep the ten biggest spenders current while sales and users change or disappear."""
 
-    inputs = {name: changes(name) for name in ("users", "sales")}
-    keyed_tables = {
-        "users": ("user_id",),
-        "sales": ("sale_id",),
-        "spending_totals": ("user_id",),
-        "top_spenders": ("spend_rank",),
+    mirrors = ("users", "sales")
+    inputs = {
+        "users": changes("users", "username", "email", "last_login"),
+        "sales": changes("sales", "user_id", "total_price"),
     }
+    keyed_tables = {"spending_totals": ("user_id",), "top_spenders": ("spend_rank",)}
 
     def update(self, batch: Batch) -> None:
-        for table in ("users", "sales"):
-            batch.mirror(table, batch[table])
-        spending = views.spending_totals(live_rows(batch.delta("sales")))
+        batch.mirror(*self.mirrors)
+        spending = views.spending_totals(batch.delta("sales"))
         batch.accumulate("spending_totals", spending, finish=views.with_known_values)
         _rank_spenders(batch)
 
@@ -32,10 +29,10 @@ class TopSpendersJob(Job):
 class ShopJob(Job):
     """Split one change stream into user, product and sale mirrors, and keep their summaries."""
 
-    inputs = {name: changes(name) for name in ("users", "products", "sales")}
+    mirrors = ("users", "products", "sales")
+    inputs = {name: changes(name) for name in mirrors}
     keyed_tables = {
         **TopSpendersJob.keyed_tables,
-        "products": ("product_id",),
         "sales_summary": ("sale_id",),
         "active_users": WINDOW,
         "quantity_totals": ("product_id", *WINDOW),
@@ -43,15 +40,14 @@ class ShopJob(Job):
     }
 
     def update(self, batch: Batch) -> None:
-        for table in ("users", "products", "sales"):
-            batch.mirror(table, batch[table])
-        sales, users = live_rows(batch.delta("sales")), live_rows(batch.delta("users"))
+        batch.mirror(*self.mirrors)
+        sales, users = batch.delta("sales"), batch.delta("users")
         spending, quantities = views.spending_totals(sales), views.quantity_totals(sales)
         batch.accumulate("spending_totals", spending, finish=views.with_known_values)
         batch.accumulate("quantity_totals", quantities, finish=views.with_known_values)
         batch.accumulate("active_users", views.login_totals(users), finish=views.active_users)
 
-        products = live_rows(batch.read("products"))
+        products = batch.read("products")
         self._summarise_sales(batch, products)
         batch.overwrite("top_products", views.top_products(batch.read("quantity_totals"), products))
         _rank_spenders(batch)
@@ -59,13 +55,13 @@ class ShopJob(Job):
     @staticmethod
     def _summarise_sales(batch: Batch, products: DataFrame) -> None:
         """Earlier sales are revisited only if their product appeared or vanished."""
-        listings = live_rows(batch.delta("products")).groupBy("product_id").sum("weight")
+        listings = batch.delta("products").groupBy("product_id").sum("weight")
         relisted = batch.scope(["product_id"], listings.where("`sum(weight)` <> 0"))
-        stale = batch.scope(["sale_id"], batch.written("sales"), batch.previous("sales", relisted))
-        sales = live_rows(batch.read("sales", stale))
+        stale = batch.scope(["sale_id"], batch.delta("sales"), batch.previous("sales", relisted))
+        sales = batch.read("sales", stale)
         batch.replace("sales_summary", stale, views.sales_summary(sales, products))
 
 
 def _rank_spenders(batch: Batch) -> None:
-    users = live_rows(batch.read("users"))
+    users = batch.read("users")
     batch.overwrite("top_spenders", views.top_spenders(batch.read("spending_totals"), users))

@@ -38,3 +38,10 @@ def top_products_sold(spark: SparkSession, folder: str, per_minute: bool = False
 def top_products_of_each_minute(spark: SparkSession, folder: str) -> DataFrame:
     """The five best-selling products of every minute."""
     return top_products_sold(spark, folder, per_minute=True)
+
+
+def top_spenders_of_each_minute(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten biggest spenders among the users who last logged in during each minute."""
+    source = Source(spark, folder)
+    totals = views.spending_totals(views.counted_once(source.current("sales")))
+    return views.top_spenders(totals, source.current("users"), per_minute=True)

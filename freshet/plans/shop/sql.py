@@ -36,11 +36,19 @@ TOP_PRODUCTS_SOLD = _top_products("")
 
 TOP_PRODUCTS_OF_EACH_MINUTE = _top_products("PARTITION BY window_start")
 
-TOP_SPENDERS = f"""
-SELECT row_number() OVER (ORDER BY total_spent DESC, user_id)::INTEGER AS spend_rank, *
-FROM (
-    SELECT s.user_id, u.username, u.email, sum(s.total_price) AS total_spent, window_start,
-        window_end
-    FROM {_LOGINS} u JOIN {current("sales")} s ON s.user_id = u.row_id
-    WHERE s.total_price IS NOT NULL GROUP BY ALL)
-QUALIFY spend_rank <= 10"""
+
+def _top_spenders(partition: str) -> str:
+    return f"""
+    SELECT row_number() OVER ({partition} ORDER BY total_spent DESC, user_id)::INTEGER
+        AS spend_rank, *
+    FROM (
+        SELECT s.user_id, u.username, u.email, sum(s.total_price) AS total_spent, window_start,
+            window_end
+        FROM {_LOGINS} u JOIN {current("sales")} s ON s.user_id = u.row_id
+        WHERE s.total_price IS NOT NULL GROUP BY ALL)
+    QUALIFY spend_rank <= 10"""
+
+
+TOP_SPENDERS = _top_spenders("")
+
+TOP_SPENDERS_OF_EACH_MINUTE = _top_spenders("PARTITION BY window_start")

@@ -16,6 +16,13 @@ def road_minute_features(spark: SparkSession, folder: str) -> DataFrame:
     return views.minute_features(views.minute_totals(Source(spark, folder).table("road_passages")))
 
 
+def recent_road_features(
+    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """The features of the last few complete minutes, from which forecasts are made."""
+    return views.recent_features(road_minute_features(spark, folder), as_of, views.DEFAULT_ZONE)
+
+
 def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Five-step sequences of scaled flow and speed, each labelled with the next flow."""
     return jobs.prepare_sequences(Source(spark, folder), scratch_folder(spark, "sequences"))

@@ -12,6 +12,10 @@ NATURAL LEFT JOIN (
     FROM {_CAMERAS} GROUP BY ALL)
 WHERE road_id IS NOT NULL"""
 
+RECENT_ROAD_FEATURES = f"""
+SELECT * FROM ({ROAD_MINUTE_FEATURES})
+WHERE window_start BETWEEN TIMESTAMP '2024-03-12 17:54:00' AND TIMESTAMP '2024-03-12 17:59:00'"""
+
 ROAD_HISTORIES = f"""
 SELECT road_id, count(*)::INTEGER AS entry_count,
     list(struct_pack(window_start, traffic_flow := vehicle_count, avg_speed_kph)

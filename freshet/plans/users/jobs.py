@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freshet.operators.changes import append_only, live_rows
+from freshet.operators.changes import append_only
 from freshet.plans.users import views
 from freshet.sinks.catalog import CatalogTable
 from freshet.sinks.database import DatabaseTable
@@ -19,16 +19,12 @@ from freshet.streaming.job import Job
 class UserMirrorJob(Job):
     """Mirror the user table from its change log, whatever the order of the changes."""
 
-    inputs = {"changes": changes("users")}
+    inputs = {"users": changes("users")}
     caches_input = False
-    keyed_tables = {"users": ("user_id",)}
+    mirrors = ("users",)
 
     def update(self, batch: Batch) -> None:
-        batch.mirror("users", batch["changes"])
-
-    def users(self) -> DataFrame:
-        """The mirrored table, without the stored deletes that guard against stale changes."""
-        return views.user_table(self.read("users"))
+        batch.mirror("users")
 
 
 @dataclass(kw_only=True)
@@ -41,14 +37,14 @@ class CityAgeJob(Job):
 
     target: DatabaseTable | None = None
 
-    inputs = {"changes": changes("users", "city", "age")}
+    inputs = {"users": changes("users", "city", "age")}
     caches_input = False
-    keyed_tables = {"users": ("user_id",), "age_totals": ("city",), "city_ages": ("city",)}
+    mirrors = ("users",)
+    keyed_tables = {"age_totals": ("city",), "city_ages": ("city",)}
 
     def update(self, batch: Batch) -> None:
-        batch.mirror("users", batch["changes"])
-        moves = live_rows(batch.delta("users"))
-        batch.accumulate("age_totals", views.age_totals(moves, F.col("weight")))
+        batch.mirror("users")
+        batch.accumulate("age_totals", views.age_totals(batch.delta("users"), F.col("weight")))
         batch.refresh("city_ages", views.city_ages, "age_totals")
         if self.target:
             changed_cities = batch.written("age_totals").select("city")
@@ -62,7 +58,7 @@ class UserHistoryJob(Job):
     table_name: str
     table_format: str = "parquet"
 
-    inputs = {"changes": changes("users")}
+    inputs = {"users": changes("users")}
 
     @property
     def history(self) -> CatalogTable:
@@ -70,7 +66,7 @@ class UserHistoryJob(Job):
         return CatalogTable(self.spark, self.table_name, self.table_format, location)
 
     def update(self, batch: Batch) -> None:
-        self.history.append_new(views.row_images(batch["changes"]), ["seq"])
+        self.history.append_new(views.row_images(batch["users"]), ["seq"])
 
 
 def publish_city_changes(source: Source, output: str) -> DataFrame:

@@ -1,16 +1,20 @@
 """Queries over the change log of the user table."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshet.plans.users import jobs
+from freshet.functions.time import DAY
+from freshet.plans import DEFAULT_AS_OF
+from freshet.plans.users import jobs, views
 from freshet.session import scratch_folder, unique_name
 from freshet.sources.source import Source
 
 
 def mirrored_users(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the change log into a mirror of the user table."""
-    return jobs.UserMirrorJob.backfill(spark, folder).users()
+    return views.user_table(jobs.UserMirrorJob.backfill(spark, folder).read("users"))
 
 
 def city_ages(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,6 +28,13 @@ def user_history(spark: SparkSession, folder: str) -> DataFrame:
     return job.history.read()
 
 
+def user_changes_since(
+    spark: SparkSession, folder: str, since: datetime = DEFAULT_AS_OF - DAY
+) -> DataFrame:
+    """The net inserts, updates and deletes that bring a copy of the users at `since` up to date."""
+    return views.net_changes(Source(spark, folder).changes("users"), since)
+
+
 def city_age_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The inserts, updates and deletes of the city ages, day by day."""
     return jobs.publish_city_changes(Source(spark, folder), scratch_folder(spark, "city_changes"))

@@ -1,6 +1,6 @@
 """The user queries as DuckDB SQL."""
 
-from freshet.plans.sql import current
+from freshet.plans.sql import AS_OF, current
 
 _DETAILS = """row_id AS user_id, username, first_name, last_name, age, city, email,
     registration_date, last_login, address"""
@@ -17,6 +17,18 @@ USER_HISTORY = f"""
 SELECT DISTINCT seq, committed_at, {_DETAILS}
 FROM db_changes WHERE table_name = 'users' AND op <> 'delete'"""
 
+USER_CHANGES_SINCE = f"""
+WITH was AS (
+    SELECT {_DETAILS} FROM db_changes
+    WHERE table_name = 'users' AND committed_at <= {AS_OF} - INTERVAL '1 day'
+    QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY seq DESC) = 1 AND op <> 'delete'),
+becomes AS (SELECT {_DETAILS} FROM {current("users")})
+SELECT if(user_id IN (SELECT user_id FROM was), 'UpdateInsert', 'Insert') AS op, *
+FROM (FROM becomes EXCEPT FROM was)
+UNION ALL
+SELECT if(user_id IN (SELECT user_id FROM becomes), 'UpdateDelete', 'Delete'), *
+FROM (FROM was EXCEPT FROM becomes)"""
+
 CITY_AGE_CHANGE_FEED = """
 WITH changes AS (SELECT *, committed_at::DATE AS day FROM db_changes WHERE table_name = 'users'),
 days AS (SELECT DISTINCT day FROM changes),

@@ -1,10 +1,13 @@
 """Views of users and of their change log."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freshet.functions.numbers import exact
-from freshet.operators.changes import as_changes, live_rows
+from freshet.functions.time import instant
+from freshet.operators.changes import as_changes, change_feed, current_rows, live_rows
 from freshet.operators.joins import with_values
 from freshet.operators.ranking import latest_per_key
 from freshet.operators.windows import running_total
@@ -14,7 +17,7 @@ MINIMUM_MEAN_AGE = 21
 
 def user_table(mirror: DataFrame) -> DataFrame:
     """The users in a mirror, each with the log position of their last change."""
-    return live_rows(mirror).drop("committed_at").withColumnRenamed("seq", "last_seq")
+    return mirror.drop("committed_at").withColumnRenamed("seq", "last_seq")
 
 
 def row_images(changes: DataFrame) -> DataFrame:
@@ -23,6 +26,15 @@ def row_images(changes: DataFrame) -> DataFrame:
     return images.select("seq", "committed_at", *images.drop("seq", "committed_at").columns)
 
 
+def net_changes(changes: DataFrame, since: datetime) -> DataFrame:
+    """The feed from the table at `since` to the current one; changes that were undone cancel."""
+    then, now = (
+        current_rows(log, ["user_id"]).drop("seq", "committed_at")
+        for log in (changes.where(F.col("committed_at") <= instant(since)), changes)
+    )
+    return change_feed(then, now, ["user_id"])
+
+
 def age_totals(users: DataFrame, weight: Column | None = None, *more_keys: str) -> DataFrame:
     """The sum and number of known ages per city; a `weight` of -1 takes a user out again."""
     weight = F.lit(1) if weight is None else weight

@@ -6,14 +6,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from freshet.functions.time import MINUTE
-from freshet.operators.changes import live_rows
 from freshet.plans.visits import views
 from freshet.sinks.database import DatabaseTable
 from freshet.sources.inputs import changes, table
 from freshet.sources.source import Source
-from freshet.streaming.aggregate import AggregateJob
 from freshet.streaming.batch import Batch
 from freshet.streaming.job import Job, TopicJob
+from freshet.streaming.native import AggregateJob
 
 ACTION_KEY = ("user_id", "page_id", "window_end")
 
@@ -51,7 +50,7 @@ class ApproximateAudienceJob(AggregateJob):
 
     keyed_tables = {"audiences": ("page_id",)}
 
-    def aggregate(self, streams: Source) -> DataFrame:
+    def result(self, streams: Source) -> DataFrame:
         return views.approximate_audiences(streams.table("site_visits"))
 
 
@@ -64,17 +63,13 @@ class VisitEnrichmentJob(Job):
 
     inputs = {"visits": table("site_visits"), "users": changes("users")}
     append_tables = ("visits",)
-    keyed_tables = {"users": ("user_id",), "enriched_visits": ("user_id",)}
+    mirrors = ("users",)
+    keyed_tables = {"enriched_visits": ("user_id",)}
 
     def update(self, batch: Batch) -> None:
         batch.append("visits", batch["visits"])
-        batch.mirror("users", batch["users"])
-        batch.enrich(
-            "enriched_visits",
-            lambda visits, users: views.visits_with_users(visits, live_rows(users)),
-            "visits",
-            "users",
-        )
+        batch.mirror("users")
+        batch.enrich("enriched_visits", views.visits_with_users, "visits", "users")
 
 
 @dataclass(kw_only=True)
@@ -89,16 +84,17 @@ class VisitActionsJob(Job):
 
     inputs = {"visits": table("site_visits"), "users": changes("users", *views.USER_DETAILS)}
     append_tables = ("deliveries",)
-    keyed_tables = {"users": ("user_id",), "action_counts": ACTION_KEY, "user_actions": ACTION_KEY}
+    mirrors = ("users",)
+    keyed_tables = {"action_counts": ACTION_KEY, "user_actions": ACTION_KEY}
 
     def update(self, batch: Batch) -> None:
         batch.accumulate("action_counts", views.action_counts(batch["visits"]))
-        batch.mirror("users", batch["users"])
+        batch.mirror("users")
 
         of_changed_users = batch.read("action_counts", batch.touched(["user_id"], "users"))
         due = batch.scope(ACTION_KEY, batch.written("action_counts"), of_changed_users)
         users = batch.read("users", batch.touched(["user_id"], "users", "action_counts"))
-        rows = views.actions_with_users(batch.read("action_counts", due), live_rows(users))
+        rows = views.actions_with_users(batch.read("action_counts", due), users)
         batch.replace("user_actions", due, rows)
 
         batch.append("deliveries", batch.revised("user_actions"))

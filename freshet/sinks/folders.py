@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from freshet.filesystem import Folder, draft_name, literal_path
+from freshet.operators.changes import live_rows
 
 Restriction = Callable[[DataFrame], DataFrame]
 
@@ -102,13 +103,20 @@ class KeyedTable:
         additions = rows.withColumn("_removes", F.lit(False))
         self._changes.append(batch, additions.unionByName(removals, allowMissingColumns=True))
         if batch - snapshots[-1] >= CHANGES_PER_SNAPSHOT:
-            self.overwrite(batch, self.read(batch))
+            # In key order, with times first, a later batch's range filters skip most pages.
+            kinds = dict(rows.dtypes)
+            order = sorted(self.keys, key=lambda key: not kinds[key].startswith("timestamp"))
+            self.overwrite(batch, self.stored(batch).sortWithinPartitions(*order))
 
     def upsert(self, batch: int, rows: DataFrame) -> None:
         self.replace(batch, rows, rows)
 
     def read(self, through: int | None = None, restrict: Restriction | None = None) -> DataFrame:
         """The table as it was after batch `through`; `restrict` filters it ahead of the join."""
+        return self.stored(through, restrict)
+
+    def stored(self, through: int | None = None, restrict: Restriction | None = None) -> DataFrame:
+        """Like `read`, with any rows that are kept only for the sake of later batches."""
         snapshot = self._snapshots.batches(through)[-1:]
         rows = self._snapshots.read_batches(snapshot)
         later = [batch for batch in self._changes.batches(through) if batch > snapshot[0]]
@@ -139,6 +147,13 @@ class KeyedTable:
         """The keys whose earlier rows a batch removed through `replace`."""
         return self._changes.written(batch).where("_removes").select(*self.keys)
 
+    def keys_written(self, after: int, through: int) -> DataFrame | None:
+        """The keys that a range of batches wrote; None if one may have rewritten the table."""
+        batches = [batch for batch in self._changes.batches(through) if batch > after]
+        if not batches or len(batches) < through - after:
+            return None
+        return self._changes.read_batches(batches).select(*self.keys).distinct()
+
     def superseded_folders(self, oldest_needed: int) -> list[str]:
         """What a retention policy may remove once nobody reads batches before `oldest_needed`."""
         base = max(self._snapshots.batches(oldest_needed), default=0)
@@ -146,6 +161,19 @@ class KeyedTable:
         return [part.location(batch) for part in parts for batch in part.batches(base - 1)]
 
 
+class MirrorTable(KeyedTable):
+    """A database table kept from its change log, as the newest change of each key.
+
+    Deletes stay stored, unseen by readers, so that no stale change can revive their rows.
+    """
+
+    def read(self, through: int | None = None, restrict: Restriction | None = None) -> DataFrame:
+        return live_rows(self.stored(through, restrict))
+
+    def written(self, batch: int) -> DataFrame:
+        return live_rows(super().written(batch))
+
+
 class VersionedTable:
     """A result that each run rewrites in full; readers get the newest complete version."""
 

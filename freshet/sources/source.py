@@ -7,14 +7,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshet.filesystem import literal_path
+from freshet.filesystem import Folder, literal_path
 from freshet.functions.time import instant
 from freshet.operators.changes import current_rows
 from freshet.session import checkpointed, prepare_session
 from freshet.sources import inputs
 from freshet.sources.kafka import Broker, as_messages
 from freshet.sources.messages import accepted, screen
-from freshet.sources.schemas import DATABASE_TABLES, TABLES, topic_schemas
+from freshet.sources.schemas import DATABASE_TABLES, FEEDS, TABLES, TOPICS, topic_schemas
 
 # A backlog is worked off in batches that grow with the cluster, which holds each while it runs.
 BATCH_BYTES_PER_CORE = 512 * 2**20
@@ -106,3 +106,20 @@ class Source:
         schemas = topic_schemas(*names)
         screened = checkpointed(screen(self.messages(*names), schemas))
         return [accepted(screened, name, schemas[name]) for name in names]
+
+    def register_views(self) -> None:
+        """Make the inputs that exist temporary views for `spark.sql`.
+
+        Raw tables, decoded topics and the database's current tables keep their names. A feed is
+        named after its table too, as in `market_feed_tick`.
+        """
+        files = Folder(self.spark, str(self.folder)).names()
+        views = {name: self.table(name) for name in TABLES if f"{name}.parquet" in files}
+        for table in FEEDS.keys() & views.keys():
+            views |= {f"{table}_{name}": self.feed(table, name) for name in FEEDS[table]}
+        if "db_changes" in views:
+            views |= {name: self.current(name) for name in DATABASE_TABLES}
+        if "topic_messages" in views or self.broker:
+            views |= {name: self.topic(name) for name in TOPICS}
+        for name, rows in views.items():
+            rows.createOrReplaceTempView(name)

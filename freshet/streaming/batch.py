@@ -156,9 +156,9 @@ class Batch:
         if self.is_first:
             self.overwrite(name, combine(rows))
             return
-        rows = self._cache(rows)
-        scope = self.scope(self._tables[name].keys, rows)
-        stored = self.previous(name, scope).select(*rows.columns)
+        table, rows = self._tables[name], self._cache(rows)
+        scope = self.scope(table.keys, rows)
+        stored = table.stored(self.number - 1, scope.restrict).select(*rows.columns)
         self.replace(name, scope, combine(stored.unionByName(rows)))
 
     def keep_latest(self, name: str, rows: DataFrame, *recency: str) -> None:
@@ -166,9 +166,10 @@ class Batch:
         keys = self._tables[name].keys
         self.merge(name, rows, lambda candidates: latest_per_key(candidates, keys, *recency))
 
-    def mirror(self, name: str, changes: DataFrame) -> None:
-        """Apply a change log. Deletes stay stored, so that no stale change revives their rows."""
-        self.keep_latest(name, changes, "seq")
+    def mirror(self, *names: str) -> None:
+        """Apply to each mirror the changes that arrived under its name."""
+        for name in names:
+            self.keep_latest(name, self[name], "seq")
 
     def accumulate(
         self, name: str, totals: DataFrame, maxima: Sequence[str] = (), finish: View | None = None

@@ -20,14 +20,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from freshet.filesystem import Folder
 from freshet.functions.time import in_utc
+from freshet.operators.changes import change_feed
 from freshet.session import scratch_folder, temporary_settings
-from freshet.sinks.folders import AppendTable, KeyedTable, visible
+from freshet.sinks.folders import AppendTable, KeyedTable, MirrorTable, visible
 from freshet.sinks.outbox import Outbox
 from freshet.sources.inputs import Input, narrowed
 from freshet.sources.messages import accepted, rejected, screen
-from freshet.sources.schemas import topic_schemas
+from freshet.sources.schemas import DATABASE_TABLES, topic_schemas
 from freshet.sources.source import Source
 from freshet.streaming.batch import Batch
+from freshet.streaming.scope import Scope
 
 Frames = dict[str, DataFrame]
 
@@ -50,7 +52,9 @@ class Job(ABC):
     inputs: ClassVar[Mapping[str, Input]] = {}
     append_tables: ClassVar[Sequence[str]] = ()
     keyed_tables: ClassVar[Mapping[str, Sequence[str]]] = {}
+    mirrors: ClassVar[Sequence[str]] = ()
     outboxes: ClassVar[Sequence[str]] = ()
+    output_mode: ClassVar[str] = "update"
     # A job that goes over a batch's rows only once need not hold them.
     caches_input: ClassVar[bool] = True
 
@@ -65,6 +69,10 @@ class Job(ABC):
         job = cls(Source(spark, folder), f"{scratch}/output", f"{scratch}/checkpoint", **settings)
         return job.run()
 
+    @classmethod
+    def table_names(cls) -> list[str]:
+        return [*cls.append_tables, *cls.keyed_tables, *cls.mirrors, *cls.outboxes]
+
     @property
     def spark(self) -> SparkSession:
         return self.source.spark
@@ -72,14 +80,12 @@ class Job(ABC):
     @cached_property
     def tables(self) -> dict[str, AppendTable | KeyedTable]:
         spark, root = self.spark, self.output
-        return {
-            **{name: AppendTable(spark, f"{root}/{name}") for name in self.append_tables},
-            **{name: Outbox(spark, f"{root}/{name}") for name in self.outboxes},
-            **{
-                name: KeyedTable(spark, f"{root}/{name}", keys)
-                for name, keys in self.keyed_tables.items()
-            },
-        }
+        tables = {name: AppendTable(spark, f"{root}/{name}") for name in self.append_tables}
+        for name, keys in self.keyed_tables.items():
+            tables[name] = KeyedTable(spark, f"{root}/{name}", keys)
+        for name in self.mirrors:
+            tables[name] = MirrorTable(spark, f"{root}/{name}", DATABASE_TABLES[name][:1])
+        return tables | {name: Outbox(spark, f"{root}/{name}") for name in self.outboxes}
 
     def run(self) -> Self:
         """Process all input that is there now, and stop."""
@@ -94,7 +100,7 @@ class Job(ABC):
         with temporary_settings(self.spark, STREAM_SETTINGS):
             return (
                 _interleave(streams)
-                .writeStream.outputMode("update")
+                .writeStream.outputMode(self.output_mode)
                 .foreachBatch(lambda rows, number: self._process(rows, number, layout))
                 .option("checkpointLocation", self.checkpoint)
                 .trigger(**trigger)
@@ -108,6 +114,24 @@ class Job(ABC):
         """
         return visible(self.tables[name].read(self.last_complete_batch()))
 
+    def changes(self, name: str, after: int, through: int, keys: Sequence[str] = ()) -> DataFrame:
+        """A table's change feed from the end of batch `after` to the end of batch `through`.
+
+        A subscriber starts after batch -1, and goes on from wherever it last stopped. If `keys`
+        identify the rows, a changed row is an update; otherwise it is a delete and an insert.
+        """
+        table = self.tables[name]
+        scope = Scope(table.keys_written(after, through) if isinstance(table, KeyedTable) else None)
+        new = visible(table.read(through, scope.restrict))
+        old = visible(table.read(after, scope.restrict)) if after >= 0 else new.limit(0)
+        return change_feed(old, new, keys)
+
+    def register_views(self) -> None:
+        """Make each table, as of the last complete batch, a temporary view for `spark.sql`."""
+        batch = self.last_complete_batch()
+        for name, table in self.tables.items():
+            visible(table.read(batch)).createOrReplaceTempView(name)
+
     def last_complete_batch(self) -> int:
         return max(map(int, self._complete_batches.names()), default=-1)
 

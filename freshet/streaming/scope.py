@@ -1,13 +1,18 @@
 """The keys that a batch of input affects, used to read no more history than they need."""
 
 from functools import cached_property, reduce
-from operator import and_
+from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from freshet.operators.joins import matching
 
+# Keys on up to this many days get a range for each day; beyond that, one range covers them all.
+SEPARATE_DAYS = 32
+
+_TIMES = ("timestamp", "timestamp_ntz")
+
 
 class Scope:
     """A set of keys, given as distinct rows. Without `keys` it covers every row."""
@@ -23,23 +28,33 @@ class Scope:
 
     @cached_property
     def _bounds(self) -> Column:
-        """The range of every time and integer key, as a filter that lets scans skip old files."""
-        positions = {
-            name: F.unix_micros(name) if kind == "timestamp" else F.col(name)
-            for name, kind in self.keys.dtypes
-            if kind in ("timestamp", "bigint", "int")
-        }
-        extents = [
-            F.struct(F.min(position), F.max(position), F.bool_or(position.isNull()))
-            for position in positions.values()
-        ]
-        size, *ranges = self.keys.agg(F.count("*"), *extents).first()
-        kinds = dict(self.keys.dtypes)
-        conditions = [F.lit(size > 0)]
-        for name, (low, high, has_null) in zip(positions, ranges):
-            ends = [F.lit(end).cast("bigint") for end in (low, high)]
-            if kinds[name] == "timestamp":
-                ends = [F.timestamp_micros(end) for end in ends]
-            inside = F.col(name).between(*ends)
-            conditions.append(inside | F.col(name).isNull() if has_null else inside)
-        return reduce(and_, conditions)
+        """The ranges of the time and integer keys, as a filter that lets scans skip stored data.
+
+        Ranges are taken day by day, so one very late row does not open all history since.
+        """
+        kinds = {key: kind for key, kind in self.keys.dtypes if kind in (*_TIMES, "bigint", "int")}
+        days = [F.to_date(key) for key, kind in kinds.items() if kind in _TIMES][:1]
+        extents = [F.count("*").alias("_keys"), *(_extent(*key) for key in kinds.items())]
+        boxes = self.keys.groupBy(*days).agg(*extents).take(SEPARATE_DAYS + 1)
+        if len(boxes) > SEPARATE_DAYS:
+            boxes = self.keys.agg(*extents).take(1)
+
+        def inside(box: Row) -> Column:
+            ranges = (_within(key, kind, *box[key]) for key, kind in kinds.items())
+            return reduce(and_, ranges, F.lit(box["_keys"] > 0))
+
+        return reduce(or_, map(inside, boxes), F.lit(False))
+
+
+def _extent(key: str, kind: str) -> Column:
+    """A key's least and greatest value, times in microseconds, and whether it is ever null."""
+    position = F.unix_micros(F.col(key).cast("timestamp")) if kind in _TIMES else F.col(key)
+    return F.struct(F.min(position), F.max(position), F.bool_or(position.isNull())).alias(key)
+
+
+def _within(key: str, kind: str, low: int | None, high: int | None, has_null: bool) -> Column:
+    ends = [F.lit(end).cast("bigint") for end in (low, high)]
+    if kind in _TIMES:
+        ends = map(F.timestamp_micros, ends)
+    inside = F.col(key).between(*(end.cast(kind) for end in ends))
+    return inside | F.col(key).isNull() if has_null else inside

@@ -15,7 +15,7 @@ from freshet import build_session
 from freshet.session import unique_name
 from freshet.sources.database import Database
 from freshet.sources.schemas import TABLES
-from tests.support import roughen
+from tests.support import Site, roughen
 
 # Every example runs Spark jobs, so there are few, and each holds many rows.
 hypothesis.settings.register_profile(
@@ -60,6 +60,11 @@ def untidy_data(data_root: Path, tmp_path_factory: pytest.TempPathFactory) -> Pa
     return folder
 
 
+@pytest.fixture
+def site(spark: SparkSession, tmp_path: Path) -> Site:
+    return Site(spark, tmp_path)
+
+
 @pytest.fixture
 def database(spark: SparkSession) -> Database:
     """An empty in-memory database inside Spark's own process; it opens no port."""

@@ -1,18 +1,17 @@
 """Topics in and out. The undecodable payloads are made up for the tests."""
 
-from freshet import Source
 from freshet.sinks.outbox import Outbox, from_messages, relay
 from freshet.sources.kafka import Broker, as_messages
 from freshet.sources.messages import accepted, rejected, screen
 from freshet.sources.schemas import topic_schemas
-from tests.support import add_file, assert_rows, at, messages, plan_of
+from tests.support import assert_rows, at, messages, plan_of
 
 
-def test_every_message_is_accepted_or_rejected(spark, tmp_path):
+def test_every_message_is_accepted_or_rejected(site):
     payloads = [{"sensor_id": 1, "temperature": "warm"}, {"temperature": 2}, '{"sensor_id', None]
-    add_file(tmp_path, "topic_messages", messages("machine_sensors", payloads))
+    site.add("topic_messages", messages("machine_sensors", payloads))
     schemas = topic_schemas("machine_sensors")
-    screened = screen(Source(spark, tmp_path).messages(*schemas), schemas, ["sensor_id"])
+    screened = screen(site.source.messages(*schemas), schemas, ["sensor_id"])
     assert_rows(accepted(screened, *schemas, *schemas.values()), [(1, at(1), 1, None, None)])
     assert_rows(
         rejected(screened).select("message_id", "payload", "problem"),
@@ -24,9 +23,9 @@ def test_every_message_is_accepted_or_rejected(spark, tmp_path):
     )
 
 
-def test_a_range_of_ingestion_time_reaches_the_scan(spark, tmp_path):
-    add_file(tmp_path, "topic_messages", messages("user_risk", [{"risk": n} for n in range(5)]))
-    rows = Source(spark, tmp_path).topic("user_risk", since=at(2), until=at(4))
+def test_a_range_of_ingestion_time_reaches_the_scan(site):
+    site.add("topic_messages", messages("user_risk", [{"risk": n} for n in range(5)]))
+    rows = site.source.topic("user_risk", since=at(2), until=at(4))
     assert_rows(rows.select("message_id"), [(2,), (3,)])
     plan = plan_of(rows.where("risk > 0"))
     assert "EqualTo(topic,user_risk)" in plan and "LessThan(ingested_at" in plan

@@ -13,7 +13,7 @@ from freshet.plans import DEFAULT_AS_OF
 from freshet.plans.traffic.jobs import train_forecaster
 from freshet.session import unique_name
 from freshet.sources.schemas import TABLES
-from tests.support import add_file, assert_rows
+from tests.support import Site, assert_rows
 
 JOBS = {name: job for name, job in registry.jobs().items() if inspect.isclass(job)}
 DELIVERIES = 3
@@ -45,13 +45,13 @@ def settings_for(job_type: type, request: pytest.FixtureRequest) -> dict[str, ob
     return {name: makers[name]() for name in makers.keys() & inspect.signature(job_type).parameters}
 
 
-def deliver(data: Path, folder: Path, part: int, at_once: set[str]) -> None:
+def deliver(data: Path, site: Site, part: int, at_once: set[str]) -> None:
     for table in TABLES:
         rows = pq.read_table(data / f"{table}.parquet")
         if table not in at_once:
-            add_file(folder, table, rows.take(np.arange(part, len(rows), DELIVERIES)))
+            site.add(table, rows.take(np.arange(part, len(rows), DELIVERIES)))
         elif part == 0:
-            add_file(folder, table, rows)
+            site.add(table, rows)
 
 
 def crash_halfway(job) -> None:
@@ -69,20 +69,19 @@ def crash_halfway(job) -> None:
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_batches_and_a_crash_change_nothing(spark, untidy_data, tmp_path, request, name):
+def test_batches_and_a_crash_change_nothing(spark, untidy_data, site, request, name):
     job_type = JOBS[name]
     in_one_batch = job_type.backfill(spark, str(untidy_data), **settings_for(job_type, request))
 
     settings = settings_for(job_type, request)
-    locations = [str(tmp_path / part) for part in ("input", "output", "checkpoint")]
 
     def restarted():
-        return job_type(Source(spark, locations[0]), *locations[1:], **settings)
+        return site.job(job_type, **settings)
 
     # The pricing job copies the products once, so they must all be there from the start.
     at_once = {"db_changes"} if name.startswith("pricing.") else set()
     for part in range(DELIVERIES):
-        deliver(untidy_data, tmp_path / "input", part, at_once)
+        deliver(untidy_data, site, part, at_once)
         if part == 1:
             crash_halfway(restarted())
             assert restarted().last_complete_batch() == 0

@@ -7,6 +7,7 @@ import json
 import math
 import uuid
 from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -15,11 +16,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from freshet import Source
 from freshet.sources.schemas import TABLES
+from freshet.streaming.job import Job
 
 START = datetime(2024, 3, 12, 9)
 
@@ -32,14 +35,43 @@ def at(seconds: float = 0, **more: float) -> datetime:
     return START + timedelta(seconds=seconds, **more)
 
 
-def add_file(folder: Path, table: str, rows: pa.Table | Iterable[Mapping]) -> None:
-    """Deliver one more file of an input table; columns that a row leaves out are null."""
-    if not isinstance(rows, pa.Table):
-        schema = to_arrow_schema(T.StructType.fromDDL(TABLES[table]))
-        rows = pa.Table.from_pylist(list(rows), schema)
-    target = folder / f"{table}.parquet"
-    target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, target / f"{uuid.uuid4().hex}.parquet")
+@dataclass
+class Site:
+    """A test's own folder, where input files arrive and jobs keep their tables."""
+
+    spark: SparkSession
+    root: Path
+
+    def path(self, name: str) -> str:
+        return str(self.root / name)
+
+    @property
+    def input(self) -> str:
+        return self.path("input")
+
+    @property
+    def source(self) -> Source:
+        return Source(self.spark, self.input)
+
+    def add(self, table: str, rows: pa.Table | Iterable[Mapping], folder: str = "input") -> None:
+        """Deliver one more file of an input table; columns that a row leaves out are null."""
+        if not isinstance(rows, pa.Table):
+            schema = to_arrow_schema(T.StructType.fromDDL(TABLES[table]))
+            rows = pa.Table.from_pylist(list(rows), schema)
+        target = self.root / folder / f"{table}.parquet"
+        target.mkdir(parents=True, exist_ok=True)
+        # A running stream must not see the file before it is complete.
+        pq.write_table(rows, target / "_arriving")
+        (target / "_arriving").rename(target / f"{uuid.uuid4().hex}.parquet")
+
+    def job(self, job_type: type[Job], **settings: object) -> Job:
+        """A new instance of a job at this site's locations, as after a restart."""
+        return job_type(self.source, self.path("output"), self.path("checkpoint"), **settings)
+
+
+def change(table: str, seq: int, row_id: int, op: str = "update", **row: object) -> dict:
+    """A row of `db_changes`."""
+    return {"table_name": table, "seq": seq, "row_id": row_id, "op": op, "committed_at": at()} | row
 
 
 def messages(topic: str, payloads: Iterable[Mapping | str | None], first_id: int = 1) -> list[dict]:
