@@ -4,12 +4,11 @@ from collections.abc import Sequence
 from datetime import timedelta
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freshet.functions.numbers import floor_quotient
-from freshet.functions.time import MINUTE, micros
-from freshet.operators.ranking import latest_per_key
+from freshet.functions.time import NO_TIME, micros
 from freshet.operators.windows import WINDOW, group_by_window
 
 
@@ -71,7 +70,7 @@ def interval_join(
     left_time: str,
     right_time: str,
     before: timedelta,
-    after: timedelta = timedelta(0),
+    after: timedelta = NO_TIME,
     how: Literal["inner", "left"] = "inner",
 ) -> DataFrame:
     """Pair each left row with its key's right rows from `before` it through `after` it.
@@ -83,7 +82,7 @@ def interval_join(
 
     Both sides may be streams. Spark then keeps all their rows, unless they have watermarks.
     """
-    if before + after < timedelta(0):
+    if before + after < NO_TIME:
         raise ValueError("The band ends before it starts")
     width = max(micros(before + after), 1)
     left_at, right_at = F.unix_micros(left_time), F.unix_micros(right_time)
@@ -103,54 +102,6 @@ def interval_join(
     return left.join(offered, condition, how).drop("_bucket", *aliases.values())
 
 
-def asof_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    left_time: str,
-    right_time: str,
-    how: Literal["inner", "left"] = "left",
-    period: timedelta = MINUTE,
-) -> DataFrame:
-    """Give each left row the latest right row of its key at or before its time.
-
-    Matches are found once per distinct key and time, in a sort per key and `period` that starts
-    from the last right row of the earlier periods. No task sees more of a hot key than the
-    distinct instants of one period. Of right rows with equal times, the greatest in column order
-    wins. The two sides must share no column name but `keys`. Null keys and times never match.
-    """
-    values = [right_time, *(name for name in right.columns if name not in (*keys, right_time))]
-
-    def located(rows: DataFrame, time: str, *columns: Column) -> DataFrame:
-        number = floor_quotient(F.unix_micros(time), micros(period))
-        return with_values(rows, *keys, time).select(
-            *keys, number.alias("_period"), F.col(time).alias("_at"), *columns
-        )
-
-    versions = located(right, right_time, F.struct(*values).alias("_match"))
-    asked = located(left, left_time, F.lit(True).alias("_asked"))
-    instants = (
-        versions.unionByName(asked, allowMissingColumns=True)
-        .groupBy(*keys, "_period", "_at")
-        .agg(F.max("_match").alias("_match"), F.max("_asked").alias("_asked"))
-    )
-
-    newest = F.last("_match", ignorenulls=True)
-    periods = Window.partitionBy(*keys).orderBy("_period")
-    earlier = periods.rowsBetween(Window.unboundedPreceding, -1)
-    carried_in = latest_per_key(instants, [*keys, "_period"], "_match").select(
-        *keys, "_period", newest.over(earlier).alias("_match")
-    )
-    so_far = Window.partitionBy(*keys, "_period").orderBy(F.asc_nulls_first("_at"))
-    matches = (
-        instants.unionByName(carried_in, allowMissingColumns=True)
-        .withColumn("_match", newest.over(so_far))
-        .where(F.col("_asked") & F.col("_match").isNotNull())
-        .select(*keys, F.col("_at").alias(left_time), "_match.*")
-    )
-    return left.join(matches, [*keys, left_time], how).select(*left.columns, *values)
-
-
 def _filter_by(rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
     aliases = {name: f"_other_{name}" for name in other.columns}
     condition = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]

@@ -18,6 +18,7 @@ problem again on slice totals. No group exceeds the instants of two slices, howe
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 from itertools import chain, count
 from typing import NamedTuple
 
@@ -27,11 +28,10 @@ from pyspark.sql import functions as F
 from freshet.functions.numbers import floor_quotient
 from freshet.functions.time import NO_TIME, micros
 from freshet.operators.joins import balanced_join, with_values
+from freshet.operators.skew import by_key_size
 
 # Up to this many rows per key, aggregating each frame afresh costs less than slicing.
 QUIET_ROWS = 4096
-# The busy keys are broadcast only while there are at most this many; beyond, all keys are sliced.
-LISTED_KEYS = 100_000
 LONGEST_SLICE = timedelta(seconds=10)
 
 
@@ -77,27 +77,16 @@ def rolling(
     time: str,
     frames: Mapping[Frame, Measures],
     quiet_rows: int = QUIET_ROWS,
-    listed_keys: int = LISTED_KEYS,
 ) -> DataFrame:
     """Add to each row the measures of each of `frames`, over its key's rows in that frame.
 
-    Rows with equal times get equal values, and rows lacking a key or a time drop. Calling this
-    runs one job, which counts the rows per key.
+    Rows with equal times get equal values, and rows lacking a key or a time drop.
     """
     if any(min(frame) < NO_TIME or max(frame) == NO_TIME for frame in frames):
         raise ValueError("A frame must hold its own row and span a positive time")
     located = with_values(rows, *keys, time).withColumn("_at", F.unix_micros(time))
-    sizes = located.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    busy = sizes.where(F.col("_rows") > quiet_rows).select(*keys).limit(listed_keys + 1).toArrow()
-
-    if not busy.num_rows:
-        framed = _by_window(located, keys, frames)
-    elif busy.num_rows > listed_keys:
-        framed = _by_slices(located, keys, frames)
-    else:
-        listed = F.broadcast(rows.sparkSession.createDataFrame(busy))
-        quiet, crowded = (located.join(listed, list(keys), how) for how in ("anti", "semi"))
-        framed = _by_window(quiet, keys, frames).unionByName(_by_slices(crowded, keys, frames))
+    plans = (partial(plan, keys=keys, frames=frames) for plan in (_by_window, _by_slices))
+    framed = by_key_size(located, keys, quiet_rows, *plans)
     return framed.select(*rows.columns, *chain.from_iterable(frames.values()))
 
 

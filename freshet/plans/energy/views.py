@@ -6,14 +6,16 @@ billed in the next.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from freshet.functions.time import MINUTE, days_in_month, window_end
 from freshet.operators.joins import balanced_join, collapse_copies, with_values
+from freshet.session import checkpointed
 
 METER_WINDOW = ("meter_id", "window_end")
 METER_MONTH = ("meter_id", "month_start")
+USAGE = ("total_energy", "timed_cost")
 READING_WINDOW = 5 * MINUTE
 
 TIER, TIME_OF_USE = "tier", "time of use"
@@ -59,17 +61,8 @@ def with_month(windows: DataFrame) -> DataFrame:
 
 
 def monthly_usage(windows: DataFrame) -> DataFrame:
-    """Per meter and month: net energy, its cost by time of use, and the last day with a window."""
-    rate = F.when(F.hour("window_end").between(*PEAK_HOURS), HIGH_RATE).otherwise(BASE_RATE)
-    return (
-        with_month(windows)
-        .groupBy(*METER_MONTH)
-        .agg(
-            F.sum("total_energy").alias("total_energy"),
-            F.sum(F.col("total_energy") * rate).alias("timed_cost"),
-            F.max(F.dayofmonth("window_end")).alias("last_day"),
-        )
-    )
+    """Per meter and month: net energy, and its cost by time of use."""
+    return _usage(with_month(windows).groupBy(*METER_MONTH))
 
 
 def net_energy_per_month(windows: DataFrame) -> DataFrame:
@@ -105,17 +98,34 @@ def estimated_time_of_use_bills(windows: DataFrame, customers: DataFrame) -> Dat
     )
 
 
+def _usage(windows: GroupedData) -> DataFrame:
+    rate = F.when(F.hour("window_end").between(*PEAK_HOURS), HIGH_RATE).otherwise(BASE_RATE)
+    energy = F.col("total_energy")
+    cost = F.sum(energy * rate).alias("timed_cost")
+    return windows.agg(F.sum(energy).alias("total_energy"), cost)
+
+
 def _usage_of_whole_days(windows: DataFrame) -> DataFrame:
-    """`monthly_usage` without the latest day, which is unfinished and would lower the estimate."""
-    latest_day = windows.agg(F.date_trunc("day", F.max("window_end"))).scalar()
-    return monthly_usage(windows.where(F.col("window_end") < latest_day))
+    """`monthly_usage` through each meter's `last_day`, leaving out the latest day of all.
+
+    That day is unfinished and would lower the estimate. The daily totals are checkpointed, so that
+    finding it takes no second pass over the readings.
+    """
+    day = F.to_date("window_end").alias("day")
+    days = checkpointed(_usage(with_month(windows).groupBy(*METER_MONTH, day)))
+    totals = (F.sum(name).alias(name) for name in USAGE)
+    return (
+        days.where(F.col("day") < days.agg(F.max("day")).scalar())
+        .groupBy(*METER_MONTH)
+        .agg(*totals, F.dayofmonth(F.max("day")).alias("last_day"))
+    )
 
 
 def _billed_usage(usage: DataFrame, customers: DataFrame, plans: Sequence[str]) -> DataFrame:
     """`usage` per price plan, counted once for each of the meter's customers on that plan."""
     on_plan = customers.where(F.col("price_plan").isin(*plans)).select("meter_id", "price_plan")
     return usage.join(collapse_copies(on_plan), "meter_id").withColumns(
-        {name: F.col(name) * F.col("copies") for name in ("total_energy", "timed_cost")}
+        {name: F.col(name) * F.col("copies") for name in USAGE}
     )
 
 

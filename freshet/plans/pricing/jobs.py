@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from freshet.plans.pricing import views
 from freshet.sources.database import Database
-from freshet.sources.inputs import feeds
+from freshet.sources.inputs import feed
 from freshet.streaming.batch import Batch
 from freshet.streaming.job import Job
 
@@ -23,7 +23,8 @@ class DynamicPricingJob(Job):
     database: Database | None = None
     product_query: str = "SELECT * FROM products"
 
-    inputs = feeds("stock_feed", "purchase", "restock")
+    inputs = {"events": feed("stock_feed", *views.SHOP_FEEDS)}
+    caches_input = False
     append_tables = ("products",)
     keyed_tables = {
         "movements": ("product_id", "inventory_window"),
@@ -34,7 +35,7 @@ class DynamicPricingJob(Job):
     def update(self, batch: Batch) -> None:
         if batch.is_first:
             batch.append("products", self._products().select(*views.PRODUCT_COLUMNS))
-        batch.accumulate("movements", views.minute_movements(batch["purchase"], batch["restock"]))
+        batch.accumulate("movements", views.minute_movements(batch["events"]))
 
         moved = batch.touched(views.PRODUCT, "movements")
         status = views.stock_status(batch.read("movements", moved), batch.read("products", moved))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from freshet.plans.pricing import jobs, views
+from freshet.session import checkpointed
 from freshet.sources.source import Source
 
 
@@ -19,7 +20,7 @@ def current_price_and_stock(spark: SparkSession, folder: str) -> DataFrame:
 def priced_purchases(spark: SparkSession, folder: str) -> DataFrame:
     """Every purchase with the dynamic price that was in force when it was made."""
     source = Source(spark, folder)
-    prices = views.dynamic_prices(views.stock_status(*_shop(source)))
+    prices = checkpointed(views.dynamic_prices(views.stock_status(*_shop(source))))
     return views.priced_purchases(source.feed("stock_feed", "purchase"), prices)
 
 
@@ -40,5 +41,5 @@ def demand_elasticity(spark: SparkSession, folder: str) -> DataFrame:
 
 def _shop(source: Source) -> tuple[DataFrame, DataFrame]:
     """The movements per minute, and the current products."""
-    feeds = (source.feed("stock_feed", name) for name in ("purchase", "restock"))
-    return views.minute_movements(*feeds), source.current("products")
+    events = source.feed("stock_feed", *views.SHOP_FEEDS)
+    return views.minute_movements(events), source.current("products")

@@ -43,7 +43,7 @@ SELECT *,
     row_number() OVER (ORDER BY total_purchased NULLS LAST, product_id NULLS LAST) AS units_rank
 FROM (
     SELECT product_id, product_name, sum(quantity)::BIGINT AS total_purchased,
-        sum(quantity * new_price) AS total_profit
+        sum(quantity * new_price::DECIMAL(38, 2)) AS total_profit
     FROM {_AT_PRICE_IN_FORCE} WHERE event_time IS NOT NULL GROUP BY ALL)"""
 
 EXCESS_INVENTORY = f"""
@@ -57,6 +57,7 @@ FROM (
 DEMAND_ELASTICITY = f"""
 SELECT product_id, b.product_name, b.new_price AS price_range,
     sum(quantity) FILTER (b.inventory_window = s.inventory_window)::BIGINT AS units_sold,
-    sum(quantity)::BIGINT AS total_quantity, sum(quantity * b.new_price) AS total_revenue
+    sum(quantity)::BIGINT AS total_quantity,
+    sum(quantity * b.new_price::DECIMAL(38, 2)) AS total_revenue
 FROM {_AT_PRICE_IN_FORCE} b JOIN {_PRICED_STOCK} s USING (product_id)
 WHERE event_time IS NOT NULL GROUP BY ALL"""

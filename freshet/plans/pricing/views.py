@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from freshet.functions.numbers import MONEY, PRICE
 from freshet.functions.time import MINUTE, window_start
-from freshet.operators.joins import asof_join, with_values
+from freshet.operators.asof import asof_join
+from freshet.operators.joins import with_values
 from freshet.operators.ranking import global_rank
 from freshet.operators.windows import running_total
 
 PRODUCT = ("product_id",)
+SHOP_FEEDS = ("purchase", "restock")
 
 # Stock below the first level is low, stock through the second is medium, and the rest is high.
 LOW_STOCK, MEDIUM_STOCK = 20, 50
@@ -33,17 +35,16 @@ PRICE_COLUMNS = (
 )
 
 
-def minute_movements(purchases: DataFrame, restocks: DataFrame) -> DataFrame:
-    """Per product and minute: the number of purchases, and the units purchased and restocked."""
-    sold = purchases.selectExpr(*PRODUCT, "event_time", "quantity AS sold", "1 AS purchase")
-    delivered = restocks.selectExpr(*PRODUCT, "event_time", "quantity AS delivered")
+def minute_movements(events: DataFrame) -> DataFrame:
+    """Per product and minute of `SHOP_FEEDS`: purchases, and the units purchased and restocked."""
+    is_purchase, quantity = F.col("feed") == "purchase", F.col("quantity")
     return (
-        with_values(sold.unionByName(delivered, allowMissingColumns=True), "event_time")
+        with_values(events, "event_time")
         .groupBy(*PRODUCT, window_start("event_time", MINUTE).alias("inventory_window"))
         .agg(
-            F.count("purchase").alias("purchases"),
-            F.sum("sold").alias("purchased"),
-            F.sum("delivered").alias("restocked"),
+            F.count_if(is_purchase).alias("purchases"),
+            F.sum(F.when(is_purchase, quantity)).alias("purchased"),
+            F.sum(F.when(~is_purchase, quantity)).alias("restocked"),
         )
     )
 

@@ -11,16 +11,16 @@ from freshet.sources.schemas import DATABASE_TABLES, FEEDS
 
 @dataclass(frozen=True)
 class Input:
-    """The `columns` of a raw table; with a `tag`, only of the rows that have it in `tag_column`."""
+    """The `columns` of a raw table; with `tags`, only of the rows that have one in `tag_column`."""
 
     table: str
     columns: Sequence[str] = ("*",)
     tag_column: str | None = None
-    tag: str | None = None
+    tags: Sequence[str] = ()
     renamed: Mapping[str, str] = field(default_factory=dict)
 
     def pick(self, raw: DataFrame) -> DataFrame:
-        own = raw.where(F.col(self.tag_column) == self.tag) if self.tag else raw
+        own = raw.where(F.col(self.tag_column).isin(*self.tags)) if self.tags else raw
         return own.select(*self.columns).withColumnsRenamed(dict(self.renamed))
 
 
@@ -29,23 +29,29 @@ def table(name: str, *columns: str) -> Input:
     return Input(name, columns or ("*",))
 
 
+def feed(name: str, *tags: str) -> Input:
+    """A feed out of a table that carries several, or some feeds together with their `feed`."""
+    columns = dict.fromkeys(column for tag in tags for column in FEEDS[name][tag].split())
+    return Input(name, (*columns, "feed") if len(tags) > 1 else tuple(columns), "feed", tags)
+
+
 def feeds(name: str, *tags: str) -> dict[str, Input]:
-    """Feeds out of a table that carries several, each under its own name."""
-    return {tag: Input(name, FEEDS[name][tag].split(), "feed", tag) for tag in tags}
+    """Feeds of one table, each under its own name."""
+    return {tag: feed(name, tag) for tag in tags}
 
 
 def changes(name: str, *columns: str) -> Input:
     """One database table's part of the change log, with its key under the key's own name."""
     key, all_columns = DATABASE_TABLES[name]
     wanted = ("row_id", *(columns or all_columns.split()), "seq", "committed_at", "op")
-    return Input("db_changes", wanted, "table_name", name, {"row_id": key})
+    return Input("db_changes", wanted, "table_name", (name,), {"row_id": key})
 
 
 def narrowed(raw: DataFrame, inputs: Sequence[Input]) -> DataFrame:
     """Only the rows and columns of a raw table that `inputs` need, so one scan serves them all."""
     columns = dict.fromkeys(column for each in inputs for column in each.columns)
-    if all(each.tag for each in inputs):
+    if all(each.tags for each in inputs):
         tag_column = inputs[0].tag_column
-        tagged = raw.where(F.col(tag_column).isin([each.tag for each in inputs]))
-        return tagged.select(tag_column, *columns)
+        tagged = raw.where(F.col(tag_column).isin([tag for each in inputs for tag in each.tags]))
+        return tagged.select(*dict.fromkeys([tag_column, *columns]))
     return raw.select(*columns) if len(inputs) == 1 else raw

@@ -62,9 +62,9 @@ class Source:
         is_small = splits <= 2 * self.spark.sparkContext.defaultParallelism
         return rows.hint("rebalance") if is_small else rows
 
-    def feed(self, table: str, name: str) -> DataFrame:
-        """The rows and columns of one feed, out of a table that carries several."""
-        return inputs.feeds(table, name)[name].pick(self.table(table))
+    def feed(self, table: str, *names: str) -> DataFrame:
+        """A feed out of a table that carries several, or some feeds together with their `feed`."""
+        return inputs.feed(table, *names).pick(self.table(table))
 
     def changes(self, table: str) -> DataFrame:
         """One table's changes out of the database's log, with its key under its own name."""

@@ -1,6 +1,7 @@
 """The session and the data folders that all tests share."""
 
 import os
+import random
 import time
 from collections.abc import Iterator
 from pathlib import Path
@@ -15,7 +16,8 @@ from freshet import build_session
 from freshet.session import unique_name
 from freshet.sources.database import Database
 from freshet.sources.schemas import TABLES
-from tests.support import Site, roughen
+from tests.awkward import awkward_rows
+from tests.support import Site, arrow_schema, roughen
 
 # Every example runs Spark jobs, so there are few, and each holds many rows.
 hypothesis.settings.register_profile(
@@ -51,13 +53,16 @@ def data_root() -> Path:
 
 
 @pytest.fixture(scope="session")
-def untidy_data(data_root: Path, tmp_path_factory: pytest.TempPathFactory) -> Path:
-    """The medium-sized tables, shuffled, with repeated rows and rows full of nulls added."""
-    folder, random = tmp_path_factory.mktemp("untidy"), np.random.default_rng(7)
+def untidy_data(
+    spark: SparkSession, data_root: Path, tmp_path_factory: pytest.TempPathFactory
+) -> Path:
+    """The medium-sized tables, shuffled, with repeats, nulls and awkward rows added."""
+    site = Site(spark, tmp_path_factory.mktemp("untidy"))
     for table in TABLES:
-        rows = pq.read_table(data_root / "sf0.01" / f"{table}.parquet")
-        pq.write_table(roughen(rows, random), folder / f"{table}.parquet")
-    return folder
+        rows = pq.read_table(data_root / "sf0.01" / f"{table}.parquet", schema=arrow_schema(table))
+        site.add(table, roughen(rows, np.random.default_rng(7)))
+        site.add(table, awkward_rows(table, 400, random.Random(7)))
+    return Path(site.input)
 
 
 @pytest.fixture

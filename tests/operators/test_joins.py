@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from freshet.functions.time import MINUTE, NO_TIME, SECOND
 from freshet.operators import joins
+from freshet.operators.asof import asof_join
 from freshet.session import temporary_settings
 from tests.support import assert_rows, at
 
@@ -52,8 +53,8 @@ def test_interval_join_refuses_an_empty_band(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-@given(ROWS, ROWS)
-def test_asof_join(spark, how, left, right):
+@given(ROWS, ROWS, st.sampled_from([0, 12, 100]))
+def test_asof_join(spark, how, left, right, quiet_rows):
     expected = []
     for row in left:
         earlier = partners(row, right, MINUTE, NO_TIME)
@@ -62,13 +63,13 @@ def test_asof_join(spark, how, left, right):
             expected.append(row + latest)
         elif how == "left":
             expected.append(row + (None, None))
-    found = joins.asof_join(*sides(spark, left, right), ["key"], "asked", "stated", how, SECOND)
-    assert_rows(found, expected)
+    both = sides(spark, left, right)
+    assert_rows(asof_join(*both, ["key"], "asked", "stated", how, SECOND, quiet_rows), expected)
 
 
 def test_asof_join_does_not_fill_a_null_from_an_older_row(spark):
     left, right = sides(spark, [("a", at(days=2), 0)], [("a", at(), 7), ("a", at(1), None)])
-    found = joins.asof_join(left, right, ["key"], "asked", "stated")
+    found = asof_join(left, right, ["key"], "asked", "stated")
     assert_rows(found, [("a", at(days=2), 0, at(1), None)])
 
 

@@ -7,14 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from freshet.functions.time import MINUTE, NO_TIME, SECOND
+from freshet.operators import skew
 from freshet.operators.rolling import Frame, count_of, max_of, min_of, rolling, sum_of
 from tests.support import assert_rows
 
-PLANS = {
-    "all quiet": {},
-    "one busy key": {"quiet_rows": 150},
-    "too many busy keys to list": {"quiet_rows": 0, "listed_keys": 1},
-}
+# The most rows that a quiet key may have, and the most busy keys that are listed.
+PLANS = {"all quiet": (1000, 10), "one busy key": (150, 10), "too many busy keys": (0, 1)}
 FRAMES = [
     Frame(3 * SECOND),
     Frame(MINUTE),
@@ -58,9 +56,11 @@ def brute_force(rows: list[tuple], frame: Frame) -> list[tuple]:
 
 @pytest.mark.parametrize("plan", PLANS)
 @pytest.mark.parametrize("frame", FRAMES)
-def test_frames_match_nested_loops(spark, frame, plan):
+def test_frames_match_nested_loops(spark, monkeypatch, frame, plan):
+    quiet_rows, listed_keys = PLANS[plan]
+    monkeypatch.setattr(skew, "LISTED_KEYS", listed_keys)
     rows = spark.createDataFrame(odd_rows(), "key string, time timestamp, value int")
-    found = rolling(rows, ["key"], "time", {frame: measures_of(F.col("value"))}, **PLANS[plan])
+    found = rolling(rows, ["key"], "time", {frame: measures_of(F.col("value"))}, quiet_rows)
     assert_rows(found, brute_force(odd_rows(), frame))
 
 

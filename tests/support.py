@@ -23,18 +23,20 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from freshet import Source
 from freshet.sources.schemas import TABLES
 from freshet.streaming.job import Job
+from tests.awkward import IDENTIFYING, NEVER_NULL
 
 START = datetime(2024, 3, 12, 9)
 
-_NEVER_NULL = {"feed", "topic", "ingested_at", "committed_at", "op", "row_id", "table_name"}
-_IDENTIFYING = {"seq", "message_id", "doc_id", "vec_id"}
-
 
 def at(seconds: float = 0, **more: float) -> datetime:
     """A time relative to 09:00 UTC, one hour before the default clock."""
     return START + timedelta(seconds=seconds, **more)
 
 
+def arrow_schema(table: str) -> pa.Schema:
+    return to_arrow_schema(T.StructType.fromDDL(TABLES[table]))
+
+
 @dataclass
 class Site:
     """A test's own folder, where input files arrive and jobs keep their tables."""
@@ -56,8 +58,7 @@ class Site:
     def add(self, table: str, rows: pa.Table | Iterable[Mapping], folder: str = "input") -> None:
         """Deliver one more file of an input table; columns that a row leaves out are null."""
         if not isinstance(rows, pa.Table):
-            schema = to_arrow_schema(T.StructType.fromDDL(TABLES[table]))
-            rows = pa.Table.from_pylist(list(rows), schema)
+            rows = pa.Table.from_pylist(list(rows), arrow_schema(table))
         target = self.root / folder / f"{table}.parquet"
         target.mkdir(parents=True, exist_ok=True)
         # A running stream must not see the file before it is complete.
@@ -92,9 +93,9 @@ def roughen(rows: pa.Table, random: np.random.Generator) -> pa.Table:
     copies = rows.take(random.choice(len(rows), len(rows) // 10))
     columns = []
     for name, values in zip(copies.column_names, copies.columns):
-        if name in _IDENTIFYING:
+        if name in IDENTIFYING:
             values = pa.array(pc.max(rows[name]).as_py() + 1 + np.arange(len(copies)))
-        elif name not in _NEVER_NULL:
+        elif name not in NEVER_NULL:
             lost = random.random(len(copies)) < 0.1
             values = values.take(pa.array(np.arange(len(copies)), mask=lost))
         columns.append(values)
