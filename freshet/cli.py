@@ -71,7 +71,7 @@ def _parser() -> argparse.ArgumentParser:
     jobs = commands.add_parser("job", help="run a job").add_subparsers(required=True, metavar="JOB")
     for name, job in registry.jobs().items():
         command = _add_command(jobs, name, job, _run_job)
-        command.add_argument("--kafka", metavar="SERVERS", help="read topics from this cluster")
+        _add_topic_options(command)
         _add_result_options(command)
         if inspect.isclass(job):
             mode = command.add_mutually_exclusive_group()
@@ -87,11 +87,18 @@ def _parser() -> argparse.ArgumentParser:
     sql.set_defaults(perform=_run_sql)
     sql.add_argument("statement")
     sql.add_argument("--input", required=True, metavar="FOLDER", help="where the inputs are")
-    sql.add_argument("--kafka", metavar="SERVERS", help="read topics from this cluster")
+    _add_topic_options(sql)
     _add_result_options(sql)
     return parser
 
 
+def _add_topic_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--kafka", metavar="SERVERS", help="read topics from this cluster")
+    command.add_argument(
+        "--from-topics", nargs="+", default=(), metavar="TABLE", help="decode these from topics"
+    )
+
+
 def _add_result_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--rows", type=int, default=20, help="how many rows to print")
     command.add_argument("--save", metavar="FOLDER", help="write all rows as Parquet instead")
@@ -156,7 +163,7 @@ def _run_sql(arguments: argparse.Namespace) -> None:
 
 def _source(arguments: argparse.Namespace) -> Source:
     broker = Broker(arguments.kafka) if arguments.kafka else None
-    return Source(build_session(), arguments.input, broker)
+    return Source(build_session(), arguments.input, broker, arguments.from_topics)
 
 
 def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from freshet.functions.time import ISO_FORMAT, parse_time
+from freshet.functions.time import ISO_FORMAT, TIME_PATTERNS, parse_time
 
 MESSAGE_FORMAT = {
     "ignoreNullFields": "false",
@@ -29,7 +29,9 @@ _STRICT_SYNTAX = {
 _ACCEPTED_KINDS = {
     T.IntegerType: "BIGINT",
     T.LongType: "BIGINT",
+    T.DecimalType: "BIGINT|DECIMAL|DOUBLE",
     T.DoubleType: "BIGINT|DECIMAL|DOUBLE",
+    T.FloatType: "BIGINT|DECIMAL|DOUBLE",
     T.BooleanType: "BOOLEAN",
 }
 
@@ -53,18 +55,21 @@ def parse_object(payload: Column, schema: T.StructType) -> Column:
     takes any value, as its JSON text; a quoted number is not a number. Times stay text until
     `object_fields`, so a query converts only those that it uses.
     """
-    fitting = parse_value(payload, _layout(schema, _declared_type))
     lenient = parse_value(payload, _struct_of(schema, _any_value))
-    return F.coalesce(fitting, _apply(f"object -> {_checked('object', schema, top=True)}", lenient))
+    checked = _apply(f"object -> {_checked('object', schema, top=True)}", lenient)
+    layout = _layout(schema, _declared_type)
+    # Spark's parser would take a quoted number for a decimal, so those are always checked.
+    return checked if "decimal(" in layout else F.coalesce(parse_value(payload, layout), checked)
 
 
 def object_fields(parsed: Column, schema: T.StructType) -> list[Column]:
     """The fields from `parse_object` as columns; times inside lists and objects stay text."""
     columns = []
     for field in schema:
-        value = parsed[field.name]
-        is_time = isinstance(field.dataType, T.TimestampType)
-        columns.append((parse_time(value) if is_time else value).alias(field.name))
+        value, kind = parsed[field.name], field.dataType.simpleString()
+        if kind in TIME_PATTERNS:
+            value = parse_time(value, kind)
+        columns.append(value.alias(field.name))
     return columns
 
 
@@ -84,7 +89,7 @@ def _apply(sql_lambda: str, value: Column) -> Column:
 
 
 def _is_text(declared: T.DataType) -> bool:
-    return isinstance(declared, (T.StringType, T.TimestampType))
+    return declared.simpleString() in ("string", *TIME_PATTERNS)
 
 
 def _declared_type(leaf: T.DataType) -> str:
@@ -112,9 +117,9 @@ def _layout(declared: T.DataType, leaf_type: Callable[[T.DataType], str]) -> str
 
 def _checked(value: str, declared: T.DataType, top: bool = False) -> str:
     """SQL for a leniently parsed `value` as `declared`, with null wherever it holds other types."""
+    if _is_text(declared) or isinstance(declared, T.VariantType):
+        return value
     match declared:
-        case T.StringType() | T.TimestampType() | T.VariantType():
-            return value
         case T.ArrayType():
             return f"transform({value}, item -> {_checked('item', declared.elementType)})"
         case T.StructType():

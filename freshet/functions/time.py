@@ -13,8 +13,15 @@ DAY = timedelta(days=1)
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
-# A date, `T` or a space, a time with up to six fraction digits, and an optional zone.
-TIME_PATTERN = r"^(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?\z"
+# A time is a date, `T` or a space, a clock with up to six fraction digits, and an optional zone.
+_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
+_CLOCK = r"[T ]\d\d:\d\d:\d\d(\.\d{1,6})?"
+_ZONE = r"(Z|[+-]\d\d:\d\d)?"
+TIME_PATTERNS = {
+    "date": _DATE,
+    "timestamp_ntz": _DATE + _CLOCK,
+    "timestamp": _DATE + _CLOCK + _ZONE,
+}
 ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
@@ -56,6 +63,6 @@ def days_in_month(time: Column | str) -> Column:
     return F.dayofmonth(F.last_day(time))
 
 
-def parse_time(text: Column) -> Column:
-    """The instant that `text` names, or null unless it is a real time in `TIME_PATTERN`."""
-    return F.when(text.rlike(TIME_PATTERN), text.try_cast("timestamp"))
+def parse_time(text: Column, kind: str = "timestamp") -> Column:
+    """The time that `text` names, or null unless it is a real one in the pattern of its `kind`."""
+    return F.when(text.rlike(rf"^{TIME_PATTERNS[kind]}\z"), text.try_cast(kind))

@@ -12,9 +12,9 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Ids, and the unit vectors that belong to them as the rows of a matrix.
-Vectors = tuple[np.ndarray, np.ndarray]
+Vectors = tuple[pa.Array, np.ndarray]
 
-HIT_SCHEMA = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "similarity": pa.float64()})
+HIT_COLUMNS = ("query_id", "vec_id", "similarity")
 
 _VALUES_AT_ONCE = 2**21
 _PRODUCT_NOISE = 1e-12
@@ -30,7 +30,7 @@ def by_length(rows: pa.Table | pa.RecordBatch) -> dict[int, Vectors]:
         # Dividing by the largest element first keeps the squares from overflowing.
         values = values / np.abs(values).max(axis=1, keepdims=True)
         units = values / np.sqrt((values * values).sum(axis=1, keepdims=True))
-        groups[length] = np.asarray(group["id"]), units
+        groups[length] = pa.chunked_array(group["id"]).combine_chunks(), units
     return groups
 
 
@@ -44,7 +44,7 @@ def best_hits(
 
 def _best_of_length(queries: Vectors, candidates: Vectors, k: int) -> Iterator[pa.RecordBatch]:
     (query_ids, query_units), (ids, units) = queries, candidates
-    k = min(k, len(ids))
+    k, id_order = min(k, len(ids)), np.asarray(pc.rank(ids))
     for block in _blocks(len(query_ids), len(ids)):
         asking = query_units[block]
         rough = asking @ units.T
@@ -58,10 +58,10 @@ def _best_of_length(queries: Vectors, candidates: Vectors, k: int) -> Iterator[p
                 for part in _blocks(len(rows), units.shape[1])
             ]
         )
-        order = np.lexsort((ids[columns], -similarity, rows))
+        order = np.lexsort((id_order[columns], -similarity, rows))
         best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-        hits = [query_ids[block][rows[best]], ids[columns[best]], similarity[best]]
-        yield pa.record_batch(hits, schema=HIT_SCHEMA)
+        hits = [query_ids[block].take(rows[best]), ids.take(columns[best]), similarity[best]]
+        yield pa.record_batch(hits, names=HIT_COLUMNS)
 
 
 def nearest_pivots(units: np.ndarray, pivots: np.ndarray, count: int) -> np.ndarray:

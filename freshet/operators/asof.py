@@ -13,7 +13,7 @@ from freshet.operators.joins import balanced_join, with_values
 from freshet.operators.skew import by_key_size
 
 # A key with up to this many rows on both sides together is sorted in one task.
-QUIET_ROWS = 1_000_000
+QUIET_ROWS = 100_000
 
 
 def asof_join(

@@ -7,6 +7,7 @@ the wanted share of their true neighbours.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -80,20 +81,25 @@ def _cells_to_search(
     """The fewest cells per search that reach the share `recall` of a sample's true neighbours."""
     sample = _sample(searchers, CALIBRATION_QUERIES, "calibration")
     truth = nearest(sample, candidates, k + 1).where("query_id <> vec_id").toArrow()
-    pairs = np.column_stack([truth["query_id"], truth["vec_id"]])
-    involved = pa.table({"id": np.unique(pairs)})
+    neighbours = defaultdict(list)
+    for hit in truth.to_pylist():
+        neighbours[hit["query_id"]].append(hit["vec_id"])
+    both_ends = pa.concat_arrays([truth[end].combine_chunks() for end in ("query_id", "vec_id")])
+    involved = pa.table({"id": both_ends.unique()})
     # At most k + 2 ids for each of the calibration queries.
     vectors = candidates.join(F.broadcast(sample.sparkSession.createDataFrame(involved)), "id")
 
-    preferences = {}
+    units_by_id, homes = {}, {}
     for length, (ids, units) in by_length(vectors.toArrow()).items():
         if length in pivots:
-            preferences.update(zip(ids, nearest_pivots(units, pivots[length], len(pivots[length]))))
-    needed = [
-        np.isin(preferences[query], preferences[neighbour][:HOME_CELLS]).argmax() + 1
-        for query, neighbour in pairs
-        if query in preferences
-    ]
+            units_by_id.update(zip(ids.to_pylist(), units))
+            homes.update(zip(ids.to_pylist(), nearest_pivots(units, pivots[length], HOME_CELLS)))
+
+    needed = []
+    for query in units_by_id.keys() & neighbours.keys():
+        appeal = pivots[len(units_by_id[query])] @ units_by_id[query]
+        for neighbour in neighbours[query]:
+            needed.append((appeal >= appeal[homes[neighbour]].max()).sum())
     return int(np.quantile(needed, recall, method="higher")) if needed else 1
 
 

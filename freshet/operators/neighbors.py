@@ -9,10 +9,10 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from freshet.functions.vectors import HIT_SCHEMA, best_hits, by_length
-
-HITS = "query_id bigint, vec_id bigint, similarity double"
+from freshet.functions.vectors import best_hits, by_length
 
 # Queries are sent to every task only while they hold at most this many numbers (2 MB).
 BROADCAST_VALUES = 2**18
@@ -70,16 +70,19 @@ def search_cells(queries: DataFrame, candidates: DataFrame, k: int, tile_rows: i
             F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other),
         )
 
+    schema = _hit_schema(queries, candidates)
+    arrow_schema = to_arrow_schema(schema)
+
     def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
         hits = best_hits(by_length(asking), by_length(offered), k)
-        return pa.Table.from_batches(hits, HIT_SCHEMA)
+        return pa.Table.from_batches(hits, arrow_schema)
 
     tile = ("cell", "rows", "columns")
     return (
         tiled(queries, "rows", "columns")
         .groupBy(*tile)
         .cogroup(tiled(candidates, "columns", "rows").groupBy(*tile))
-        .applyInArrow(search, HITS)
+        .applyInArrow(search, schema)
     )
 
 
@@ -98,4 +101,13 @@ def _scan(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
         for batch in batches:
             yield from best_hits(shared.value, by_length(batch), k)
 
-    return candidates.select("id", "vector").mapInArrow(search, HITS)
+    return candidates.select("id", "vector").mapInArrow(search, _hit_schema(queries, candidates))
+
+
+def _hit_schema(queries: DataFrame, candidates: DataFrame) -> T.StructType:
+    return (
+        T.StructType()
+        .add("query_id", queries.schema["id"].dataType)
+        .add("vec_id", candidates.schema["id"].dataType)
+        .add("similarity", T.DoubleType())
+    )

@@ -1,4 +1,4 @@
-"""One plan for ordinary keys and another for the few that hold a great many rows."""
+"""Ways of keeping all cores busy when rows are spread unevenly over keys or files."""
 
 from collections.abc import Callable, Sequence
 
@@ -29,3 +29,12 @@ def by_key_size(
     listed = F.broadcast(rows.sparkSession.createDataFrame(busy))
     quiet, crowded = (rows.join(listed, list(keys), how) for how in ("anti", "semi"))
     return quiet_plan(quiet).unionByName(busy_plan(crowded))
+
+
+def spread(rows: DataFrame, scan: DataFrame) -> DataFrame:
+    """`rows` that come from the table `scan`, dealt out to all cores ahead of costly work on each.
+
+    A table with many splits keeps the cluster busy as it lies, and is not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.hint("rebalance") if scan.rdd.getNumPartitions() <= 2 * cores else rows

@@ -2,7 +2,7 @@
 
 Each package has the same parts:
 
-* `views`: functions from DataFrames to DataFrames, which do no I/O and never read a clock;
+* `views`: functions from DataFrames to DataFrames, which know no location and read no clock;
 * `jobs`: the streaming jobs that keep those views current in stored tables;
 * `queries`: functions of a session and an input folder, which run a view or a job once;
 * `sql`: the same results as plain DuckDB SQL, against which the tests check the queries.

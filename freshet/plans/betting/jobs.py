@@ -29,7 +29,8 @@ class PositionRiskJob(Job):
         batch.append("positions", batch["position"])
         batch.append("prices", batch["price"])
         for latest in ("latest_price", "latest_by_bookmaker"):
-            batch.keep_latest(latest, views.usable_prices(batch["price"]), *views.PRICE_RECENCY)
+            prices = views.usable_prices(batch["price"], self.keyed_tables[latest])
+            batch.keep_latest(latest, prices, *views.PRICE_RECENCY)
         batch.enrich("position_overview", views.position_overview, "positions", "latest_price")
         batch.enrich(
             "bookmaker_latest_prices", views.bookmaker_prices, "positions", "latest_by_bookmaker"

@@ -18,15 +18,16 @@ POSITION_BOOKMAKER = ("position_id", "bookmaker")
 PRICE_RECENCY = ("last_update", "market_price")
 
 
-def usable_prices(prices: DataFrame) -> DataFrame:
-    """The prices that name a position and a time."""
+def usable_prices(prices: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The prices that name a position and a time, with their `keys`."""
     return with_values(prices, "position_id", "event_time").select(
-        *POSITION_BOOKMAKER, "market_price", F.col("event_time").alias("last_update")
+        *keys, "market_price", F.col("event_time").alias("last_update")
     )
 
 
 def latest_prices(prices: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return latest_per_key(usable_prices(prices), keys, *PRICE_RECENCY)
+    """The latest price of each position, or of each position and bookmaker."""
+    return latest_per_key(usable_prices(prices, keys), keys, *PRICE_RECENCY)
 
 
 def position_overview(positions: DataFrame, latest: DataFrame) -> DataFrame:

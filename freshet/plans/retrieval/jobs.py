@@ -1,9 +1,12 @@
 """Jobs that load documents, embed them and answer from them. Each can be run again at any time."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freshet.operators.joins import balanced_join, with_values, without
+from freshet.operators.skew import spread
 from freshet.plans.retrieval import views
 from freshet.plans.retrieval.embedding import Model, embed, hashed_words
 from freshet.session import checkpointed
@@ -36,7 +39,56 @@ def embed_documents(
     however many documents or runs have it; another model needs other locations. Documents left
     without a vector are listed in `unembedded`, and are tried again by the next run.
     """
-    spark, documents = source.spark, source.table("documents")
+    return _update_embeddings(source.table("documents"), output, checkpoint, model)
+
+
+def index_document_folder(
+    source: Source,
+    output: str,
+    checkpoint: str,
+    pattern: str = "*.mdx",
+    model: Model = hashed_words,
+) -> DataFrame:
+    """Load the source's folder and embed its files, into an index that `ask_index` can search."""
+    files = load_document_folder(source, f"{output}/documents", pattern)
+    return _update_embeddings(_as_documents(files), output, checkpoint, model)
+
+
+def ask_index(
+    source: Source, questions: Sequence[str], hits: int = views.HITS, model: Model = hashed_words
+) -> DataFrame:
+    """A context for each of `questions` from the index in the source's folder, built by `model`."""
+    spark, index = source.spark, source.folder
+    asked = spark.createDataFrame(enumerate(questions), "message_id bigint, question string")
+    files = KeyedTable(spark, f"{index}/documents", ["file_name"]).read()
+    embeddings = KeyedTable(spark, f"{index}/embeddings", ["doc_id"]).read()
+    return views.question_contexts(
+        views.embedded_questions(asked, model),
+        embeddings.withColumnRenamed("doc_id", "vec_id"),
+        _as_documents(files),
+        hits,
+    )
+
+
+def build_contexts(source: Source, output: str, hits: int = views.HITS) -> DataFrame:
+    """Store one context per question, made of its `hits` most similar documents."""
+    contexts = views.question_contexts(
+        checkpointed(source.topic("questions")),
+        source.table("embeddings"),
+        source.table("documents"),
+        hits,
+    )
+    return VersionedTable(source.spark, output).write(contexts)
+
+
+def _as_documents(files: DataFrame) -> DataFrame:
+    return files.selectExpr("file_name AS doc_id", "content AS text")
+
+
+def _update_embeddings(
+    documents: DataFrame, output: str, checkpoint: str, model: Model
+) -> DataFrame:
+    spark = documents.sparkSession
     table = KeyedTable(spark, f"{output}/embeddings", ["doc_id"])
     run = table.next_batch()
 
@@ -44,7 +96,7 @@ def embed_documents(
     wanted = checkpointed(digests)
     stored = table.read().select(*wanted.columns) if run else wanted.limit(0)
     changed = without(wanted, stored)
-    vectors = _vectors_for(changed, source, AppendTable(spark, checkpoint), model)
+    vectors = _vectors_for(changed, documents, AppendTable(spark, checkpoint), model)
     rows = balanced_join(changed, vectors, ["_digest"]).select("doc_id", "embedding", "_digest")
     table.replace(run, without(stored, wanted), rows)
 
@@ -54,23 +106,14 @@ def embed_documents(
     return embeddings
 
 
-def build_contexts(source: Source, output: str, hits: int = views.HITS) -> DataFrame:
-    """Store one context per question, made of its `hits` most similar documents."""
-    contexts = views.question_contexts(
-        checkpointed(source.topic("questions")),
-        source.table("embeddings"),
-        source.table("documents"),
-        hits,
-    )
-    return VersionedTable(source.spark, output).write(contexts)
-
-
-def _vectors_for(changed: DataFrame, source: Source, known: AppendTable, model: Model) -> DataFrame:
+def _vectors_for(
+    changed: DataFrame, documents: DataFrame, known: AppendTable, model: Model
+) -> DataFrame:
     """All known vectors by digest, after adding those of the `changed` documents' unseen texts."""
     run = known.next_batch()
     unseen = changed.groupBy("_digest").agg(F.min("doc_id").alias("doc_id"))
     if run:
         unseen = unseen.join(with_values(known.read(), "embedding"), "_digest", "left_anti")
-    texts = source.table("documents").join(unseen, "doc_id").select("_digest", "text")
-    known.append(run, embed(source.spread("documents", texts), "text", model))
+    texts = documents.join(unseen, "doc_id").select("_digest", "text")
+    known.append(run, embed(spread(texts, documents), "text", model))
     return with_values(known.read(), "embedding")

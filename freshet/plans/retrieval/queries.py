@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from freshet.operators.skew import spread
 from freshet.plans.retrieval import jobs, views
 from freshet.plans.retrieval.embedding import Model, embed, hashed_words
 from freshet.session import checkpointed, scratch_folder
@@ -36,10 +37,9 @@ def free_text_search(
 ) -> DataFrame:
     """The ten most relevant documents for each question's text, with one model embedding both."""
     source = Source(spark, folder)
-    asked = source.topic("questions").selectExpr("message_id", "question", "question AS text")
-    questions = checkpointed(embed(asked, "text", model))
+    questions = views.embedded_questions(source.topic("questions"), model)
     texts = source.table("documents").withColumnRenamed("doc_id", "vec_id")
-    documents = embed(source.spread("documents", texts), "text", model)
+    documents = embed(spread(texts, texts), "text", model)
     return (
         views.nearest_documents(questions, documents, hits)
         .join(questions, "message_id")

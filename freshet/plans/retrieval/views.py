@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from freshet.operators.joins import balanced_join, with_values
 from freshet.operators.neighbor_graph import approximate_neighbors
 from freshet.operators.neighbors import nearest
+from freshet.plans.retrieval.embedding import Model, embed
+from freshet.session import checkpointed
 
 HITS = 10
 
@@ -14,6 +16,12 @@ BLOCK = "Document: %s\nContent: %s\nRelevance: %s"
 BLOCK_SEPARATOR = "\n\n"
 
 
+def embedded_questions(questions: DataFrame, model: Model) -> DataFrame:
+    """The questions that have a text, each embedded once."""
+    texts = questions.selectExpr("message_id", "question", "question AS text")
+    return checkpointed(embed(texts, "text", model))
+
+
 def nearest_documents(questions: DataFrame, embeddings: DataFrame, k: int = HITS) -> DataFrame:
     """The exact `k` most similar stored vectors for each question."""
     asked = questions.selectExpr("message_id AS id", "embedding AS vector")

@@ -44,10 +44,11 @@ class CityAgeJob(Job):
 
     def update(self, batch: Batch) -> None:
         batch.mirror("users")
-        batch.accumulate("age_totals", views.age_totals(batch.delta("users"), F.col("weight")))
+        moves = views.age_totals(batch.delta("users"), F.col("weight"))
+        batch.accumulate("age_totals", moves, finish=views.with_known_ages)
         batch.refresh("city_ages", views.city_ages, "age_totals")
         if self.target:
-            changed_cities = batch.written("age_totals").select("city")
+            changed_cities = moves.select("city")
             self.target.replace(changed_cities, batch.written("city_ages"))
 
 

@@ -48,6 +48,11 @@ def age_totals(users: DataFrame, weight: Column | None = None, *more_keys: str)
     )
 
 
+def with_known_ages(totals: DataFrame) -> DataFrame:
+    """The `age_totals` that still have a user behind them."""
+    return totals.where(F.col("ages") > 0)
+
+
 def city_ages(totals: DataFrame, minimum: int = MINIMUM_MEAN_AGE) -> DataFrame:
     """The cities in `age_totals` whose mean age is at least `minimum`."""
     return totals.where(_qualifies(minimum)).select("city", _mean_age())

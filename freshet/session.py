@@ -8,6 +8,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+# The fewest by default on a cluster, whose executors may not all have started yet.
+CLUSTER_PARTITIONS = 2000
 
 REQUIRED_SETTINGS = {
     # Days, months and times written without a zone are UTC.
@@ -25,6 +28,8 @@ REQUIRED_SETTINGS = {
 # What `build_session` adds. A session started elsewhere works without these.
 PREFERRED_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Beyond 2,000 partitions Spark otherwise records only mean block sizes, which hide hot keys.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Streaming state lives on disk, so its size is not bound by the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -41,7 +46,12 @@ def build_session(
     builder = SparkSession.builder.appName(name).config(map=PREFERRED_SETTINGS | (settings or {}))
     if master:
         builder = builder.master(master)
-    return prepare_session(builder.getOrCreate())
+    spark = builder.getOrCreate()
+    if spark.conf.get(PARTITIONS_SETTING, None) is None:
+        cores = spark.sparkContext.defaultParallelism
+        fitting = cores if _is_single_machine(spark) else max(4 * cores, CLUSTER_PARTITIONS)
+        spark.conf.set(PARTITIONS_SETTING, fitting)
+    return prepare_session(spark)
 
 
 def prepare_session(spark: SparkSession) -> SparkSession:
@@ -53,7 +63,7 @@ def prepare_session(spark: SparkSession) -> SparkSession:
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings of the session for the length of a `with` block."""
-    before = {name: spark.conf.get(name) for name in settings}
+    before = {name: spark.conf.get(name, None) for name in settings}
     _apply(spark, settings)
     try:
         yield
@@ -69,7 +79,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not _is_single_machine(spark):
         raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="freshet-"))
     return spark.sparkContext.getCheckpointDir()
@@ -93,6 +103,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def _apply(spark: SparkSession, settings: Mapping[str, str]) -> None:
+def _apply(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
     for name, value in settings.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

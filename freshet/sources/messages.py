@@ -12,6 +12,8 @@ from pyspark.sql import types as T
 
 from freshet.functions.json import object_fields, parse_object
 
+_SET_BY_BROKER = ("message_id", "ingested_at")
+
 
 def with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
     """Add a costly column that is computed once, even if later filters use it.
@@ -48,8 +50,8 @@ def screen(
 def accepted(screened: DataFrame, topic: str, schema: T.StructType) -> DataFrame:
     """One typed row per sound message of `topic`, with its `message_id` and `ingested_at`."""
     sound = screened.where((F.col("topic") == topic) & F.col("problem").isNull())
-    fields = object_fields(F.col("objects")[topic], schema)
-    return sound.select("message_id", "ingested_at", *fields)
+    declared = T.StructType([field for field in schema if field.name not in _SET_BY_BROKER])
+    return sound.select(*_SET_BY_BROKER, *object_fields(F.col("objects")[topic], declared))
 
 
 def rejected(screened: DataFrame) -> DataFrame:

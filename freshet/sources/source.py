@@ -1,15 +1,17 @@
 """One handle on all inputs, which reads them either as tables or as streams."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from freshet.filesystem import Folder, literal_path
 from freshet.functions.time import instant
 from freshet.operators.changes import current_rows
+from freshet.operators.skew import spread
 from freshet.session import checkpointed, prepare_session
 from freshet.sources import inputs
 from freshet.sources.kafka import Broker, as_messages
@@ -24,7 +26,8 @@ BATCH_BYTES_PER_CORE = 512 * 2**20
 class Source:
     """The inputs under `folder`, each a Parquet file or folder named `<table>.parquet`.
 
-    With a `broker`, topics are read from Kafka instead of the `topic_messages` archive.
+    With a `broker`, topics are read from Kafka instead of the `topic_messages` archive. The raw
+    tables in `from_topics` are decoded from the JSON topics of the same names instead of files.
     `stream_options` go to Spark's file stream, in place of the default limit on a batch's size.
     Creating a source applies the library's required settings to the session.
     """
@@ -32,6 +35,7 @@ class Source:
     spark: SparkSession
     folder: str
     broker: Broker | None = None
+    from_topics: Sequence[str] = ()
     stream_options: Mapping[str, str] = field(default_factory=dict)
     is_streaming: bool = False
 
@@ -44,6 +48,10 @@ class Source:
 
     def table(self, name: str) -> DataFrame:
         """A raw table with its declared schema."""
+        if name in self.from_topics:
+            schema = T.StructType.fromDDL(TABLES[name])
+            screened = screen(self.messages(name), {name: schema})
+            return accepted(screened, name, schema).select(*schema.names)
         folder = literal_path(str(self.folder).rstrip("/"))
         if not self.is_streaming:
             return self.spark.read.schema(TABLES[name]).parquet(f"{folder}/{name}.parquet")
@@ -53,15 +61,6 @@ class Source:
         # A file stream refuses the path of a single file, but takes a pattern that matches it.
         return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
-    def spread(self, table: str, rows: DataFrame) -> DataFrame:
-        """`rows` of `table`, dealt out to all cores ahead of costly work on each row.
-
-        A table with many splits keeps the cluster busy as it lies, and is not shuffled.
-        """
-        splits = replace(self, is_streaming=False).table(table).rdd.getNumPartitions()
-        is_small = splits <= 2 * self.spark.sparkContext.defaultParallelism
-        return rows.hint("rebalance") if is_small else rows
-
     def feed(self, table: str, *names: str) -> DataFrame:
         """A feed out of a table that carries several, or some feeds together with their `feed`."""
         return inputs.feed(table, *names).pick(self.table(table))
@@ -91,7 +90,9 @@ class Source:
             messages = messages.where(F.col("ingested_at") >= instant(since))
         if until:
             messages = messages.where(F.col("ingested_at") < instant(until))
-        return messages if self.broker else self.spread("topic_messages", messages)
+        if self.broker:
+            return messages
+        return spread(messages, replace(self, is_streaming=False).table("topic_messages"))
 
     def topic(
         self, name: str, since: datetime | None = None, until: datetime | None = None
@@ -114,7 +115,8 @@ class Source:
         named after its table too, as in `market_feed_tick`.
         """
         files = Folder(self.spark, str(self.folder)).names()
-        views = {name: self.table(name) for name in TABLES if f"{name}.parquet" in files}
+        present = [name for name in TABLES if f"{name}.parquet" in files]
+        views = {name: self.table(name) for name in (*present, *self.from_topics)}
         for table in FEEDS.keys() & views.keys():
             views |= {f"{table}_{name}": self.feed(table, name) for name in FEEDS[table]}
         if "db_changes" in views:

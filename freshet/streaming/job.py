@@ -35,6 +35,13 @@ Frames = dict[str, DataFrame]
 
 # A batch is cached for moments only, and compressing it would cost more than reading it did.
 STREAM_SETTINGS = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+# On a local disk, Spark's default way of renaming a checkpoint file starts several processes.
+LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    )
+}
 
 
 @dataclass
@@ -97,7 +104,9 @@ class Job(ABC):
         streams = self._streams(self.source.streaming())
         layout = {name: stream.columns for name, stream in streams.items()}
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with temporary_settings(self.spark, STREAM_SETTINGS):
+        is_local = Folder(self.spark, self.checkpoint).uri().startswith("file:")
+        settings = STREAM_SETTINGS | (LOCAL_DISK_SETTINGS if is_local else {})
+        with temporary_settings(self.spark, settings):
             return (
                 _interleave(streams)
                 .writeStream.outputMode(self.output_mode)

@@ -46,6 +46,7 @@ LABELS = {
     "profit_loss": [-2.0, 0.0, 1.0],
     "gender": ["unknown", "female", ""],
     "edit_count": ["999", " +1000", "-1", "", "1.5"],
+    "asset_id": range(20),
     "truck_id": range(12),
     "scheduled": ["2024-03-12T09:00:00Z", "2024-03-12T10:59:59+01:00", "2024-03-12"],
 }

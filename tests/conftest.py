@@ -3,7 +3,8 @@
 import os
 import random
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import hypothesis
@@ -65,6 +66,23 @@ def untidy_data(
     return Path(site.input)
 
 
+@pytest.fixture(scope="module")
+def for_each_name(spark: SparkSession, request: pytest.FixtureRequest) -> Iterator[Callable]:
+    """Start `check(name)` for all of a module's selected tests, a few at a time.
+
+    Small queries mostly wait on planning, so several share the cores well.
+    """
+    tests = [test for test in request.session.items if test.module is request.module]
+    with ThreadPoolExecutor(4, initializer=SparkSession.builder.getOrCreate) as threads:
+
+        def start(check: Callable[[str], None]) -> dict[str, Future]:
+            names = (test.callspec.params["name"] for test in tests)
+            return {name: threads.submit(check, name) for name in names}
+
+        yield start
+        threads.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def site(spark: SparkSession, tmp_path: Path) -> Site:
     return Site(spark, tmp_path)

@@ -1,5 +1,13 @@
 """Topics in and out. The undecodable payloads are made up for the tests."""
 
+from decimal import Decimal
+
+import pytest
+from pyspark.sql import functions as F
+
+from freshet import Source
+from freshet.functions.json import to_message
+from freshet.plans.visits.jobs import OnTimeVisitsJob
 from freshet.sinks.outbox import Outbox, from_messages, relay
 from freshet.sources.kafka import Broker, as_messages
 from freshet.sources.messages import accepted, rejected, screen
@@ -32,6 +40,28 @@ def test_a_range_of_ingestion_time_reaches_the_scan(site):
     assert plan.count("Generate explode") == 1
 
 
+@pytest.mark.parametrize("table", ["db_changes", "book_records", "road_passages", "embeddings"])
+def test_a_raw_table_survives_a_trip_through_a_topic(spark, site, data_root, table):
+    rows = Source(spark, str(data_root / "sf0.001")).table(table)
+    payloads = [payload for (payload,) in rows.select(to_message(F.struct("*"))).collect()]
+    site.add("topic_messages", messages(table, [*payloads, "not json"]))
+    assert_rows(Source(spark, site.input, from_topics=[table]).table(table), rows)
+
+
+def test_a_quoted_amount_is_no_amount(spark, site):
+    site.add("topic_messages", messages("marketing_feed", [{"amount": "1.50"}, {"amount": 1.5}]))
+    events = Source(spark, site.input, from_topics=["marketing_feed"]).table("marketing_feed")
+    assert_rows(events.select("amount"), [(None,), (Decimal("1.50"),)])
+
+
+def test_a_job_streams_a_raw_table_from_its_topic_with_ingestion_times(spark, site):
+    visits = [{"page_id": 1, "action_time": time} for time in (at(), at(hours=-1))]
+    site.add("topic_messages", messages("site_visits", visits))
+    source = Source(spark, site.input, from_topics=["site_visits"])
+    job = OnTimeVisitsJob(source, site.path("output"), site.path("checkpoint")).run()
+    assert_rows(job.read("visit_counts"), [(1, at(), at(180), 1)])
+
+
 def test_kafka_records_become_messages_with_distinct_rising_ids(spark):
     records = spark.createDataFrame(
         [("t", 0, 0, at(), b"{}"), ("t", 1, 0, at(), "é".encode()), ("t", 0, 1, at(1), None)],

@@ -3,7 +3,7 @@
 import pytest
 
 from freshet import registry
-from tests.support import assert_matches_sql, statement_for
+from tests.support import assert_matches_sql, plan_of, statement_for
 
 QUERIES = registry.queries()
 
@@ -19,8 +19,20 @@ WITHOUT_SQL = {
     "web_logs.approx_response_medians",
 }
 
+# Operators that compare all pairs of rows, or call Python row by row.
+SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
+
+@pytest.fixture(scope="module")
+def checks(spark, untidy_data, for_each_name):
+    def check(name: str) -> None:
+        result = QUERIES[name](spark, str(untidy_data))
+        assert assert_matches_sql(result, statement_for(name), untidy_data) > 0
+        assert not [operator for operator in SLOW_OPERATORS if operator in plan_of(result)]
+
+    return for_each_name(check)
+
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - WITHOUT_SQL))
-def test_query_matches_sql(spark, untidy_data, name):
-    result = QUERIES[name](spark, str(untidy_data))
-    assert assert_matches_sql(result, statement_for(name), untidy_data) > 0
+def test_query_matches_sql(checks, name):
+    checks[name].result()

@@ -29,6 +29,31 @@ def test_a_folder_loads_unchanged_and_reloads_only_what_differs(spark, site):
     assert KeyedTable(spark, site.path("table"), ["file_name"]).written(1).count() == 2
 
 
+def test_an_indexed_folder_answers_from_its_current_files(spark, site):
+    folder = Path(site.input)
+    folder.mkdir()
+
+    def answer(**files: str):
+        for name, content in files.items():
+            (folder / f"{name}.mdx").write_text(content)
+        jobs.index_document_folder(site.source, site.path("index"), site.path("progress"))
+        return jobs.ask_index(Source(spark, site.path("index")), ["Join streams?"], hits=1).first()
+
+    first = answer(joins="join streams", sinks="write tables", windows="group streams by time")
+    assert first.context == "Document: joins.mdx\nContent: join streams\nRelevance: 1.0000"
+    assert answer(joins="moved elsewhere").doc_ids == ["windows.mdx"]
+
+
+def test_most_similar_documents_are_found(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    ids, vectors = zip(*Source(spark, folder).table("embeddings").collect())
+    units = np.array(vectors) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    best = np.argsort(-(units @ units.T), axis=1)[:, 1:11]
+    exact = {(ids[row], ids[column]) for row, columns in enumerate(best) for column in columns}
+    found = set(queries.similar_documents(spark, folder).select("query_id", "vec_id").collect())
+    assert len(found & exact) >= 0.85 * len(exact)
+
+
 def test_each_text_is_embedded_once_and_tried_three_times(spark, site, tmp_path):
     calls = tmp_path / "calls"
     calls.mkdir()

@@ -36,6 +36,24 @@ def test_held_out_forecasts_beat_repeating_the_last_flow(spark, data_root):
     assert np.sqrt((misses**2).mean()) == pytest.approx(errors.rmse)
 
 
+def test_forecasts_match_least_squares_on_roads_with_gaps_and_junk(spark, site):
+    chance = np.random.default_rng(9)
+    flows, speeds = chance.integers(1, 30, size=90), chance.uniform(20, 80, size=90)
+    minutes = [*range(-200, -50, 2), *range(-15, 0)]
+    rows = passages("dark", -20, [2] * 9, None)
+    rows += [{"feed": "sensor", "event_time": EVENING}, {"feed": "sensor", "road_id": "a"}]
+    for minute, flow, speed in zip(minutes, flows, speeds):
+        rows += passages("a", minute, [flow], speed)
+    site.add("road_passages", rows)
+
+    inputs = np.array([[1, *flows[end - 5 : end], *speeds[end - 5 : end]] for end in range(5, 91)])
+    forecasts = inputs @ np.linalg.lstsq(inputs[:70], flows[5:75])[0]
+    scores = queries.held_out_forecasts(spark, site.input).orderBy("window_start").toPandas()
+    assert list(scores["predicted_flow"]) == pytest.approx(forecasts[75:85], abs=0.05)
+    (outlook,) = queries.congestion_outlook(spark, site.input).collect()
+    assert outlook.predicted_flow_next_minute == pytest.approx(forecasts[85], abs=0.05)
+
+
 def test_test_minutes_do_not_enter_the_fit(spark, site):
     site.add("road_passages", passages("a", -80, [3, 9, 5, 20, 7, 1, 12] * 6))
     models = []

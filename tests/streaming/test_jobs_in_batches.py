@@ -36,13 +36,10 @@ def model(spark, untidy_data, tmp_path_factory) -> str:
     return f"{output}/model"
 
 
-def settings_for(job_type: type, request: pytest.FixtureRequest) -> dict[str, object]:
-    makers = {
-        "as_of": lambda: DEFAULT_AS_OF,
-        "table_name": lambda: unique_name("table"),
-        "model": lambda: request.getfixturevalue("model"),
-    }
-    return {name: makers[name]() for name in makers.keys() & inspect.signature(job_type).parameters}
+def settings_for(job_type: type, model: str) -> dict[str, object]:
+    settings = {"as_of": DEFAULT_AS_OF, "table_name": unique_name("table"), "model": model}
+    parameters = inspect.signature(job_type).parameters
+    return {name: value for name, value in settings.items() if name in parameters}
 
 
 def deliver(data: Path, site: Site, part: int, at_once: set[str]) -> None:
@@ -68,12 +65,11 @@ def crash_halfway(job) -> None:
         job.run()
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_batches_and_a_crash_change_nothing(spark, untidy_data, site, request, name):
-    job_type = JOBS[name]
-    in_one_batch = job_type.backfill(spark, str(untidy_data), **settings_for(job_type, request))
+def check_job(name: str, site: Site, untidy_data: Path, model: str) -> None:
+    job_type, spark = JOBS[name], site.spark
+    in_one_batch = job_type.backfill(spark, str(untidy_data), **settings_for(job_type, model))
 
-    settings = settings_for(job_type, request)
+    settings = settings_for(job_type, model)
 
     def restarted():
         return site.job(job_type, **settings)
@@ -96,3 +92,14 @@ def test_batches_and_a_crash_change_nothing(spark, untidy_data, site, request, n
         assert_rows(stored, expected)
     if "table_name" in settings:
         assert_rows(spark.table(job.table_name), spark.table(in_one_batch.table_name))
+
+
+@pytest.fixture(scope="module")
+def checks(spark, untidy_data, model, tmp_path_factory, for_each_name):
+    root = tmp_path_factory.mktemp("jobs")
+    return for_each_name(lambda name: check_job(name, Site(spark, root / name), untidy_data, model))
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_batches_and_a_crash_change_nothing(checks, name):
+    checks[name].result()

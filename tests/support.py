@@ -1,8 +1,6 @@
 """Helpers for building small inputs and comparing results."""
 
-import contextlib
 import importlib
-import io
 import json
 import math
 import uuid
@@ -119,9 +117,7 @@ def run_sql(statement: str, folder: Path) -> pa.Table:
 
 
 def plan_of(rows: DataFrame) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        rows.explain()
-    return printed.getvalue()
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def rows_of(result: DataFrame | pa.Table | Iterable) -> list[tuple]:
