@@ -30,6 +30,7 @@ _TIME_UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
 
 def duration(text: str) -> timedelta:
+    """A time span such as `90s`, `10m` or `-3d`."""
     match = re.fullmatch(r"([+-]?\d+)([smhd])", text)
     if not match:
         raise ValueError(text)
@@ -43,6 +44,7 @@ def database(path: str) -> Database:
 
 
 def database_table(text: str) -> DatabaseTable:
+    """A table named as `TABLE@JDBC.json`."""
     name, path = text.split("@", 1)
     return DatabaseTable(database(path), name)
 
@@ -59,6 +61,7 @@ _OPTIONS_BY_TYPE = {
 
 
 def main(command_line: Sequence[str] | None = None) -> None:
+    """Run one command, by default the one that the process was started with."""
     arguments = _parser().parse_args(command_line)
     arguments.perform(arguments)
 

@@ -19,10 +19,12 @@ def exact(number: Column | str) -> Column:
 
 
 def to_cents(amount: Column) -> Column:
+    """An amount with two decimal places as a whole number of cents."""
     return exact(amount * 100)
 
 
 def from_cents(cents: Column, money_type: str = PRICE) -> Column:
+    """A whole number of cents as an amount."""
     return (cents.cast("decimal(20,0)") * F.expr("0.01")).cast(money_type)
 
 

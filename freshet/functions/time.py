@@ -26,6 +26,7 @@ ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def micros(span: timedelta) -> int:
+    """`span` in whole microseconds."""
     return span // timedelta(microseconds=1)
 
 
@@ -45,6 +46,7 @@ def wall_clock(moment: datetime, zone: str) -> Column:
 
 
 def shifted(time: Column | str, span: timedelta) -> Column:
+    """The instant `span` after `time`."""
     return F.timestamp_micros(F.unix_micros(time) + micros(span))
 
 
@@ -60,6 +62,7 @@ def window_end(time: Column | str, size: timedelta) -> Column:
 
 
 def days_in_month(time: Column | str) -> Column:
+    """The number of days in the month of `time`."""
     return F.dayofmonth(F.last_day(time))
 
 

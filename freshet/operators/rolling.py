@@ -52,6 +52,7 @@ class Measure:
 
 
 def sum_of(value: Column) -> Measure:
+    """The sum, which is null without values."""
     return Measure(value, F.sum, lambda one, other: F.coalesce(one + other, one, other))
 
 
@@ -61,10 +62,12 @@ def count_of(value: Column) -> Measure:
 
 
 def min_of(value: Column) -> Measure:
+    """The least value."""
     return Measure(value, F.min, F.least)
 
 
 def max_of(value: Column) -> Measure:
+    """The greatest value."""
     return Measure(value, F.max, F.greatest)
 
 

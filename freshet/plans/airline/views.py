@@ -31,6 +31,7 @@ def due_passengers(
 
 
 def checkin_counts(checkins: DataFrame) -> DataFrame:
+    """The check-ins that name a passenger, per flight and cabin."""
     return checkins.groupBy("flight_id", "flight_number", F.col("class").alias("cabin_class")).agg(
         F.count("passenger_ref_number").alias("passengers")
     )
@@ -62,4 +63,5 @@ def meal_status(
 
 
 def shortages(status: DataFrame) -> DataFrame:
+    """The rows of `meal_status` that call for an alert."""
     return status.where(F.col("meal_status") == SHORTAGE)

@@ -50,6 +50,7 @@ def position_overview(positions: DataFrame, latest: DataFrame) -> DataFrame:
 
 
 def risk_level_summary(overview: DataFrame) -> DataFrame:
+    """The rows and total profit of `position_overview` per risk level."""
     return overview.groupBy("risk_level").agg(
         F.count("*").alias("position_count"), F.sum("profit_loss").alias("sum_profit_loss")
     )
@@ -101,6 +102,7 @@ def betting_patterns(totals: DataFrame) -> DataFrame:
 
 
 def exposure(positions: DataFrame) -> DataFrame:
+    """Each user's total stake and number of position rows."""
     return positions.groupBy("user_id").agg(
         F.sum("stake_amount").alias("total_exposure"), F.count("*").alias("active_positions")
     )

@@ -57,6 +57,7 @@ def windows_by_plan(windows: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def with_month(windows: DataFrame) -> DataFrame:
+    """Add the start of the month in which each window is billed."""
     return windows.withColumn("month_start", F.date_trunc("month", "window_end"))
 
 
@@ -66,6 +67,7 @@ def monthly_usage(windows: DataFrame) -> DataFrame:
 
 
 def net_energy_per_month(windows: DataFrame) -> DataFrame:
+    """Each meter's net energy per calendar month, whether or not it has a customer."""
     year = F.date_trunc("year", "month_start").alias("year_start")
     return monthly_usage(windows).select(*METER_MONTH, year, "total_energy")
 

@@ -51,16 +51,19 @@ def flatten_flights(responses: DataFrame) -> DataFrame:
 
 
 def airline_hourly_flights(flights: DataFrame) -> DataFrame:
+    """Flights per airline and hour; those without an airline form a group that counts 0."""
     return group_by_window(flights, ["airline_name"], "arrival_scheduled", HOUR).agg(
         F.count("airline_name").alias("total_flights")
     )
 
 
 def airport_movements(flights: DataFrame) -> DataFrame:
+    """Arrivals and departures per airport and hour."""
     return _movements(flights, "airport", "airport")
 
 
 def zone_movements(flights: DataFrame) -> DataFrame:
+    """Arrivals and departures per time zone and hour."""
     return _movements(flights, "timezone", "zone_name")
 
 
@@ -70,6 +73,7 @@ def in_both_directions(movements: DataFrame) -> DataFrame:
 
 
 def busiest_first(movements: DataFrame) -> DataFrame:
+    """Movements by descending arrivals, then departures."""
     return movements.orderBy(F.desc("total_flights_arrival"), F.desc("total_flights_departure"))
 
 

@@ -69,6 +69,7 @@ def channel_attribution(events: DataFrame) -> DataFrame:
 
 
 def events_per_minute(events: DataFrame) -> DataFrame:
+    """The events that have an id, per minute and type."""
     minute = window_start("event_time", MINUTE).alias("minute_start")
     return events.groupBy(minute, "event_type").agg(F.count("event_id").alias("total_events"))
 

@@ -61,10 +61,12 @@ def normalized_quotes(raw_quotes: DataFrame) -> DataFrame:
 
 
 def skipped_orders(raw_orders: DataFrame) -> DataFrame:
+    """The records that `normalized_orders` leaves out."""
     return raw_orders.where(~_has_known_action().eqNullSafe(True))
 
 
 def skipped_quotes(raw_quotes: DataFrame) -> DataFrame:
+    """The records that `normalized_quotes` leaves out."""
     return raw_quotes.where(~_has_levels().eqNullSafe(True))
 
 

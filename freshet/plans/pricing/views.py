@@ -67,6 +67,7 @@ def priced(status: DataFrame) -> DataFrame:
 
 
 def dynamic_prices(status: DataFrame) -> DataFrame:
+    """The price list: `stock_status` with the price that each stock level sets."""
     return priced(status).select(*PRICE_COLUMNS)
 
 

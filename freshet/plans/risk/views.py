@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 
 def risk_records(messages: DataFrame) -> DataFrame:
+    """Whose risk each message scores, and when."""
     return messages.selectExpr("message_id", "id AS user_id", "risk", "time AS recorded_at")
 
 
 def spending_by_risk(messages: DataFrame) -> DataFrame:
+    """The number of messages and their total and mean cost per risk score."""
     return messages.groupBy("risk").agg(
         F.count("*").alias("message_count"),
         F.sum("cost").alias("total_cost"),

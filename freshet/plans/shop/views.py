@@ -15,6 +15,7 @@ from freshet.operators.windows import WINDOW, group_by_window, tumble
 
 
 def counted_once(rows: DataFrame) -> DataFrame:
+    """Current rows with the `weight` that the totals expect."""
     return rows.withColumn("weight", F.lit(1))
 
 
@@ -39,6 +40,7 @@ def product_revenue(summary: DataFrame) -> DataFrame:
 
 
 def login_totals(users: DataFrame) -> DataFrame:
+    """Users per minute of their last login."""
     return group_by_window(users, [], "last_login", MINUTE).agg(
         F.sum("weight").alias("total_active_users")
     )
@@ -50,12 +52,14 @@ def active_users(totals: DataFrame) -> DataFrame:
 
 
 def quantity_totals(sales: DataFrame) -> DataFrame:
+    """The units sold per product and minute."""
     return group_by_window(sales, ["product_id"], "sale_timestamp", MINUTE).agg(
         *_weighted_total(F.col("quantity").cast("bigint"), "bigint")
     )
 
 
 def spending_totals(sales: DataFrame) -> DataFrame:
+    """What each user has spent in all."""
     return sales.groupBy("user_id").agg(*_weighted_total(F.col("total_price"), MONEY))
 
 

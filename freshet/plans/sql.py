@@ -51,6 +51,7 @@ def current(table: str) -> str:
 
 
 def feed(table: str, name: str) -> str:
+    """A subquery of one feed's rows."""
     return f"(SELECT * FROM {table} WHERE feed = '{name}')"
 
 

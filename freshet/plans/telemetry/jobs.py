@@ -8,7 +8,7 @@ from freshet.sinks.catalog import CatalogTable
 from freshet.sources.inputs import table
 from freshet.streaming.batch import Batch
 from freshet.streaming.job import ClockedJob, Job, TopicJob
-from freshet.streaming.scope import Scope
+from freshet.streaming.scope import EVERYTHING
 
 MACHINE = ("machine_id",)
 
@@ -33,7 +33,7 @@ class MachineMonitoringJob(ClockedJob):
 
         then, now = self.clock(batch)
         # Moving the clock moves the baseline of every machine.
-        stale = batch.touched(MACHINE, "minute_stats") if now == then else Scope()
+        stale = batch.touched(MACHINE, "minute_stats") if now == then else EVERYTHING
         stats, readings = batch.read("minute_stats", stale), batch.read("readings", stale)
         batch.replace("maintenance_alerts", stale, views.maintenance_alerts(stats, readings, now))
 

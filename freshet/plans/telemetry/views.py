@@ -44,6 +44,7 @@ MARGIN = 1e-9
 
 
 def minute_means(readings: DataFrame) -> DataFrame:
+    """The mean of every metric per machine and minute."""
     return _per_minute(readings).agg(*(F.avg(name).alias(f"avg_{name}") for name in METRICS))
 
 

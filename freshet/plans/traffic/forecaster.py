@@ -12,10 +12,14 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from freshet.plans.traffic.views import STEPS
 from freshet.sinks.folders import VersionedTable
 
-# A slight ridge penalty keeps the fit well defined when inputs are constant or move together.
-RIDGE_PENALTY = 1e-4
+# A slight ridge penalty keeps the fit well defined when inputs are constant or move together. It
+# must stay slight even when one very busy road scales the flows of all others close to zero.
+RIDGE_PENALTY = 1e-12
+# A flow this many times those around it is a burst of redeliveries rather than traffic.
+BURST_FACTOR = 10
 
 
 @dataclass(frozen=True)
@@ -39,6 +43,8 @@ class Extremes:
 
 @dataclass(frozen=True)
 class Scaling:
+    """The training extremes of both features, which stay with the model that was fitted on them."""
+
     flow: Extremes
     speed: Extremes
 
@@ -102,8 +108,10 @@ def train(training_features: DataFrame, training_examples: DataFrame, path: str)
         labelled = training_examples.select(
             array_to_vector(F.flatten(scaling.inputs())).alias("features"),
             scaling.target().alias("label"),
+            _credibility().alias("weight"),
         )
-        model = LinearRegression(solver="normal", regParam=RIDGE_PENALTY).fit(labelled)
+        regression = LinearRegression(solver="normal", regParam=RIDGE_PENALTY, weightCol="weight")
+        model = regression.fit(labelled)
         weights, intercept = model.coefficients.toArray().tolist(), model.intercept
     fitted = {"weights": F.lit(weights).cast("array<double>"), "intercept": F.lit(intercept)}
     VersionedTable(statistics.sparkSession, path).write(statistics.withColumns(fitted))
@@ -120,3 +128,10 @@ def forecast_errors(scored: DataFrame) -> DataFrame:
             F.avg(F.abs(error)).alias(f"{prefix}mae"),
         ]
     return scored.agg(*measures)
+
+
+def _credibility() -> Column:
+    """An example's weight: 1, unless it holds a burst whose squared size would decide the fit."""
+    flows = F.sort_array(F.array_append(F.col("steps.flow"), F.col("vehicle_count")))
+    typical, peak = F.get(flows, STEPS // 2), F.array_max(flows)
+    return F.least(F.pow(typical * BURST_FACTOR / peak, 4), F.lit(1.0))

@@ -68,8 +68,12 @@ def latest_steps(features: DataFrame) -> DataFrame:
 
 
 def congestion_outlook(latest: DataFrame, forecast: Column) -> DataFrame:
-    """Each road's latest flow and its `forecast`, with a warning for either if it is congested."""
+    """Each road's latest flow and its `forecast`, with a warning for either if it is congested.
+
+    Where a model had nothing to learn from, a road with complete steps keeps its present flow.
+    """
     flow = F.col("vehicle_count")
+    forecast = F.when(F.col("steps").isNotNull(), F.coalesce(forecast, flow))
     return latest.select(
         *ROAD_MINUTE,
         flow.alias("traffic_flow"),

@@ -115,6 +115,7 @@ def is_on_time(lateness: timedelta) -> Column:
 
 
 def visits_per_window(visits: DataFrame) -> DataFrame:
+    """Visits per page and window."""
     return group_by_window(visits, ["page_id"], "action_time", VISIT_WINDOW).agg(
         F.count("*").alias("total_visits")
     )

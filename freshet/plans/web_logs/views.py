@@ -99,6 +99,7 @@ def approximate_medians(logs: DataFrame, accuracy: int = 1000) -> DataFrame:
 
 
 def action_counts(logs: DataFrame) -> DataFrame:
+    """Requests per action and minute; those without an action form a group that counts 0."""
     return _per_minute(logs, "user_action").agg(F.count("user_action").alias("count_user_activity"))
 
 
@@ -111,6 +112,7 @@ def top_actions(counts: DataFrame, k: int = 5) -> DataFrame:
 
 
 def referrer_activity(logs: DataFrame) -> DataFrame:
+    """Visits and each kind of activity per referrer and minute."""
     return _per_minute(logs, "referrer").agg(
         F.count("referrer").alias("referrer_visit_count"),
         *(
@@ -121,6 +123,7 @@ def referrer_activity(logs: DataFrame) -> DataFrame:
 
 
 def status_totals(logs: DataFrame) -> DataFrame:
+    """What `status_distribution` needs, per status code and minute."""
     return _latency_totals(logs, "status_code", "count_status_code")
 
 
@@ -138,6 +141,7 @@ def status_distribution(totals: DataFrame) -> DataFrame:
 
 
 def security_totals(logs: DataFrame) -> DataFrame:
+    """What `security_summary` needs, per security level and minute."""
     return _latency_totals(with_values(logs, "security_level"), "security_level", "request_count")
 
 

@@ -19,6 +19,7 @@ def jobs() -> dict[str, Callable]:
 
 
 def summary(member: Callable) -> str:
+    """The first line of a job's or query's description."""
     return inspect.getdoc(member).splitlines()[0]
 
 

@@ -30,6 +30,8 @@ PREFERRED_SETTINGS = {
     "spark.ui.enabled": "false",
     # Beyond 2,000 partitions Spark otherwise records only mean block sizes, which hide hot keys.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Spark removes a batch's intermediate checkpoints once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state lives on disk, so its size is not bound by the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -57,20 +57,22 @@ class AppendTable:
 
     def read(self, through: int | None = None, restrict: Restriction | None = None) -> DataFrame:
         """The rows of all batches up to and including `through`."""
-        rows = self.read_batches(self.batches(through)).drop("batch")
+        rows = self.read_batches(self.batches(through))
         return restrict(rows) if restrict else rows
 
     def written(self, batch: int) -> DataFrame:
-        return self.read_batches([batch]).drop("batch")
+        """The rows that a batch added."""
+        return self.read_batches([batch])
 
-    def read_batches(self, batches: Sequence[int]) -> DataFrame:
-        """The rows of the given batches, each with its number in column `batch`."""
+    def read_batches(self, batches: Sequence[int], numbered: bool = False) -> DataFrame:
+        """The rows of the given batches; if `numbered`, each with its number in column `batch`."""
         if not batches:
             raise FileNotFoundError(f"Nothing has been written to {self.path} yet")
-        reader = self._spark.read.format(self._format).option("basePath", self.path)
-        if self._schema:
-            reader = reader.schema(self._schema)
-        return reader.load([literal_path(self.location(batch)) for batch in batches])
+        folders = [literal_path(self.location(batch)) for batch in batches]
+        reader = self._spark.read.format(self._format)
+        self._schema = self._schema or reader.load(folders[-1]).schema
+        options = {"basePath": self.path} if numbered else {}
+        return reader.load(folders, schema=self._schema, **options)
 
 
 class KeyedTable:
@@ -118,12 +120,12 @@ class KeyedTable:
     def stored(self, through: int | None = None, restrict: Restriction | None = None) -> DataFrame:
         """Like `read`, with any rows that are kept only for the sake of later batches."""
         snapshot = self._snapshots.batches(through)[-1:]
-        rows = self._snapshots.read_batches(snapshot)
+        rows = self._snapshots.read_batches(snapshot, numbered=True)
         later = [batch for batch in self._changes.batches(through) if batch > snapshot[0]]
         if not later:
             return (restrict(rows) if restrict else rows).drop("batch")
 
-        changes = self._changes.read_batches(later)
+        changes = self._changes.read_batches(later, numbered=True)
         rows = rows.unionByName(changes.where("NOT _removes").drop("_removes"))
         removals = (
             changes.where("_removes")
@@ -143,10 +145,6 @@ class KeyedTable:
             return self._snapshots.written(batch)
         return self._changes.written(batch).where("NOT _removes").drop("_removes")
 
-    def stale_keys(self, batch: int) -> DataFrame:
-        """The keys whose earlier rows a batch removed through `replace`."""
-        return self._changes.written(batch).where("_removes").select(*self.keys)
-
     def keys_written(self, after: int, through: int) -> DataFrame | None:
         """The keys that a range of batches wrote; None if one may have rewritten the table."""
         batches = [batch for batch in self._changes.batches(through) if batch > after]
@@ -191,4 +189,5 @@ class VersionedTable:
         return self.write(rows.repartitionByRange(*columns).sortWithinPartitions(*columns))
 
     def read(self) -> DataFrame:
-        return self._versions.read_batches(self._versions.batches()[-1:]).drop("batch")
+        """The newest complete version."""
+        return self._versions.read_batches(self._versions.batches()[-1:])

@@ -171,4 +171,5 @@ TOPICS = {
 
 
 def topic_schemas(*topics: str) -> dict[str, T.StructType]:
+    """The declared schema of each of `topics`."""
     return {topic: T.StructType.fromDDL(TOPICS[topic]) for topic in topics}

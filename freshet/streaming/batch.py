@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from freshet.operators.joins import without
 from freshet.operators.ranking import latest_per_key
 from freshet.operators.windows import periods_near
+from freshet.session import checkpointed
 from freshet.sinks.folders import AppendTable, KeyedTable
-from freshet.streaming.scope import Scope
+from freshet.streaming.scope import EVERYTHING, Scope
 
 View = Callable[..., DataFrame]
 
@@ -39,15 +40,14 @@ class Batch:
         self._tables = tables
         self._threads = ThreadPoolExecutor(max(len(tables), 1))
         self._writes: dict[str, Future] = {}
-        self._cached: list[DataFrame] = []
+        self._stale: dict[str, Scope] = {}
+        self._replaced: dict[str, DataFrame] = {}
 
     def __enter__(self) -> "Batch":
         return self
 
     def __exit__(self, error_type: type | None, *_: object) -> None:
         self._threads.shutdown()
-        for rows in reversed(self._cached):
-            rows.unpersist()
         if error_type is None:
             for write in self._writes.values():
                 write.result()
@@ -63,11 +63,11 @@ class Batch:
 
     # Stored tables
 
-    def read(self, name: str, scope: Scope = Scope()) -> DataFrame:
+    def read(self, name: str, scope: Scope = EVERYTHING) -> DataFrame:
         """A table's rows in `scope`, with this batch's write applied."""
         return self._settled(name).read(self.number, scope.restrict)
 
-    def previous(self, name: str, scope: Scope = Scope()) -> DataFrame:
+    def previous(self, name: str, scope: Scope = EVERYTHING) -> DataFrame:
         """A table's rows in `scope` as they were before this batch."""
         if self.is_first:
             return self.written(name).limit(0)
@@ -79,18 +79,22 @@ class Batch:
 
     def replaced(self, name: str) -> DataFrame:
         """The rows that this batch removed from a table."""
-        table = self._settled(name)
-        if self.is_first or isinstance(table, AppendTable):
+        if isinstance(self._settled(name), AppendTable) or self.is_first:
             return self.written(name).limit(0)
-        return self.previous(name, self.scope(table.keys, table.stale_keys(self.number)))
+        if name not in self._replaced:
+            self._replaced[name] = checkpointed(self.previous(name, self._stale[name]))
+        return self._replaced[name]
 
     def revised(self, name: str) -> DataFrame:
         """The rows that this batch added to a table, less those that it merely wrote again."""
-        return without(self.written(name), self.replaced(name))
+        added = self.written(name)
+        return added if self.is_first else without(added, self.replaced(name))
 
     def delta(self, name: str) -> DataFrame:
         """A table's added rows with `weight` 1 and its removed rows with `weight` -1."""
         added = self.written(name).withColumn("weight", F.lit(1))
+        if self.is_first:
+            return added
         return added.unionByName(self.replaced(name).withColumn("weight", F.lit(-1)))
 
     # Affected keys
@@ -98,20 +102,19 @@ class Batch:
     def scope(self, keys: Sequence[str], *frames: DataFrame) -> Scope:
         """The values of `keys` in `frames`. The first batch affects everything, at no cost."""
         if self.is_first:
-            return Scope()
+            return EVERYTHING
         values = reduce(DataFrame.unionByName, (frame.select(*keys) for frame in frames))
-        return Scope(self._cache(values.distinct()))
+        return Scope(checkpointed(values.distinct()))
 
     def touched(self, keys: Sequence[str], *names: str) -> Scope:
         """The values of `keys` in the rows that this batch added to or removed from tables."""
         if self.is_first:
-            return Scope()
+            return EVERYTHING
         frames = [self.written(name) for name in names]
-        for name in names:
-            table = self._tables[name]
-            if isinstance(table, KeyedTable):
-                has_keys = set(keys) <= set(table.keys)
-                frames.append(table.stale_keys(self.number) if has_keys else self.replaced(name))
+        for name in filter(self._stale.get, names):
+            stale = self._stale[name].keys
+            has_keys = stale is not None and set(keys) <= set(stale.columns)
+            frames.append(stale if has_keys else self.replaced(name))
         return self.scope(keys, *frames)
 
     def widened(
@@ -127,44 +130,40 @@ class Batch:
     # Writes
 
     def append(self, name: str, rows: DataFrame) -> None:
-        self._write(name, self._tables[name].append, rows)
+        """Add `rows` to an append-only table or an outbox."""
+        self._start(name, lambda: self._tables[name].append(self.number, rows))
 
     def append_new(self, name: str, rows: DataFrame) -> None:
         """Append the distinct rows that the table does not hold yet."""
-        if self.is_first:
-            self.append(name, rows.distinct())
-        else:
-            offered = self.scope(rows.columns, rows)
-            self.append(name, without(offered.keys, self.previous(name, offered)))
+
+        def write() -> None:
+            unseen = rows.distinct()
+            if not self.is_first:
+                offered = self.scope(rows.columns, rows)
+                unseen = without(offered.keys, self.previous(name, offered))
+            self._tables[name].append(self.number, unseen)
+
+        self._start(name, write)
 
     def overwrite(self, name: str, rows: DataFrame) -> None:
         """Replace a whole table, for small results in which every row depends on all input."""
-        self._write(name, self._tables[name].overwrite, rows)
+        self.replace(name, EVERYTHING, rows)
 
     def replace(self, name: str, stale: Scope, rows: DataFrame) -> None:
         """Remove a table's rows in `stale`, and add `rows`."""
-        if stale.keys is None:
-            self.overwrite(name, rows)
-        else:
-            self._write(name, self._tables[name].replace, stale.keys, rows)
+        self._start(name, lambda: self._replace(name, stale, rows))
 
     def upsert(self, name: str, rows: DataFrame) -> None:
-        self._write(name, self._tables[name].upsert, rows)
-
-    def merge(self, name: str, rows: DataFrame, combine: View) -> None:
-        """For each key in `rows`, store what `combine` makes of its stored and its new rows."""
-        if self.is_first:
-            self.overwrite(name, combine(rows))
-            return
-        table, rows = self._tables[name], self._cache(rows)
-        scope = self.scope(table.keys, rows)
-        stored = table.stored(self.number - 1, scope.restrict).select(*rows.columns)
-        self.replace(name, scope, combine(stored.unionByName(rows)))
+        """Put `rows` in place of whatever the table holds for their keys."""
+        self.replace(name, self.scope(self._tables[name].keys, rows), rows)
 
     def keep_latest(self, name: str, rows: DataFrame, *recency: str) -> None:
         """Store each key's most recent row, in whatever order the rows arrive."""
-        keys = self._tables[name].keys
-        self.merge(name, rows, lambda candidates: latest_per_key(candidates, keys, *recency))
+
+        def latest(candidates: DataFrame) -> DataFrame:
+            return latest_per_key(candidates, self._tables[name].keys, *recency)
+
+        self._start(name, lambda: self._merge(name, latest(rows), latest))
 
     def mirror(self, *names: str) -> None:
         """Apply to each mirror the changes that arrived under its name."""
@@ -177,31 +176,30 @@ class Batch:
         """Add this batch's `totals`, one row per key, to the stored ones.
 
         Columns are summed, except that `maxima` keep their greatest value. `finish` may add
-        columns derived from the totals, such as means. Earlier input is never read again.
+        columns such as means, or drop totals that have become empty. Earlier input is never read.
         """
         keys = self._tables[name].keys
-        finish = finish or (lambda rows: rows)
-        if self.is_first:
-            self.overwrite(name, finish(totals))
-            return
-        merged = [
-            (F.max if column in maxima else F.sum)(column).cast(kind).alias(column)
-            for column, kind in totals.dtypes
-            if column not in keys
-        ]
 
-        def combine(rows: DataFrame) -> DataFrame:
-            return finish(rows.groupBy(*keys).agg(*merged).select(*totals.columns))
+        def add_up(rows: DataFrame) -> DataFrame:
+            merged = [
+                (F.max if column in maxima else F.sum)(column).cast(kind).alias(column)
+                for column, kind in rows.drop(*keys).dtypes
+            ]
+            return rows.groupBy(*keys).agg(*merged).select(*rows.columns)
 
-        self.merge(name, totals, combine)
+        self._start(name, lambda: self._merge(name, totals, add_up, finish))
 
     def refresh(self, name: str, view: View, *sources: str) -> None:
         """Recompute `view` of stored tables for the keys that this batch touched in them.
 
         The view's rows for a key must depend only on source rows with that key.
         """
-        scope = self.touched(self._tables[name].keys, *sources)
-        self.replace(name, scope, view(*(self.read(source, scope) for source in sources)))
+
+        def write() -> None:
+            scope = self.touched(self._tables[name].keys, *sources)
+            self._replace(name, scope, view(*(self.read(source, scope) for source in sources)))
+
+        self._start(name, write)
 
     def enrich(self, name: str, view: View, facts: str, *dimensions: str) -> None:
         """Keep `view(facts, *dimensions)` current, where each fact is joined on its own.
@@ -209,23 +207,38 @@ class Batch:
         New facts are only added. Earlier ones are revised where their dimension rows changed, so
         a busy key does not rewrite its history with every batch.
         """
-        keys = self._tables[name].keys
-        stale = self.touched(keys, *dimensions)
-        due = self.previous(facts, stale).unionByName(self.written(facts))
-        needed = self.touched(keys, facts, *dimensions)
-        self.replace(name, stale, view(due, *(self.read(table, needed) for table in dimensions)))
 
-    def _write(self, name: str, write: Callable[..., None], *frames: DataFrame) -> None:
+        def write() -> None:
+            keys = self._tables[name].keys
+            stale, needed = self.touched(keys, *dimensions), self.touched(keys, facts, *dimensions)
+            due = self.previous(facts, stale).unionByName(self.written(facts))
+            self._replace(name, stale, view(due, *(self.read(each, needed) for each in dimensions)))
+
+        self._start(name, write)
+
+    def _merge(self, name: str, rows: DataFrame, combine: View, finish: View | None = None) -> None:
+        """Store what `combine` makes of `rows`, one per key, and the stored rows of those keys."""
+        table, scope = self._tables[name], EVERYTHING
+        if not self.is_first:
+            rows = checkpointed(rows)
+            scope = Scope(rows.select(*table.keys))
+            stored = table.stored(self.number - 1, scope.restrict).select(*rows.columns)
+            rows = combine(stored.unionByName(rows))
+        self._replace(name, scope, finish(rows) if finish else rows)
+
+    def _replace(self, name: str, stale: Scope, rows: DataFrame) -> None:
+        self._stale[name] = stale
+        if stale.keys is None:
+            self._tables[name].overwrite(self.number, rows)
+        else:
+            self._tables[name].replace(self.number, stale.keys, rows)
+
+    def _start(self, name: str, write: Callable[[], None]) -> None:
         if name in self._writes:
             raise ValueError(f"Table {name} is written twice in one batch")
-        task = inheritable_thread_target(self._spark)(write)
-        self._writes[name] = self._threads.submit(task, self.number, *frames)
+        self._writes[name] = self._threads.submit(inheritable_thread_target(self._spark)(write))
 
     def _settled(self, name: str) -> AppendTable | KeyedTable:
         if name in self._writes:
             self._writes[name].result()
         return self._tables[name]
-
-    def _cache(self, rows: DataFrame) -> DataFrame:
-        self._cached.append(rows.persist())
-        return rows

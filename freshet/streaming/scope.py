@@ -1,7 +1,7 @@
 """The keys that a batch of input affects, used to read no more history than they need."""
 
 from functools import cached_property, reduce
-from operator import and_, or_
+from operator import add, and_, or_
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -10,6 +10,8 @@ from freshet.operators.joins import matching
 
 # Keys on up to this many days get a range for each day; beyond that, one range covers them all.
 SEPARATE_DAYS = 32
+# Keys of at most this many bytes are broadcast, so that stored rows are sifted where they lie.
+BROADCAST_BYTES = 32 * 2**20
 
 _TIMES = ("timestamp", "timestamp_ntz")
 
@@ -24,26 +26,41 @@ class Scope:
         """The rows whose key columns are in the scope; null is a key like any other."""
         if self.keys is None:
             return rows
-        return matching(rows.where(self._bounds), self.keys)
+        is_small = sum(box["_bytes"] or 0 for box in self._boxes) <= BROADCAST_BYTES
+        return matching(rows.where(self._bounds), F.broadcast(self.keys) if is_small else self.keys)
 
     @cached_property
-    def _bounds(self) -> Column:
-        """The ranges of the time and integer keys, as a filter that lets scans skip stored data.
+    def _ordered_keys(self) -> dict[str, str]:
+        return {key: kind for key, kind in self.keys.dtypes if kind in (*_TIMES, "bigint", "int")}
+
+    @cached_property
+    def _boxes(self) -> list[Row]:
+        """The keys' size, and the ranges of their times and integers.
 
         Ranges are taken day by day, so one very late row does not open all history since.
         """
-        kinds = {key: kind for key, kind in self.keys.dtypes if kind in (*_TIMES, "bigint", "int")}
-        days = [F.to_date(key) for key, kind in kinds.items() if kind in _TIMES][:1]
-        extents = [F.count("*").alias("_keys"), *(_extent(*key) for key in kinds.items())]
+        days = [F.to_date(key) for key, kind in self._ordered_keys.items() if kind in _TIMES][:1]
+        size = F.sum(reduce(add, (_bytes(*key) for key in self.keys.dtypes))).alias("_bytes")
+        extents = [size, *(_extent(*key) for key in self._ordered_keys.items())]
         boxes = self.keys.groupBy(*days).agg(*extents).take(SEPARATE_DAYS + 1)
-        if len(boxes) > SEPARATE_DAYS:
-            boxes = self.keys.agg(*extents).take(1)
+        return boxes if len(boxes) <= SEPARATE_DAYS else self.keys.agg(*extents).take(1)
+
+    @cached_property
+    def _bounds(self) -> Column:
+        """The `_boxes` as a filter that lets scans skip stored data."""
 
         def inside(box: Row) -> Column:
-            ranges = (_within(key, kind, *box[key]) for key, kind in kinds.items())
-            return reduce(and_, ranges, F.lit(box["_keys"] > 0))
+            ranges = (_within(key, kind, *box[key]) for key, kind in self._ordered_keys.items())
+            return reduce(and_, ranges, F.lit(box["_bytes"] is not None))
+
+        return reduce(or_, map(inside, self._boxes), F.lit(False))
+
+
+EVERYTHING = Scope()
+
 
-        return reduce(or_, map(inside, boxes), F.lit(False))
+def _bytes(key: str, kind: str) -> Column:
+    return F.zeroifnull(F.octet_length(key)) + 8 if kind == "string" else F.lit(8)
 
 
 def _extent(key: str, kind: str) -> Column:

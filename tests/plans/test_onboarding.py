@@ -41,7 +41,7 @@ def test_kinds_follow_how_values_are_written(site):
 
 
 def test_tables_keep_exact_field_names_and_are_reported(spark, site):
-    odd = {"ID": "upper", "id": 1, "message_id": 2.5, "a.b `c`": [1], "${env:HOME}": at()}
+    odd = {"ID": "A", "id": 1, "message_id": 2.5, "batch": 9, "a.b `c`": [1], "${env:HOME}": at()}
     site.add("topic_messages", messages("a/b c", [odd] * 6 + [{"id": "x"}, "not json"]))
     site.add("topic_messages", messages("unwanted", [{"id": 1}], 100))
     onboard_topics(site.source, site.path("out"), ["a/b c"])
@@ -53,4 +53,4 @@ def test_tables_keep_exact_field_names_and_are_reported(spark, site):
         table = VersionedTable(spark, report.location).read().orderBy("message_id_").collect()
     first = table[0].asDict()
     assert first | {"a.b `c`": first["a.b `c`"].toPython()} == {"message_id_": 1, **odd}
-    assert list(table[-1]) == [7, None, None, None, None, None]
+    assert list(table[-1]) == [7, *[None] * len(odd)]

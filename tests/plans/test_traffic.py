@@ -36,6 +36,19 @@ def test_held_out_forecasts_beat_repeating_the_last_flow(spark, data_root):
     assert np.sqrt((misses**2).mean()) == pytest.approx(errors.rmse)
 
 
+@pytest.mark.parametrize("oddity", ["a burst of copies", "one very busy road"])
+def test_the_forecaster_still_wins_on_lopsided_traffic(spark, site, oddity):
+    chance, wave = np.random.default_rng(10), 2 + np.sin(np.arange(120) / 4)
+    for road in range(6):
+        site.add("road_passages", passages(f"road {road}", -120, chance.poisson(8 * wave)))
+    if oddity == "a burst of copies":
+        site.add("road_passages", passages("road 0", -70, [50_000]))
+    else:
+        site.add("road_passages", passages("motorway", -120, chance.poisson(400 * wave)))
+    errors = queries.held_out_errors(spark, site.input).first()
+    assert errors.rmse < errors.baseline_rmse
+
+
 def test_forecasts_match_least_squares_on_roads_with_gaps_and_junk(spark, site):
     chance = np.random.default_rng(9)
     flows, speeds = chance.integers(1, 30, size=90), chance.uniform(20, 80, size=90)
