@@ -17,15 +17,18 @@ from typing import get_args
 from pyspark.sql import DataFrame
 
 from freshet import registry
-from freshet.plans.retrieval.embedding import Model
+from freshet.operators.embedding import Model
 from freshet.session import build_session
 from freshet.sinks.database import DatabaseTable
+from freshet.sinks.outbox import relay
 from freshet.sources.database import Database
 from freshet.sources.kafka import Broker
 from freshet.sources.source import Source
+from freshet.sql_functions import register_functions
 from freshet.streaming.job import Job
 
 _SUPPLIED_BY_COMMAND = ("spark", "folder", "source")
+_EVERY_HELP = 'keep running, with a batch at this interval, such as "30 seconds"'
 _TIME_UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
 
@@ -70,29 +73,46 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="freshet", description=__doc__)
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="list all jobs and queries").set_defaults(perform=_list)
+    _define_jobs(commands.add_parser("job", help="run a job"))
+    _define_queries(commands.add_parser("query", help="run a query once"))
+    _define_sql(commands.add_parser("sql", help="run a Spark SQL statement over the inputs"))
+    _define_relay(commands.add_parser("relay", help="forward a job's outbox to a broker"))
+    return parser
+
 
-    jobs = commands.add_parser("job", help="run a job").add_subparsers(required=True, metavar="JOB")
+def _define_jobs(parser: argparse.ArgumentParser) -> None:
+    jobs = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in registry.jobs().items():
         command = _add_command(jobs, name, job, _run_job)
         _add_topic_options(command)
         _add_result_options(command)
         if inspect.isclass(job):
             mode = command.add_mutually_exclusive_group()
-            mode.add_argument("--every", metavar="INTERVAL", help='keep running, e.g. "30 seconds"')
+            mode.add_argument("--every", metavar="INTERVAL", help=_EVERY_HELP)
             mode.add_argument("--sql", help=f"only query {', '.join(job.table_names())}")
 
-    query_command = commands.add_parser("query", help="run a query once")
-    queries = query_command.add_subparsers(required=True, metavar="QUERY")
+
+def _define_queries(parser: argparse.ArgumentParser) -> None:
+    queries = parser.add_subparsers(required=True, metavar="QUERY")
     for name, query in registry.queries().items():
         _add_result_options(_add_command(queries, name, query, _run_query))
 
-    sql = commands.add_parser("sql", help="run a Spark SQL statement over the inputs")
-    sql.set_defaults(perform=_run_sql)
-    sql.add_argument("statement")
-    sql.add_argument("--input", required=True, metavar="FOLDER", help="where the inputs are")
-    _add_topic_options(sql)
-    _add_result_options(sql)
-    return parser
+
+def _define_sql(parser: argparse.ArgumentParser) -> None:
+    parser.set_defaults(perform=_run_sql)
+    parser.add_argument("statement")
+    parser.add_argument("--input", required=True, metavar="FOLDER", help="where the inputs are")
+    _add_topic_options(parser)
+    _add_result_options(parser)
+
+
+def _define_relay(parser: argparse.ArgumentParser) -> None:
+    parser.set_defaults(perform=_run_relay)
+    parser.add_argument("outbox", help="the outbox's folder")
+    parser.add_argument("options", nargs="+", metavar="NAME=VALUE", help="the sink's options")
+    parser.add_argument("--checkpoint", required=True)
+    parser.add_argument("--format", default="kafka", help="the streaming sink")
+    parser.add_argument("--every", metavar="INTERVAL", help=_EVERY_HELP)
 
 
 def _add_topic_options(command: argparse.ArgumentParser) -> None:
@@ -148,8 +168,7 @@ def _run_job(arguments: argparse.Namespace) -> None:
     if isinstance(outcome, DataFrame):
         _deliver(outcome, arguments)
     elif arguments.sql:
-        outcome.register_views()
-        _deliver(outcome.spark.sql(arguments.sql), arguments)
+        _deliver(_answer(outcome, arguments.sql), arguments)
     else:
         outcome.start(arguments.every).awaitTermination()
 
@@ -159,9 +178,19 @@ def _run_query(arguments: argparse.Namespace) -> None:
 
 
 def _run_sql(arguments: argparse.Namespace) -> None:
-    source = _source(arguments)
-    source.register_views()
-    _deliver(source.spark.sql(arguments.statement), arguments)
+    _deliver(_answer(_source(arguments), arguments.statement), arguments)
+
+
+def _run_relay(arguments: argparse.Namespace) -> None:
+    options = dict(option.split("=", 1) for option in arguments.options)
+    route = (arguments.outbox, arguments.checkpoint, arguments.format, options)
+    relay(build_session(), *route, arguments.every).awaitTermination()
+
+
+def _answer(tables: Source | Job, statement: str) -> DataFrame:
+    tables.register_views()
+    register_functions(tables.spark)
+    return tables.spark.sql(statement)
 
 
 def _source(arguments: argparse.Namespace) -> Source:

@@ -3,14 +3,14 @@
 import logging
 import string
 import sys
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Tasks receive this module's code with them, so executors need not have the library installed.
@@ -47,23 +47,31 @@ def hashed_words(texts: list[str]) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def embed(rows: DataFrame, text: str, model: Model = hashed_words) -> DataFrame:
-    """Replace the column `text` by its `embedding`; rows with a null or empty text drop.
+def embedding_udf(model: Model = hashed_words) -> Callable[[Column | str], Column]:
+    """A function from a column of texts to their vectors; null for a null or empty text.
 
     Texts go to the model in groups. If a group fails, each of its texts gets its remaining
-    attempts alone, and one that fails all `ATTEMPTS` has a null embedding.
+    attempts alone, and one that fails all `ATTEMPTS` has a null vector.
     """
-    schema = rows.drop(text).withColumn("embedding", F.lit(None).cast("array<float>")).schema
 
-    def embed_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, TEXTS_PER_CALL):
-                group = batch.slice(start, TEXTS_PER_CALL)
-                vectors = _with_retries(model, group[text].to_pylist(), ATTEMPTS)
-                column = pa.array(vectors, pa.list_(pa.float32()))
-                yield group.drop_columns(text).append_column("embedding", column)
+    @F.arrow_udf("array<float>")
+    def text_embedding(texts: pa.Array) -> pa.Array:
+        vectors = []
+        for start in range(0, len(texts), TEXTS_PER_CALL):
+            group = texts.slice(start, TEXTS_PER_CALL).to_pylist()
+            present = [text for text in group if text]
+            found = iter(_with_retries(model, present, ATTEMPTS) if present else ())
+            vectors += [next(found) if text else None for text in group]
+        return pa.array(vectors, pa.list_(pa.float32()))
+
+    return text_embedding
 
-    return rows.where(F.col(text) != "").mapInArrow(embed_batches, schema)
+
+def embed(rows: DataFrame, text: str, model: Model = hashed_words) -> DataFrame:
+    """Replace the column `text` by its `embedding`; rows with a null or empty text drop."""
+    # Spark never copies a nondeterministic call into a later filter, so the model runs once.
+    vector = embedding_udf(model).asNondeterministic()(text)
+    return rows.where(F.col(text) != "").withColumn("embedding", vector).drop(text)
 
 
 def _with_retries(model: Model, texts: list[str], attempts: int) -> list[np.ndarray | None]:

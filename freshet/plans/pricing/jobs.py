@@ -16,8 +16,8 @@ class DynamicPricingJob(Job):
     """Track each product's stock minute by minute, and set its price from the stock level.
 
     The products are copied once, when the job first starts: from `product_query` if there is a
-    `database`, and otherwise from the change log in the input folder. A late movement revises
-    all later minutes of its product.
+    `database`, and otherwise from the change log in the input folder. A movement revises its own
+    and all later minutes of its product, and leaves the earlier ones as they are stored.
     """
 
     database: Database | None = None
@@ -26,11 +26,7 @@ class DynamicPricingJob(Job):
     inputs = {"events": feed("stock_feed", *views.SHOP_FEEDS)}
     caches_input = False
     append_tables = ("products",)
-    keyed_tables = {
-        "movements": ("product_id", "inventory_window"),
-        "stock_status": views.PRODUCT,
-        "prices": views.PRODUCT,
-    }
+    keyed_tables = dict.fromkeys(("movements", "stock_status", "prices"), views.PRODUCT_MINUTE)
 
     def update(self, batch: Batch) -> None:
         if batch.is_first:
@@ -39,8 +35,11 @@ class DynamicPricingJob(Job):
 
         moved = batch.touched(views.PRODUCT, "movements")
         status = views.stock_status(batch.read("movements", moved), batch.read("products", moved))
-        batch.replace("stock_status", moved, status)
-        batch.replace("prices", moved, views.dynamic_prices(batch.written("stock_status")))
+        stale = batch.scope(
+            views.PRODUCT_MINUTE, views.minutes_affected(batch.written("movements"), status)
+        )
+        batch.replace("stock_status", stale, stale.restrict(status))
+        batch.replace("prices", stale, views.dynamic_prices(batch.written("stock_status")))
 
     def _products(self) -> DataFrame:
         if self.database:

@@ -17,6 +17,7 @@ from freshet.operators.ranking import global_rank
 from freshet.operators.windows import running_total
 
 PRODUCT = ("product_id",)
+PRODUCT_MINUTE = ("product_id", "inventory_window")
 SHOP_FEEDS = ("purchase", "restock")
 
 # Stock below the first level is low, stock through the second is medium, and the rest is high.
@@ -59,6 +60,13 @@ def stock_status(movements: DataFrame, products: DataFrame, how: str = "right")
     return _with_stock(moved, products, how)
 
 
+def minutes_affected(changed: DataFrame, status: DataFrame) -> DataFrame:
+    """Each changed product's minutes from its first change on, and its row without a minute."""
+    first = changed.groupBy(*PRODUCT).agg(F.min("inventory_window").alias("first_change"))
+    later = status.join(first, "product_id").where("inventory_window >= first_change")
+    return later.select(*PRODUCT_MINUTE).unionByName(first, allowMissingColumns=True)
+
+
 def priced(status: DataFrame) -> DataFrame:
     """Add `new_price`: the base price adjusted by the stock category, rounded to cents."""
     factors = F.create_map(*(F.lit(part) for entry in PRICE_FACTORS.items() for part in entry))

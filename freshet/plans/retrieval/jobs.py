@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from freshet.operators.embedding import Model, embed, hashed_words
 from freshet.operators.joins import balanced_join, with_values, without
 from freshet.operators.skew import spread
 from freshet.plans.retrieval import views
-from freshet.plans.retrieval.embedding import Model, embed, hashed_words
 from freshet.session import checkpointed
 from freshet.sinks.folders import AppendTable, KeyedTable, VersionedTable, visible
 from freshet.sources.documents import load_documents

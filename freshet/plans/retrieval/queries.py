@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from freshet.operators.embedding import Model, embed, hashed_words
 from freshet.operators.skew import spread
 from freshet.plans.retrieval import jobs, views
-from freshet.plans.retrieval.embedding import Model, embed, hashed_words
 from freshet.session import checkpointed, scratch_folder
 from freshet.sources.source import Source
 

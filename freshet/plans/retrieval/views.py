@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from freshet.operators.embedding import Model, embed
 from freshet.operators.joins import balanced_join, with_values
 from freshet.operators.neighbor_graph import approximate_neighbors
 from freshet.operators.neighbors import nearest
-from freshet.plans.retrieval.embedding import Model, embed
 from freshet.session import checkpointed
 
 HITS = 10

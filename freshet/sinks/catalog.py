@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from freshet.operators.changes import upsert
 from freshet.operators.joins import without
 from freshet.operators.ranking import latest_per_key
+from freshet.session import checkpointed
 from freshet.sinks.folders import AppendTable
 from freshet.streaming.scope import Scope
 
@@ -34,11 +35,14 @@ class CatalogTable:
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append one row for each key that the table lacks, so a repeated call adds nothing."""
         new_rows = rows.dropDuplicates(list(keys))
-        if self.spark.catalog.tableExists(self.name):
-            known = Scope(rows.select(*keys).distinct()).restrict(self.read())
-            new_rows = without(new_rows, known.select(*keys))
-        else:
+        if not self.spark.catalog.tableExists(self.name):
             self._create(rows.schema, self.location)
+        # A catalog that lasts only for a session forgets the table, but its files are still there.
+        stored = self.read()
+        if not stored.isEmpty():
+            new_rows = checkpointed(new_rows)
+            known = Scope(new_rows.select(*keys)).restrict(stored)
+            new_rows = without(new_rows, known.select(*keys))
         new_rows.write.format(self.table_format).mode("append").saveAsTable(self.name)
         self.spark.catalog.refreshTable(self.name)
 

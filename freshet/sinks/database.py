@@ -38,7 +38,7 @@ class DatabaseTable:
             stale_keys.withColumn("is_row", F.lit(0)), allowMissingColumns=True
         )
         columns = _column_list(rows)
-        same_key = " AND ".join(f'staged."{key}" = {self.name}."{key}"' for key in keys)
+        same_key = " AND ".join(self._same_value(*key) for key in stale_keys.dtypes)
         with self._staged(changes, keys) as staging:
             self._transact(
                 rows.sparkSession,
@@ -60,6 +60,12 @@ class DatabaseTable:
                 f'WHERE NOT EXISTS (SELECT 1 FROM {self.name} WHERE "batch" = {batch:d})',
             )
 
+    def _same_value(self, key: str, kind: str) -> str:
+        """Some databases ignore trailing spaces when they compare text, so lengths must agree."""
+        staged, stored = f'staged."{key}"', f'{self.name}."{key}"'
+        same_length = f" AND LENGTH({staged}) = LENGTH({stored})" if kind == "string" else ""
+        return f"{staged} = {stored}{same_length}"
+
     @contextmanager
     def _staged(self, rows: DataFrame, keys: Sequence[str]) -> Iterator[str]:
         """A new table that holds exactly `rows`, dropped after use.

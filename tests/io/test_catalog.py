@@ -14,11 +14,15 @@ def table(spark, tmp_path, request) -> CatalogTable:
     return CatalogTable(spark, unique_name("table"), request.param, str(tmp_path / "table"))
 
 
-def test_append_new_adds_each_key_once(spark, table):
+def test_append_new_adds_each_key_once_even_if_the_catalog_forgot_the_table(spark, table):
     for rows in ([(1, "a", 1), (1, "a", 1)], [(1, "a", 1), (2, None, 2)], []):
         table.append_new(spark.createDataFrame(rows, SCHEMA), ["key"])
     assert_rows(spark.table(table.name), [(1, "a", 1), (2, None, 2)])
 
+    spark.sql(f"DROP TABLE {table.name}")
+    table.append_new(spark.createDataFrame([(1, "a", 1), (3, "c", 3)], SCHEMA), ["key"])
+    assert_rows(spark.table(table.name), [(1, "a", 1), (2, None, 2), (3, "c", 3)])
+
 
 def test_upsert_keeps_the_highest_version_through_a_replay(spark, table):
     batches = [[(1, "a", 5), (2, "b", 1), (2, "c", 2)], [(1, "late", 4), (2, None, 6), (3, "d", 7)]]

@@ -11,7 +11,8 @@ SCHEMA = "city string, avg_age double"
 
 def test_replace_inserts_updates_and_deletes_and_can_be_repeated(spark, database):
     target = DatabaseTable(database, "cities")
-    first = spark.createDataFrame([("Oslo", 30.0), ("oslo", 22.0), ("Zürich", 41.5)], SCHEMA)
+    lookalikes = [("oslo", 22.0), ("Oslo ", 23.0)]
+    first = spark.createDataFrame([("Oslo", 30.0), *lookalikes, ("Zürich", 41.5)], SCHEMA)
     target.replace(first.select("city"), first)
 
     stale = spark.createDataFrame([("Oslo",), ("Zürich",)], "city string")
@@ -19,7 +20,7 @@ def test_replace_inserts_updates_and_deletes_and_can_be_repeated(spark, database
     for _ in range(2):
         target.replace(stale, rows)
         stored = database.query(spark, "SELECT * FROM cities")
-        assert_rows(stored, [("Oslo", 31.0), ("oslo", 22.0), ("L'Aquila", None)])
+        assert_rows(stored, [("Oslo", 31.0), *lookalikes, ("L'Aquila", None)])
     tables = database.query(spark, "SELECT tablename FROM sys.systables WHERE tabletype = 'T'")
     assert_rows(tables, [("CITIES",)])
 

@@ -7,8 +7,8 @@ from pathlib import Path
 import numpy as np
 
 from freshet import Source
+from freshet.operators.embedding import hashed_words
 from freshet.plans.retrieval import jobs, queries
-from freshet.plans.retrieval.embedding import hashed_words
 from freshet.sinks.folders import KeyedTable, VersionedTable
 from tests.support import assert_rows, messages
 

@@ -7,6 +7,7 @@ import pytest
 
 from freshet import registry
 from freshet.cli import main
+from freshet.sinks.outbox import Outbox
 from tests.support import assert_rows, at, change, messages
 
 
@@ -47,6 +48,13 @@ def test_queries_and_sql_print_their_rows(site, capsys):
     assert "New3Win" in capsys.readouterr().out
 
 
+def test_an_outbox_is_relayed(spark, site):
+    Outbox(spark, site.path("outbox")).append(0, spark.range(1))
+    sink = ["--format", "text", "--checkpoint", site.path("progress")]
+    main(["relay", site.path("outbox"), f"path={site.path('sent')}", *sink])
+    assert_rows(spark.read.text(site.path("sent")), [('{"id":0}',)])
+
+
 def test_a_clocked_job_insists_on_its_clock(capsys):
     locations = ["--input", "a", "--output", "b", "--checkpoint", "c"]
     with pytest.raises(SystemExit):
