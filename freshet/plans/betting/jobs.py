@@ -29,7 +29,7 @@ class PositionRiskJob(Job):
         batch.append("positions", batch["position"])
         batch.append("prices", batch["price"])
         for latest in ("latest_price", "latest_by_bookmaker"):
-            prices = views.usable_prices(batch["price"], self.keyed_tables[latest])
+            prices = views.usable_prices(batch.written("prices"), self.keyed_tables[latest])
             batch.keep_latest(latest, prices, *views.PRICE_RECENCY)
         batch.enrich("position_overview", views.position_overview, "positions", "latest_price")
         batch.enrich(

@@ -15,6 +15,7 @@ from freshet.operators.windows import periods_near
 from freshet.session import checkpointed
 
 BOOK = ("symbol", "venue")
+SIDE_OF_BOOK = (*BOOK, "side")
 
 PRICE_SCALE = 1e9
 QUOTE_LOOKBACK = SECOND
@@ -86,37 +87,47 @@ def spoofing_alerts(
     matched with the distinct prices quoted around it, and a rolling count per price says how many
     quotes stand behind each match.
     """
-    side_of_book = [*BOOK, "side"]
-    cancels = (
+    cancels = checkpointed(
         orders.where((F.col("event_type") == "cancel") & (F.col("order_size") > above_size))
-        .groupBy(*side_of_book, "ts_event", "_price")
+        .groupBy(*SIDE_OF_BOOK, "ts_event", "_price")
         .agg(F.count("*").alias("cancels"))
     )
-    sides = F.stack(F.lit(2), F.lit("bid"), "_bid", F.lit("ask"), "_ask").alias("side", "best")
-    best_prices = with_values(quotes.select(*BOOK, "ts_event", sides), "best")
+    best_prices = _best_prices_around(cancels, quotes)
     prices_in_reach = (
         periods_near(best_prices, "ts_event", SECOND, NO_TIME, QUOTE_LOOKBACK)
-        .select(*side_of_book, "_period", "best")
+        .select(*SIDE_OF_BOOK, "_period", "best")
         .distinct()
     )
 
     is_near = F.abs(exact("_price") - F.col("best")) * 100 < exact("best") * within_percent
     matches = checkpointed(
-        cancels.withColumn("_period", window_start("ts_event", SECOND))
-        .transform(balanced_join, prices_in_reach, [*side_of_book, "_period"])
+        balanced_join(_by_second(cancels), prices_in_reach, [*SIDE_OF_BOOK, "_period"])
         .where(is_near)
         .select(*best_prices.columns, "cancels")
     )
     both = matches.unionByName(best_prices.withColumn("quote", F.lit(1)), allowMissingColumns=True)
     quotes_behind = {Frame(QUOTE_LOOKBACK): {"quotes": count_of(F.col("quote"))}}
     return (
-        with_values(rolling(both, [*side_of_book, "best"], "ts_event", quotes_behind), "cancels")
+        with_values(rolling(both, [*SIDE_OF_BOOK, "best"], "ts_event", quotes_behind), "cancels")
         .groupBy(window_start("ts_event", ALERT_WINDOW).alias("window_start"), *BOOK)
         .agg(F.sum(F.col("cancels") * F.col("quotes")).alias("num_cancellations"))
         .where(F.col("num_cancellations") > 1)
     )
 
 
+def _best_prices_around(cancels: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Either side's `best` price in the quotes of the seconds that some cancel looks back on."""
+    book_second = [*BOOK, "_period"]
+    watched = periods_near(cancels, "ts_event", SECOND, QUOTE_LOOKBACK, NO_TIME).select(book_second)
+    nearby = balanced_join(_by_second(quotes), watched.distinct(), book_second, "semi")
+    sides = F.stack(F.lit(2), F.lit("bid"), "_bid", F.lit("ask"), "_ask").alias("side", "best")
+    return checkpointed(with_values(nearby.select(*BOOK, "ts_event", sides), "best"))
+
+
+def _by_second(records: DataFrame) -> DataFrame:
+    return records.withColumn("_period", window_start("ts_event", SECOND))
+
+
 def _has_known_action() -> Column:
     return F.col("order_action").isin(*EVENT_TYPES)
 

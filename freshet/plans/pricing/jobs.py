@@ -24,7 +24,6 @@ class DynamicPricingJob(Job):
     product_query: str = "SELECT * FROM products"
 
     inputs = {"events": feed("stock_feed", *views.SHOP_FEEDS)}
-    caches_input = False
     append_tables = ("products",)
     keyed_tables = dict.fromkeys(("movements", "stock_status", "prices"), views.PRODUCT_MINUTE)
 

@@ -17,7 +17,6 @@ class MachineMonitoringJob(ClockedJob):
     """Raise anomaly and maintenance alerts per machine and minute; late rows revise them."""
 
     inputs = {"readings": table("machine_readings")}
-    caches_input = False
     append_tables = ("readings",)
     keyed_tables = {
         "minute_stats": ("machine_id", "window_start"),
@@ -46,7 +45,6 @@ class TelemetryLandingJob(Job):
     """
 
     inputs = {"readings": table("machine_readings")}
-    caches_input = False
     append_tables = ("readings",)
 
     def update(self, batch: Batch) -> None:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from freshet.plans.traffic.views import STEPS
+from freshet.session import checkpointed
 from freshet.sinks.folders import VersionedTable
 
 # A slight ridge penalty keeps the fit well defined when inputs are constant or move together. It
@@ -103,13 +104,16 @@ def train(training_features: DataFrame, training_examples: DataFrame, path: str)
     """Fit the scaling and the model, and save both as the next one-row version under `path`."""
     statistics = Scaling.measure(training_features)
     scaling = Scaling.of(statistics.first())
-    weights, intercept = [], 0.0
-    if not training_examples.isEmpty():
-        labelled = training_examples.select(
+    # Fitting takes several passes, which should not each cut the sequences again.
+    labelled = checkpointed(
+        training_examples.select(
             array_to_vector(F.flatten(scaling.inputs())).alias("features"),
             scaling.target().alias("label"),
             _credibility().alias("weight"),
         )
+    )
+    weights, intercept = [], 0.0
+    if not labelled.isEmpty():
         regression = LinearRegression(solver="normal", regParam=RIDGE_PENALTY, weightCol="weight")
         model = regression.fit(labelled)
         weights, intercept = model.coefficients.toArray().tolist(), model.intercept

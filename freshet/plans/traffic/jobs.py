@@ -65,7 +65,6 @@ class TrafficPredictionJob(ClockedJob):
     zone: str = views.DEFAULT_ZONE
 
     inputs = {"passages": table("road_passages", *views.PASSAGE_COLUMNS)}
-    caches_input = False
     keyed_tables = {
         "minute_totals": views.ROAD_MINUTE,
         "features": views.ROAD_MINUTE,

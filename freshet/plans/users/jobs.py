@@ -20,7 +20,6 @@ class UserMirrorJob(Job):
     """Mirror the user table from its change log, whatever the order of the changes."""
 
     inputs = {"users": changes("users")}
-    caches_input = False
     mirrors = ("users",)
 
     def update(self, batch: Batch) -> None:
@@ -38,7 +37,6 @@ class CityAgeJob(Job):
     target: DatabaseTable | None = None
 
     inputs = {"users": changes("users", "city", "age")}
-    caches_input = False
     mirrors = ("users",)
     keyed_tables = {"age_totals": ("city",), "city_ages": ("city",)}
 

@@ -39,6 +39,6 @@ class WarehouseInventoryJob(RecentSalesJob):
 
     def update(self, batch: Batch) -> None:
         batch.append("stock_counts", batch["inventory"])
-        batch.append("inventory_status", views.inventory_status(batch["inventory"]))
         super().update(batch)
+        batch.append("inventory_status", views.inventory_status(batch.written("stock_counts")))
         batch.enrich("stock_forecast", views.stock_forecast, "inventory_status", "recent_sales")

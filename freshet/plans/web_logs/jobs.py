@@ -15,6 +15,7 @@ class WebLogMonitoringJob(Job):
     """
 
     inputs = {"logs": table("web_logs", *views.LOG_COLUMNS)}
+    caches_input = True
     append_tables = ("latency_counts", "addresses")
     keyed_tables = {
         "user_metrics": views.USER_MINUTE,

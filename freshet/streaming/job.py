@@ -62,8 +62,8 @@ class Job(ABC):
     mirrors: ClassVar[Sequence[str]] = ()
     outboxes: ClassVar[Sequence[str]] = ()
     output_mode: ClassVar[str] = "update"
-    # A job that goes over a batch's rows only once need not hold them.
-    caches_input: ClassVar[bool] = True
+    # Scanning a batch's files a few times costs less than holding it. Decoding it twice does not.
+    caches_input: ClassVar[bool] = False
 
     @abstractmethod
     def update(self, batch: Batch) -> None:
@@ -162,7 +162,7 @@ class Job(ABC):
     def _process(self, rows: DataFrame, number: int, layout: Mapping[str, Sequence[str]]) -> None:
         self._claim_output()
         try:
-            if self.caches_input:
+            if self.caches_input or self.source.from_topics:
                 # Counting also runs every partition, which stateful streams need on a replay too.
                 rows.persist().count()
             inputs = self._inputs(_separate(rows, layout))
@@ -191,6 +191,7 @@ class TopicJob(Job):
 
     topics: ClassVar[Sequence[str]]
     required_fields: ClassVar[Sequence[str]] = ()
+    caches_input = True
 
     def _streams(self, source: Source) -> Frames:
         messages = source.messages(*self.topics, since=self.since)

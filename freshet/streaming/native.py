@@ -12,6 +12,8 @@ from freshet.streaming.job import Frames, Job
 class NativeJob(Job):
     """A job with one table, which receives what a stateful streaming query emits."""
 
+    caches_input = True
+
     @abstractmethod
     def result(self, streams: Source) -> DataFrame:
         """The streaming query."""

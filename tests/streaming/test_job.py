@@ -51,6 +51,8 @@ def test_a_backlog_is_worked_off_in_several_batches(spark, site):
 
 def test_a_batch_survives_the_loss_of_everything_cached(spark, site):
     class ForgetfulJob(PageStatsJob):
+        caches_input = True
+
         def update(self, batch):
             spark.catalog.clearCache()
             super().update(batch)
