@@ -2,14 +2,13 @@
 
 from collections.abc import Mapping
 from decimal import Decimal
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freshet.functions.numbers import MONEY, exact, from_cents, rounded_quotient
 from freshet.operators.joins import balanced_join, collapse_copies
-from freshet.session import checkpointed
+from freshet.operators.products import product_join
 
 TRUCK = ("truck_id",)
 
@@ -37,24 +36,20 @@ def numbered_part(topic: str, messages: DataFrame, arrival: int = 0) -> DataFram
 def combinations(parts: Mapping[str, DataFrame], since: int = 0) -> DataFrame:
     """The combinations of a truck's rows from all `parts` whose last row arrived from `since` on.
 
-    Trucks that lack a part drop first, so no join builds rows that the result does not have. The
-    joins form a balanced tree: only the last one multiplies out, and it is never shuffled.
+    A truck that lacks a part forms no rows, and one with many combinations is split over tasks.
     """
-    places = parts["warehouses"].select("warehouse_location")
-    shipments = balanced_join(parts["shipments"], places, places.columns, "semi")
-    complete = checkpointed(_trucks_in_all({**parts, "shipments": shipments}))
-
-    def pairs(topic: str, other: str, key: str = "truck_id") -> DataFrame:
-        return _pairs(balanced_join(parts[topic], complete, TRUCK, "semi"), parts[other], key)
-
-    vehicles = _pairs(pairs("drivers", "trucks"), pairs("fuel", "maintenance"))
-    journeys = _pairs(pairs("shipments", "warehouses", "warehouse_location"), parts["routes"])
-    is_new = F.col("_arrival") >= since
-    wide = _pairs(vehicles.where(is_new), journeys)
+    arrivals = {topic: f"_arrival_{topic}" for topic in PARTS}
+    sides = {topic: parts[topic].withColumnRenamed("_arrival", arrivals[topic]) for topic in PARTS}
+    warehouses = sides.pop("warehouses")
+    sides["shipments"] = balanced_join(sides["shipments"], warehouses, ["warehouse_location"])
+    wide = product_join(list(sides.values()), TRUCK)
     if since:
-        wide = wide.unionByName(_pairs(vehicles.where(~is_new), journeys.where(is_new)))
-    columns = dict.fromkeys(column for topic in PARTS for column in parts[topic].columns)
-    return wide.select(*columns).drop("_arrival")
+        # Stated apart, both cases are decided ahead of the last join, which forms only new rows.
+        *others, last = arrivals.values()
+        is_new = F.greatest(*others) >= since
+        wide = wide.where(is_new).union(wide.where(~is_new & (F.col(last) >= since)))
+    columns = (column for topic in PARTS for column in parts[topic].drop("_arrival").columns)
+    return wide.select(*dict.fromkeys(columns))
 
 
 def truck_figures(
@@ -108,23 +103,3 @@ def fleet_overview(
     )
     described = balanced_join(trucks.select(*TRUCK, "truck_model"), figures, TRUCK)
     return balanced_join(described, driven.drop("driver_id"), TRUCK)
-
-
-def _trucks_in_all(parts: Mapping[str, DataFrame]) -> DataFrame:
-    sightings = (
-        parts[topic].select(*TRUCK, F.lit(1 << position).alias("topic"))
-        for position, topic in enumerate(BY_TRUCK)
-    )
-    return (
-        reduce(DataFrame.union, sightings)
-        .groupBy(*TRUCK)
-        .agg(F.bit_count(F.bit_or("topic")).alias("topics"))
-        .where(F.col("topics") == len(BY_TRUCK))
-        .select(*TRUCK)
-    )
-
-
-def _pairs(left: DataFrame, right: DataFrame, key: str = "truck_id") -> DataFrame:
-    """An inner join in which a pair arrives with the later of its two rows."""
-    joined = balanced_join(left, right.withColumnRenamed("_arrival", "_other"), [key])
-    return joined.withColumn("_arrival", F.greatest("_arrival", "_other")).drop("_other")

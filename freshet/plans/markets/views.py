@@ -12,7 +12,8 @@ from freshet.functions.numbers import (
     to_cents,
 )
 from freshet.functions.time import MINUTE, SECOND, window_start
-from freshet.operators.joins import interval_join
+from freshet.operators.joins import Reach
+from freshet.operators.products import product_join
 from freshet.operators.rolling import Frame, count_of, max_of, min_of, rolling, sum_of
 
 ASSET = ("asset_id",)
@@ -51,21 +52,24 @@ def tick_stats(ticks: DataFrame) -> DataFrame:
 def enriched_ticks(ticks: DataFrame, stats: DataFrame, enrichment: DataFrame) -> DataFrame:
     """Each tick with every nearby mean, every nearby volatility and every nearby enrichment row.
 
-    The result has a row per combination, so it grows steeply with an asset's tick rate. To
-    summarise it, weigh by counts as `price_series` does.
+    The result has a row per combination, so it grows steeply with an asset's tick rate, and a
+    burst is split over many tasks. To summarise it, weigh by counts as `price_series` does.
     """
+    reach = Reach(ENRICHMENT_BAND, ENRICHMENT_BAND)
     # Only the first join can drop a tick, so no later one builds rows that the result lacks.
-    neighbours = (
-        (enrichment, "sector_performance", "sentiment_score"),
-        (stats, "average_price", "bid_ask_spread"),
-        (stats, "rolling_volatility"),
-    )
-    rows = ticks.select("asset_id", "event_time", "price")
-    for table, *columns in neighbours:
-        nearby = table.select("asset_id", F.col("event_time").alias("nearby_time"), *columns)
-        rows = interval_join(
-            rows, nearby, ASSET, "event_time", "nearby_time", ENRICHMENT_BAND, ENRICHMENT_BAND
-        ).drop("nearby_time")
+    neighbours = {
+        "enriched_at": (enrichment, "sector_performance", "sentiment_score"),
+        "averaged_at": (stats, "average_price", "bid_ask_spread"),
+        "volatile_at": (stats, "rolling_volatility"),
+    }
+    own_bucket = reach.bucket("event_time").alias("bucket")
+    sides = [ticks.select(*ASSET, "event_time", "price", own_bucket)]
+    for time, (table, *columns) in neighbours.items():
+        buckets = reach.offered_buckets("event_time").alias("bucket")
+        sides.append(table.select(*ASSET, F.col("event_time").alias(time), *columns, buckets))
+    rows = product_join(sides, [*ASSET, "bucket"])
+    for time in neighbours:
+        rows = rows.where(reach.holds("event_time", time))
     change = _ratio(F.col("price") - F.col("average_price"), F.col("average_price")) * 100
     return rows.select(
         "asset_id",
