@@ -1,4 +1,4 @@
-"""The command line: list, run and inspect the jobs and queries, or ask in SQL.
+"""The command line: list, run and inspect the jobs and queries, or write your own in SQL.
 
 A job's or query's own parameters become options, so `as_of` is given as `--as-of`.
 """
@@ -26,6 +26,7 @@ from freshet.sources.kafka import Broker
 from freshet.sources.source import Source
 from freshet.sql_functions import register_functions
 from freshet.streaming.job import Job
+from freshet.streaming.sql_view import SqlViewJob
 
 _SUPPLIED_BY_COMMAND = ("spark", "folder", "source")
 _EVERY_HELP = 'keep running, with a batch at this interval, such as "30 seconds"'
@@ -76,6 +77,7 @@ def _parser() -> argparse.ArgumentParser:
     _define_jobs(commands.add_parser("job", help="run a job"))
     _define_queries(commands.add_parser("query", help="run a query once"))
     _define_sql(commands.add_parser("sql", help="run a Spark SQL statement over the inputs"))
+    _define_view(commands)
     _define_relay(commands.add_parser("relay", help="forward a job's outbox to a broker"))
     return parser
 
@@ -87,9 +89,14 @@ def _define_jobs(parser: argparse.ArgumentParser) -> None:
         _add_topic_options(command)
         _add_result_options(command)
         if inspect.isclass(job):
-            mode = command.add_mutually_exclusive_group()
-            mode.add_argument("--every", metavar="INTERVAL", help=_EVERY_HELP)
-            mode.add_argument("--sql", help=f"only query {', '.join(job.table_names())}")
+            _add_stream_options(command, job.table_names())
+
+
+def _define_view(commands: argparse.Action) -> None:
+    command = _add_command(commands, "view", SqlViewJob, _run_job)
+    _add_topic_options(command)
+    _add_result_options(command)
+    _add_stream_options(command, ["result"])
 
 
 def _define_queries(parser: argparse.ArgumentParser) -> None:
@@ -115,11 +122,20 @@ def _define_relay(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--every", metavar="INTERVAL", help=_EVERY_HELP)
 
 
+def _add_stream_options(command: argparse.ArgumentParser, tables: Sequence[str]) -> None:
+    mode = command.add_mutually_exclusive_group()
+    mode.add_argument("--every", metavar="INTERVAL", help=_EVERY_HELP)
+    mode.add_argument("--sql", help=f"only query {', '.join([*tables, 'activity'])}")
+
+
 def _add_topic_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--kafka", metavar="SERVERS", help="read topics from this cluster")
     command.add_argument(
         "--from-topics", nargs="+", default=(), metavar="TABLE", help="decode these from topics"
     )
+    command.add_argument(
+        "--change-topics", nargs="+", default=(), metavar="TOPIC", help="Debezium's change events"
+    )
 
 
 def _add_result_options(command: argparse.ArgumentParser) -> None:
@@ -195,7 +211,8 @@ def _answer(tables: Source | Job, statement: str) -> DataFrame:
 
 def _source(arguments: argparse.Namespace) -> Source:
     broker = Broker(arguments.kafka) if arguments.kafka else None
-    return Source(build_session(), arguments.input, broker, arguments.from_topics)
+    topics = (arguments.from_topics, arguments.change_topics)
+    return Source(build_session(), arguments.input, broker, *topics)
 
 
 def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:

@@ -65,7 +65,8 @@ class UserHistoryJob(Job):
         return CatalogTable(self.spark, self.table_name, self.table_format, location)
 
     def update(self, batch: Batch) -> None:
-        self.history.append_new(views.row_images(batch["users"]), ["seq"])
+        # The rows of an initial snapshot all share one log position.
+        self.history.append_new(views.row_images(batch["users"]), ["seq", "user_id"])
 
 
 def publish_city_changes(source: Source, output: str) -> DataFrame:

@@ -32,10 +32,6 @@ PREFERRED_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Spark removes a batch's intermediate checkpoints once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Streaming state lives on disk, so its size is not bound by the executors' heaps.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # Recording the Python line of each expression would slow the planning of every batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

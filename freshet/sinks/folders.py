@@ -64,6 +64,10 @@ class AppendTable:
         """The rows that a batch added."""
         return self.read_batches([batch])
 
+    def all_written(self, through: int) -> DataFrame:
+        """The rows that each `batch` through the given one added."""
+        return self.read_batches(self.batches(through), numbered=True)
+
     def read_batches(self, batches: Sequence[int], numbered: bool = False) -> DataFrame:
         """The rows of the given batches; if `numbered`, each with its number in column `batch`."""
         if not batches:
@@ -145,6 +149,15 @@ class KeyedTable:
             return self._snapshots.written(batch)
         return self._changes.written(batch).where("NOT _removes").drop("_removes")
 
+    def all_written(self, through: int) -> DataFrame:
+        """The rows that each `batch` through the given one added, replaced since or not."""
+        rows = self._snapshots.all_written(through)
+        changed = self._changes.batches(through)
+        if not changed:
+            return rows
+        additions = self._changes.all_written(through).where("NOT _removes").drop("_removes")
+        return rows.where(~F.col("batch").isin(changed)).unionByName(additions)
+
     def keys_written(self, after: int, through: int) -> DataFrame | None:
         """The keys that a range of batches wrote; None if one may have rewritten the table."""
         batches = [batch for batch in self._changes.batches(through) if batch > after]

@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freshet.sources.schemas import DATABASE_TABLES, FEEDS
+from freshet.sources.schemas import DATABASE_TABLES, FEEDS, TABLES
 
 
 @dataclass(frozen=True)
@@ -47,6 +47,15 @@ def changes(name: str, *columns: str) -> Input:
     return Input("db_changes", wanted, "table_name", (name,), {"row_id": key})
 
 
+def named_inputs() -> dict[str, Input]:
+    """Raw tables and database tables under their own names, and feeds as `<table>_<feed>`."""
+    return (
+        {name: table(name) for name in TABLES}
+        | {f"{name}_{tag}": feed(name, tag) for name, tags in FEEDS.items() for tag in tags}
+        | {name: changes(name) for name in DATABASE_TABLES}
+    )
+
+
 def narrowed(raw: DataFrame, inputs: Sequence[Input]) -> DataFrame:
     """Only the rows and columns of a raw table that `inputs` need, so one scan serves them all."""
     columns = dict.fromkeys(column for each in inputs for column in each.columns)

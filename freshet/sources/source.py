@@ -14,9 +14,10 @@ from freshet.operators.changes import current_rows
 from freshet.operators.skew import spread
 from freshet.session import checkpointed, prepare_session
 from freshet.sources import inputs
+from freshet.sources.change_events import change_log
 from freshet.sources.kafka import Broker, as_messages
 from freshet.sources.messages import accepted, screen
-from freshet.sources.schemas import DATABASE_TABLES, FEEDS, TABLES, TOPICS, topic_schemas
+from freshet.sources.schemas import DATABASE_TABLES, TABLES, TOPICS, topic_schemas
 
 # A backlog is worked off in batches that grow with the cluster, which holds each while it runs.
 BATCH_BYTES_PER_CORE = 512 * 2**20
@@ -28,6 +29,7 @@ class Source:
 
     With a `broker`, topics are read from Kafka instead of the `topic_messages` archive. The raw
     tables in `from_topics` are decoded from the JSON topics of the same names instead of files.
+    With `change_topics`, the change log is decoded from the Debezium events in those topics.
     `stream_options` go to Spark's file stream, in place of the default limit on a batch's size.
     Creating a source applies the library's required settings to the session.
     """
@@ -36,18 +38,26 @@ class Source:
     folder: str
     broker: Broker | None = None
     from_topics: Sequence[str] = ()
+    change_topics: Sequence[str] = ()
     stream_options: Mapping[str, str] = field(default_factory=dict)
     is_streaming: bool = False
 
     def __post_init__(self) -> None:
         prepare_session(self.spark)
 
+    @property
+    def decoded_tables(self) -> set[str]:
+        """The raw tables that come as messages."""
+        return {*self.from_topics, *(["db_changes"] if self.change_topics else [])}
+
     def streaming(self) -> "Source":
         """The same inputs as streams, which pick up new files as they appear."""
         return replace(self, is_streaming=True)
 
     def table(self, name: str) -> DataFrame:
         """A raw table with its declared schema."""
+        if name == "db_changes" and self.change_topics:
+            return change_log(self.messages(*self.change_topics))
         if name in self.from_topics:
             schema = T.StructType.fromDDL(TABLES[name])
             screened = screen(self.messages(name), {name: schema})
@@ -108,20 +118,25 @@ class Source:
         screened = checkpointed(screen(self.messages(*names), schemas))
         return [accepted(screened, name, schemas[name]) for name in names]
 
-    def register_views(self) -> None:
-        """Make the inputs that exist temporary views for `spark.sql`.
+    def view(self, name: str) -> DataFrame:
+        """An input by the name that SQL knows it under.
 
         Raw tables, decoded topics and the database's current tables keep their names. A feed is
         named after its table too, as in `market_feed_tick`.
         """
+        if name in TOPICS:
+            return self.topic(name)
+        if name in DATABASE_TABLES:
+            return self.current(name)
+        part = inputs.named_inputs()[name]
+        return part.pick(self.table(part.table))
+
+    def register_views(self) -> None:
+        """Make each `view` whose raw table exists a temporary view for `spark.sql`."""
         files = Folder(self.spark, str(self.folder)).names()
-        present = [name for name in TABLES if f"{name}.parquet" in files]
-        views = {name: self.table(name) for name in (*present, *self.from_topics)}
-        for table in FEEDS.keys() & views.keys():
-            views |= {f"{table}_{name}": self.feed(table, name) for name in FEEDS[table]}
-        if "db_changes" in views:
-            views |= {name: self.current(name) for name in DATABASE_TABLES}
-        if "topic_messages" in views or self.broker:
-            views |= {name: self.topic(name) for name in TOPICS}
-        for name, rows in views.items():
-            rows.createOrReplaceTempView(name)
+        present = {name for name in TABLES if f"{name}.parquet" in files} | self.decoded_tables
+        names = [name for name, part in inputs.named_inputs().items() if part.table in present]
+        if "topic_messages" in present or self.broker:
+            names += TOPICS
+        for name in names:
+            self.view(name).createOrReplaceTempView(name)

@@ -35,6 +35,14 @@ Frames = dict[str, DataFrame]
 
 # A batch is cached for moments only, and compressing it would cost more than reading it did.
 STREAM_SETTINGS = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+# Unless the session chooses otherwise, state lives on disk and is not bound by the executors'
+# heaps, and a batch uploads only its changes to it.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 # On a local disk, Spark's default way of renaming a checkpoint file starts several processes.
 LOCAL_DISK_SETTINGS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -105,7 +113,8 @@ class Job(ABC):
         layout = {name: stream.columns for name, stream in streams.items()}
         trigger = {"processingTime": every} if every else {"availableNow": True}
         is_local = Folder(self.spark, self.checkpoint).uri().startswith("file:")
-        settings = STREAM_SETTINGS | (LOCAL_DISK_SETTINGS if is_local else {})
+        state = {name: self.spark.conf.get(name, value) for name, value in STATE_DEFAULTS.items()}
+        settings = STREAM_SETTINGS | state | (LOCAL_DISK_SETTINGS if is_local else {})
         with temporary_settings(self.spark, settings):
             return (
                 _interleave(streams)
@@ -135,8 +144,23 @@ class Job(ABC):
         old = visible(table.read(after, scope.restrict)) if after >= 0 else new.limit(0)
         return change_feed(old, new, keys)
 
+    def activity(self) -> DataFrame:
+        """The `rows_written` per `table_name` and complete `batch`, such as those quarantined."""
+        through = self.last_complete_batch()
+        written = (
+            table.all_written(through).select(F.lit(name).alias("table_name"), "batch")
+            for name, table in self.tables.items()
+        )
+        nothing = self.spark.sql("SELECT '' AS table_name, 0 AS batch LIMIT 0")
+        return (
+            reduce(DataFrame.union, written, nothing)
+            .groupBy("table_name", "batch")
+            .agg(F.count("*").alias("rows_written"))
+        )
+
     def register_views(self) -> None:
-        """Make each table, as of the last complete batch, a temporary view for `spark.sql`."""
+        """Make each table and the `activity`, as of the last complete batch, a temporary view."""
+        self.activity().createOrReplaceTempView("activity")
         batch = self.last_complete_batch()
         for name, table in self.tables.items():
             visible(table.read(batch)).createOrReplaceTempView(name)
@@ -162,7 +186,7 @@ class Job(ABC):
     def _process(self, rows: DataFrame, number: int, layout: Mapping[str, Sequence[str]]) -> None:
         self._claim_output()
         try:
-            if self.caches_input or self.source.from_topics:
+            if self.caches_input or self.source.decoded_tables:
                 # Counting also runs every partition, which stateful streams need on a replay too.
                 rows.persist().count()
             inputs = self._inputs(_separate(rows, layout))
@@ -194,11 +218,15 @@ class TopicJob(Job):
     caches_input = True
 
     def _streams(self, source: Source) -> Frames:
+        if not self.topics:
+            return super()._streams(source)
         messages = source.messages(*self.topics, since=self.since)
         screened = screen(messages, topic_schemas(*self.topics), self.required_fields)
         return super()._streams(source) | {"messages": screened}
 
     def _inputs(self, arrived: Frames) -> Frames:
+        if not self.topics:
+            return super()._inputs(arrived)
         screened, schemas = arrived["messages"], topic_schemas(*self.topics)
         typed = {topic: accepted(screened, topic, schema) for topic, schema in schemas.items()}
         return super()._inputs(arrived) | typed | {"rejected": rejected(screened)}

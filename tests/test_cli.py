@@ -48,6 +48,17 @@ def test_queries_and_sql_print_their_rows(site, capsys):
     assert "New3Win" in capsys.readouterr().out
 
 
+def test_a_view_is_kept_and_queried(spark, site):
+    site.add("site_visits", [{"page_id": 1}, {"page_id": 1}])
+    statement = "SELECT page_id, count(*) AS visits FROM site_visits GROUP BY page_id"
+    command = ["view", "--statement", statement, "--reads", "site_visits", "--keys", "page_id"]
+    command += ["--input", site.input]
+    command += ["--output", site.path("output"), "--checkpoint", site.path("checkpoint")]
+    main(command)
+    main([*command, "--sql", "SELECT * FROM result", "--save", site.path("saved")])
+    assert_rows(spark.read.parquet(site.path("saved")), [(1, 2)])
+
+
 def test_an_outbox_is_relayed(spark, site):
     Outbox(spark, site.path("outbox")).append(0, spark.range(1))
     sink = ["--format", "text", "--checkpoint", site.path("progress")]
