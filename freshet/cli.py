@@ -77,7 +77,7 @@ def _parser() -> argparse.ArgumentParser:
     _define_jobs(commands.add_parser("job", help="run a job"))
     _define_queries(commands.add_parser("query", help="run a query once"))
     _define_sql(commands.add_parser("sql", help="run a Spark SQL statement over the inputs"))
-    _define_view(commands)
+    _define_job(commands, "view", SqlViewJob)
     _define_relay(commands.add_parser("relay", help="forward a job's outbox to a broker"))
     return parser
 
@@ -85,18 +85,17 @@ def _parser() -> argparse.ArgumentParser:
 def _define_jobs(parser: argparse.ArgumentParser) -> None:
     jobs = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in registry.jobs().items():
-        command = _add_command(jobs, name, job, _run_job)
-        _add_topic_options(command)
-        _add_result_options(command)
-        if inspect.isclass(job):
-            _add_stream_options(command, job.table_names())
+        _define_job(jobs, name, job)
 
 
-def _define_view(commands: argparse.Action) -> None:
-    command = _add_command(commands, "view", SqlViewJob, _run_job)
+def _define_job(commands: argparse.Action, name: str, job: Callable) -> None:
+    command = _add_command(commands, name, job, _run_job)
     _add_topic_options(command)
     _add_result_options(command)
-    _add_stream_options(command, ["result"])
+    if inspect.isclass(job):
+        mode = command.add_mutually_exclusive_group()
+        mode.add_argument("--every", metavar="INTERVAL", help=_EVERY_HELP)
+        mode.add_argument("--sql", help=f"only query {', '.join([*job.table_names(), 'activity'])}")
 
 
 def _define_queries(parser: argparse.ArgumentParser) -> None:
@@ -122,12 +121,6 @@ def _define_relay(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--every", metavar="INTERVAL", help=_EVERY_HELP)
 
 
-def _add_stream_options(command: argparse.ArgumentParser, tables: Sequence[str]) -> None:
-    mode = command.add_mutually_exclusive_group()
-    mode.add_argument("--every", metavar="INTERVAL", help=_EVERY_HELP)
-    mode.add_argument("--sql", help=f"only query {', '.join([*tables, 'activity'])}")
-
-
 def _add_topic_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--kafka", metavar="SERVERS", help="read topics from this cluster")
     command.add_argument(

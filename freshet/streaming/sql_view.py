@@ -34,6 +34,11 @@ class SqlViewJob(TopicJob):
         if not self.reads or not known.issuperset(self.reads):
             raise ValueError(f"A view must read one or more of {', '.join(sorted(known))}")
 
+    @classmethod
+    def table_names(cls) -> list[str]:
+        """The one table that every view has; its inputs are stored beside it."""
+        return ["result"]
+
     @property
     def inputs(self) -> dict[str, Input]:
         return {name: each for name, each in named_inputs().items() if name in self.reads}

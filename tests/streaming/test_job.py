@@ -5,6 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from freshet import Source
 from freshet.functions.time import MINUTE, SECOND
+from freshet.plans.airline.jobs import CheckinNotificationJob
 from freshet.plans.order_book.jobs import QuotedOrdersJob
 from freshet.plans.purchases.jobs import OutboundVolumeJob
 from freshet.plans.visits.jobs import PageStatsJob
@@ -64,6 +65,16 @@ def test_a_batch_survives_the_loss_of_everything_cached(spark, site):
     assert_rows(job.read("page_stats"), [(1, 4, 2, at())])
 
 
+def test_activity_counts_stored_quarantined_and_published_rows(spark, site):
+    due = {"opted_in": True, "departure_time": at(hours=-60)}
+    site.add("topic_messages", messages("passengers", [due, due, {}, None]))
+    site.job(CheckinNotificationJob, as_of=at()).run().register_views()
+    assert_rows(
+        spark.table("activity"),
+        [("passengers", 0, 3), ("quarantine", 0, 1), ("notified", 0, 2), ("notifications", 0, 2)],
+    )
+
+
 def test_output_of_another_checkpoint_is_refused(site):
     site.add("site_visits", visits((1, 1)))
     job = site.job(PageStatsJob).run()
