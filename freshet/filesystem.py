@@ -1,10 +1,16 @@
 """Folder listings, renames and small marker files on any file system that Spark can write to."""
 
 import re
+import sys
 import uuid
 
+from pyarrow.fs import FileSystem, LocalFileSystem
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+# Tasks receive this module's code with them, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 class Folder:
     """A folder, which need not exist yet. Names are relative to it."""
@@ -34,6 +40,10 @@ class Folder:
     def contains(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
+    def size(self, name: str) -> int:
+        """The bytes of an entry and of everything in it."""
+        return self._files.getContentSummary(self._child(name)).getLength()
+
     def rename(self, name: str, new_name: str) -> None:
         """Give an entry a name that is still free, in one step."""
         if self.contains(new_name):
@@ -68,6 +78,13 @@ class Folder:
         return self._hadoop_path(self._root, name)
 
 
+def task_file_system(uri: str) -> tuple[FileSystem, str]:
+    """For code inside a task: PyArrow's file system and path for what `Folder.uri` gives."""
+    if uri.startswith("file:"):
+        return LocalFileSystem(), re.sub("^file:/*", "/", uri)
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
 def draft_name() -> str:
     """A fresh name that readers skip, for something that is renamed once it is complete."""
     return f"_draft-{uuid.uuid4().hex}"

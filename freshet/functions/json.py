@@ -5,6 +5,7 @@ from a broken message. Here a payload is accepted only if it is exactly one JSON
 field that does not hold its declared type is null without harming its neighbours.
 """
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -19,11 +20,25 @@ MESSAGE_FORMAT = {
     "timestampNTZFormat": ISO_FORMAT,
 }
 
+_UNLIMITED = 2**31 - 1
 _STRICT_SYNTAX = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "broken",
+    "maxNumLen": str(_UNLIMITED),
+    "maxStringLen": str(_UNLIMITED),
 }
+# Spark builds variants by recursion, so anything deeper would overflow a task's stack.
+VARIANT_DEPTH = 2000
+
+# Names in the envelope around a payload. No sender knows them, so none can close or reopen it.
+_OPENING, _CLOSING = secrets.token_hex(6), secrets.token_hex(6)
+
+# The parser refuses names of over 50,000 UTF-16 units, and has no option for that. In a payload
+# that it refused, this pattern passes over every string, and cuts valid names to half that length.
+_NAME_UNITS = 50_000
+_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
+_LONG_NAME = rf'("{_CHARACTER}{{{_NAME_UNITS // 2}}}+){_CHARACTER}++("\s*+:)|("(?:[^"\\]++|\\.)*+"?)'
 
 # The kinds of variant that each declared type accepts.
 _ACCEPTED_KINDS = {
@@ -38,13 +53,15 @@ _ACCEPTED_KINDS = {
 
 def parse_value(payload: Column, value_type: str) -> Column:
     """The one JSON value that `payload` is; null if any part of it does not fit `value_type`."""
-    # The end of this envelope is reached only if the value is complete and nothing trails it.
-    text = F.concat(F.lit('{"items":['), payload, F.lit(',null],"closed":true}'))
-    envelope = f"items array<{value_type}>, closed boolean, broken string"
-    return _apply(
-        "e -> IF(e.broken IS NULL AND e.closed AND size(e.items) = 2, e.items[0], NULL)",
-        F.from_json(text, envelope, _STRICT_SYNTAX),
-    )
+    return F.coalesce(*(_parse_enclosed(text, value_type) for text in (payload, _outsized(payload))))
+
+
+def with_strings_marked(payload: Column) -> Column:
+    """`payload` with a space after every quotation mark, which leaves JSON as valid as it was.
+
+    Parsed as text, `12` and `"12"` look alike. Here names and strings alone start with a space.
+    """
+    return F.replace(payload, F.lit('"'), F.lit('" '))
 
 
 def parse_object(payload: Column, schema: T.StructType) -> Column:
@@ -55,11 +72,16 @@ def parse_object(payload: Column, schema: T.StructType) -> Column:
     takes any value, as its JSON text; a quoted number is not a number. Times stay text until
     `object_fields`, so a query converts only those that it uses.
     """
-    lenient = parse_value(payload, _struct_of(schema, _any_value))
+    lenient = F.coalesce(
+        _parse_enclosed(payload, _struct_of(schema, _any_value)),
+        _parse_field_by_field(_outsized(payload), schema),
+    )
     checked = _apply(f"object -> {_checked('object', schema, top=True)}", lenient)
     layout = _layout(schema, _declared_type)
     # Spark's parser would take a quoted number for a decimal, so those are always checked.
-    return checked if "decimal(" in layout else F.coalesce(parse_value(payload, layout), checked)
+    if "decimal(" in layout:
+        return checked
+    return F.coalesce(_parse_enclosed(payload, layout), checked)
 
 
 def object_fields(parsed: Column, schema: T.StructType) -> list[Column]:
@@ -83,6 +105,45 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _parse_enclosed(payload: Column, value_type: str) -> Column:
+    """The envelope comes back as it was only if the payload is one complete value."""
+    text = F.concat(F.lit(f'{{"body":{{"{_OPENING}":['), payload, F.lit(f'],"{_CLOSING}":[]}}}}'))
+    envelope = f"body map<string, array<{value_type}>>, broken string"
+    depth = {"maxNestingDepth": str(VARIANT_DEPTH if _has_variant(value_type) else _UNLIMITED)}
+    intact = f"e.broken IS NULL AND map_keys(e.body) = array('{_OPENING}', '{_CLOSING}')"
+    items = "map_values(e.body)[0]"
+    return _apply(
+        f"e -> IF({intact} AND size({items}) = 1, {items}[0], NULL)",
+        F.from_json(text, envelope, _STRICT_SYNTAX | depth),
+    )
+
+
+def _outsized(payload: Column) -> Column:
+    """A payload long enough to exceed a limit of the parser, with its overlong names cut."""
+    is_long = F.octet_length(payload) > 2 * VARIANT_DEPTH
+    return F.when(is_long, F.regexp_replace(payload, _LONG_NAME, "$1$2$3"))
+
+
+def _parse_field_by_field(payload: Column, schema: T.StructType) -> Column:
+    """Fields that accept any value, by way of their texts: one that is too deep is null alone."""
+    marked = T.StructType([T.StructField(" " + f.name.replace('"', '" '), f.dataType) for f in schema])
+    texts, marked_texts = (_struct_of(fields, lambda _: "string") for fields in (schema, marked))
+    values = []
+    for field, twin in zip(schema, marked):
+        text, is_string = f"v.a.{quoted(field.name)}", f"startswith(v.b.{quoted(twin.name)}, ' ')"
+        variant = f"IF({is_string}, {text}::variant, try_parse_json({text}))"
+        values.append(f"{text if _is_text(field.dataType) else variant} AS {quoted(field.name)}")
+    both = F.struct(
+        _parse_enclosed(payload, texts).alias("a"),
+        _parse_enclosed(with_strings_marked(payload), marked_texts).alias("b"),
+    )
+    return _apply(f"v -> IF(v.a IS NULL, NULL, struct({', '.join(values)}))", both)
+
+
+def _has_variant(value_type: str) -> bool:
+    return "variant," in value_type or "variant>" in f"{value_type}>"
+
+
 def _apply(sql_lambda: str, value: Column) -> Column:
     """The lambda's result for `value`, which is computed once however often it is used."""
     return F.get(F.call_function("transform", F.array(value), F.expr(sql_lambda)), 0)

@@ -15,9 +15,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Vectors = tuple[pa.Array, np.ndarray]
 
 HIT_COLUMNS = ("query_id", "vec_id", "similarity")
+PRODUCT_NOISE = 1e-12
 
 _VALUES_AT_ONCE = 2**21
-_PRODUCT_NOISE = 1e-12
 
 
 def by_length(rows: pa.Table | pa.RecordBatch) -> dict[int, Vectors]:
@@ -42,41 +42,33 @@ def best_hits(
         yield from _best_of_length(queries[length], candidates[length], k)
 
 
-def _best_of_length(queries: Vectors, candidates: Vectors, k: int) -> Iterator[pa.RecordBatch]:
-    (query_ids, query_units), (ids, units) = queries, candidates
-    k, id_order = min(k, len(ids)), np.asarray(pc.rank(ids))
-    for block in _blocks(len(query_ids), len(ids)):
-        asking = query_units[block]
-        rough = asking @ units.T
-        kth_best = np.partition(rough, -k, axis=1)[:, [-k]]
-        rows, columns = np.nonzero(rough >= kth_best - _PRODUCT_NOISE)
-        # A matrix product's last digits depend on where a row lies in it. Scoring the shortlist
-        # pair by pair gives equal vectors equal similarities in every task.
-        similarity = np.concatenate(
-            [
-                (asking[rows[part]] * units[columns[part]]).sum(axis=1)
-                for part in _blocks(len(rows), units.shape[1])
-            ]
-        )
-        order = np.lexsort((id_order[columns], -similarity, rows))
-        best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-        hits = [query_ids[block].take(rows[best]), ids.take(columns[best]), similarity[best]]
-        yield pa.record_batch(hits, names=HIT_COLUMNS)
-
-
-def nearest_pivots(units: np.ndarray, pivots: np.ndarray, count: int) -> np.ndarray:
-    """For each unit vector, the positions of its `count` most similar pivots, best first."""
-    count = min(count, len(pivots))
-    nearest = []
-    for block in _blocks(len(units), len(pivots)):
-        distance = -(units[block] @ pivots.T)
-        closest = np.argpartition(distance, count - 1, axis=1)[:, :count]
-        order = np.argsort(np.take_along_axis(distance, closest, axis=1), axis=1)
-        nearest.append(np.take_along_axis(closest, order, axis=1))
-    return np.concatenate(nearest)
-
-
-def _blocks(rows: int, width: int) -> Iterator[slice]:
+def best_of_shortlist(
+    queries: Vectors, candidates: Vectors, rows: np.ndarray, columns: np.ndarray, k: int
+) -> pa.RecordBatch:
+    """Like `best_hits`, among the pairs of a query in `rows` and a candidate in `columns`."""
+    (query_ids, asking), (ids, units) = queries, candidates
+    # A matrix product's last digits depend on where a row lies in it. Scoring the shortlist
+    # pair by pair gives equal vectors equal similarities in every task.
+    similarity = np.empty(len(rows))
+    for part in row_blocks(len(rows), units.shape[1]):
+        similarity[part] = (asking[rows[part]] * units[columns[part]]).sum(axis=1)
+    order = np.lexsort((np.asarray(pc.rank(ids))[columns], -similarity, rows))
+    best = order[np.arange(len(rows)) - np.searchsorted(rows[order], rows[order]) < k]
+    hits = [query_ids.take(rows[best]), ids.take(columns[best]), similarity[best]]
+    return pa.record_batch(hits, names=HIT_COLUMNS)
+
+
+def row_blocks(rows: int, width: int) -> Iterator[slice]:
     """Ranges of rows that keep a matrix of that width within a fixed amount of memory."""
     step = max(_VALUES_AT_ONCE // width, 1)
     return (slice(start, start + step) for start in range(0, rows, step))
+
+
+def _best_of_length(queries: Vectors, candidates: Vectors, k: int) -> Iterator[pa.RecordBatch]:
+    (query_ids, query_units), (ids, units) = queries, candidates
+    k = min(k, len(ids))
+    for block in row_blocks(len(query_ids), len(ids)):
+        rough = query_units[block] @ units.T
+        kth_best = np.partition(rough, -k, axis=1)[:, [-k]]
+        shortlist = np.nonzero(rough >= kth_best - PRODUCT_NOISE)
+        yield best_of_shortlist((query_ids[block], query_units[block]), candidates, *shortlist, k)

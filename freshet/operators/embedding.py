@@ -4,6 +4,7 @@ import logging
 import string
 import sys
 from collections.abc import Callable, Sequence
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -16,15 +17,29 @@ from pyspark.sql import functions as F
 # Tasks receive this module's code with them, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Takes whole texts and returns one vector for each. It may raise, and is then tried again.
-Model = Callable[[list[str]], Sequence[Sequence[float]]]
+# Takes whole texts and returns a vector for each, or None for one that failed. It may also raise.
+Model = Callable[[list[str]], Sequence[Sequence[float] | None]]
 
 ATTEMPTS = 3
-TEXTS_PER_CALL = 64
 HASHED_DIMENSIONS = 512
 PUNCTUATION = string.punctuation + "¡¿«»‘’‚“”„…–—"
 
 
+def texts_per_call(count: int) -> Callable[[Model], Model]:
+    """Declare that a model tries every text of a call, and so may be given `count` at a time.
+
+    Any other model is given one text at a time: if it raised halfway through several, nobody could
+    tell which of them had used up an attempt.
+    """
+
+    def declare(model: Model) -> Model:
+        model.texts_per_call = count
+        return model
+
+    return declare
+
+
+@texts_per_call(64)
 def hashed_words(texts: list[str]) -> np.ndarray:
     """The offline model: a text's words, weighted by the log of their count and hashed with signs.
 
@@ -50,17 +65,16 @@ def hashed_words(texts: list[str]) -> np.ndarray:
 def embedding_udf(model: Model = hashed_words) -> Callable[[Column | str], Column]:
     """A function from a column of texts to their vectors; null for a null or empty text.
 
-    Texts go to the model in groups. If a group fails, each of its texts gets its remaining
-    attempts alone, and one that fails all `ATTEMPTS` has a null vector.
+    A text that fails gets its remaining attempts alone, and has a null vector after all `ATTEMPTS`.
     """
+    group_size = getattr(model, "texts_per_call", 1)
 
     @F.arrow_udf("array<float>")
     def text_embedding(texts: pa.Array) -> pa.Array:
         vectors = []
-        for start in range(0, len(texts), TEXTS_PER_CALL):
-            group = texts.slice(start, TEXTS_PER_CALL).to_pylist()
+        for group in batched(texts.to_pylist(), group_size):
             present = [text for text in group if text]
-            found = iter(_with_retries(model, present, ATTEMPTS) if present else ())
+            found = iter(_with_retries(model, present) if present else ())
             vectors += [next(found) if text else None for text in group]
         return pa.array(vectors, pa.list_(pa.float32()))
 
@@ -74,14 +88,19 @@ def embed(rows: DataFrame, text: str, model: Model = hashed_words) -> DataFrame:
     return rows.where(F.col(text) != "").withColumn("embedding", vector).drop(text)
 
 
-def _with_retries(model: Model, texts: list[str], attempts: int) -> list[np.ndarray | None]:
+def _with_retries(model: Model, texts: list[str]) -> list[np.ndarray | None]:
+    vectors = _attempt(model, texts)
+    for _ in range(ATTEMPTS - 1):
+        pairs = zip(texts, vectors)
+        vectors = [_attempt(model, [text])[0] if got is None else got for text, got in pairs]
+    return vectors
+
+
+def _attempt(model: Model, texts: list[str]) -> list[np.ndarray | None]:
+    """Each text's vector, or None if the model gave no finite one."""
     try:
-        vectors = np.asarray(model(texts), dtype=np.float32)
-        if vectors.ndim != 2 or len(vectors) != len(texts) or not np.isfinite(vectors).all():
-            raise ValueError("The model did not return one finite vector per text")
-        return list(vectors)
+        vectors = [np.asarray(got, np.float32) for _, got in zip(texts, model(texts), strict=True)]
     except Exception as error:
         logging.getLogger(__name__).warning("Embedding %d texts failed: %r", len(texts), error)
-    if attempts == 1:
         return [None] * len(texts)
-    return [_with_retries(model, [text], attempts - 1)[0] for text in texts]
+    return [got if got.ndim == 1 and np.isfinite(got).all() else None for got in vectors]

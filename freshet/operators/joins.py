@@ -1,53 +1,14 @@
-"""Joins on hot keys, on nullable keys and on time."""
+"""Joins on hot keys, on nullable keys and on windows."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import timedelta
-from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freshet.functions.numbers import floor_quotient
-from freshet.functions.time import NO_TIME, micros
 from freshet.operators.windows import WINDOW, group_by_window
 
 
-@dataclass(frozen=True)
-class Reach:
-    """The time from `before` a row through `after` it, as a join key and a join condition.
-
-    Time is cut into buckets as wide as the reach. A row lies in one bucket, and its partners are
-    offered to the two at most from which they can be reached, so no pair repeats.
-    """
-
-    before: timedelta
-    after: timedelta
-
-    def __post_init__(self) -> None:
-        if self.before + self.after < NO_TIME:
-            raise ValueError("The band ends before it starts")
-
-    def bucket(self, time: str) -> Column:
-        """The bucket in which a row looks for partners."""
-        return self._number(F.unix_micros(time))
-
-    def offered_buckets(self, partner_time: str) -> Column:
-        """A generator of the buckets whose rows may reach a partner."""
-        return F.explode(F.sequence(*map(self._number, self._reached_from(partner_time))))
-
-    def holds(self, time: str, partner_time: str) -> Column:
-        """Whether a partner is within a row's reach."""
-        return F.unix_micros(time).between(*self._reached_from(partner_time))
-
-    def _reached_from(self, partner_time: str) -> tuple[Column, Column]:
-        position = F.unix_micros(partner_time)
-        return position - micros(self.after), position + micros(self.before)
-
-    def _number(self, position: Column) -> Column:
-        return floor_quotient(position, max(micros(self.before + self.after), 1))
-
-
 def with_values(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows in which none of `columns` is null; unlike `dropna`, this reaches the scan."""
     return rows.where(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
@@ -99,40 +60,6 @@ def window_join(
     return left_totals.join(right_totals, [*keys, *WINDOW], how)
 
 
-def interval_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    left_time: str,
-    right_time: str,
-    before: timedelta,
-    after: timedelta = NO_TIME,
-    how: Literal["inner", "left"] = "inner",
-) -> DataFrame:
-    """Pair each left row with its key's right rows from `before` it through `after` it.
-
-    A bucket of time joins along with the key. A hot key therefore spreads over its buckets, and a
-    row meets only its neighbours in time. The two sides must share no column name but `keys`. Null
-    keys and times never match.
-
-    Both sides may be streams. Spark then keeps all their rows, unless they have watermarks.
-    """
-    reach = Reach(before, after)
-    aliases = {key: f"_right_{key}" for key in keys}
-    buckets = reach.offered_buckets(right_time)
-    offered = right.withColumnsRenamed(aliases).withColumn("_bucket", buckets)
-    condition = [
-        *(F.col(key) == F.col(alias) for key, alias in aliases.items()),
-        reach.bucket(left_time) == F.col("_bucket"),
-        reach.holds(left_time, right_time),
-    ]
-    if left.isStreaming:
-        # The same band in the form from which Spark tells when a row can be forgotten.
-        stated = F.col(right_time)
-        condition.append(F.col(left_time).between(stated - F.lit(after), stated + F.lit(before)))
-    return left.join(offered, condition, how).drop("_bucket", *aliases.values())
-
-
 def _filter_by(rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
     aliases = {name: f"_other_{name}" for name in other.columns}
     condition = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]

@@ -1,63 +1,78 @@
 """Approximate nearest neighbours of every vector, without comparing all pairs.
 
-A sample of the vectors serves as pivots, so dense regions get more of them. Each vector is filed
-in the cells of its few nearest pivots and searches the cells of somewhat more. How many more is
-measured: a sample of vectors is searched exactly, and the search widens until it would have found
-the wanted share of their true neighbours.
+Each vector is filed in the cell of its nearest k-means centre, and searches the cells of several.
+So a pair is scored once at most. How many cells is measured: a sample of vectors is searched
+exactly, and the search widens until it would have found the wanted share of their true neighbours.
+
+Nearby cells form a region, and a vector travels once to each region that it searches. The number of
+cells grows with the root of the number of vectors. Once their centres would be too large to train
+and broadcast together, the vectors are indexed in several parts, each with centres of its own.
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Accumulator, Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freshet.functions.vectors import by_length, nearest_pivots
+from freshet.functions.cells import Cells
+from freshet.functions.vectors import by_length
 from freshet.operators.joins import balanced_join
 from freshet.operators.neighbors import TILE_ROWS, nearest, rank_hits, search_cells, usable
 from freshet.operators.ranking import top_k_per_group
 from freshet.session import checkpointed
 
-Pivots = dict[int, np.ndarray]
-
-HOME_CELLS = 4
-FEWEST_CELLS = 32
-# Sending a query to a cell costs about as much as comparing it with this many vectors there.
-CELL_ROWS = 4096
-CALIBRATION_QUERIES = 256
-# The pivots are broadcast, so they hold at most this many numbers (128 MB).
-PIVOT_VALUES = 2**24
+CELLS_PER_ROOT = 4
+SAMPLE_PER_CELL = 32
+CALIBRATION_QUERIES = 512
+# The numbers in the sample from which one part's centres are trained (128 MB).
+SAMPLE_VALUES = 2**24
 
 
 def approximate_neighbors(
-    vectors: DataFrame, k: int, recall: float = 0.9, tile_rows: int = TILE_ROWS
+    vectors: DataFrame,
+    k: int,
+    recall: float = 0.86,
+    tile_rows: int = TILE_ROWS,
+    calibration_queries: int = CALIBRATION_QUERIES,
+    sample_values: int = SAMPLE_VALUES,
+    comparisons: Accumulator | None = None,
 ) -> DataFrame:
     """Up to `k` similar other vectors for each vector, with their true cosines.
 
-    About the share `recall` of the exact neighbours is found. Ids must be unique. Samples are
-    drawn by hash, so the same input gives the same result.
+    About the share `recall` of the exact neighbours is found, as measured on `calibration_queries`
+    vectors. Ids must be unique. Samples are drawn by hash, so the same input gives the same result.
+    The similarities that the search computes, also with centres, are counted in `comparisons`.
     """
     vectors = usable(vectors)
+    context = vectors.sparkSession.sparkContext
+    comparisons = comparisons or context.accumulator(0)
     # Ties go to the lower id, so of equal vectors only the first k + 1 can be anyone's neighbour.
     # The first of them searches for all, and finds itself too.
     contenders = checkpointed(top_k_per_group(vectors, ["vector"], ["id"], k + 1, "copy"))
     searchers = contenders.where(F.col("copy") == 1)
-
-    pivots = _choose_pivots(searchers)
-    probes = _cells_to_search(searchers, contenders, pivots, k, recall)
-    filed = checkpointed(_with_cells(contenders, pivots, max(probes, HOME_CELLS)))
-    hits = search_cells(
-        _in_cells(filed.where(F.col("copy") == 1), probes),
-        _in_cells(filed, HOME_CELLS),
-        k + 1,
-        tile_rows,
-    )
-
-    found = rank_hits(hits, k + 1).distinct().selectExpr("query_id AS id", "vec_id", "similarity")
+    truth = _true_neighbours(_sample(vectors, calibration_queries, "calibration"), contenders, k)
+
+    count, longest = searchers.agg(F.count("*"), F.max(F.size("vector"))).first()
+    wanted = CELLS_PER_ROOT * math.isqrt(count)
+    parts = max(math.ceil(min(wanted * SAMPLE_PER_CELL, count) * (longest or 0) / sample_values), 1)
+
+    def search_part(part: int) -> DataFrame:
+        own, size = F.pmod(F.xxhash64("id", F.lit("part")), F.lit(parts)) == part, wanted // parts + 1
+        sample = by_length(_sample(searchers.where(own), size * SAMPLE_PER_CELL, "centres").toArrow())
+        regions = count // (parts * TILE_ROWS) + 1
+        trained = {n: Cells.train(units, size, regions) for n, (_, units) in sample.items()}
+        cells = context.broadcast(trained)
+        probes = _cells_to_search(truth, trained, recall)
+        return _search(searchers, contenders.where(own), cells, probes, k + 1, tile_rows, comparisons)
+
+    hits = reduce(DataFrame.union, map(search_part, range(parts)))
+    found = rank_hits(hits, k + 1).selectExpr("query_id AS id", "vec_id", "similarity")
     represented = balanced_join(vectors.withColumnRenamed("id", "query_id"), searchers, ["vector"])
     shared = balanced_join(represented.select("query_id", "id"), found, ["id"])
     return rank_hits(shared.where(F.col("query_id") != F.col("vec_id")), k)
@@ -67,60 +82,66 @@ def _sample(vectors: DataFrame, size: int, purpose: str) -> DataFrame:
     return vectors.orderBy(F.xxhash64("id", F.lit(purpose)), "id").limit(size)
 
 
-def _choose_pivots(vectors: DataFrame) -> Pivots:
-    count, longest = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
-    worthwhile = max(count * HOME_CELLS // CELL_ROWS, FEWEST_CELLS)
-    wanted = min(worthwhile, 2 * math.isqrt(count), PIVOT_VALUES // (longest or 1))
-    sample = by_length(_sample(vectors, wanted, "pivots").toArrow())
-    return {length: units for length, (_, units) in sample.items()}
+def _true_neighbours(
+    sample: DataFrame, candidates: DataFrame, k: int
+) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """For each length, the unit vectors at both ends of the sample's exact hits."""
+    sample = sample.sparkSession.createDataFrame(sample.select("id", "vector").toArrow())
+    # At most k + 1 rows for each of the calibration queries.
+    hits = F.broadcast(nearest(sample, candidates, k + 1).where("query_id <> vec_id"))
+    pairs = (
+        candidates.join(hits, F.col("id") == F.col("vec_id"))
+        .join(F.broadcast(sample.toDF("query_id", "query")), "query_id")
+        .toArrow()
+    )
+    queries = by_length(pa.table({"id": pairs["query_id"], "vector": pairs["query"]}))
+    return {n: (queries[n][1], units) for n, (_, units) in by_length(pairs).items()}
 
 
 def _cells_to_search(
-    searchers: DataFrame, candidates: DataFrame, pivots: Pivots, k: int, recall: float
+    truth: dict[int, tuple[np.ndarray, np.ndarray]], cells: dict[int, Cells], recall: float
 ) -> int:
-    """The fewest cells per search that reach the share `recall` of a sample's true neighbours."""
-    sample = _sample(searchers, CALIBRATION_QUERIES, "calibration")
-    truth = nearest(sample, candidates, k + 1).where("query_id <> vec_id").toArrow()
-    neighbours = defaultdict(list)
-    for hit in truth.to_pylist():
-        neighbours[hit["query_id"]].append(hit["vec_id"])
-    both_ends = pa.concat_arrays([truth[end].combine_chunks() for end in ("query_id", "vec_id")])
-    involved = pa.table({"id": both_ends.unique()})
-    # At most k + 2 ids for each of the calibration queries.
-    vectors = candidates.join(F.broadcast(sample.sparkSession.createDataFrame(involved)), "id")
-
-    units_by_id, homes = {}, {}
-    for length, (ids, units) in by_length(vectors.toArrow()).items():
-        if length in pivots:
-            units_by_id.update(zip(ids.to_pylist(), units))
-            homes.update(zip(ids.to_pylist(), nearest_pivots(units, pivots[length], HOME_CELLS)))
-
-    needed = []
-    for query in units_by_id.keys() & neighbours.keys():
-        appeal = pivots[len(units_by_id[query])] @ units_by_id[query]
-        for neighbour in neighbours[query]:
-            needed.append((appeal >= appeal[homes[neighbour]].max()).sum())
-    return int(np.quantile(needed, recall, method="higher")) if needed else 1
-
-
-def _with_cells(vectors: DataFrame, pivots: Pivots, count: int) -> DataFrame:
-    """Add `cells`, the nearest pivots; vectors of a length without pivots share one cell."""
-    shared = vectors.sparkSession.sparkContext.broadcast(pivots)
-
-    def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lengths = pc.list_value_length(batch["vector"])
-            for length, (_, units) in by_length(batch).items():
-                cells = nearest_pivots(units, shared.value.get(length, units[:1]), count)
-                column = pa.FixedSizeListArray.from_arrays(cells.ravel(), cells.shape[1])
-                rows = batch.filter(pc.equal(lengths, length))
-                yield rows.append_column("cells", column.cast(pa.list_(pa.int32())))
-
-    schema = vectors.withColumn("cells", F.lit(None).cast("array<int>")).schema
-    return vectors.mapInArrow(file, schema)
-
-
-def _in_cells(filed: DataFrame, count: int) -> DataFrame:
-    pivot = F.explode(F.slice("cells", 1, count)).alias("pivot")
-    cell = F.struct(F.size("vector").alias("length"), "pivot").alias("cell")
-    return filed.select("id", "vector", pivot).select("id", "vector", cell)
+    """The fewest cells per search that reach the share `recall` of the true neighbours."""
+    needed = [cells[length].searches_needed(*truth[length]) for length in truth.keys() & cells.keys()]
+    return int(np.quantile(np.concatenate(needed), recall, method="higher")) if needed else 1
+
+
+def _search(
+    queries: DataFrame,
+    candidates: DataFrame,
+    cells: Broadcast,
+    probes: int,
+    k: int,
+    tile_rows: int,
+    comparisons: Accumulator,
+) -> DataFrame:
+    def cells_for(length: int) -> Cells:
+        return cells.value.get(length) or Cells.single(length)
+
+    def routed(rows: DataFrame, count: int) -> DataFrame:
+        """Each row in every region of its `count` nearest cells, and the `bar` that those reach."""
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                lengths = pc.list_value_length(batch["vector"])
+                for length, (_, units) in by_length(batch).items():
+                    comparisons.add(len(units) * len(cells_for(length).centres))
+                    own = batch.filter(pc.equal(lengths, length)).columns
+                    yield pa.record_batch([*own, *cells_for(length).route(units, count)], schema.names)
+
+        plain = rows.select("id", "vector")
+        added = {"home": F.lit(0), "bar": F.lit(0.0), "regions": F.lit([0])}
+        schema = plain.withColumns(added).schema.toNullable()
+        placed = plain.mapInArrow(route, schema).withColumn("regions", F.explode("regions"))
+        return placed.withColumn("cell", F.struct(F.size("vector"), "regions")).drop("regions")
+
+    def search(asking: pa.Table, offered: pa.Table, k: int) -> Iterator[pa.RecordBatch]:
+        visitors, members = by_length(asking), by_length(offered)
+        bars, homes = asking["bar"].to_numpy(), offered["home"].to_numpy()
+        # A tile has vectors of one length, or an empty side.
+        for n in visitors.keys() & members.keys():
+            hits, compared = cells_for(n).search(visitors[n], members[n], bars, homes, k)
+            comparisons.add(compared)
+            yield hits
+
+    return search_cells(routed(queries, probes), routed(candidates, 1), k, tile_rows, search)

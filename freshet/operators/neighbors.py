@@ -4,7 +4,7 @@ Inputs have the columns `id` and `vector`. Only vectors of equal length are comp
 without a direction (null, empty, all zeros, or with a null or non-finite element) never match.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -13,6 +13,10 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from freshet.functions.vectors import best_hits, by_length
+from freshet.session import checkpointed
+
+# Finds the best `k` hits of a tile's queries among its candidates.
+TileSearch = Callable[[pa.Table, pa.Table, int], Iterator[pa.RecordBatch]]
 
 # Queries are sent to every task only while they hold at most this many numbers (2 MB).
 BROADCAST_VALUES = 2**18
@@ -45,17 +49,24 @@ def nearest(
     size = queries.agg(F.sum(F.size("vector"))).first()[0] or 0
     if size <= broadcast_values:
         return rank_hits(_scan(queries, candidates, k), k)
-    same_length = {"cell": F.size("vector")}
-    cells = (side.withColumns(same_length) for side in (queries, candidates))
-    return rank_hits(search_cells(*cells, k, tile_rows), k)
+    same_length = F.size("vector").alias("cell")
+    cells = (side.select("id", "vector", same_length) for side in (queries, candidates))
+
+    def search(asking: pa.Table, offered: pa.Table, k: int) -> Iterator[pa.RecordBatch]:
+        return best_hits(by_length(asking), by_length(offered), k)
 
+    return rank_hits(search_cells(*cells, k, tile_rows, search), k)
 
-def search_cells(queries: DataFrame, candidates: DataFrame, k: int, tile_rows: int) -> DataFrame:
-    """Hits that include each query's best `k` among the candidates with the same `cell`.
+
+def search_cells(
+    queries: DataFrame, candidates: DataFrame, k: int, tile_rows: int, search: TileSearch
+) -> DataFrame:
+    """The hits that `search` finds for each query among the candidates with the same `cell`.
 
     A cell larger than `tile_rows` on either side becomes a grid of tiles, so that no task holds
-    more than a tile, however many rows the cell has.
+    more than a tile, however many rows the cell has. Both sides are computed once and stored.
     """
+    queries, candidates = checkpointed(queries), checkpointed(candidates)
 
     def bands(side: DataFrame, name: str) -> DataFrame:
         return side.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias(name))
@@ -65,7 +76,7 @@ def search_cells(queries: DataFrame, candidates: DataFrame, k: int, tile_rows: i
     def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
         return side.join(grid, "cell").select(
             # Fresh aliases keep the two sides apart when both come from the same table.
-            *(F.col(name).alias(name) for name in ("id", "vector", "cell")),
+            *(F.col(name).alias(name) for name in side.columns),
             F.pmod(F.xxhash64("id"), F.col(own)).alias(own),
             F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other),
         )
@@ -73,16 +84,15 @@ def search_cells(queries: DataFrame, candidates: DataFrame, k: int, tile_rows: i
     schema = _hit_schema(queries, candidates)
     arrow_schema = to_arrow_schema(schema)
 
-    def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        hits = best_hits(by_length(asking), by_length(offered), k)
-        return pa.Table.from_batches(hits, arrow_schema)
+    def hits(asking: pa.Table, offered: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(search(asking, offered, k), arrow_schema)
 
     tile = ("cell", "rows", "columns")
     return (
         tiled(queries, "rows", "columns")
         .groupBy(*tile)
         .cogroup(tiled(candidates, "columns", "rows").groupBy(*tile))
-        .applyInArrow(search, schema)
+        .applyInArrow(hits, schema)
     )
 
 

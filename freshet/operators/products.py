@@ -33,7 +33,9 @@ def product_join(
     none. Spark moves a filter on the result into the earliest join that has its columns. Calling
     this runs the jobs that count the rows per key.
     """
-    sizes = checkpointed(_sizes(tables, keys))
+    sizes = _sizes(tables, keys)
+    if len(tables) > 2:
+        sizes = checkpointed(sizes)
     total, largest = sizes.agg(F.sum("_product"), F.max("_product")).fillna(1).first()
     partitions = int(sizes.sparkSession.conf.get(PARTITIONS_SETTING))
     # Spark does not keep a single partition through a chain of joins.
@@ -42,13 +44,22 @@ def product_join(
 
     sides = [sizes.select(*keys), *tables]
     if largest <= tile:
-        return _join_all([side.repartition(tasks, *keys) for side in sides], keys)
+        # With two tables, the only join drops the keys that one of them lacks by itself.
+        needed = sides if len(tables) > 2 else tables
+        return _join_all([side.repartition(tasks, *keys) for side in needed], keys)
     # No more than `tasks * TILES_PER_TASK` keys can each exceed that share of the total.
     grid = F.broadcast(_grid(sizes.where(F.col("_product") > tile), keys, len(tables), tile))
     tiled = [_in_tiles(side, axis, grid, keys, tasks) for axis, side in enumerate(sides)]
     return _join_all(tiled, [*keys, "_tile"]).drop("_tile")
 
 
+def has_heavy_key(
+    tables: Sequence[DataFrame], keys: Sequence[str], smallest_tile: int = SMALLEST_TILE
+) -> bool:
+    """Whether some key has more combinations than `smallest_tile`. This runs a job."""
+    return not _sizes(tables, keys).where(F.col("_product") > smallest_tile).isEmpty()
+
+
 def _join_all(sides: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     return reduce(lambda joined, side: joined.join(side, list(keys)), sides)
 

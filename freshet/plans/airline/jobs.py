@@ -51,6 +51,7 @@ class MealShortageJob(TopicJob):
         "meal_reports": (*views.CABIN, "available_meals"),
         "meal_status": views.CABIN,
     }
+    sorted_by = {"meal_status": views.CABIN}
     outboxes = ("shortage_alerts",)
 
     def update(self, batch: Batch) -> None:

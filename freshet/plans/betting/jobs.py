@@ -24,6 +24,7 @@ class PositionRiskJob(Job):
         "bookmaker_latest_prices": views.POSITION,
         "risk_level_summary": ("risk_level",),
     }
+    sorted_by = {"positions": views.POSITION, "position_overview": views.POSITION}
 
     def update(self, batch: Batch) -> None:
         batch.append("positions", batch["position"])
@@ -35,8 +36,8 @@ class PositionRiskJob(Job):
         batch.enrich(
             "bookmaker_latest_prices", views.bookmaker_prices, "positions", "latest_by_bookmaker"
         )
-        summary = views.risk_level_summary(batch.read("position_overview"))
-        batch.overwrite("risk_level_summary", summary)
+        moves = views.risk_level_moves(batch.delta("position_overview"))
+        batch.accumulate("risk_level_summary", moves, finish=views.occupied_risk_levels)
 
 
 class BettingBehaviorJob(Job):
@@ -45,6 +46,7 @@ class BettingBehaviorJob(Job):
     inputs = feeds("betting_feed", "profile", "bet", "position")
     append_tables = ("profiles",)
     keyed_tables = {"betting_patterns": USER, "exposure": USER, "high_risk_users": USER}
+    sorted_by = {"profiles": USER}
 
     def update(self, batch: Batch) -> None:
         batch.append("profiles", batch["profile"])

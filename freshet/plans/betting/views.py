@@ -56,6 +56,22 @@ def risk_level_summary(overview: DataFrame) -> DataFrame:
     )
 
 
+def risk_level_moves(delta: DataFrame) -> DataFrame:
+    """What rows of `position_overview` with a `weight` of 1 or -1 add to `risk_level_summary`."""
+    weight, profit = F.col("weight"), F.col("profit_loss")
+    return delta.groupBy("risk_level").agg(
+        F.sum(weight).alias("position_count"),
+        F.sum(profit * weight).alias("sum_profit_loss"),
+        F.sum(F.when(profit.isNotNull(), weight)).alias("_profits"),
+    )
+
+
+def occupied_risk_levels(totals: DataFrame) -> DataFrame:
+    """Added-up `risk_level_moves`, without the levels and sums that have nothing behind them."""
+    profit = F.when(F.col("_profits") > 0, F.col("sum_profit_loss"))
+    return totals.where(F.col("position_count") > 0).withColumn("sum_profit_loss", profit)
+
+
 def league_profit(overview: DataFrame, as_of: datetime, period: timedelta = 7 * DAY) -> DataFrame:
     """Mean profit per league and minute, over the positions last priced in the past `period`."""
     return (

@@ -1,31 +1,85 @@
-"""The streaming job that bills households."""
+"""Streaming jobs that bill households and estimate their bills."""
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from freshet.operators.joins import without
 from freshet.plans.energy import views
 from freshet.sources.inputs import changes, table
 from freshet.streaming.batch import Batch
 from freshet.streaming.job import Job
 
+METER = ("meter_id",)
 
-class EnergyBillingJob(Job):
-    """Keep each household's running monthly bill current under its present price plan.
 
-    A change of plan bills all of the meter's months anew and removes the former plan's bills.
-    """
+class _MeteringJob(Job):
+    """Keep each meter's net energy per window, and its number of customers on every price plan."""
 
     inputs = {"readings": table("meter_readings"), "customers": changes("customers")}
     mirrors = ("customers",)
     keyed_tables = {
         "window_totals": views.METER_WINDOW,
         "net_energy": views.METER_WINDOW,
-        "monthly_usage": views.METER_MONTH,
-        "bills": ("meter_id",),
+        "plans": views.METER_PLAN,
     }
 
     def update(self, batch: Batch) -> None:
+        def net_energy(totals: DataFrame) -> DataFrame:
+            return views.with_month_and_day(views.net_energy(totals))
+
         batch.mirror("customers")
         batch.accumulate("window_totals", views.window_totals(batch["readings"]))
-        batch.refresh(
-            "net_energy", lambda totals: views.with_month(views.net_energy(totals)), "window_totals"
-        )
+        batch.refresh("net_energy", net_energy, "window_totals")
+        moves = views.plan_customers(batch.delta("customers"), F.col("weight"))
+        batch.accumulate("plans", moves, finish=lambda plans: plans.where("customers > 0"))
+
+
+class EnergyBillingJob(_MeteringJob):
+    """Keep each household's running monthly bill current under its present price plan.
+
+    A change of plan bills all of the meter's months anew and removes the former plan's bills.
+    """
+
+    keyed_tables = {**_MeteringJob.keyed_tables, "monthly_usage": views.METER_MONTH, "bills": METER}
+    sorted_by = {"net_energy": views.METER_WINDOW, "monthly_usage": views.METER_MONTH}
+
+    def update(self, batch: Batch) -> None:
+        super().update(batch)
         batch.refresh("monthly_usage", views.monthly_usage, "net_energy")
-        batch.refresh("bills", views.current_bills, "monthly_usage", "customers")
+        batch.refresh("bills", views.current_bills, "monthly_usage", "plans")
+
+
+class BillEstimateJob(_MeteringJob):
+    """Keep every household's energy and bill, projected to the month's end, current.
+
+    The latest day of all meters is unfinished and left out. When it moves on, the former one counts
+    for every meter that has it, whether or not that meter sent anything new.
+    """
+
+    keyed_tables = {
+        **_MeteringJob.keyed_tables,
+        "daily_usage": views.METER_DAY,
+        "latest_day": ("_day",),
+        "estimates": views.METER_MONTH,
+    }
+    sorted_by = {"net_energy": views.METER_WINDOW, "daily_usage": views.METER_DAY}
+
+    def update(self, batch: Batch) -> None:
+        super().update(batch)
+        batch.refresh("daily_usage", views.daily_usage, "net_energy")
+        days = batch.written("daily_usage").select("_day")
+        if not batch.is_first:
+            days = days.union(batch.previous("latest_day"))
+        batch.overwrite("latest_day", days.agg(F.max("_day").alias("_day")))
+
+        latest = batch.read("latest_day")
+        finished = batch.scope(["_day"], without(batch.previous("latest_day"), latest))
+        stale = batch.scope(
+            views.METER_MONTH,
+            batch.written("daily_usage"),
+            batch.previous("daily_usage", finished),
+            batch.previous("daily_usage", batch.touched(METER, "plans")),
+        )
+        usage = views.usage_of_whole_days(batch.read("daily_usage", stale), latest)
+        plans = batch.read("plans", batch.scope(METER, usage))
+        batch.replace("estimates", stale, views.estimated_bills(usage, plans))

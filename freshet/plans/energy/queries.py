@@ -1,8 +1,10 @@
 """Queries over meter readings and energy customers."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from freshet.plans.energy import jobs, views
+from freshet.session import checkpointed
 from freshet.sources.source import Source
 
 
@@ -11,6 +13,11 @@ def current_bills(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.EnergyBillingJob.backfill(spark, folder).read("bills")
 
 
+def current_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream readings and customer changes into each household's month-end energy and bill."""
+    return jobs.BillEstimateJob.backfill(spark, folder).read("estimates")
+
+
 def net_energy_per_window(spark: SparkSession, folder: str) -> DataFrame:
     """Consumption, production and their difference per meter and five minutes."""
     return views.net_energy(views.window_totals(Source(spark, folder).table("meter_readings")))
@@ -29,11 +36,18 @@ def energy_by_price_plan(spark: SparkSession, folder: str) -> DataFrame:
 
 def estimated_tier_bill(spark: SparkSession, folder: str) -> DataFrame:
     """Each tiered household's energy and bill, projected to the month's end."""
-    customers = Source(spark, folder).current("customers")
-    return views.estimated_tier_bills(net_energy_per_window(spark, folder), customers)
+    return _estimates(spark, folder, views.TIER, "estimated_total_bill")
 
 
 def estimated_time_of_use_bill(spark: SparkSession, folder: str) -> DataFrame:
     """Each time-of-use household's energy and cost, projected to the month's end."""
-    customers = Source(spark, folder).current("customers")
-    return views.estimated_time_of_use_bills(net_energy_per_window(spark, folder), customers)
+    return _estimates(spark, folder, views.TIME_OF_USE, "estimated_monthly_bill")
+
+
+def _estimates(spark: SparkSession, folder: str, plan: str, bill: str) -> DataFrame:
+    # Stored, so that finding the latest day takes no second pass over the readings.
+    days = checkpointed(views.daily_usage(net_energy_per_window(spark, folder)))
+    customers = Source(spark, folder).current("customers").where(F.col("price_plan") == plan)
+    usage, plans = views.usage_of_whole_days(days, days), views.plan_customers(customers)
+    estimates = views.estimated_bills(usage, plans)
+    return estimates.drop("price_plan").withColumnRenamed("estimated_bill", bill)

@@ -54,3 +54,8 @@ ESTIMATED_TIME_OF_USE_BILL = f"""
 SELECT meter_id, month_start, units * stretch AS estimated_total_energy,
     cost * stretch AS estimated_monthly_bill
 FROM {_billed(_WHOLE_DAYS)} WHERE price_plan = 'time of use'"""
+
+CURRENT_ESTIMATES = f"""
+SELECT meter_id, price_plan, month_start, units * stretch AS estimated_total_energy,
+    if(price_plan = 'tier', {_tiered("units * stretch")}, cost * stretch) AS estimated_bill
+FROM {_billed(_WHOLE_DAYS)} WHERE price_plan IN ('tier', 'time of use')"""

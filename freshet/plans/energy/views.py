@@ -4,17 +4,16 @@ A window belongs to the hour, day and month of its end, so the last five minutes
 billed in the next.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from freshet.functions.time import MINUTE, days_in_month, window_end
-from freshet.operators.joins import balanced_join, collapse_copies, with_values
-from freshet.session import checkpointed
+from freshet.operators.joins import balanced_join, with_values
 
 METER_WINDOW = ("meter_id", "window_end")
 METER_MONTH = ("meter_id", "month_start")
+METER_DAY = (*METER_MONTH, "_day")
+METER_PLAN = ("meter_id", "price_plan")
 USAGE = ("total_energy", "timed_cost")
 READING_WINDOW = 5 * MINUTE
 
@@ -56,14 +55,40 @@ def windows_by_plan(windows: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def with_month(windows: DataFrame) -> DataFrame:
-    """Add the start of the month in which each window is billed."""
-    return windows.withColumn("month_start", F.date_trunc("month", "window_end"))
+def with_month_and_day(windows: DataFrame) -> DataFrame:
+    """Add the start of the month in which each window is billed, and its `_day`."""
+    month = F.date_trunc("month", "window_end")
+    return windows.withColumns({"month_start": month, "_day": F.to_date("window_end")})
 
 
 def monthly_usage(windows: DataFrame) -> DataFrame:
     """Per meter and month: net energy, and its cost by time of use."""
-    return _usage(with_month(windows).groupBy(*METER_MONTH))
+    return _usage(with_month_and_day(windows).groupBy(*METER_MONTH))
+
+
+def daily_usage(windows: DataFrame) -> DataFrame:
+    """`monthly_usage` day by day."""
+    return _usage(with_month_and_day(windows).groupBy(*METER_DAY))
+
+
+def usage_of_whole_days(days: DataFrame, all_days: DataFrame) -> DataFrame:
+    """`monthly_usage` through each meter's `last_day`, without the latest day in `all_days`.
+
+    That day is unfinished and would lower an estimate.
+    """
+    totals = (F.sum(name).alias(name) for name in USAGE)
+    return (
+        days.where(F.col("_day") < all_days.agg(F.max("_day")).scalar())
+        .groupBy(*METER_MONTH)
+        .agg(*totals, F.dayofmonth(F.max("_day")).alias("last_day"))
+    )
+
+
+def plan_customers(customers: DataFrame, weight: Column | None = None) -> DataFrame:
+    """Each meter's number of customers on either tariff; a `weight` of -1 takes one out again."""
+    billed = customers.where(F.col("price_plan").isin(TIER, TIME_OF_USE))
+    weight = F.lit(1) if weight is None else weight
+    return billed.groupBy(*METER_PLAN).agg(F.sum(weight).alias("customers"))
 
 
 def net_energy_per_month(windows: DataFrame) -> DataFrame:
@@ -72,31 +97,20 @@ def net_energy_per_month(windows: DataFrame) -> DataFrame:
     return monthly_usage(windows).select(*METER_MONTH, year, "total_energy")
 
 
-def current_bills(usage: DataFrame, customers: DataFrame) -> DataFrame:
+def current_bills(usage: DataFrame, plans: DataFrame) -> DataFrame:
     """Each meter's bill so far per month and plan; net producers get a negative one."""
-    energy = F.col("total_energy")
-    bill = F.when(F.col("price_plan") == TIER, _tiered_cost(energy)).otherwise(F.col("timed_cost"))
-    return _billed_usage(usage, customers, [TIER, TIME_OF_USE]).select(
-        "meter_id", "price_plan", "month_start", energy, bill.alias("current_bill")
-    )
+    bill = _bill(*map(F.col, USAGE)).alias("current_bill")
+    return _billed_usage(usage, plans).select(*METER_PLAN, "month_start", "total_energy", bill)
 
 
-def estimated_tier_bills(windows: DataFrame, customers: DataFrame) -> DataFrame:
-    """Tiered households' energy projected to the month's end, and the bill for that energy."""
-    energy = _to_month_end("total_energy")
-    return _billed_usage(_usage_of_whole_days(windows), customers, [TIER]).select(
-        *METER_MONTH,
+def estimated_bills(usage: DataFrame, plans: DataFrame) -> DataFrame:
+    """The energy and bill per meter, plan and month if `usage_of_whole_days` goes on as it began."""
+    energy, cost = map(_to_month_end, USAGE)
+    return _billed_usage(usage, plans).select(
+        *METER_PLAN,
+        "month_start",
         energy.alias("estimated_total_energy"),
-        _tiered_cost(energy).alias("estimated_total_bill"),
-    )
-
-
-def estimated_time_of_use_bills(windows: DataFrame, customers: DataFrame) -> DataFrame:
-    """Time-of-use households' energy and cost, each projected to the month's end."""
-    return _billed_usage(_usage_of_whole_days(windows), customers, [TIME_OF_USE]).select(
-        *METER_MONTH,
-        _to_month_end("total_energy").alias("estimated_total_energy"),
-        _to_month_end("timed_cost").alias("estimated_monthly_bill"),
+        _bill(energy, cost).alias("estimated_bill"),
     )
 
 
@@ -107,28 +121,14 @@ def _usage(windows: GroupedData) -> DataFrame:
     return windows.agg(F.sum(energy).alias("total_energy"), cost)
 
 
-def _usage_of_whole_days(windows: DataFrame) -> DataFrame:
-    """`monthly_usage` through each meter's `last_day`, leaving out the latest day of all.
-
-    That day is unfinished and would lower the estimate. The daily totals are checkpointed, so that
-    finding it takes no second pass over the readings.
-    """
-    day = F.to_date("window_end").alias("day")
-    days = checkpointed(_usage(with_month(windows).groupBy(*METER_MONTH, day)))
-    totals = (F.sum(name).alias(name) for name in USAGE)
-    return (
-        days.where(F.col("day") < days.agg(F.max("day")).scalar())
-        .groupBy(*METER_MONTH)
-        .agg(*totals, F.dayofmonth(F.max("day")).alias("last_day"))
-    )
+def _billed_usage(usage: DataFrame, plans: DataFrame) -> DataFrame:
+    """`usage` per price plan, counted once for each of the meter's customers on that plan."""
+    counted = {name: F.col(name) * F.col("customers") for name in USAGE}
+    return usage.join(plans, "meter_id").withColumns(counted)
 
 
-def _billed_usage(usage: DataFrame, customers: DataFrame, plans: Sequence[str]) -> DataFrame:
-    """`usage` per price plan, counted once for each of the meter's customers on that plan."""
-    on_plan = customers.where(F.col("price_plan").isin(*plans)).select("meter_id", "price_plan")
-    return usage.join(collapse_copies(on_plan), "meter_id").withColumns(
-        {name: F.col(name) * F.col("copies") for name in USAGE}
-    )
+def _bill(energy: Column, timed_cost: Column) -> Column:
+    return F.when(F.col("price_plan") == TIER, _tiered_cost(energy)).otherwise(timed_cost)
 
 
 def _tiered_cost(energy: Column) -> Column:

@@ -1,4 +1,4 @@
-"""The streaming job that joins a fleet's seven topics."""
+"""Streaming jobs over a fleet's topics."""
 
 from pyspark.sql import DataFrame
 
@@ -6,6 +6,9 @@ from freshet.plans.fleet import views
 from freshet.streaming.batch import Batch
 from freshet.streaming.job import TopicJob
 
+PLACE = ("warehouse_location",)
+PERSON = ("driver_id",)
+
 
 class FleetJoinJob(TopicJob):
     """Combine seven logistics topics into one wide table, with no bound on time.
@@ -16,6 +19,7 @@ class FleetJoinJob(TopicJob):
 
     topics = tuple(views.PARTS)
     append_tables = (*views.PARTS, "combinations", "quarantine")
+    sorted_by = dict.fromkeys(views.BY_TRUCK, views.TRUCK) | {"warehouses": PLACE}
 
     def update(self, batch: Batch) -> None:
         for topic in self.topics:
@@ -27,8 +31,37 @@ class FleetJoinJob(TopicJob):
     @staticmethod
     def _parts_with_news(batch: Batch) -> dict[str, DataFrame]:
         """The stored messages of the trucks that have a new message or ship to a new warehouse."""
-        new_places = batch.touched(["warehouse_location"], "warehouses")
+        new_places = batch.touched(PLACE, "warehouses")
         redirected = batch.previous("shipments", new_places)
         trucks = batch.scope(views.TRUCK, redirected, *map(batch.written, views.BY_TRUCK))
         parts = {topic: batch.read(topic, trucks) for topic in views.BY_TRUCK}
-        return parts | {"warehouses": batch.read("warehouses")}
+        places = batch.scope(PLACE, parts["shipments"])
+        return parts | {"warehouses": batch.read("warehouses", places)}
+
+
+class FleetOverviewJob(TopicJob):
+    """Keep each truck's load, costs, routes and who drives them current over six topics.
+
+    Shipments, fuel and repairs are kept only as totals per truck. Any message revises the rows of
+    the trucks that it concerns, and `crews` leads from a person to the trucks of their routes.
+    """
+
+    topics = (*views.TOTALLED, *views.LISTED)
+    append_tables = (*views.LISTED, "crews", "quarantine")
+    keyed_tables = {"truck_totals": views.TRUCK, "overview": views.TRUCK}
+    sorted_by = {"trucks": views.TRUCK, "routes": views.TRUCK, "drivers": PERSON}
+
+    def update(self, batch: Batch) -> None:
+        for topic, columns in views.LISTED.items():
+            batch.append(topic, batch[topic].select(*columns))
+        batch.append_new("crews", batch["routes"].select(*PERSON, *views.TRUCK))
+        batch.append("quarantine", batch["rejected"])
+        totalled = {topic: batch[topic] for topic in views.TOTALLED}
+        batch.accumulate("truck_totals", views.truck_totals(totalled))
+
+        restaffed = batch.previous("crews", batch.touched(PERSON, "drivers"))
+        sources = ("truck_totals", "trucks", "routes")
+        stale = batch.scope(views.TRUCK, restaffed, *map(batch.written, sources))
+        totals, trucks, routes = (batch.read(name, stale) for name in sources)
+        people = batch.read("drivers", batch.scope(PERSON, routes))
+        batch.replace("overview", stale, views.fleet_overview(totals, trucks, routes, people))

@@ -13,7 +13,11 @@ def fleet_combinations(spark: SparkSession, folder: str) -> DataFrame:
 
 def fleet_overview(spark: SparkSession, folder: str) -> DataFrame:
     """Each truck's load, fuel and maintenance cost, with its routes and who drives them."""
-    names = ("trucks", "shipments", "fuel", "maintenance", "routes", "drivers")
-    trucks, shipments, fuel, maintenance, routes, drivers = Source(spark, folder).topics(*names)
-    figures = views.truck_figures(trucks, shipments, fuel, maintenance)
-    return views.fleet_overview(figures, trucks, routes, drivers)
+    names = (*views.TOTALLED, *views.LISTED)
+    topics = dict(zip(names, Source(spark, folder).topics(*names)))
+    return views.fleet_overview(views.truck_totals(topics), *map(topics.get, views.LISTED))
+
+
+def current_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream six topics into each truck's load, costs, routes and who drives them."""
+    return jobs.FleetOverviewJob.backfill(spark, folder).read("overview")

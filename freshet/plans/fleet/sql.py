@@ -45,3 +45,5 @@ SELECT truck_id, truck_model, weight AS total_shipment_weight, room AS max_capac
     estimated_arrival_time, distance_km, driver_name, license_number
 FROM loads JOIN costs USING (truck_id) JOIN trucks USING (truck_id) JOIN routes USING (truck_id)
 JOIN drivers USING (driver_id)"""
+
+CURRENT_OVERVIEW = FLEET_OVERVIEW

@@ -2,13 +2,15 @@
 
 from collections.abc import Mapping
 from decimal import Decimal
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from freshet.functions.numbers import MONEY, exact, from_cents, rounded_quotient
-from freshet.operators.joins import balanced_join, collapse_copies
+from freshet.operators.joins import balanced_join, collapse_copies, with_values
 from freshet.operators.products import product_join
+from freshet.session import checkpointed
 
 TRUCK = ("truck_id",)
 
@@ -27,6 +29,22 @@ PARTS = {
 }
 BY_TRUCK = tuple(topic for topic in PARTS if topic != "warehouses")
 
+# For the overview: the topics that are only totalled, with the value that is summed, and the
+# columns of the others.
+TOTALLED = {"shipments": "shipment_weight", "fuel": "liters_filled", "maintenance": "cost_usd"}
+LISTED = {
+    "trucks": ("truck_id", "truck_model", "capacity_tons"),
+    "routes": (
+        "truck_id",
+        "driver_id",
+        "route_id",
+        "estimated_departure_time",
+        "estimated_arrival_time",
+        "distance_km",
+    ),
+    "drivers": ("driver_id", "driver_name", "license_number"),
+}
+
 
 def numbered_part(topic: str, messages: DataFrame, arrival: int = 0) -> DataFrame:
     """A topic's columns of the wide table, with the number of the delivery that brought them."""
@@ -52,34 +70,33 @@ def combinations(parts: Mapping[str, DataFrame], since: int = 0) -> DataFrame:
     return wide.select(*dict.fromkeys(columns))
 
 
-def truck_figures(
-    trucks: DataFrame, shipments: DataFrame, fuel: DataFrame, maintenance: DataFrame
-) -> DataFrame:
+def truck_totals(topics: Mapping[str, DataFrame]) -> DataFrame:
+    """Each truck's sum and number of messages in every topic of `TOTALLED`."""
+    parts = (
+        topics[name].select(*TRUCK, value, F.lit(1).alias(name)) for name, value in TOTALLED.items()
+    )
+    rows = with_values(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts), *TRUCK)
+    return rows.groupBy(*TRUCK).agg(*(F.sum(name).alias(name) for name in rows.columns[1:]))
+
+
+def truck_figures(trucks: DataFrame, totals: DataFrame) -> DataFrame:
     """Load and costs per truck and stated capacity.
 
     Loads are sums over all pairs of a truck's own and its shipment messages, and costs over all
-    triples of its own, its fuel and its maintenance messages. Each topic is totalled by itself
-    and multiplied by the others' counts, so no pair or triple is formed.
+    triples of its own, its fuel and its maintenance messages. Each topic's total is multiplied by
+    the others' counts, so no pair or triple is formed.
     """
-
-    def totals(rows: DataFrame, value: str, count: str) -> DataFrame:
-        return rows.groupBy(*TRUCK).agg(F.sum(value).alias(value), F.count("*").alias(count))
-
-    per_truck = (
-        collapse_copies(trucks.select(*TRUCK), "listings")
-        .join(totals(shipments, "shipment_weight", "loads"), "truck_id", "left")
-        .join(totals(fuel, "liters_filled", "fills"), "truck_id", "left")
-        .join(totals(maintenance, "cost_usd", "repairs"), "truck_id", "left")
-    )
-    capacities = collapse_copies(trucks.select(*TRUCK, "capacity_tons"))
+    listings = F.sum("copies").over(Window.partitionBy(*TRUCK))
+    capacities = collapse_copies(with_values(trucks, *TRUCK).select(*TRUCK, "capacity_tons"))
 
     weight = F.col("shipment_weight") * F.col("copies")
     capacity = F.col("capacity_tons").cast("bigint") * KILOGRAMS_PER_TON
     utilization = from_cents(rounded_quotient(exact(weight) * 100 * 100, capacity), MONEY)
-    fills, repairs = (F.coalesce(count, F.lit(1)) for count in ("fills", "repairs"))
+    fills, repairs = (F.coalesce(count, F.lit(1)) for count in ("fuel", "maintenance"))
     fuel_cost = exact("liters_filled") * F.col("listings") * repairs * F.lit(FUEL_PRICE)
     repair_cost = F.col("cost_usd") * F.col("listings") * fills
-    return balanced_join(capacities, per_truck, TRUCK).select(
+    per_capacity = capacities.withColumn("listings", listings).join(totals, "truck_id", "left")
+    return per_capacity.select(
         *TRUCK,
         weight.alias("total_shipment_weight"),
         capacity.alias("max_capacity_weight"),
@@ -91,15 +108,14 @@ def truck_figures(
 
 
 def fleet_overview(
-    figures: DataFrame, trucks: DataFrame, routes: DataFrame, drivers: DataFrame
+    totals: DataFrame, trucks: DataFrame, routes: DataFrame, drivers: DataFrame
 ) -> DataFrame:
-    """`truck_figures` with the truck's model, each of its routes and who drives it."""
-    route = ("route_id", "estimated_departure_time", "estimated_arrival_time", "distance_km")
-    person = ("driver_name", "license_number")
-    driven = balanced_join(
-        routes.select(*TRUCK, "driver_id", *route),
-        drivers.select("driver_id", *person),
-        ["driver_id"],
-    )
-    described = balanced_join(trucks.select(*TRUCK, "truck_model"), figures, TRUCK)
-    return balanced_join(described, driven.drop("driver_id"), TRUCK)
+    """`truck_figures` with the truck's model, each of its routes and who drives it.
+
+    Both joins multiply rows, so each is spread over the tasks by the size of its result.
+    """
+    models, figures = trucks.select(*TRUCK, "truck_model"), truck_figures(trucks, totals)
+    sides = [models, figures, routes.select(*LISTED["routes"])]
+    described = checkpointed(product_join(sides, TRUCK))
+    driven = product_join([described, drivers.select(*LISTED["drivers"])], ["driver_id"])
+    return driven.drop("driver_id")

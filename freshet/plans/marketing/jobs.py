@@ -7,7 +7,8 @@ from freshet.sources.inputs import feeds
 from freshet.streaming.batch import Batch
 from freshet.streaming.job import Job
 
-CAMPAIGN_WINDOW = ("campaign_id", "window_start")
+CAMPAIGN, VARIANT = ("campaign_id",), ("variant_id",)
+CAMPAIGN_WINDOW = (*CAMPAIGN, "window_start")
 
 
 class MarketingJob(Job):
@@ -17,27 +18,33 @@ class MarketingJob(Job):
     """
 
     inputs = feeds("marketing_feed", "event", "campaign", "variant")
-    append_tables = ("events", "campaigns", "variants")
+    append_tables = ("events", "campaigns", "variants", "channel_members", "variant_windows")
     keyed_tables = {
         "campaign_performance": CAMPAIGN_WINDOW,
         "ab_test_results": CAMPAIGN_WINDOW,
-        "channel_attribution": (*views.CHANNEL, "window_start"),
+        "channel_attribution": views.CHANNEL_WINDOW,
     }
+    sorted_by = {"events": CAMPAIGN_WINDOW, "campaigns": CAMPAIGN, "variants": VARIANT}
 
     def update(self, batch: Batch) -> None:
-        batch.append("events", views.windowed(batch["event"]))
+        arrived = views.windowed(batch["event"])
+        batch.append("events", arrived)
         batch.append("campaigns", batch["campaign"])
         batch.append("variants", batch["variant"])
-        batch.refresh("channel_attribution", views.channel_attribution, "events")
+        batch.append_new("variant_windows", arrived.select(*VARIANT, *CAMPAIGN_WINDOW))
+        batch.append_new("channel_members", views.channel_members(arrived))
+        increments = views.channel_increments(arrived, batch.written("channel_members"))
+        batch.accumulate("channel_attribution", increments, finish=views.with_order_value)
 
         stale = batch.scope(
             CAMPAIGN_WINDOW,
             batch.written("events"),
-            batch.previous("events", batch.touched(["campaign_id"], "campaigns")),
-            batch.previous("events", batch.touched(["variant_id"], "variants")),
+            batch.previous("events", batch.touched(CAMPAIGN, "campaigns")),
+            batch.previous("variant_windows", batch.touched(VARIANT, "variants")),
         )
         events = batch.read("events", stale)
-        campaigns, variants = batch.read("campaigns"), batch.read("variants")
+        campaigns = batch.read("campaigns", batch.scope(CAMPAIGN, events))
+        variants = batch.read("variants", batch.scope(VARIANT, events))
         batch.replace("campaign_performance", stale, views.campaign_performance(events, campaigns))
         batch.replace("ab_test_results", stale, views.ab_test_results(events, campaigns, variants))
 

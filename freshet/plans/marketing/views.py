@@ -18,11 +18,14 @@ from freshet.operators.windows import WINDOW, tumble
 REPORT_WINDOW = 5 * MINUTE
 
 CHANNEL = ("channel_type", "utm_source", "utm_medium")
+CHANNEL_WINDOW = (*WINDOW, *CHANNEL)
 VARIANT = ("variant_name", "variant_type")
 
 # The steps of the funnel: each count's column, and the event type that it counts.
 FUNNEL = {"impressions": "impression", "clicks": "click", "conversions": "conversion"}
 
+_MEMBER = ("visitor", "conversion")
+
 
 def windowed(events: DataFrame) -> DataFrame:
     """The events that have a time, with their reporting window. The other views start here."""
@@ -58,12 +61,37 @@ def ab_test_results(events: DataFrame, campaigns: DataFrame, variants: DataFrame
 
 
 def channel_attribution(events: DataFrame) -> DataFrame:
-    """Users, conversions and revenue per channel, source, medium and window."""
-    totals = events.groupBy(*WINDOW, *CHANNEL).agg(
-        F.countDistinct("user_id").alias("unique_users"),
-        F.countDistinct(F.when(_is_conversion(), F.col("event_id"))).alias("conversions"),
-        F.sum(_revenue()).cast(MONEY).alias("revenue"),
+    """Users, conversions and revenue per channel, source, medium and window.
+
+    Two distinct counts would make Spark copy every event three times. Here only a conversion counts
+    twice: once for its user, and once for its own id.
+    """
+    members = _with_members(events).groupBy(*CHANNEL_WINDOW, *_MEMBER)
+    return with_order_value(channel_totals(members.agg(F.sum("revenue").alias("revenue"))))
+
+
+def channel_members(events: DataFrame) -> DataFrame:
+    """Each event's user and, in a row of its own, each conversion's id, by channel and window."""
+    return _with_members(events).select(*CHANNEL_WINDOW, *_MEMBER)
+
+
+def channel_increments(events: DataFrame, new_members: DataFrame) -> DataFrame:
+    """What `events` add to `channel_totals`, given their `channel_members` not seen before."""
+    earned = events.select(*CHANNEL_WINDOW, _revenue().alias("revenue"))
+    return channel_totals(earned.unionByName(new_members, allowMissingColumns=True))
+
+
+def channel_totals(members: DataFrame) -> DataFrame:
+    """The counts of distinct `channel_members`, and the sum of their `revenue`."""
+    return members.groupBy(*CHANNEL_WINDOW).agg(
+        F.count("visitor").alias("unique_users"),
+        F.count("conversion").alias("conversions"),
+        F.sum("revenue").cast(MONEY).alias("revenue"),
     )
+
+
+def with_order_value(totals: DataFrame) -> DataFrame:
+    """`channel_totals` with the mean revenue of a conversion."""
     order_value = F.try_divide(F.col("revenue").cast("double"), "conversions")
     return totals.withColumn("avg_order_value", order_value)
 
@@ -109,6 +137,18 @@ def _funnel(events: DataFrame, keys: Sequence[str], revenue: Column) -> DataFram
     )
 
 
+def _with_members(events: DataFrame) -> DataFrame:
+    roles = F.when(_is_conversion(), F.lit([True, False])).otherwise(F.lit([True]))
+    as_user = F.col("as_user")
+    return events.withColumn("as_user", F.explode(roles)).withColumns(
+        {
+            "visitor": F.when(as_user, F.col("user_id")),
+            "conversion": F.when(~as_user, F.col("event_id")),
+            "revenue": F.when(as_user, _revenue()),
+        }
+    )
+
+
 def _per_campaign(funnel: DataFrame, campaigns: DataFrame) -> DataFrame:
     joined = balanced_join(funnel, collapse_copies(campaigns), ["campaign_id"])
     return joined.withColumn("revenue", (F.col("revenue") * F.col("copies")).cast(MONEY))

@@ -24,6 +24,7 @@ class MarketEnrichmentJob(Job):
     inputs = feeds("market_feed", "tick", "enrichment")
     append_tables = ("ticks", "enrichment")
     keyed_tables = {"tick_stats": ASSET_MINUTE, "enriched_ticks": ASSET_MINUTE}
+    sorted_by = dict.fromkeys(("ticks", "enrichment", "tick_stats"), ASSET_MINUTE)
 
     def update(self, batch: Batch) -> None:
         batch.append("ticks", _by_minute(batch["tick"]))
@@ -39,6 +40,7 @@ class MarketSurveillanceJob(Job):
     inputs = feeds("market_feed", "trade", "quote")
     append_tables = ("trades", "quotes")
     keyed_tables = {"trade_flags": ASSET_MINUTE, "quote_flags": ASSET_MINUTE}
+    sorted_by = dict.fromkeys(append_tables, ASSET_MINUTE)
 
     def update(self, batch: Batch) -> None:
         batch.append("trades", _by_minute(batch["trade"]))

@@ -31,3 +31,10 @@ def price_series_per_second(spark: SparkSession, folder: str) -> DataFrame:
     source = Source(spark, folder)
     ticks, enrichment = source.feed("market_feed", "tick"), source.feed("market_feed", "enrichment")
     return views.price_series(views.tick_stats(ticks), enrichment)
+
+
+def trades_at_prevailing_quote(spark: SparkSession, folder: str) -> DataFrame:
+    """Every trade that a quote precedes, with the quote that was in force when it was made."""
+    source = Source(spark, folder)
+    trades, quotes = source.feed("market_feed", "trade"), source.feed("market_feed", "quote")
+    return views.trades_with_quotes(trades, quotes)

@@ -60,3 +60,14 @@ FROM (
         count(rolling_volume) OVER long AS n, sum(rolling_volume) OVER long AS total
     FROM {_located("quote")}
     WINDOW brief AS {_trailing("5 minutes")}, long AS {_trailing("10 minutes")})"""
+
+TRADES_AT_PREVAILING_QUOTE = f"""
+WITH quotes AS (
+    FROM {_located("quote")}
+    QUALIFY row_number() OVER (
+        PARTITION BY asset_id, event_time
+        ORDER BY bid_price DESC NULLS LAST, ask_price DESC NULLS LAST) = 1)
+SELECT t.trade_id, t.asset_id, t.event_time AS trade_time, t.price, t.volume,
+    q.event_time AS quote_time, q.bid_price, q.ask_price
+FROM {_located("trade")} t ASOF JOIN quotes q
+    ON t.asset_id = q.asset_id AND t.event_time >= q.event_time"""

@@ -12,7 +12,8 @@ from freshet.functions.numbers import (
     to_cents,
 )
 from freshet.functions.time import MINUTE, SECOND, window_start
-from freshet.operators.joins import Reach
+from freshet.operators.asof import asof_join
+from freshet.operators.intervals import Reach
 from freshet.operators.products import product_join
 from freshet.operators.rolling import Frame, count_of, max_of, min_of, rolling, sum_of
 
@@ -112,6 +113,16 @@ def price_series(stats: DataFrame, enrichment: DataFrame) -> DataFrame:
     )
 
 
+def trades_with_quotes(trades: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Each trade with its asset's latest quote at or before it; trades without one drop.
+
+    Of quotes with equal times, the one with the greatest bid counts, and then the greatest ask.
+    """
+    made = trades.selectExpr("trade_id", "asset_id", "event_time AS trade_time", "price", "volume")
+    quoted = quotes.selectExpr("asset_id", "event_time AS quote_time", "bid_price", "ask_price")
+    return asof_join(made, quoted, ASSET, "trade_time", "quote_time", "inner")
+
+
 def trade_flags(trades: DataFrame, factor: Decimal = Decimal("1.5")) -> DataFrame:
     """Flag trades whose volume exceeds `factor` times their asset's trailing mean volume."""
     volume = F.col("volume")

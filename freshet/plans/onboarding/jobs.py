@@ -1,62 +1,147 @@
-"""The job that turns unknown JSON topics into typed tables."""
+"""Jobs that take in topics and database tables for which the library has no schema of its own."""
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from functools import cached_property, reduce
+from itertools import batched
 from urllib.parse import quote
 
-import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from freshet.plans.onboarding import views
+from freshet.plans.onboarding.declarations import TableDeclaration, merged_columns
 from freshet.session import scratch_folder, temporary_settings
-from freshet.sinks.folders import VersionedTable
+from freshet.sinks.folders import AppendTable, MirrorTable, VersionedTable
 from freshet.sources.inference import infer_fields
 from freshet.sources.source import Source
+from freshet.streaming.batch import Batch
+from freshet.streaming.job import Frames, Job, TopicJob
 
-# Topics that use data, such as ids, for field names have no sensible table and are refused.
-MAX_COLUMNS = 100_000
+# A topic that uses data, such as ids, for field names gets columns for only its commonest fields.
+MAX_COLUMNS = 500
 CONCURRENT_LOADS = 8
 
 # Field names come from the data: their case matters, and `${...}` in one is plain text.
 LITERAL_NAMES = {"spark.sql.caseSensitive": "true", "spark.sql.variable.substitute": "false"}
 
+_SCHEMAS_HELD = 256
+_REPORT = "topic string, location string, row_count bigint, preview array<string>"
 
-def onboard_topics(source: Source, output: str, topics: Sequence[str] = ()) -> DataFrame:
+
+def onboard_topics(
+    source: Source, output: str, topics: Sequence[str] = (), max_columns: int = MAX_COLUMNS
+) -> DataFrame:
     """Infer the fields of `topics`, or of all, load a typed table for each, and return the fields.
 
     Under `output` it stores the `fields`, the `tables`, and a `report` with each table's location,
-    row count and first rows.
+    row count and first rows. Every topic gets a table, even without fields or objects. Fields
+    beyond a topic's `max_columns` commonest are kept in one map, `other_fields`.
     """
     spark = source.spark
     # One pass sorts the messages into a folder per topic, so that each load reads only its own.
     staging, messages = scratch_folder(spark, "topics"), source.messages(*topics)
-    keyed = messages.withColumn("topic_hash", F.xxhash64("topic"))
-    keyed.write.partitionBy("topic_hash").parquet(staging)
+    keyed = messages.select("message_id", "topic", "payload", F.xxhash64("topic").alias("folder"))
+    keyed.write.partitionBy("folder").parquet(staging)
     staged = spark.read.schema(keyed.schema).parquet(staging)
-
     fields = VersionedTable(spark, f"{output}/fields").write(infer_fields(staged))
-    if fields.count() > MAX_COLUMNS:
-        raise ValueError(f"The topics have over {MAX_COLUMNS} fields; see {output}/fields")
-    kinds = F.map_from_entries(F.collect_list(F.struct("field_name", "inferred_type")))
-    schemas = fields.groupBy("topic", "topic_rows").agg(kinds.alias("kinds")).collect()
-
-    def load(schema: Row) -> dict[str, object]:
-        topic = F.lit(schema.topic)
-        own = staged.where((F.col("topic_hash") == F.xxhash64(topic)) & (F.col("topic") == topic))
+
+    def load(schema: Row) -> tuple:
+        topic, loaded = F.lit(schema.topic), Observation()
+        own = staged.where((F.col("folder") == F.xxhash64(topic)) & (F.col("topic") == topic))
+        rows = views.typed_table(own, schema.kinds, schema.has_more)
         location = f"{output}/tables/{quote(schema.topic, safe='')}.table"
-        table = VersionedTable(spark, location).write(views.typed_table(own, schema.kinds))
-        return {
-            "topic": schema.topic,
-            "location": location,
-            "row_count": schema.topic_rows,
-            "preview": [row.json for row in views.preview(table).collect()],
-        }
+        table = VersionedTable(spark, location).write(rows.observe(loaded, F.count("*").alias("n")))
+        preview = [row.json for row in views.preview(table).collect()]
+        return schema.topic, location, loaded.get["n"], preview
 
+    schemas, report = views.table_schemas(staged, fields, max_columns).toLocalIterator(), []
     with temporary_settings(spark, LITERAL_NAMES), ThreadPoolExecutor(CONCURRENT_LOADS) as threads:
-        loads = [threads.submit(inheritable_thread_target(spark)(load), each) for each in schemas]
-    if loads:
-        report = pa.Table.from_pylist([done.result() for done in loads])
-        VersionedTable(spark, f"{output}/report").write(spark.createDataFrame(report))
+        for held in batched(schemas, _SCHEMAS_HELD):
+            loads = [threads.submit(inheritable_thread_target(spark)(load), each) for each in held]
+            report += [done.result() for done in loads]
+    VersionedTable(spark, f"{output}/report").write(spark.createDataFrame(report, _REPORT))
     return fields
+
+
+@dataclass(kw_only=True)
+class TopicLandingJob(TopicJob):
+    """Land any JSON `topic` as the typed table `rows`, and quarantine what cannot be decoded.
+
+    `fields` declares its fields, as in `"id bigint, ts timestamp, tags array<string>"`. A field
+    that is added on a later start is null in the rows that were landed before.
+    """
+
+    topic: str
+    fields: str
+
+    append_tables = ("rows", "quarantine")
+
+    @property
+    def topics(self) -> tuple[str]:
+        return (self.topic,)
+
+    @property
+    def schemas(self) -> dict[str, T.StructType]:
+        schema = T.StructType.fromDDL(self.fields)
+        if {"message_id", "ingested_at"} & set(map(str.lower, schema.names)):
+            raise ValueError("The columns message_id and ingested_at come from the broker")
+        return {self.topic: schema}
+
+    def update(self, batch: Batch) -> None:
+        batch.append("rows", batch["rows"])
+        batch.append("quarantine", batch["rejected"])
+
+    def read(self, name: str) -> DataFrame:
+        """A table after the last complete batch, with declared names that start with `_` too."""
+        return self.tables[name].read(self.last_complete_batch())
+
+    def _input_name(self, topic: str) -> str:
+        return "rows"
+
+
+@dataclass(kw_only=True)
+class TableMirrorJob(Job):
+    """Mirror any database tables from one change log, with the caller's columns and keys.
+
+    Each of `declarations` reads like `"staff(site int, badge string, name string) key(site, badge)"`
+    and gives a table of that name, which also has the deciding `seq`. Changes with a null in their
+    key are kept in `set_aside`.
+    """
+
+    declarations: Sequence[str]
+
+    append_tables = ("set_aside",)
+
+    @cached_property
+    def declared(self) -> list[TableDeclaration]:
+        declared = [TableDeclaration.parse(text) for text in self.declarations]
+        if len({"set_aside", *(table.name for table in declared)}) != len(declared) + 1:
+            raise ValueError("Every table must be declared once, and none as set_aside")
+        return declared
+
+    @cached_property
+    def tables(self) -> dict[str, AppendTable | MirrorTable]:
+        spark, root = self.spark, self.output
+        mirrors = {t.name: MirrorTable(spark, f"{root}/{t.name}", t.key) for t in self.declared}
+        return mirrors | {"set_aside": AppendTable(spark, f"{root}/set_aside")}
+
+    def update(self, batch: Batch) -> None:
+        for table in self.declared:
+            batch.keep_latest(table.name, table.keyed_changes(batch["changes"]), "seq")
+        keyless = (table.keyless_changes(batch["changes"]) for table in self.declared)
+        batch.append("set_aside", reduce(DataFrame.union, keyless))
+
+    def read(self, name: str) -> DataFrame:
+        """A table after the last complete batch, with declared names that start with `_` too."""
+        return self.tables[name].read(self.last_complete_batch())
+
+    def _streams(self, source: Source) -> Frames:
+        names = [table.name for table in self.declared]
+        return {"changes": source.change_log(names, merged_columns(self.declared))}
+
+    def _inputs(self, arrived: Frames) -> Frames:
+        return arrived

@@ -1,12 +1,41 @@
-"""The query over all topics at once."""
+"""Queries over topics and database tables that have no built-in schema."""
+
+from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from freshet.plans.onboarding import jobs
 from freshet.session import scratch_folder
 from freshet.sources.source import Source
 
+PURCHASE_FIELDS = """order_id string, customer_id string, prod string, quant_in int,
+    tot_amnt_in double, ts timestamp, retry boolean, lag double"""
+ACCOUNT_TABLES = (
+    "users(username string, email string, city string) key(username)",
+    "customers(meter_id bigint, row_id bigint, price_plan string) key(meter_id, row_id)",
+)
+
 
 def topic_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Load a typed table for every topic, and return the fields and types that were inferred."""
     return jobs.onboard_topics(Source(spark, folder), scratch_folder(spark, "onboarding"))
+
+
+def landed_topic(
+    spark: SparkSession, folder: str, topic: str = "purchase_constant", fields: str = PURCHASE_FIELDS
+) -> DataFrame:
+    """Stream a topic into a typed table with the declared fields, and read it back."""
+    return jobs.TopicLandingJob.backfill(spark, folder, topic=topic, fields=fields).read("rows")
+
+
+def mirrored_tables(
+    spark: SparkSession, folder: str, declarations: Sequence[str] = ACCOUNT_TABLES
+) -> DataFrame:
+    """Stream the change log into a mirror of each declared table, and return all their rows."""
+    job = jobs.TableMirrorJob.backfill(spark, folder, declarations=declarations)
+    mirrors = (job.read(t.name).withColumn("table_name", F.lit(t.name)) for t in job.declared)
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), mirrors)
+    values = rows.drop("table_name", "seq").columns
+    return rows.select("table_name", *values, F.col("seq").alias("last_seq"))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from freshet.functions.json import object_fields, parse_object, to_message
+from freshet.functions.json import object_fields, parse_object, parse_value, to_message
+from freshet.operators.ranking import top_k_per_group
 from freshet.sources.messages import with_parsed
 
 PREVIEW_ROWS = 5
@@ -23,19 +24,39 @@ COLUMN_TYPES = {
 }
 
 
-def typed_table(messages: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
-    """One row per JSON object: its message's id, and a column under each field's exact name."""
-    schema = T.StructType([T.StructField(f, COLUMN_TYPES[kinds[f]]) for f in sorted(kinds)])
-    id_column = "message_id"
-    while id_column in map(str.lower, kinds):
-        id_column += "_"
+def table_schemas(messages: DataFrame, fields: DataFrame, max_columns: int) -> DataFrame:
+    """For every topic, the `kinds` of its commonest fields, and whether it `has_more` fields."""
+    order = [F.desc("present_count"), "field_name"]
+    ranked = top_k_per_group(fields, ["topic"], order, max_columns + 1, "rank")
+    fits = F.col("rank") <= max_columns
+    kinds = F.map_from_entries(F.collect_list(F.when(fits, F.struct("field_name", "inferred_type"))))
     return (
-        with_parsed(messages, "content", parse_object(F.col("payload"), schema))
-        .where(F.col("content").isNotNull())
-        .select(F.col("message_id").alias(id_column), *object_fields(F.col("content"), schema))
+        ranked.unionByName(messages.select("topic").distinct(), allowMissingColumns=True)
+        .groupBy("topic")
+        .agg(kinds.alias("kinds"), (F.count_if(~fits) > 0).alias("has_more"))
     )
 
 
+def typed_table(messages: DataFrame, kinds: Mapping[str, str], has_more: bool = False) -> DataFrame:
+    """One row per JSON object: its message's id, and a column under each field's exact name.
+
+    If the topic `has_more` fields than `kinds`, those are kept in the map `other_fields`.
+    """
+
+    def unused(name: str) -> str:
+        return unused(name + "_") if name in map(str.lower, kinds) else name
+
+    schema = T.StructType([T.StructField(f, COLUMN_TYPES[kinds[f]]) for f in sorted(kinds)])
+    columns = [F.col("message_id").alias(unused("message_id"))]
+    columns += object_fields(F.col("content"), schema)
+    if has_more:
+        entries = parse_value(F.col("payload"), "variant").try_cast("map<string,variant>")
+        others = F.map_filter(entries, lambda name, _: ~name.isin(*kinds))
+        columns.append(others.alias(unused("other_fields")))
+    parsed = with_parsed(messages, "content", parse_object(F.col("payload"), schema))
+    return parsed.where(F.col("content").isNotNull()).select(*columns)
+
+
 def preview(table: DataFrame) -> DataFrame:
     """A table's first rows as JSON text."""
     return table.limit(PREVIEW_ROWS).select(to_message(F.struct("*")).alias("json"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freshet.functions.time import NO_TIME, window_start
+from freshet.operators.intervals import STREAM_BANDS
 from freshet.operators.windows import periods_near, watermarked
 from freshet.plans.order_book import views
 from freshet.sinks.folders import VersionedTable, visible
@@ -25,6 +26,7 @@ class SpoofingAlertJob(Job):
     inputs = feeds("book_records", "order", "quote")
     append_tables = ("orders", "quotes", "skipped_orders", "skipped_quotes")
     keyed_tables = {"alerts": BOOK_WINDOW}
+    sorted_by = dict.fromkeys(("orders", "quotes", "alerts"), BOOK_WINDOW)
     outboxes = ("alert_feed",)
 
     def update(self, batch: Batch) -> None:
@@ -49,9 +51,11 @@ class QuotedOrdersJob(JoinJob):
 
     With `lateness`, Spark forgets the records that lie that far behind the newest, and ignores
     any that come later still. Without it, no pair is missed and the state grows with the input.
+    Each record is kept `bands` times, which spreads a burst on one symbol over many tasks.
     """
 
     lateness: timedelta | None = None
+    bands: int = STREAM_BANDS
 
     append_tables = ("quoted_orders",)
 
@@ -60,8 +64,8 @@ class QuotedOrdersJob(JoinJob):
             watermarked(streams.feed("book_records", name), "ts_event", self.lateness)
             for name in ("order", "quote")
         )
-        return views.orders_with_recent_quotes(
-            views.normalized_orders(orders), views.normalized_quotes(quotes), "inner"
+        return views.quoted_orders(
+            views.normalized_orders(orders), views.normalized_quotes(quotes), self.bands
         )
 
 

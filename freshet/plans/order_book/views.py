@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from freshet.functions.numbers import exact
 from freshet.functions.time import NO_TIME, SECOND, window_start
-from freshet.operators.joins import balanced_join, interval_join, with_values
+from freshet.operators.intervals import STREAM_BANDS, interval_join, stream_interval_join
+from freshet.operators.joins import balanced_join, with_values
+from freshet.operators.products import product_join
 from freshet.operators.rolling import Frame, count_of, rolling
 from freshet.operators.windows import periods_near
 from freshet.session import checkpointed
@@ -71,11 +73,17 @@ def skipped_quotes(raw_quotes: DataFrame) -> DataFrame:
     return raw_quotes.where(~_has_levels().eqNullSafe(True))
 
 
-def orders_with_recent_quotes(orders: DataFrame, quotes: DataFrame, how: str = "left") -> DataFrame:
-    """Each add and cancel with every quote of the second before it; by default, alone if none."""
-    placed = orders.where(F.col("event_type").isin("add", "cancel")).drop("order_id", "_price")
-    recent = quotes.select(*BOOK, F.col("ts_event").alias("quote_time"), "bid_px_00", "ask_px_00")
-    return interval_join(placed, recent, BOOK, "ts_event", "quote_time", QUOTE_LOOKBACK, how=how)
+def orders_with_recent_quotes(orders: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Each add and cancel with every quote of the second before it, or alone if there is none."""
+    placed, recent = _joinable(orders.drop("order_id"), quotes)
+    return interval_join(placed, recent, BOOK, "ts_event", "quote_time", QUOTE_LOOKBACK, how="left")
+
+
+def quoted_orders(orders: DataFrame, quotes: DataFrame, bands: int = STREAM_BANDS) -> DataFrame:
+    """The pairs in `orders_with_recent_quotes`, from two streams."""
+    band = (BOOK, "ts_event", "quote_time", QUOTE_LOOKBACK)
+    # The id spreads orders that are otherwise alike over the bands.
+    return stream_interval_join(*_joinable(orders, quotes), *band, bands=bands).drop("order_id")
 
 
 def spoofing_alerts(
@@ -101,7 +109,7 @@ def spoofing_alerts(
 
     is_near = F.abs(exact("_price") - F.col("best")) * 100 < exact("best") * within_percent
     matches = checkpointed(
-        balanced_join(_by_second(cancels), prices_in_reach, [*SIDE_OF_BOOK, "_period"])
+        product_join([_by_second(cancels), prices_in_reach], [*SIDE_OF_BOOK, "_period"])
         .where(is_near)
         .select(*best_prices.columns, "cancels")
     )
@@ -115,6 +123,12 @@ def spoofing_alerts(
     )
 
 
+def _joinable(orders: DataFrame, quotes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    placed = orders.where(F.col("event_type").isin("add", "cancel")).drop("_price")
+    recent = quotes.select(*BOOK, F.col("ts_event").alias("quote_time"), "bid_px_00", "ask_px_00")
+    return placed, recent
+
+
 def _best_prices_around(cancels: DataFrame, quotes: DataFrame) -> DataFrame:
     """Either side's `best` price in the quotes of the seconds that some cancel looks back on."""
     book_second = [*BOOK, "_period"]

@@ -1,14 +1,20 @@
-"""The streaming job that prices a shop's products."""
+"""Streaming jobs that price a shop's products and value its sales."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from freshet.operators.joins import without
 from freshet.plans.pricing import views
+from freshet.session import checkpointed
 from freshet.sources.database import Database
-from freshet.sources.inputs import feed
+from freshet.sources.inputs import changes, feed
 from freshet.streaming.batch import Batch
 from freshet.streaming.job import Job
+from freshet.streaming.revision import Revision
+from freshet.streaming.scope import EVERYTHING, Scope
+
+PRODUCT_PERIOD = ("product_id", "window_start")
 
 
 @dataclass(kw_only=True)
@@ -17,7 +23,7 @@ class DynamicPricingJob(Job):
 
     The products are copied once, when the job first starts: from `product_query` if there is a
     `database`, and otherwise from the change log in the input folder. A movement revises its own
-    and all later minutes of its product, and leaves the earlier ones as they are stored.
+    and all later minutes of its product, starting from the stored minute before it.
     """
 
     database: Database | None = None
@@ -26,21 +32,68 @@ class DynamicPricingJob(Job):
     inputs = {"events": feed("stock_feed", *views.SHOP_FEEDS)}
     append_tables = ("products",)
     keyed_tables = dict.fromkeys(("movements", "stock_status", "prices"), views.PRODUCT_MINUTE)
+    sorted_by = {"products": views.PRODUCT, "stock_status": views.PRODUCT_MINUTE}
 
     def update(self, batch: Batch) -> None:
         if batch.is_first:
             batch.append("products", self._products().select(*views.PRODUCT_COLUMNS))
         batch.accumulate("movements", views.minute_movements(batch["events"]))
-
-        moved = batch.touched(views.PRODUCT, "movements")
-        status = views.stock_status(batch.read("movements", moved), batch.read("products", moved))
-        stale = batch.scope(
-            views.PRODUCT_MINUTE, views.minutes_affected(batch.written("movements"), status)
-        )
-        batch.replace("stock_status", stale, stale.restrict(status))
-        batch.replace("prices", stale, views.dynamic_prices(batch.written("stock_status")))
+        stale, status = _revised_stock(batch, batch.read("products").limit(0), "right")
+        batch.replace("stock_status", stale, status)
+        batch.replace("prices", stale, views.dynamic_prices(status))
 
     def _products(self) -> DataFrame:
         if self.database:
             return self.database.snapshot(self.spark, self.product_query, "product_id")
         return self.source.current("products")
+
+
+class PricingSalesJob(Job):
+    """Keep takings at the dynamic price, excess inventory and demand per price current.
+
+    A late movement reprices its product's later minutes, and a changed product all of them. The
+    totals take the former minutes out and the revised ones in.
+    """
+
+    inputs = {"events": feed("stock_feed", *views.SHOP_FEEDS), "products": changes("products")}
+    mirrors = ("products",)
+    keyed_tables = {
+        "movements": views.PRODUCT_MINUTE,
+        "stock_status": views.PRODUCT_MINUTE,
+        "price_totals": views.PRODUCT_PRICE,
+        "takings": views.PRODUCT,
+        "demand_elasticity": views.PRODUCT,
+        "excess_inventory": PRODUCT_PERIOD,
+    }
+    sorted_by = {"stock_status": views.PRODUCT_MINUTE}
+
+    def update(self, batch: Batch) -> None:
+        batch.mirror("products")
+        batch.accumulate("movements", views.minute_movements(batch["events"]))
+        stale, status = _revised_stock(batch, batch.delta("products"), "full")
+        batch.replace("stock_status", stale, views.with_period(views.priced(status)))
+
+        totals = views.price_totals(batch.delta("stock_status"))
+        batch.accumulate("price_totals", totals, finish=lambda rows: rows.where("minutes > 0"))
+        batch.refresh("excess_inventory", views.excess_inventory, "stock_status")
+        batch.refresh("takings", views.takings, "price_totals")
+        batch.refresh("demand_elasticity", views.demand_elasticity, "price_totals")
+
+
+def _revised_stock(batch: Batch, changed_products: DataFrame, how: str) -> tuple[Scope, DataFrame]:
+    """The minutes that a batch makes stale, and the `stock_status` rows that replace them."""
+    if batch.is_first:
+        return EVERYTHING, views.stock_status(batch.read("movements"), batch.read("products"), how)
+    restarted = batch.scope(views.PRODUCT, changed_products)
+    moved = without(batch.written("movements"), restarted.keys)
+    revision = Revision(batch, moved, views.PRODUCT, "inventory_window")
+    movements = revision.onward("movements").unionByName(batch.read("movements", restarted))
+    movements = checkpointed(movements)
+
+    affected = batch.scope(views.PRODUCT, movements, restarted.keys)
+    before = revision.preceding("stock_status")
+    products = views.reopened(batch.read("products", affected), before)
+    # A product that had never moved had a row without a minute.
+    minutes = movements.unionByName(affected.keys, allowMissingColumns=True)
+    status = checkpointed(views.stock_status(movements, products, how))
+    return batch.scope(views.PRODUCT_MINUTE, minutes), status

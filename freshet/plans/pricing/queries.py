@@ -12,6 +12,11 @@ def dynamic_prices(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.DynamicPricingJob.backfill(spark, folder).read("prices")
 
 
+def current_takings(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream movements and product changes into each product's units and takings."""
+    return jobs.PricingSalesJob.backfill(spark, folder).read("takings")
+
+
 def current_price_and_stock(spark: SparkSession, folder: str) -> DataFrame:
     """Each product's latest stock, stock category and price."""
     return views.current_prices(*_shop(Source(spark, folder)))
@@ -26,7 +31,7 @@ def priced_purchases(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_at_dynamic_price(spark: SparkSession, folder: str) -> DataFrame:
     """Each product's units and takings at the prices in force, with its rank by both."""
-    return views.revenue_by_product(*_shop(Source(spark, folder)))
+    return views.with_ranks(views.takings(_price_totals(Source(spark, folder))))
 
 
 def excess_inventory(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,7 +41,11 @@ def excess_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 def demand_elasticity(spark: SparkSession, folder: str) -> DataFrame:
     """The units that each product sold at each of its dynamic prices."""
-    return views.demand_elasticity(*_shop(Source(spark, folder)))
+    return views.demand_elasticity(_price_totals(Source(spark, folder)))
+
+
+def _price_totals(source: Source) -> DataFrame:
+    return views.price_totals(views.priced(views.stock_status(*_shop(source), "left")))
 
 
 def _shop(source: Source) -> tuple[DataFrame, DataFrame]:

@@ -37,14 +37,16 @@ FROM {_PURCHASES} b ASOF LEFT JOIN {_PRICED_STOCK} s
 
 PRICED_PURCHASES = f"SELECT * EXCLUDE (product_name) FROM {_AT_PRICE_IN_FORCE}"
 
+CURRENT_TAKINGS = f"""
+SELECT product_id, product_name, sum(quantity)::BIGINT AS total_purchased,
+    sum(quantity * new_price::DECIMAL(38, 2)) AS total_profit
+FROM {_AT_PRICE_IN_FORCE} WHERE event_time IS NOT NULL GROUP BY ALL"""
+
 REVENUE_AT_DYNAMIC_PRICE = f"""
 SELECT *,
     row_number() OVER (ORDER BY total_profit NULLS LAST, product_id NULLS LAST) AS profit_rank,
     row_number() OVER (ORDER BY total_purchased NULLS LAST, product_id NULLS LAST) AS units_rank
-FROM (
-    SELECT product_id, product_name, sum(quantity)::BIGINT AS total_purchased,
-        sum(quantity * new_price::DECIMAL(38, 2)) AS total_profit
-    FROM {_AT_PRICE_IN_FORCE} WHERE event_time IS NOT NULL GROUP BY ALL)"""
+FROM ({CURRENT_TAKINGS})"""
 
 EXCESS_INVENTORY = f"""
 SELECT *, if(current_inventory > 1.5 * reorder_level, 'Excess', 'Normal') AS inventory_status

@@ -18,6 +18,7 @@ from freshet.operators.windows import running_total
 
 PRODUCT = ("product_id",)
 PRODUCT_MINUTE = ("product_id", "inventory_window")
+PRODUCT_PRICE = ("product_id", "product_name", "_listed", "new_price")
 SHOP_FEEDS = ("purchase", "restock")
 
 # Stock below the first level is low, stock through the second is medium, and the rest is high.
@@ -60,11 +61,16 @@ def stock_status(movements: DataFrame, products: DataFrame, how: str = "right")
     return _with_stock(moved, products, how)
 
 
-def minutes_affected(changed: DataFrame, status: DataFrame) -> DataFrame:
-    """Each changed product's minutes from its first change on, and its row without a minute."""
-    first = changed.groupBy(*PRODUCT).agg(F.min("inventory_window").alias("first_change"))
-    later = status.join(first, "product_id").where("inventory_window >= first_change")
-    return later.select(*PRODUCT_MINUTE).unionByName(first, allowMissingColumns=True)
+def reopened(products: DataFrame, status: DataFrame) -> DataFrame:
+    """`products` whose opening stock is that of their one row in `status`, if they have one."""
+    carried = status.select(*PRODUCT, "inventory_window", "current_inventory")
+    stock = F.nvl2("inventory_window", "current_inventory", "stock_level")
+    return products.join(carried, "product_id", "left").withColumn("stock_level", stock)
+
+
+def with_period(status: DataFrame) -> DataFrame:
+    """Add the start of the five minutes over which stock is summed."""
+    return status.withColumn("window_start", window_start("inventory_window", 5 * MINUTE))
 
 
 def priced(status: DataFrame) -> DataFrame:
@@ -93,21 +99,39 @@ def priced_purchases(purchases: DataFrame, prices: DataFrame) -> DataFrame:
     return asof_join(purchases, in_force, PRODUCT, "event_time", "inventory_window")
 
 
-def revenue_by_product(movements: DataFrame, products: DataFrame) -> DataFrame:
-    """Each purchased product's units and takings at the prices in force, ranked by both.
+def price_totals(priced_status: DataFrame) -> DataFrame:
+    """A product's minutes, purchases and units at each of its prices, as totals that can be added.
 
     A purchase's own minute always sets a price, so whole minutes are valued and no purchase needs
-    to look its price up. Unknown products stay, without a name or takings.
+    to look its price up. A minute with a `weight` of -1 is taken out again.
     """
-    totals = (
-        priced(stock_status(movements, products, "left"))
-        .where(F.col("purchases") > 0)
+    weight = F.col("weight") if "weight" in priced_status.columns else F.lit(1)
+    return (
+        with_values(priced_status, "inventory_window")
+        .groupBy(*PRODUCT_PRICE)
+        .agg(
+            F.sum(weight).alias("minutes"),
+            F.sum(F.col("purchases") * weight).alias("purchases"),
+            F.sum(F.col("purchased") * weight).alias("units"),
+            F.sum(F.when(F.col("purchased").isNotNull(), weight)).alias("minutes_with_units"),
+        )
+    )
+
+
+def takings(totals: DataFrame) -> DataFrame:
+    """Each purchased product's units and takings; unknown products have no name or takings."""
+    return (
+        totals.where(F.col("purchases") > 0)
         .groupBy(*PRODUCT, "product_name")
         .agg(
-            F.sum("purchased").alias("total_purchased"),
-            F.sum(F.col("purchased") * F.col("new_price")).cast(MONEY).alias("total_profit"),
+            F.sum(_units_sold()).alias("total_purchased"),
+            F.sum(_units_sold() * F.col("new_price")).cast(MONEY).alias("total_profit"),
         )
     )
+
+
+def with_ranks(totals: DataFrame) -> DataFrame:
+    """`takings` with each product's rank by takings and by units, lowest first."""
     orders = {
         rank: [F.asc_nulls_last(measure), F.asc_nulls_last("product_id")]
         for rank, measure in (("profit_rank", "total_profit"), ("units_rank", "total_purchased"))
@@ -121,11 +145,8 @@ def excess_inventory(status: DataFrame, factor: Decimal = Decimal("1.5")) -> Dat
     """Per five minutes, the sum of a product's minute stocks against its reorder threshold."""
     is_excess = F.col("current_inventory") > F.col("reorder_level") * F.lit(factor)
     return (
-        status.groupBy(
-            *PRODUCT,
-            "product_name",
-            window_start("inventory_window", 5 * MINUTE).alias("window_start"),
-        )
+        with_period(status.where("_listed"))
+        .groupBy(*PRODUCT, "product_name", "window_start")
         .agg(
             F.sum("current_inventory").alias("current_inventory"),
             F.max("reorder_threshold").alias("reorder_level"),
@@ -134,29 +155,38 @@ def excess_inventory(status: DataFrame, factor: Decimal = Decimal("1.5")) -> Dat
     )
 
 
-def demand_elasticity(movements: DataFrame, products: DataFrame) -> DataFrame:
-    """The units that each product sold at each of its prices.
+def demand_elasticity(totals: DataFrame) -> DataFrame:
+    """The units that each known product sold at each of its prices, from `price_totals`.
 
     The two totals weigh every purchase by the number of minutes in which its product moved.
     """
-    weighted = F.sum(F.col("purchased") * F.col("active_minutes"))
+    active_minutes = F.sum("minutes").over(Window.partitionBy(*PRODUCT))
     return (
-        priced(stock_status(movements, products, "inner"))
-        .withColumn("active_minutes", F.count("*").over(Window.partitionBy(*PRODUCT)))
+        totals.where("_listed")
+        .withColumn("total_quantity", _units_sold() * active_minutes)
         .where(F.col("purchases") > 0)
-        .groupBy(*PRODUCT, "product_name", F.col("new_price").alias("price_range"))
-        .agg(F.sum("purchased").alias("units_sold"), weighted.alias("total_quantity"))
-        .withColumn("total_revenue", (F.col("total_quantity") * F.col("price_range")).cast(MONEY))
+        .select(
+            *PRODUCT,
+            "product_name",
+            F.col("new_price").alias("price_range"),
+            _units_sold().alias("units_sold"),
+            "total_quantity",
+            (F.col("total_quantity") * F.col("new_price")).cast(MONEY).alias("total_revenue"),
+        )
     )
 
 
+def _units_sold() -> Column:
+    return F.when(F.col("minutes_with_units") > 0, F.col("units"))
+
+
 def _net_units() -> Column:
     return F.zeroifnull("restocked") - F.zeroifnull("purchased")
 
 
 def _with_stock(moved: DataFrame, products: DataFrame, how: str) -> DataFrame:
     """Add the units `moved` so far to each product's opening stock."""
-    details = products.select(*PRODUCT_COLUMNS)
+    details = products.select(*PRODUCT_COLUMNS, F.lit(True).alias("_listed"))
     stock = F.col("stock_level") + F.zeroifnull("moved")
     category = (
         F.when(stock < LOW_STOCK, "Low").when(stock <= MEDIUM_STOCK, "Medium").otherwise("High")

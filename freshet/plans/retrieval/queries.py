@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from freshet.operators.embedding import Model, embed, hashed_words
-from freshet.operators.skew import spread
+from freshet.operators.embedding import Model, hashed_words
 from freshet.plans.retrieval import jobs, views
 from freshet.session import checkpointed, scratch_folder
 from freshet.sources.source import Source
@@ -33,13 +32,21 @@ def question_contexts(spark: SparkSession, folder: str, hits: int = views.HITS)
 
 
 def free_text_search(
-    spark: SparkSession, folder: str, hits: int = views.HITS, model: Model = hashed_words
+    spark: SparkSession,
+    folder: str,
+    hits: int = views.HITS,
+    model: Model = hashed_words,
+    index: str | None = None,
 ) -> DataFrame:
-    """The ten most relevant documents for each question's text, with one model embedding both."""
-    source = Source(spark, folder)
+    """The ten most relevant documents for each question's text, with one model embedding both.
+
+    The search reads stored embeddings. A call that names the `index` folder of an earlier one, with
+    the same model, embeds only the questions and the documents that are new.
+    """
+    source, index = Source(spark, folder), index or scratch_folder(spark, "embeddings")
     questions = views.embedded_questions(source.topic("questions"), model)
-    texts = source.table("documents").withColumnRenamed("doc_id", "vec_id")
-    documents = embed(spread(texts, texts), "text", model)
+    stored = jobs.embed_documents(source, index, f"{index}/vectors", model)
+    documents = stored.withColumnRenamed("doc_id", "vec_id")
     return (
         views.nearest_documents(questions, documents, hits)
         .join(questions, "message_id")

@@ -1,13 +1,14 @@
 """Streaming jobs over a shop database's change log."""
 
-from pyspark.sql import DataFrame
-
 from freshet.operators.windows import WINDOW
 from freshet.plans.shop import views
 from freshet.sources.inputs import changes
 from freshet.streaming.batch import Batch
 from freshet.streaming.job import Job
 
+USER, PRODUCT = ("user_id",), ("product_id",)
+PRODUCT_MINUTE = (*PRODUCT, *WINDOW)
+
 
 class TopSpendersJob(Job):
     """Keep the ten biggest spenders current while sales and users change or disappear."""
@@ -17,12 +18,11 @@ class TopSpendersJob(Job):
         "users": changes("users", "username", "email", "last_login"),
         "sales": changes("sales", "user_id", "total_price"),
     }
-    keyed_tables = {"spending_totals": ("user_id",), "top_spenders": ("spend_rank",)}
+    keyed_tables = {"spending_totals": USER, "spenders": USER, "top_spenders": ("spend_rank",)}
+    sorted_by = {"spenders": USER}
 
     def update(self, batch: Batch) -> None:
         batch.mirror(*self.mirrors)
-        spending = views.spending_totals(batch.delta("sales"))
-        batch.accumulate("spending_totals", spending, finish=views.with_known_values)
         _rank_spenders(batch)
 
 
@@ -31,37 +31,53 @@ class ShopJob(Job):
 
     mirrors = ("users", "products", "sales")
     inputs = {name: changes(name) for name in mirrors}
+    append_tables = ("product_sales",)
     keyed_tables = {
         **TopSpendersJob.keyed_tables,
         "sales_summary": ("sale_id",),
         "active_users": WINDOW,
-        "quantity_totals": ("product_id", *WINDOW),
+        "quantity_totals": PRODUCT_MINUTE,
+        "named_quantities": PRODUCT_MINUTE,
+        "units_sold": (*views.PRODUCT_NAME, *WINDOW),
         "top_products": ("sales_rank",),
     }
+    sorted_by = {**TopSpendersJob.sorted_by, "named_quantities": PRODUCT_MINUTE}
 
     def update(self, batch: Batch) -> None:
         batch.mirror(*self.mirrors)
-        sales, users = batch.delta("sales"), batch.delta("users")
-        spending, quantities = views.spending_totals(sales), views.quantity_totals(sales)
-        batch.accumulate("spending_totals", spending, finish=views.with_known_values)
+        quantities = views.quantity_totals(batch.delta("sales"))
         batch.accumulate("quantity_totals", quantities, finish=views.with_known_values)
-        batch.accumulate("active_users", views.login_totals(users), finish=views.active_users)
-
-        products = batch.read("products")
-        self._summarise_sales(batch, products)
-        batch.overwrite("top_products", views.top_products(batch.read("quantity_totals"), products))
+        logins = views.login_totals(batch.delta("users"))
+        batch.accumulate("active_users", logins, finish=views.active_users)
         _rank_spenders(batch)
+        _summarise_sales(batch)
+        _rank_products(batch)
 
-    @staticmethod
-    def _summarise_sales(batch: Batch, products: DataFrame) -> None:
-        """Earlier sales are revisited only if their product appeared or vanished."""
-        listings = batch.delta("products").groupBy("product_id").sum("weight")
-        relisted = batch.scope(["product_id"], listings.where("`sum(weight)` <> 0"))
-        stale = batch.scope(["sale_id"], batch.delta("sales"), batch.previous("sales", relisted))
-        sales = batch.read("sales", stale)
-        batch.replace("sales_summary", stale, views.sales_summary(sales, products))
+
+def _summarise_sales(batch: Batch) -> None:
+    """Earlier sales are revisited only if their product appeared or vanished."""
+    batch.append_new("product_sales", batch.written("sales").select(*PRODUCT, "sale_id"))
+    listings = batch.delta("products").groupBy(*PRODUCT).sum("weight")
+    relisted = batch.scope(PRODUCT, listings.where("`sum(weight)` <> 0"))
+    stale = batch.scope(["sale_id"], batch.delta("sales"), batch.previous("product_sales", relisted))
+    sales = batch.read("sales", stale)
+    products = batch.read("products", batch.scope(PRODUCT, sales))
+    batch.replace("sales_summary", stale, views.sales_summary(sales, products))
 
 
 def _rank_spenders(batch: Batch) -> None:
-    users = batch.read("users")
-    batch.overwrite("top_spenders", views.top_spenders(batch.read("spending_totals"), users))
+    spending = views.spending_totals(batch.delta("sales"))
+    batch.accumulate("spending_totals", spending, finish=views.with_known_values)
+    batch.refresh("spenders", views.spenders, "spending_totals", "users")
+    batch.rank("top_spenders", "spenders", views.most_spent_first(), views.TOP_SPENDERS)
+
+
+def _rank_products(batch: Batch) -> None:
+    renamed = batch.previous("quantity_totals", batch.touched(PRODUCT, "products"))
+    stale = batch.scope(PRODUCT_MINUTE, batch.delta("quantity_totals"), renamed)
+    totals = batch.read("quantity_totals", stale)
+    products = batch.read("products", batch.scope(PRODUCT, totals))
+    batch.replace("named_quantities", stale, views.named_quantities(totals, products))
+    sold = views.units_sold(batch.delta("named_quantities"))
+    batch.accumulate("units_sold", sold, finish=lambda rows: rows.where("_products > 0"))
+    batch.rank("top_products", "units_sold", views.most_sold_first(), views.TOP_PRODUCTS)

@@ -13,6 +13,9 @@ from freshet.operators.joins import balanced_join
 from freshet.operators.ranking import Order, top_k, top_k_per_group
 from freshet.operators.windows import WINDOW, group_by_window, tumble
 
+PRODUCT_NAME = ("category", "product_name")
+TOP_PRODUCTS, TOP_SPENDERS = 5, 10
+
 
 def counted_once(rows: DataFrame) -> DataFrame:
     """Current rows with the `weight` that the totals expect."""
@@ -68,31 +71,50 @@ def with_known_values(totals: DataFrame) -> DataFrame:
     return totals.where(F.col("known_values") > 0)
 
 
+def named_quantities(totals: DataFrame, products: DataFrame) -> DataFrame:
+    """The `quantity_totals` of current products, with their category and name."""
+    named = products.select("product_id", *PRODUCT_NAME)
+    return balanced_join(with_known_values(totals), named, ["product_id"])
+
+
+def units_sold(named: DataFrame) -> DataFrame:
+    """Weighted `named_quantities` added up over the products that share a category and a name."""
+    return named.groupBy(*PRODUCT_NAME, *WINDOW).agg(
+        F.sum(F.col("total") * F.col("weight")).alias("total_quantity_sold"),
+        F.sum("weight").alias("_products"),
+    )
+
+
+def spenders(totals: DataFrame, users: DataFrame) -> DataFrame:
+    """The `spending_totals` of current users, with the minute of their last login."""
+    return (
+        tumble(users, "last_login", MINUTE)
+        .join(with_known_values(totals), "user_id")
+        .select("user_id", "username", "email", F.col("total").alias("total_spent"), *WINDOW)
+    )
+
+
+def most_sold_first() -> Order:
+    return [F.desc("total_quantity_sold"), "window_start", *map(F.asc_nulls_last, PRODUCT_NAME)]
+
+
+def most_spent_first() -> Order:
+    return [F.desc("total_spent"), "user_id"]
+
+
 def top_products(
-    totals: DataFrame, products: DataFrame, k: int = 5, per_minute: bool = False
+    totals: DataFrame, products: DataFrame, k: int = TOP_PRODUCTS, per_minute: bool = False
 ) -> DataFrame:
     """The largest quantities sold within a minute by category and name, overall or per minute."""
-    names = ("category", "product_name")
-    named = products.select("product_id", *names)
-    sold = (
-        balanced_join(with_known_values(totals), named, ["product_id"])
-        .groupBy(*names, *WINDOW)
-        .agg(F.sum("total").alias("total_quantity_sold"))
-    )
-    order = [F.desc("total_quantity_sold"), "window_start", *map(F.asc_nulls_last, names)]
-    return _leaders(sold, order, k, "sales_rank", per_minute)
+    sold = units_sold(counted_once(named_quantities(totals, products))).drop("_products")
+    return _leaders(sold, most_sold_first(), k, "sales_rank", per_minute)
 
 
 def top_spenders(
-    totals: DataFrame, users: DataFrame, k: int = 10, per_minute: bool = False
+    totals: DataFrame, users: DataFrame, k: int = TOP_SPENDERS, per_minute: bool = False
 ) -> DataFrame:
     """The users who have spent most, overall or per minute of their last login."""
-    spenders = (
-        tumble(users, "last_login", MINUTE)
-        .join(with_known_values(totals), "user_id")
-        .select("user_id", "username", "email", F.col("total").alias("total_spent"), *WINDOW)
-    )
-    return _leaders(spenders, [F.desc("total_spent"), "user_id"], k, "spend_rank", per_minute)
+    return _leaders(spenders(totals, users), most_spent_first(), k, "spend_rank", per_minute)
 
 
 def _weighted_total(value: Column, total_type: str) -> list[Column]:

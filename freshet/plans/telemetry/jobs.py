@@ -2,15 +2,19 @@
 
 from dataclasses import dataclass
 
-from freshet.functions.time import MINUTE, window_start
+from pyspark.sql import functions as F
+
+from freshet.functions.time import MINUTE, instant, window_start
 from freshet.plans.telemetry import views
 from freshet.sinks.catalog import CatalogTable
 from freshet.sources.inputs import table
 from freshet.streaming.batch import Batch
 from freshet.streaming.job import ClockedJob, Job, TopicJob
+from freshet.streaming.revision import Revision
 from freshet.streaming.scope import EVERYTHING
 
 MACHINE = ("machine_id",)
+MACHINE_MINUTE = ("machine_id", "window_start")
 
 
 class MachineMonitoringJob(ClockedJob):
@@ -19,22 +23,46 @@ class MachineMonitoringJob(ClockedJob):
     inputs = {"readings": table("machine_readings")}
     append_tables = ("readings",)
     keyed_tables = {
-        "minute_stats": ("machine_id", "window_start"),
-        "anomaly_alerts": MACHINE,
-        "maintenance_alerts": MACHINE,
+        "minute_stats": MACHINE_MINUTE,
+        "baselines": MACHINE,
+        "anomaly_alerts": MACHINE_MINUTE,
+        "maintenance_alerts": MACHINE_MINUTE,
     }
+    sorted_by = {"readings": MACHINE_MINUTE, "minute_stats": MACHINE_MINUTE, "baselines": MACHINE}
 
     def update(self, batch: Batch) -> None:
         minute = window_start("ts", MINUTE)
         batch.append("readings", batch["readings"].withColumn("window_start", minute))
         batch.refresh("minute_stats", views.minute_stats, "readings")
-        batch.refresh("anomaly_alerts", views.anomaly_alerts, "minute_stats")
-
+        self._revise_anomalies(batch)
+        self._revise_maintenance(batch)
+
+    @staticmethod
+    def _revise_anomalies(batch: Batch) -> None:
+        """A minute is judged against the one before, so a change reaches no earlier minute."""
+        if batch.is_first:
+            stale, stats = EVERYTHING, batch.read("minute_stats")
+        else:
+            revision = Revision(batch, batch.written("minute_stats"), MACHINE, "window_start")
+            revised = revision.onward("minute_stats")
+            stale = batch.scope(MACHINE_MINUTE, revised)
+            stats = revised.unionByName(revision.preceding("minute_stats"))
+        batch.replace("anomaly_alerts", stale, stale.restrict(views.anomaly_alerts(stats)))
+
+    def _revise_maintenance(self, batch: Batch) -> None:
+        """A machine's other minutes are judged again only if its baseline has moved."""
         then, now = self.clock(batch)
         # Moving the clock moves the baseline of every machine.
-        stale = batch.touched(MACHINE, "minute_stats") if now == then else EVERYTHING
-        stats, readings = batch.read("minute_stats", stale), batch.read("readings", stale)
-        batch.replace("maintenance_alerts", stale, views.maintenance_alerts(stats, readings, now))
+        moved = stale = EVERYTHING
+        if now == then:
+            changed, cutoff = batch.written("minute_stats"), instant(now - views.BASELINE_AGE)
+            moved = batch.scope(MACHINE, changed.where(F.col("window_start") < cutoff))
+            stale = batch.scope(MACHINE_MINUTE, changed, batch.read("minute_stats", moved))
+        history = (batch.read(name, moved) for name in ("minute_stats", "readings"))
+        batch.replace("baselines", moved, views.baselines(*history, now))
+        stats = batch.read("minute_stats", stale)
+        compared = stats.join(batch.read("baselines", batch.scope(MACHINE, stats)), "machine_id")
+        batch.replace("maintenance_alerts", stale, views.maintenance_alerts(compared))
 
 
 class TelemetryLandingJob(Job):
@@ -46,6 +74,7 @@ class TelemetryLandingJob(Job):
 
     inputs = {"readings": table("machine_readings")}
     append_tables = ("readings",)
+    sorted_by = {"readings": ("ts", "machine_id")}
 
     def update(self, batch: Batch) -> None:
         batch.append_new("readings", batch["readings"])

@@ -36,4 +36,4 @@ def maintenance_alerts(
 ) -> DataFrame:
     """The machine minutes that stray from the machine's own baseline."""
     readings = Source(spark, folder).table("machine_readings")
-    return views.maintenance_alerts(views.minute_stats(readings), readings, as_of)
+    return views.maintenance_alerts(views.minutes_with_baselines(readings, as_of))

@@ -72,13 +72,27 @@ def anomaly_alerts(stats: DataFrame) -> DataFrame:
     return with_values(findings, "finding").select("machine_id", *WINDOW, "finding.*")
 
 
-def maintenance_alerts(stats: DataFrame, readings: DataFrame, as_of: datetime) -> DataFrame:
-    """The minutes that stray from their machine's means up to five minutes before `as_of`."""
+def minutes_with_baselines(readings: DataFrame, as_of: datetime) -> DataFrame:
+    """`minute_means` beside the machine's `baselines`, from a single pass over the readings."""
+    is_old, machine = F.col("ts") < instant(as_of - BASELINE_AGE), Window.partitionBy("machine_id")
+
+    def baseline(name: str) -> Column:
+        old = F.when(is_old, F.col(name))
+        return F.try_divide(F.sum(F.sum(old)).over(machine), F.sum(F.count(old)).over(machine))
+
+    return _per_minute(readings).agg(
+        *(F.avg(name).alias(f"avg_{name}") for name in METRICS),
+        *(baseline(name).alias(f"baseline_{name}") for name in MAINTENANCE_ALERTS),
+    )
+
+
+def maintenance_alerts(minutes: DataFrame) -> DataFrame:
+    """The minutes whose means stray from the baselines beside them."""
     alerts = []
     for name, (allowed, alert) in MAINTENANCE_ALERTS.items():
         beyond = F.col(f"avg_{name}") - F.col(f"baseline_{name}") - allowed
         alerts.append(F.when((beyond if allowed > 0 else -beyond) >= MARGIN, alert))
-    judged = stats.join(_baselines(stats, readings, as_of - BASELINE_AGE), "machine_id").select(
+    judged = minutes.select(
         "machine_id",
         *WINDOW,
         "avg_winding_temperature",
@@ -91,8 +105,9 @@ def maintenance_alerts(stats: DataFrame, readings: DataFrame, as_of: datetime) -
     return with_values(judged, "maintenance_alert")
 
 
-def _baselines(stats: DataFrame, readings: DataFrame, cutoff: datetime) -> DataFrame:
-    """Each machine's means before `cutoff`; only a minute that it cuts is read from `readings`."""
+def baselines(stats: DataFrame, readings: DataFrame, as_of: datetime) -> DataFrame:
+    """Each machine's means until five minutes before `as_of`; `readings` fill in a cut minute."""
+    cutoff = as_of - BASELINE_AGE
     end = instant(cutoff)
     parts = stats.where(F.col("window_end") <= end)
     if cutoff.second or cutoff.microsecond:

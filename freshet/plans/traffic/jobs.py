@@ -71,6 +71,7 @@ class TrafficPredictionJob(ClockedJob):
         "outlook": ("road_id",),
         "forecast_history": views.ROAD_MINUTE,
     }
+    sorted_by = dict.fromkeys(("features", "forecast_history"), ("window_start", "road_id"))
     outboxes = ("forecasts",)
 
     @cached_property

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from freshet.functions.numbers import exact
 from freshet.functions.time import instant
-from freshet.operators.changes import as_changes, change_feed, current_rows, live_rows
+from freshet.operators.changes import as_changes, live_rows
 from freshet.operators.joins import with_values
 from freshet.operators.ranking import latest_per_key
 from freshet.operators.windows import running_total
@@ -28,11 +28,15 @@ def row_images(changes: DataFrame) -> DataFrame:
 
 def net_changes(changes: DataFrame, since: datetime) -> DataFrame:
     """The feed from the table at `since` to the current one; changes that were undone cancel."""
-    then, now = (
-        current_rows(log, ["user_id"]).drop("seq", "committed_at")
-        for log in (changes.where(F.col("committed_at") <= instant(since)), changes)
+    values = changes.drop("user_id", "seq", "committed_at", "op").columns
+    image = F.when(F.col("op") != "delete", F.struct(*values))
+    early_seq = F.when(F.col("committed_at") <= instant(since), F.col("seq"))
+    images = changes.groupBy("user_id").agg(
+        F.max_by(image, early_seq).alias("old"), F.max_by(image, "seq").alias("new")
     )
-    return change_feed(then, now, ["user_id"])
+    old, new = F.col("old"), F.col("new")
+    feed = as_changes(images.where(~old.eqNullSafe(new)), ["user_id"], old, new)
+    return feed.select("op", "user_id", *values)
 
 
 def age_totals(users: DataFrame, weight: Column | None = None, *more_keys: str) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from freshet.functions.time import MINUTE
 from freshet.plans.visits import views
@@ -65,6 +67,7 @@ class VisitEnrichmentJob(Job):
     append_tables = ("visits",)
     mirrors = ("users",)
     keyed_tables = {"enriched_visits": ("user_id",)}
+    sorted_by = {"visits": ("user_id",)}
 
     def update(self, batch: Batch) -> None:
         batch.append("visits", batch["visits"])
@@ -72,6 +75,37 @@ class VisitEnrichmentJob(Job):
         batch.enrich("enriched_visits", views.visits_with_users, "visits", "users")
 
 
+@dataclass(kw_only=True)
+class TopPagesJob(Job):
+    """Keep the `pages` with the most distinct visitors younger than `below_age` current.
+
+    A user who reaches that age or is deleted leaves the count of every page that they visited, and
+    one who arrives after their visits brings them in.
+    """
+
+    below_age: int = views.YOUNG_BELOW
+    pages: int = views.TOP_PAGES
+
+    inputs = {"visits": table("site_visits", "page_id", "user_id"), "users": changes("users", "age")}
+    append_tables = ("visitors",)
+    mirrors = ("users",)
+    keyed_tables = {
+        "young_visitors": ("user_id",),
+        "audiences": ("page_id",),
+        "top_pages": ("page_rank",),
+    }
+    sorted_by = {"visitors": ("user_id", "page_id"), "young_visitors": ("user_id",)}
+
+    def update(self, batch: Batch) -> None:
+        batch.append_new("visitors", views.visitors(batch["visits"]))
+        batch.mirror("users")
+        young = partial(views.young_visitors, below_age=self.below_age)
+        batch.enrich("young_visitors", young, "visitors", "users")
+        moves = views.audiences(batch.delta("young_visitors"), F.col("weight"))
+        batch.accumulate("audiences", moves, finish=lambda pages: pages.where("total_visits > 0"))
+        batch.rank("top_pages", "audiences", views.largest_audience_first(), self.pages)
+
+
 @dataclass(kw_only=True)
 class VisitActionsJob(Job):
     """Count each user's actions per page and window, and deliver new and changed rows.
@@ -86,6 +120,7 @@ class VisitActionsJob(Job):
     append_tables = ("deliveries",)
     mirrors = ("users",)
     keyed_tables = {"action_counts": ACTION_KEY, "user_actions": ACTION_KEY}
+    sorted_by = {"user_actions": ACTION_KEY}
 
     def update(self, batch: Batch) -> None:
         batch.accumulate("action_counts", views.action_counts(batch["visits"]))

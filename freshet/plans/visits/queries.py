@@ -57,3 +57,8 @@ def most_visited_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The three pages with the most distinct visitors younger than 35."""
     source = Source(spark, folder)
     return views.most_visited_pages(source.table("site_visits"), source.current("users"))
+
+
+def current_top_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream visits and user changes into the three pages with the most young visitors."""
+    return jobs.TopPagesJob.backfill(spark, folder).read("top_pages")

@@ -46,3 +46,5 @@ FROM (
     SELECT page_id, count(DISTINCT user_id) AS total_visits
     FROM ({ENRICHED_VISITS}) WHERE user_age < 35 GROUP BY page_id)
 QUALIFY page_rank <= 3"""
+
+CURRENT_TOP_PAGES = MOST_VISITED_PAGES

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from freshet.functions.time import MINUTE, shifted
 from freshet.operators.joins import balanced_join, with_values
-from freshet.operators.ranking import top_k
+from freshet.operators.ranking import Order, top_k
 from freshet.operators.windows import group_by_window, tumble
 
 VISIT_WINDOW = 3 * MINUTE
 USER_DETAILS = ("first_name", "last_name", "age")
+YOUNG_BELOW, TOP_PAGES = 35, 3
 
 # 8,192 registers: at most 8 KB per page, for a standard error of about 1.2%.
 SKETCH_PRECISION = 13
@@ -78,18 +79,28 @@ def visits_with_users(visits: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
+def young_visitors(pairs: DataFrame, users: DataFrame, below_age: int = YOUNG_BELOW) -> DataFrame:
+    """The pairs of a page and a user whose user is younger than `below_age`."""
+    young = users.where(F.col("age") < below_age).select("user_id")
+    return balanced_join(pairs, young, ["user_id"], "left_semi")
+
+
+def audiences(pairs: DataFrame, weight: Column | None = None) -> DataFrame:
+    """Each page's number of distinct pairs; a `weight` of -1 takes a pair out again."""
+    weight = F.lit(1) if weight is None else weight
+    return pairs.groupBy("page_id").agg(F.sum(weight).alias("total_visits"))
+
+
+def largest_audience_first() -> Order:
+    return [F.desc("total_visits"), F.asc_nulls_last("page_id")]
+
+
 def most_visited_pages(
-    visits: DataFrame, users: DataFrame, below_age: int = 35, pages: int = 3
+    visits: DataFrame, users: DataFrame, below_age: int = YOUNG_BELOW, pages: int = TOP_PAGES
 ) -> DataFrame:
     """The pages with the most distinct visitors younger than `below_age`."""
-    young = users.where(F.col("age") < below_age).select("user_id")
-    audiences = (
-        balanced_join(visitors(visits).distinct(), young, ["user_id"], "left_semi")
-        .groupBy("page_id")
-        .agg(F.count("*").alias("total_visits"))
-    )
-    order = [F.desc("total_visits"), F.asc_nulls_last("page_id")]
-    return top_k(audiences, order, pages, "page_rank")
+    sizes = audiences(young_visitors(visitors(visits).distinct(), users, below_age))
+    return top_k(sizes, largest_audience_first(), pages, "page_rank")
 
 
 def action_counts(visits: DataFrame) -> DataFrame:

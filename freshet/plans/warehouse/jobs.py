@@ -13,6 +13,7 @@ class RecentSalesJob(ClockedJob):
     inputs = feeds("stock_feed", "sale")
     append_tables = ("sales",)
     keyed_tables = {"recent_sales": views.ITEM}
+    sorted_by = {"sales": (*views.ITEM, "event_time"), "inventory_status": views.ITEM}
 
     def update(self, batch: Batch) -> None:
         batch.append("sales", batch["sale"])
@@ -26,6 +27,7 @@ class RecentSalesJob(ClockedJob):
             upper=abs(now - then) - views.SALES_PERIOD,
             closed="right",
         )
+        crossing = crossing.limit(0) if now == then else crossing
         stale = batch.scope(views.ITEM, batch.written("sales"), crossing)
         batch.replace("recent_sales", stale, views.recent_sales(batch.read("sales", stale), now))
 

@@ -27,6 +27,10 @@ class WebLogMonitoringJob(Job):
         "security_totals": ("security_level", *WINDOW),
         "security_summary": WINDOW,
     }
+    sorted_by = {
+        **dict.fromkeys(append_tables, ("window_start", "username")),
+        **dict.fromkeys(("action_counts", "status_totals", "security_totals"), WINDOW),
+    }
 
     def update(self, batch: Batch) -> None:
         logs = batch["logs"]

@@ -47,7 +47,7 @@ def build_session(
     spark = builder.getOrCreate()
     if spark.conf.get(PARTITIONS_SETTING, None) is None:
         cores = spark.sparkContext.defaultParallelism
-        fitting = cores if _is_single_machine(spark) else max(4 * cores, CLUSTER_PARTITIONS)
+        fitting = cores if is_single_machine(spark) else max(4 * cores, CLUSTER_PARTITIONS)
         spark.conf.set(PARTITIONS_SETTING, fitting)
     return prepare_session(spark)
 
@@ -69,6 +69,11 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
         _apply(spark, before)
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all of the session's tasks run in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by `spark.checkpoint.dir`.
 
@@ -77,7 +82,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not _is_single_machine(spark):
+    if not is_single_machine(spark):
         raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="freshet-"))
     return spark.sparkContext.getCheckpointDir()
@@ -107,7 +112,3 @@ def _apply(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
-
-
-def _is_single_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from freshet.filesystem import literal_path
+from freshet.functions.json import quoted
 from freshet.operators.changes import upsert
 from freshet.operators.joins import without
 from freshet.operators.ranking import latest_per_key
 from freshet.session import checkpointed
-from freshet.sinks.folders import AppendTable
+from freshet.sinks.folders import AppendTable, KeyedTable
 from freshet.streaming.scope import Scope
 
 # Formats that commit a MERGE as one transaction. Their connectors must be on the class path.
@@ -47,15 +49,19 @@ class CatalogTable:
         self.spark.catalog.refreshTable(self.name)
 
     def upsert(self, batch: int, rows: DataFrame, keys: Sequence[str], version: str) -> None:
-        """Keep each key's row with the highest `version`; readers see all of a batch or none."""
-        if self._merges:
-            self._merge(latest_per_key(rows, keys, version), keys, version)
-        else:
-            self._swap_in(batch, rows, keys, version)
+        """Keep each key's row with the highest `version`; readers see all of a batch or none.
 
-    @property
-    def _merges(self) -> bool:
-        return self.table_format in MERGING_FORMATS
+        Plain files cannot be merged. A batch then stores only its changes, and the catalog holds
+        the table as a view of the last snapshot with the changes applied. Only a table of plain
+        files that was created elsewhere has to be rewritten. Keys must not be null.
+        """
+        rows, catalog = latest_per_key(rows, keys, version), self.spark.catalog
+        if self.table_format in MERGING_FORMATS:
+            self._merge(rows, keys, version)
+        elif catalog.tableExists(self.name) and catalog.getTable(self.name).tableType != "VIEW":
+            self._swap_in(batch, rows, keys, version)
+        else:
+            self._store_changes(batch, rows, keys, version)
 
     def _create(self, schema: T.StructType, location: str) -> None:
         self.spark.catalog.createTable(self.name, location, self.table_format, schema)
@@ -74,20 +80,39 @@ class CatalogTable:
             .merge()
         )
 
+    def _store_changes(self, batch: int, rows: DataFrame, keys: Sequence[str], version: str) -> None:
+        table = KeyedTable(self.spark, self.location, keys, self.table_format)
+        if table.snapshots.batches(batch - 1):
+            rows = checkpointed(rows)
+            stored = table.read(batch - 1, Scope(rows.select(*keys)))
+            table.replace(batch, rows, upsert(stored, rows, keys, version), keys)
+        else:
+            table.overwrite(batch, rows, keys)
+        self._define_view(table, batch, rows.columns)
+
+    def _define_view(self, table: KeyedTable, batch: int, columns: Sequence[str]) -> None:
+        def files(path: str) -> str:
+            return f"{self.table_format}.{quoted(literal_path(path))}"
+
+        base = table.snapshots.batches(batch)[-1]
+        values, keys = (", ".join(map(quoted, names)) for names in (columns, table.keys))
+        rows = f"SELECT {values} FROM {files(table.snapshots.location(base))}"
+        if batch > base:
+            rows = f"""
+                WITH changed AS (
+                    SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY batch DESC) AS _age
+                    FROM {files(table.changes.path)}
+                    WHERE batch > {base} AND batch <= {batch} AND NOT _removes)
+                {rows} ANTI JOIN changed USING ({keys})
+                UNION ALL SELECT {values} FROM changed WHERE _age = 1"""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {rows}")
+
     def _swap_in(self, batch: int, rows: DataFrame, keys: Sequence[str], version: str) -> None:
-        """Plain files cannot be merged, so write the next version and point the table at it."""
+        """Write the table's next version in full, and point the catalog at it."""
         versions = AppendTable(self.spark, self.location, self.table_format)
-        exists = self.spark.catalog.tableExists(self.name)
-        if versions.has_batch(batch - 1):
-            current = versions.written(batch - 1)
-        else:
-            current = self.read() if exists else rows.limit(0)
-        versions.append(batch, upsert(current, rows, keys, version))
-        if exists:
-            self.spark.sql(
-                "ALTER TABLE IDENTIFIER({name}) SET LOCATION {location}",
-                name=self.name,
-                location=versions.location(batch),
-            )
-        else:
-            self._create(rows.schema, versions.location(batch))
+        versions.append(batch, upsert(self.read(), rows, keys, version))
+        self.spark.sql(
+            "ALTER TABLE IDENTIFIER({name}) SET LOCATION {location}",
+            name=self.name,
+            location=versions.location(batch),
+        )

@@ -5,18 +5,23 @@ Readers therefore see whole batches only, and nothing is ever overwritten or del
 Structured Streaming's own checkpoints, this needs a file system that renames atomically.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from freshet.filesystem import Folder, draft_name, literal_path
+from freshet.functions.json import quoted
 from freshet.operators.changes import live_rows
+from freshet.streaming.scope import EVERYTHING, Scope
 
-Restriction = Callable[[DataFrame], DataFrame]
-
+# Looking a key up in a sorted table reads one Parquet page of so many rows from each batch.
+PAGE_ROWS = 1024
+# A snapshot is considered every so many batches. It is written once reading the changes costs as
+# much as reading the last one, where each batch's folder counts for some bytes however small it is.
 CHANGES_PER_SNAPSHOT = 16
+FOLDER_BYTES = 2**20
 
 
 def visible(rows: DataFrame) -> DataFrame:
@@ -47,18 +52,26 @@ class AppendTable:
     def location(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"
 
-    def append(self, batch: int, rows: DataFrame) -> None:
-        """Add `rows` as batch number `batch`, unless the table has that batch already."""
+    def size(self, batch: int) -> int:
+        return self._folder.size(f"batch={batch}")
+
+    def append(self, batch: int, rows: DataFrame, order: Sequence[str] = ()) -> None:
+        """Add `rows` as batch number `batch`, unless the table has that batch already.
+
+        With an `order` they are stored in sorted ranges, in which Parquet's own page statistics
+        lead a filter on those columns straight to its rows. A hot key spans several ranges.
+        """
         self._schema = rows.schema
         if not self.has_batch(batch):
-            draft = draft_name()
-            rows.write.format(self._format).save(f"{self.path}/{draft}")
+            draft, writer = draft_name(), rows.write
+            if order:
+                writer = _in_ranges(rows, order).write.option("parquet.page.row.count.limit", PAGE_ROWS)
+            writer.format(self._format).save(f"{self.path}/{draft}")
             self._folder.rename(draft, f"batch={batch}")
 
-    def read(self, through: int | None = None, restrict: Restriction | None = None) -> DataFrame:
-        """The rows of all batches up to and including `through`."""
-        rows = self.read_batches(self.batches(through))
-        return restrict(rows) if restrict else rows
+    def read(self, through: int | None = None, scope: Scope = EVERYTHING) -> DataFrame:
+        """The rows in `scope` of all batches up to and including `through`."""
+        return scope.restrict(self.read_batches(self.batches(through)))
 
     def written(self, batch: int) -> DataFrame:
         """The rows that a batch added."""
@@ -84,55 +97,60 @@ class KeyedTable:
 
     A batch stores only its new rows and the keys whose older rows they supersede, so writing
     costs as much as the change. Readers apply the changes since the last full snapshot with one
-    anti-join, and a new snapshot is written every `CHANGES_PER_SNAPSHOT` batches.
+    anti-join. Snapshots get rarer as the table grows, so they add a constant share to each write.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], file_format: str = "parquet"
+    ):
         self.keys = tuple(keys)
-        self._snapshots = AppendTable(spark, f"{path}/snapshots")
-        self._changes = AppendTable(spark, f"{path}/changes")
+        self.snapshots = AppendTable(spark, f"{path}/snapshots", file_format)
+        self.changes = AppendTable(spark, f"{path}/changes", file_format)
 
     def next_batch(self) -> int:
-        return max(self._snapshots.next_batch(), self._changes.next_batch())
+        return max(self.snapshots.next_batch(), self.changes.next_batch())
 
-    def overwrite(self, batch: int, rows: DataFrame) -> None:
+    def overwrite(self, batch: int, rows: DataFrame, order: Sequence[str] = ()) -> None:
         """Make `rows` the whole table from this batch on."""
-        self._snapshots.append(batch, rows)
+        self.snapshots.append(batch, rows, order)
 
-    def replace(self, batch: int, stale_keys: DataFrame, rows: DataFrame) -> None:
+    def replace(
+        self, batch: int, stale_keys: DataFrame, rows: DataFrame, order: Sequence[str] = ()
+    ) -> None:
         """Remove the stored rows of `stale_keys`, then add `rows`."""
-        snapshots = self._snapshots.batches(batch - 1)
+        snapshots = self.snapshots.batches(batch - 1)
         if not snapshots:
-            self.overwrite(batch, rows)
+            self.overwrite(batch, rows, order)
             return
         removals = stale_keys.select(*self.keys, F.lit(True).alias("_removes"))
         additions = rows.withColumn("_removes", F.lit(False))
-        self._changes.append(batch, additions.unionByName(removals, allowMissingColumns=True))
-        if batch - snapshots[-1] >= CHANGES_PER_SNAPSHOT:
-            # In key order, with times first, a later batch's range filters skip most pages.
-            kinds = dict(rows.dtypes)
-            order = sorted(self.keys, key=lambda key: not kinds[key].startswith("timestamp"))
-            self.overwrite(batch, self.stored(batch).sortWithinPartitions(*order))
+        self.changes.append(batch, additions.unionByName(removals, allowMissingColumns=True), order)
+        if (batch - snapshots[-1]) % CHANGES_PER_SNAPSHOT == 0:
+            since = [number for number in self.changes.batches(batch) if number > snapshots[-1]]
+            cost = sum(map(self.changes.size, since)) + FOLDER_BYTES * len(since)
+            if cost >= self.snapshots.size(snapshots[-1]):
+                self.overwrite(batch, self.stored(batch), order)
 
-    def upsert(self, batch: int, rows: DataFrame) -> None:
-        self.replace(batch, rows, rows)
+    def upsert(self, batch: int, rows: DataFrame, order: Sequence[str] = ()) -> None:
+        self.replace(batch, rows, rows, order)
 
-    def read(self, through: int | None = None, restrict: Restriction | None = None) -> DataFrame:
-        """The table as it was after batch `through`; `restrict` filters it ahead of the join."""
-        return self.stored(through, restrict)
+    def read(self, through: int | None = None, scope: Scope = EVERYTHING) -> DataFrame:
+        """The table's rows in `scope` as they were after batch `through`."""
+        return self.stored(through, scope)
 
-    def stored(self, through: int | None = None, restrict: Restriction | None = None) -> DataFrame:
+    def stored(self, through: int | None = None, scope: Scope = EVERYTHING) -> DataFrame:
         """Like `read`, with any rows that are kept only for the sake of later batches."""
-        snapshot = self._snapshots.batches(through)[-1:]
-        rows = self._snapshots.read_batches(snapshot, numbered=True)
-        later = [batch for batch in self._changes.batches(through) if batch > snapshot[0]]
+        snapshot = self.snapshots.batches(through)[-1:]
+        rows = self.snapshots.read_batches(snapshot, numbered=True)
+        later = [batch for batch in self.changes.batches(through) if batch > snapshot[0]]
         if not later:
-            return (restrict(rows) if restrict else rows).drop("batch")
+            return scope.restrict(rows).drop("batch")
 
-        changes = self._changes.read_batches(later, numbered=True)
+        changes = self.changes.read_batches(later, numbered=True)
         rows = rows.unionByName(changes.where("NOT _removes").drop("_removes"))
+        relevant = scope if scope.depends_only_on(self.keys) else EVERYTHING
         removals = (
-            changes.where("_removes")
+            relevant.restrict(changes.where("_removes"))
             .groupBy(*(F.col(key).alias(f"_stale_{key}") for key in self.keys))
             .agg(F.max("batch").alias("_removed_in"))
         )
@@ -140,35 +158,34 @@ class KeyedTable:
             *(F.col(key).eqNullSafe(F.col(f"_stale_{key}")) for key in self.keys),
             F.col("batch") < F.col("_removed_in"),
         ]
-        rows = restrict(rows) if restrict else rows
-        return rows.join(removals, superseded, "left_anti").drop("batch")
+        return scope.restrict(rows).join(removals, superseded, "left_anti").drop("batch")
 
     def written(self, batch: int) -> DataFrame:
         """The rows that a batch added."""
-        if not self._changes.has_batch(batch):
-            return self._snapshots.written(batch)
-        return self._changes.written(batch).where("NOT _removes").drop("_removes")
+        if not self.changes.has_batch(batch):
+            return self.snapshots.written(batch)
+        return self.changes.written(batch).where("NOT _removes").drop("_removes")
 
     def all_written(self, through: int) -> DataFrame:
         """The rows that each `batch` through the given one added, replaced since or not."""
-        rows = self._snapshots.all_written(through)
-        changed = self._changes.batches(through)
+        rows = self.snapshots.all_written(through)
+        changed = self.changes.batches(through)
         if not changed:
             return rows
-        additions = self._changes.all_written(through).where("NOT _removes").drop("_removes")
+        additions = self.changes.all_written(through).where("NOT _removes").drop("_removes")
         return rows.where(~F.col("batch").isin(changed)).unionByName(additions)
 
     def keys_written(self, after: int, through: int) -> DataFrame | None:
         """The keys that a range of batches wrote; None if one may have rewritten the table."""
-        batches = [batch for batch in self._changes.batches(through) if batch > after]
+        batches = [batch for batch in self.changes.batches(through) if batch > after]
         if not batches or len(batches) < through - after:
             return None
-        return self._changes.read_batches(batches).select(*self.keys).distinct()
+        return self.changes.read_batches(batches).select(*self.keys).distinct()
 
     def superseded_folders(self, oldest_needed: int) -> list[str]:
         """What a retention policy may remove once nobody reads batches before `oldest_needed`."""
-        base = max(self._snapshots.batches(oldest_needed), default=0)
-        parts = (self._snapshots, self._changes)
+        base = max(self.snapshots.batches(oldest_needed), default=0)
+        parts = (self.snapshots, self.changes)
         return [part.location(batch) for part in parts for batch in part.batches(base - 1)]
 
 
@@ -178,8 +195,8 @@ class MirrorTable(KeyedTable):
     Deletes stay stored, unseen by readers, so that no stale change can revive their rows.
     """
 
-    def read(self, through: int | None = None, restrict: Restriction | None = None) -> DataFrame:
-        return live_rows(self.stored(through, restrict))
+    def read(self, through: int | None = None, scope: Scope = EVERYTHING) -> DataFrame:
+        return live_rows(self.stored(through, scope))
 
     def written(self, batch: int) -> DataFrame:
         return live_rows(super().written(batch))
@@ -199,8 +216,14 @@ class VersionedTable:
 
     def write_clustered(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Like `write`, in sorted ranges of `columns`, so that filters on them skip most files."""
-        return self.write(rows.repartitionByRange(*columns).sortWithinPartitions(*columns))
+        return self.write(_in_ranges(rows, columns))
 
     def read(self) -> DataFrame:
         """The newest complete version."""
         return self._versions.read_batches(self._versions.batches()[-1:])
+
+
+def _in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    # A sum of doubles may differ in its last digit when a task is repeated, and must not move a row.
+    stable = [quoted(name) for name, kind in rows.dtypes if kind != "double"]
+    return rows.repartitionByRange(*order, F.hash(F.lit(0), *stable)).sortWithinPartitions(*order)

@@ -4,7 +4,7 @@ Jobs write their messages to an outbox folder, exactly once. `relay` forwards an
 or any other streaming sink, so a slow or absent consumer never holds up a job.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +21,8 @@ class Outbox(AppendTable):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, "text")
 
-    def append(self, batch: int, rows: DataFrame) -> None:
-        super().append(batch, rows.select(to_message(F.struct("*")).alias("value")))
+    def append(self, batch: int, rows: DataFrame, order: Sequence[str] = ()) -> None:
+        super().append(batch, rows.select(to_message(F.struct("*")).alias("value")), order)
 
 
 def from_messages(messages: DataFrame, schema: T.StructType | str) -> DataFrame:

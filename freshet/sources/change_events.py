@@ -4,6 +4,8 @@ The connector must run with `decimal.handling.mode=string`, and its JSON convert
 `schemas.enable=false`. Timestamp columns must have PostgreSQL's default precision of microseconds.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,25 +19,31 @@ OPERATIONS = {"r": "insert", "c": "insert", "u": "update", "d": "delete"}
 
 _EVENT = """struct<op string, before map<string,string>, after map<string,string>,
     source struct<`table` string, lsn bigint, ts_ms bigint>>"""
+_ROW_IDS = {name: key for name, (key, _) in DATABASE_TABLES.items()}
 
 
-def change_log(messages: DataFrame) -> DataFrame:
-    """The events of the declared database tables as rows of `db_changes`.
+def change_log(
+    messages: DataFrame,
+    tables: Mapping[str, str | None] = _ROW_IDS,
+    columns: str = TABLES["db_changes"],
+) -> DataFrame:
+    """The events of `tables` as a change log with the declared `columns`.
 
-    A table's key is the column of its declared name, or else `id`. Messages without a payload only
-    serve the broker's compaction and are skipped. An unreadable event or value raises an error,
-    since going on without it would leave a mirror wrong for good.
+    If the tables come with the name of a key, that column, or else `id`, is their `row_id`. Messages
+    without a payload only serve the broker's compaction and are skipped. An unreadable event or
+    value raises an error, since going on without it would leave a mirror wrong for good.
     """
     event = F.col("event")
     table, image = event["source"]["table"], F.coalesce(event["after"], event["before"])
-    key_name = _looked_up({name: key for name, (key, _) in DATABASE_TABLES.items()}, table)
     header = {
         "seq": event["source"]["lsn"],
         "table_name": table,
         "op": _looked_up(OPERATIONS, event["op"]),
-        "row_id": F.coalesce(image[key_name], image["id"]).try_cast("bigint"),
         "committed_at": F.timestamp_millis(event["source"]["ts_ms"]),
     }
+    if all(tables.values()):
+        key = F.coalesce(image[_looked_up(tables, table)], image["id"])
+        header["row_id"] = key.try_cast("bigint")
 
     def column(field: T.StructField) -> Column:
         if field.name in header:
@@ -43,16 +51,16 @@ def change_log(messages: DataFrame) -> DataFrame:
         text = image[field.name]
         return F.when(text.isNotNull(), _required(_typed(text, field.dataType), field.name))
 
-    schema = T.StructType.fromDDL(TABLES["db_changes"])
+    schema = T.StructType.fromDDL(columns)
     sent = messages.where(F.col("payload").isNotNull())
     return (
         with_parsed(sent, "event", parse_value(F.col("payload"), _EVENT))
-        .where(_required(table, "table_name").isin(*DATABASE_TABLES))
+        .where(_required(table, "table_name").isin(*tables))
         .select(*(column(field).alias(field.name) for field in schema))
     )
 
 
-def _looked_up(values: dict[str, str], code: Column) -> Column:
+def _looked_up(values: Mapping[str, str], code: Column) -> Column:
     return F.coalesce(*(F.when(code == known, value) for known, value in values.items()))
 
 

@@ -1,24 +1,72 @@
 """Folder trees of text files as tables."""
 
+import sys
+from collections.abc import Iterator
+from fnmatch import fnmatchcase
+from functools import partial, reduce
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileType
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshet.filesystem import Folder, literal_path
+from freshet.filesystem import Folder, task_file_system
+from freshet.session import PARTITIONS_SETTING, checkpointed
+
+# Tasks receive this module's code with them, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_BYTES_AT_ONCE = 8 * 2**20
 
 
 def load_documents(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """One row per UTF-8 file at any depth whose name matches `pattern`.
+    """One row per UTF-8 file at any depth whose name matches the shell `pattern`.
 
-    `file_name` is the path below `folder` and `content` the whole, unchanged text. Like every
-    Spark file source, this skips empty files and names that start with `_` or `.`.
+    `file_name` is the path below `folder` and `content` the whole, unchanged text. Empty files and
+    names that start with `_` or `.` count like any others. Spark's file sources would skip those,
+    so executors list the tree themselves, one level of folders per pass.
     """
-    files = (
-        spark.read.format("binaryFile")
-        .options(recursiveFileLookup="true", pathGlobFilter=pattern)
-        .load(literal_path(folder))
-    )
-    prefix = Folder(spark, folder).uri() + "/"
-    return files.select(
-        F.substr("path", F.lit(len(prefix) + 1)).alias("file_name"),
-        F.col("content").cast("string"),
-    )
+    uri, tasks = Folder(spark, folder).uri(), int(spark.conf.get(PARTITIONS_SETTING))
+    list_entries = partial(_list_entries, uri=uri, pattern=pattern)
+    folders, levels = spark.sql("SELECT '' AS name"), []
+    while not folders.isEmpty():
+        levels.append(checkpointed(folders.mapInArrow(list_entries, "name string, is_folder boolean")))
+        folders = levels[-1].where("is_folder").repartition(tasks, "name")
+    files = reduce(DataFrame.union, levels).where("NOT is_folder").repartition(tasks, "name")
+    loaded = files.mapInArrow(partial(_read_files, uri=uri), "file_name string, content binary")
+    return loaded.withColumn("content", F.col("content").cast("string"))
+
+
+def _names(batches: Iterator[pa.RecordBatch]) -> Iterator[str]:
+    """Paths below the root, each with a leading slash."""
+    return (name for batch in batches for name in batch["name"].to_pylist())
+
+
+def _list_entries(
+    batches: Iterator[pa.RecordBatch], uri: str, pattern: str
+) -> Iterator[pa.RecordBatch]:
+    files, root = task_file_system(uri)
+    for folder in _names(batches):
+        entries = [
+            {"name": f"{folder}/{entry.base_name}", "is_folder": not entry.is_file}
+            for entry in files.get_file_info(FileSelector(root + folder))
+            if entry.type == FileType.Directory
+            or (entry.is_file and fnmatchcase(entry.base_name, pattern))
+        ]
+        if entries:
+            yield pa.RecordBatch.from_pylist(entries)
+
+
+def _read_files(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+    files, root = task_file_system(uri)
+    rows, size = [], 0
+    for name in _names(batches):
+        with files.open_input_file(root + name) as file:
+            rows.append({"file_name": name[1:], "content": file.read()})
+        size += len(name) + len(rows[-1]["content"])
+        if size >= _BYTES_AT_ONCE:
+            yield pa.RecordBatch.from_pylist(rows)
+            rows, size = [], 0
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows)

@@ -3,12 +3,15 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from freshet.functions.json import parse_value
+from freshet.functions.json import parse_value, with_strings_marked
 from freshet.functions.time import parse_time
 from freshet.operators.joins import balanced_join
 from freshet.session import checkpointed
 from freshet.sources.messages import with_parsed
 
+# The shortest and the longest time, with the space that marks a string.
+_TIME_LENGTHS = (20, 33)
+
 
 def infer_fields(messages: DataFrame) -> DataFrame:
     """The top-level fields of each topic and their types, judged from all of its JSON objects.
@@ -23,12 +26,8 @@ def infer_fields(messages: DataFrame) -> DataFrame:
 
 
 def _shapes(messages: DataFrame) -> DataFrame:
-    """The number of `objects` per topic, list of field `names` and list of their `kinds`.
-
-    Values are parsed as text, in which `12` and `"12"` would look alike. A space after every
-    quotation mark leaves JSON as valid as it was, and makes strings alone start with a space.
-    """
-    spaced = F.replace("payload", F.lit('"'), F.lit('" '))
+    """The number of `objects` per topic, list of field `names` and list of their `kinds`."""
+    spaced = with_strings_marked(F.col("payload"))
     return (
         with_parsed(messages, "entries", parse_value(spaced, "map<string,string>"))
         .where(F.col("entries").isNotNull())
@@ -42,24 +41,29 @@ def _shapes(messages: DataFrame) -> DataFrame:
 
 
 def _kind(text: Column) -> Column:
-    is_time = parse_time(F.substr(text, F.lit(2))).isNotNull()
+    """The parser has checked the text, so its first character tells nearly all."""
+    could_be_time = F.octet_length(text).between(*_TIME_LENGTHS) & (F.substring(text, 6, 1) == "-")
+    is_time = could_be_time & parse_time(F.substr(text, F.lit(2))).isNotNull()
     return (
         F.when(text.startswith(" "), F.when(is_time, "timestamp").otherwise("string"))
-        .when(text.rlike(r"^-?\d+$"), "bigint")
         .when(text.startswith("["), "array")
         .when(text.startswith("{"), "object")
         .when(text.isin("true", "false"), "boolean")
-        .when(text.isNotNull(), "decimal")
+        .when(text.contains(".") | ~text.rlike(r"^-?\d+$"), "decimal")
+        .when(text.isNotNull(), "bigint")
     )
 
 
 def _fields(shapes: DataFrame) -> DataFrame:
     """Each shape's fields under their real names; of a repeated name, the last counts."""
-    entries = shapes.select("*", F.posexplode("names").alias("at", "name"))
-    return entries.where("array_position(reverse(names), name) = size(names) - at").select(
+    entries = F.transform("names", lambda name, at: F.struct(name.alias("key"), at.alias("at")))
+    by_name = shapes.withColumn("entries", F.sort_array(entries))
+    last = F.filter("entries", lambda entry, n: ~entry.key.eqNullSafe(F.get("entries", n + 1).key))
+    typed = F.transform(last, lambda e: F.struct(e.key, F.get("kinds", e.at).alias("kind")))
+    return by_name.select("topic", "objects", F.inline(typed)).select(
         "topic",
-        F.replace(F.substr("name", F.lit(2)), F.lit('" '), F.lit('"')).alias("field_name"),
-        F.get("kinds", "at").alias("kind"),
+        F.replace(F.substr("key", F.lit(2)), F.lit('" '), F.lit('"')).alias("field_name"),
+        "kind",
         "objects",
     )
 

@@ -2,6 +2,9 @@
 
 from pyspark.sql import types as T
 
+# What every row of a change log has, besides the columns of the table that it changes.
+CHANGE_HEADER = "seq bigint, table_name string, op string, committed_at timestamp"
+
 TABLES = {
     "web_logs": """
         request_timestamp timestamp, ip_address string, user_agent string, url string,

@@ -17,7 +17,7 @@ from freshet.sources import inputs
 from freshet.sources.change_events import change_log
 from freshet.sources.kafka import Broker, as_messages
 from freshet.sources.messages import accepted, screen
-from freshet.sources.schemas import DATABASE_TABLES, TABLES, TOPICS, topic_schemas
+from freshet.sources.schemas import CHANGE_HEADER, DATABASE_TABLES, TABLES, TOPICS, topic_schemas
 
 # A backlog is worked off in batches that grow with the cluster, which holds each while it runs.
 BATCH_BYTES_PER_CORE = 512 * 2**20
@@ -58,18 +58,14 @@ class Source:
         """A raw table with its declared schema."""
         if name == "db_changes" and self.change_topics:
             return change_log(self.messages(*self.change_topics))
-        if name in self.from_topics:
-            schema = T.StructType.fromDDL(TABLES[name])
-            screened = screen(self.messages(name), {name: schema})
-            return accepted(screened, name, schema).select(*schema.names)
-        folder = literal_path(str(self.folder).rstrip("/"))
-        if not self.is_streaming:
-            return self.spark.read.schema(TABLES[name]).parquet(f"{folder}/{name}.parquet")
-        batch_bytes = BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        options = self.stream_options or {"maxBytesPerTrigger": batch_bytes}
-        reader = self.spark.readStream.schema(TABLES[name]).options(**options)
-        # A file stream refuses the path of a single file, but takes a pattern that matches it.
-        return reader.parquet(f"{folder}/{{{name}.parquet}}")
+        return self._raw(name, TABLES[name])
+
+    def change_log(self, tables: Sequence[str], columns: str) -> DataFrame:
+        """The changes of any database `tables`, with the `columns` that the caller declares."""
+        schema = f"{CHANGE_HEADER}, {columns}"
+        if self.change_topics:
+            return change_log(self.messages(*self.change_topics), dict.fromkeys(tables), schema)
+        return self._raw("db_changes", schema).where(F.col("table_name").isin(*tables))
 
     def feed(self, table: str, *names: str) -> DataFrame:
         """A feed out of a table that carries several, or some feeds together with their `feed`."""
@@ -105,10 +101,14 @@ class Source:
         return spread(messages, replace(self, is_streaming=False).table("topic_messages"))
 
     def topic(
-        self, name: str, since: datetime | None = None, until: datetime | None = None
+        self,
+        name: str,
+        since: datetime | None = None,
+        until: datetime | None = None,
+        fields: str | None = None,
     ) -> DataFrame:
-        """The JSON objects of a declared topic as typed rows."""
-        schemas = topic_schemas(name)
+        """A topic's JSON objects as typed rows; `fields` declares any topic, as in `"id int"`."""
+        schemas = {name: T.StructType.fromDDL(fields)} if fields else topic_schemas(name)
         screened = screen(self.messages(name, since=since, until=until), schemas)
         return accepted(screened, name, schemas[name])
 
@@ -140,3 +140,17 @@ class Source:
             names += TOPICS
         for name in names:
             self.view(name).createOrReplaceTempView(name)
+
+    def _raw(self, name: str, columns: str) -> DataFrame:
+        if name in self.from_topics:
+            schema = T.StructType.fromDDL(columns)
+            screened = screen(self.messages(name), {name: schema})
+            return accepted(screened, name, schema).select(*schema.names)
+        folder = literal_path(str(self.folder).rstrip("/"))
+        if not self.is_streaming:
+            return self.spark.read.schema(columns).parquet(f"{folder}/{name}.parquet")
+        batch_bytes = BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        options = self.stream_options or {"maxBytesPerTrigger": batch_bytes}
+        reader = self.spark.readStream.schema(columns).options(**options)
+        # A file stream refuses the path of a single file, but takes a pattern that matches it.
+        return reader.parquet(f"{folder}/{{{name}.parquet}}")

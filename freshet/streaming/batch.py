@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshet.operators.joins import without
-from freshet.operators.ranking import latest_per_key
+from freshet.operators.ranking import Order, latest_per_key, top_k
 from freshet.operators.windows import periods_near
 from freshet.session import checkpointed
 from freshet.sinks.folders import AppendTable, KeyedTable
@@ -25,6 +25,9 @@ class Batch:
     Each table is written once per batch. Writes run in the background, so independent ones share
     the cluster; reading a table waits for its write. Every step starts from the state after the
     previous batch, which makes a replay after a failure give the same tables.
+
+    A table in which later batches look rows up is stored in the order that `sorted_by` gives it.
+    Tables that are merged with their own earlier rows are sorted by their keys unless it names them.
     """
 
     def __init__(
@@ -33,11 +36,13 @@ class Batch:
         number: int,
         inputs: Mapping[str, DataFrame],
         tables: Mapping[str, AppendTable | KeyedTable],
+        sorted_by: Mapping[str, Sequence[str]],
     ):
         self.number = number
         self._spark = spark
         self._inputs = inputs
         self._tables = tables
+        self._sorted_by = sorted_by
         self._threads = ThreadPoolExecutor(max(len(tables), 1))
         self._writes: dict[str, Future] = {}
         self._stale: dict[str, Scope] = {}
@@ -65,13 +70,13 @@ class Batch:
 
     def read(self, name: str, scope: Scope = EVERYTHING) -> DataFrame:
         """A table's rows in `scope`, with this batch's write applied."""
-        return self._settled(name).read(self.number, scope.restrict)
+        return self._settled(name).read(self.number, scope)
 
     def previous(self, name: str, scope: Scope = EVERYTHING) -> DataFrame:
         """A table's rows in `scope` as they were before this batch."""
         if self.is_first:
             return self.written(name).limit(0)
-        return self._tables[name].read(self.number - 1, scope.restrict)
+        return self._tables[name].read(self.number - 1, scope)
 
     def written(self, name: str) -> DataFrame:
         """The rows that this batch added to a table."""
@@ -131,7 +136,8 @@ class Batch:
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add `rows` to an append-only table or an outbox."""
-        self._start(name, lambda: self._tables[name].append(self.number, rows))
+        order = self._sorted_by.get(name, ())
+        self._start(name, lambda: self._tables[name].append(self.number, rows, order))
 
     def append_new(self, name: str, rows: DataFrame) -> None:
         """Append the distinct rows that the table does not hold yet."""
@@ -141,7 +147,7 @@ class Batch:
             if not self.is_first:
                 offered = self.scope(rows.columns, rows)
                 unseen = without(offered.keys, self.previous(name, offered))
-            self._tables[name].append(self.number, unseen)
+            self._tables[name].append(self.number, unseen, self._sorted_by.get(name, rows.columns))
 
         self._start(name, write)
 
@@ -216,22 +222,44 @@ class Batch:
 
         self._start(name, write)
 
+    def rank(self, name: str, source: str, order: Order, k: int) -> None:
+        """Keep the first `k` rows of the table `source`, numbered in the key column of `name`.
+
+        The new leaders are sought among the former ones and the rows that this batch wrote. All of
+        `source` is ranked only if fewer than `k` of those are as good as the last leader was.
+        """
+        (rank,) = self._tables[name].keys
+
+        def write() -> None:
+            rows = self.read(source)
+            if not self.is_first:
+                leaders = self.previous(name)
+                standing = without(leaders.drop(rank), self.replaced(source))
+                contenders = standing.unionByName(self.written(source))
+                last = leaders.where(F.col(rank) == k)
+                both = contenders.unionByName(last, allowMissingColumns=True)
+                if not any(row[rank] for row in both.orderBy(*order, rank).take(k)):
+                    rows = contenders
+            self._replace(name, EVERYTHING, top_k(rows, order, k, rank))
+
+        self._start(name, write)
+
     def _merge(self, name: str, rows: DataFrame, combine: View, finish: View | None = None) -> None:
         """Store what `combine` makes of `rows`, one per key, and the stored rows of those keys."""
         table, scope = self._tables[name], EVERYTHING
         if not self.is_first:
             rows = checkpointed(rows)
             scope = Scope(rows.select(*table.keys))
-            stored = table.stored(self.number - 1, scope.restrict).select(*rows.columns)
+            stored = table.stored(self.number - 1, scope).select(*rows.columns)
             rows = combine(stored.unionByName(rows))
-        self._replace(name, scope, finish(rows) if finish else rows)
+        self._replace(name, scope, finish(rows) if finish else rows, table.keys)
 
-    def _replace(self, name: str, stale: Scope, rows: DataFrame) -> None:
-        self._stale[name] = stale
+    def _replace(self, name: str, stale: Scope, rows: DataFrame, order: Sequence[str] = ()) -> None:
+        self._stale[name], order = stale, self._sorted_by.get(name, order)
         if stale.keys is None:
-            self._tables[name].overwrite(self.number, rows)
+            self._tables[name].overwrite(self.number, rows, order)
         else:
-            self._tables[name].replace(self.number, stale.keys, rows)
+            self._tables[name].replace(self.number, stale.keys, rows, order)
 
     def _start(self, name: str, write: Callable[[], None]) -> None:
         if name in self._writes:

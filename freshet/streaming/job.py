@@ -16,12 +16,13 @@ from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from freshet.filesystem import Folder
 from freshet.functions.time import in_utc
 from freshet.operators.changes import change_feed
-from freshet.session import scratch_folder, temporary_settings
+from freshet.session import is_single_machine, scratch_folder, temporary_settings
 from freshet.sinks.folders import AppendTable, KeyedTable, MirrorTable, visible
 from freshet.sinks.outbox import Outbox
 from freshet.sources.inputs import Input, narrowed
@@ -69,6 +70,8 @@ class Job(ABC):
     keyed_tables: ClassVar[Mapping[str, Sequence[str]]] = {}
     mirrors: ClassVar[Sequence[str]] = ()
     outboxes: ClassVar[Sequence[str]] = ()
+    # The columns by which later batches look rows up in a table; see `Batch`.
+    sorted_by: ClassVar[Mapping[str, Sequence[str]]] = {}
     output_mode: ClassVar[str] = "update"
     # Scanning a batch's files a few times costs less than holding it. Decoding it twice does not.
     caches_input: ClassVar[bool] = False
@@ -112,7 +115,8 @@ class Job(ABC):
         streams = self._streams(self.source.streaming())
         layout = {name: stream.columns for name, stream in streams.items()}
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        is_local = Folder(self.spark, self.checkpoint).uri().startswith("file:")
+        on_disk = Folder(self.spark, self.checkpoint).uri().startswith("file:")
+        is_local = on_disk and is_single_machine(self.spark)
         state = {name: self.spark.conf.get(name, value) for name, value in STATE_DEFAULTS.items()}
         settings = STREAM_SETTINGS | state | (LOCAL_DISK_SETTINGS if is_local else {})
         with temporary_settings(self.spark, settings):
@@ -140,8 +144,8 @@ class Job(ABC):
         """
         table = self.tables[name]
         scope = Scope(table.keys_written(after, through) if isinstance(table, KeyedTable) else None)
-        new = visible(table.read(through, scope.restrict))
-        old = visible(table.read(after, scope.restrict)) if after >= 0 else new.limit(0)
+        new = visible(table.read(through, scope))
+        old = visible(table.read(after, scope)) if after >= 0 else new.limit(0)
         return change_feed(old, new, keys)
 
     def activity(self) -> DataFrame:
@@ -190,7 +194,7 @@ class Job(ABC):
                 # Counting also runs every partition, which stateful streams need on a replay too.
                 rows.persist().count()
             inputs = self._inputs(_separate(rows, layout))
-            with Batch(self.spark, number, inputs, self.tables) as batch:
+            with Batch(self.spark, number, inputs, self.tables, self.sorted_by) as batch:
                 self.update(batch)
         finally:
             rows.unpersist()
@@ -217,20 +221,31 @@ class TopicJob(Job):
     required_fields: ClassVar[Sequence[str]] = ()
     caches_input = True
 
+    @property
+    def schemas(self) -> dict[str, T.StructType]:
+        """The fields of each topic."""
+        return topic_schemas(*self.topics)
+
     def _streams(self, source: Source) -> Frames:
         if not self.topics:
             return super()._streams(source)
         messages = source.messages(*self.topics, since=self.since)
-        screened = screen(messages, topic_schemas(*self.topics), self.required_fields)
+        screened = screen(messages, self.schemas, self.required_fields)
         return super()._streams(source) | {"messages": screened}
 
     def _inputs(self, arrived: Frames) -> Frames:
         if not self.topics:
             return super()._inputs(arrived)
-        screened, schemas = arrived["messages"], topic_schemas(*self.topics)
-        typed = {topic: accepted(screened, topic, schema) for topic, schema in schemas.items()}
+        screened = arrived["messages"]
+        typed = {
+            self._input_name(topic): accepted(screened, topic, schema)
+            for topic, schema in self.schemas.items()
+        }
         return super()._inputs(arrived) | typed | {"rejected": rejected(screened)}
 
+    def _input_name(self, topic: str) -> str:
+        return topic
+
 
 @dataclass(kw_only=True)
 class ClockedJob(Job):

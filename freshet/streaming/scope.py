@@ -1,19 +1,26 @@
 """The keys that a batch of input affects, used to read no more history than they need."""
 
 from functools import cached_property, reduce
-from operator import add, and_, or_
+from itertools import batched
+from operator import add
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from freshet.functions.json import quoted
 from freshet.operators.joins import matching
 
-# Keys on up to this many days get a range for each day; beyond that, one range covers them all.
+# Up to this many values are named one by one, so that a scan reads only the pages that hold them.
+LISTED_VALUES = 600
+# More keys are described by ranges: one for each of up to this many days, or else one for all.
 SEPARATE_DAYS = 32
 # Keys of at most this many bytes are broadcast, so that stored rows are sifted where they lie.
 BROADCAST_BYTES = 32 * 2**20
 
+# Parquet would treat a longer list of values as the range from its least to its greatest.
+_VALUES_PER_LIST = 10
 _TIMES = ("timestamp", "timestamp_ntz")
+_ORDERED = (*_TIMES, "date", "bigint", "int", "string")
 
 
 class Scope:
@@ -26,52 +33,70 @@ class Scope:
         """The rows whose key columns are in the scope; null is a key like any other."""
         if self.keys is None:
             return rows
-        is_small = sum(box["_bytes"] or 0 for box in self._boxes) <= BROADCAST_BYTES
-        return matching(rows.where(self._bounds), F.broadcast(self.keys) if is_small else self.keys)
+        condition, size = self._outline
+        keys = F.broadcast(self.keys) if size <= BROADCAST_BYTES else self.keys
+        return matching(rows.where(condition), keys)
+
+    def depends_only_on(self, columns: tuple[str, ...]) -> bool:
+        """Whether rows that have only `columns` can be restricted."""
+        return self.keys is None or set(self.keys.columns) <= set(columns)
 
     @cached_property
     def _ordered_keys(self) -> dict[str, str]:
-        return {key: kind for key, kind in self.keys.dtypes if kind in (*_TIMES, "bigint", "int")}
+        return {quoted(key): kind for key, kind in self.keys.dtypes if kind in _ORDERED}
 
     @cached_property
-    def _boxes(self) -> list[Row]:
-        """The keys' size, and the ranges of their times and integers.
-
-        Ranges are taken day by day, so one very late row does not open all history since.
-        """
+    def _outline(self) -> tuple[str, int]:
+        """A filter that all keys pass and that lets scans skip stored data, and the keys' size."""
+        size = reduce(add, (_bytes(*key) for key in self.keys.dtypes))
+        return self._listing(size) or self._ranges(size)
+
+    def _listing(self, size: Column) -> tuple[str, int] | None:
+        """The outline that names every value, unless they are too many."""
+        most = LISTED_VALUES // max(len(self._ordered_keys), 1)
+        values = (_literal(F.col(key), kind) for key, kind in self._ordered_keys.items())
+        rows = self.keys.select(size, *values).take(most + 1)
+        if len(rows) > most:
+            return None
+        if not rows:
+            return "false", 0
+        sizes, *columns = zip(*rows)
+        return " AND ".join(["true", *map(_among, self._ordered_keys, columns)]), sum(sizes)
+
+    def _ranges(self, size: Column) -> tuple[str, int]:
+        """Ranges are taken day by day, so one very late row does not open all history since."""
         days = [F.to_date(key) for key, kind in self._ordered_keys.items() if kind in _TIMES][:1]
-        size = F.sum(reduce(add, (_bytes(*key) for key in self.keys.dtypes))).alias("_bytes")
-        extents = [size, *(_extent(*key) for key in self._ordered_keys.items())]
+        within = F.concat_ws(" AND ", F.lit("true"), *map(_range, self._ordered_keys.items()))
+        extents = F.sum(size).alias("size"), within.alias("within")
         boxes = self.keys.groupBy(*days).agg(*extents).take(SEPARATE_DAYS + 1)
-        return boxes if len(boxes) <= SEPARATE_DAYS else self.keys.agg(*extents).take(1)
-
-    @cached_property
-    def _bounds(self) -> Column:
-        """The `_boxes` as a filter that lets scans skip stored data."""
-
-        def inside(box: Row) -> Column:
-            ranges = (_within(key, kind, *box[key]) for key, kind in self._ordered_keys.items())
-            return reduce(and_, ranges, F.lit(box["_bytes"] is not None))
-
-        return reduce(or_, map(inside, self._boxes), F.lit(False))
+        if len(boxes) > SEPARATE_DAYS:
+            boxes = self.keys.agg(*extents).take(1)
+        return " OR ".join(box.within for box in boxes), sum(box.size for box in boxes)
 
 
 EVERYTHING = Scope()
 
 
 def _bytes(key: str, kind: str) -> Column:
-    return F.zeroifnull(F.octet_length(key)) + 8 if kind == "string" else F.lit(8)
+    return F.zeroifnull(F.octet_length(quoted(key))) + 8 if kind == "string" else F.lit(8)
+
+
+def _literal(value: Column, kind: str) -> Column:
+    """SQL for a constant equal to `value`; in hexadecimal, no character needs an escape."""
+    digits = F.hex(value.cast("string"))
+    return F.concat(F.lit("cast(string(X'"), digits, F.lit(f"') AS {kind})"))
 
 
-def _extent(key: str, kind: str) -> Column:
-    """A key's least and greatest value, times in microseconds, and whether it is ever null."""
-    position = F.unix_micros(F.col(key).cast("timestamp")) if kind in _TIMES else F.col(key)
-    return F.struct(F.min(position), F.max(position), F.bool_or(position.isNull())).alias(key)
+def _among(key: str, literals: tuple[str | None, ...]) -> str:
+    lists = batched(sorted(filter(None, set(literals))), _VALUES_PER_LIST)
+    choices = [f"{key} IN ({', '.join(values)})" for values in lists]
+    return f"({' OR '.join(choices + [f'{key} IS NULL'] * (None in literals))})"
 
 
-def _within(key: str, kind: str, low: int | None, high: int | None, has_null: bool) -> Column:
-    ends = [F.lit(end).cast("bigint") for end in (low, high)]
-    if kind in _TIMES:
-        ends = map(F.timestamp_micros, ends)
-    inside = F.col(key).between(*(end.cast(kind) for end in ends))
-    return inside | F.col(key).isNull() if has_null else inside
+def _range(column: tuple[str, str]) -> Column:
+    """An aggregate that gives SQL for the range of a key, and for null if it is ever null."""
+    key, kind = column
+    low, high = (_literal(end(key), kind) for end in (F.min, F.max))
+    between = F.concat(F.lit(f"{key} BETWEEN "), low, F.lit(" AND "), high)
+    or_null = F.when(F.bool_or(F.isnull(key)), f"{key} IS NULL")
+    return F.concat(F.lit("("), F.concat_ws(" OR ", between, or_null), F.lit(")"))

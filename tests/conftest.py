@@ -50,6 +50,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -72,7 +74,8 @@ def for_each_name(spark: SparkSession, request: pytest.FixtureRequest) -> Iterat
 
     Small queries mostly wait on planning, so several share the cores well.
     """
-    tests = [test for test in request.session.items if test.module is request.module]
+    selected = (test for test in request.session.items if test.module is request.module)
+    tests = [test for test in selected if "name" in test.fixturenames]
     with ThreadPoolExecutor(4, initializer=SparkSession.builder.getOrCreate) as threads:
 
         def start(check: Callable[[str], None]) -> dict[str, Future]:

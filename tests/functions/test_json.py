@@ -47,11 +47,36 @@ def test_only_one_complete_object_is_accepted(spark):
         '{"real": NaN}',
         '{"whole": 01}',
         '{"unknown": [1, 2}',
+        '{"whole": 1},',
+        '{"whole":2},null],"closed":true} junk',
+        '{"whole":3},null],"x":[1',
+        '{"whole":4}],"x":[',
+        '{"whole":5}]}} junk',
+        '{"whole":6}]},"body":{"x":[{"whole":7}',
     ]
     assert decoded(spark, broken, FLAT) == [None] * len(broken)
     assert decoded(spark, ["{}", ' \n{"whole": 1}\t'], "whole bigint") == [(None,), (1,)]
 
 
+def test_no_valid_object_is_too_large(spark):
+    name = "n" * 60_000
+    extras = [
+        '"x": ' + "9" * 1200,
+        '"x": ' + "[" * 1100 + "]" * 1100,
+        f'"{name}": 1',
+        '"x": {"y": "\\":", "' + '\\"😀\\u00e9' * 30_000 + '" : []}',
+        '"x": "' + "s" * 21_000_000 + '"',
+    ]
+    payloads = [f'{{{extra}, "whole": 1, "small": {small}}}' for extra in extras for small in (2, [])]
+    assert decoded(spark, payloads, "whole bigint, small int") == [(1, 2), (1, None)] * len(extras)
+
+    deep = "[" * 100_000 + "]" * 100_000
+    odd = [f'{{"x": {deep}, "whole": 1}}', f'{{"whole": {deep}}}', '{"whole": ' + "9" * 1200 + "}"]
+    assert decoded(spark, odd, "whole bigint") == [(1,), (None,), (None,)]
+    broken = [f'{{"{name}\\x": 1}}', f'{{"{name}\n": 1}}', f'{{"{name}": 1', f'{{"x": {deep[1:]}}}']
+    assert decoded(spark, broken, "whole bigint") == [None] * len(broken)
+
+
 def test_a_mistyped_field_does_not_harm_its_neighbours(spark):
     payloads = [
         '{"whole": "1", "small": 2, "real": 3, "flag": true, "text": "a"}',

@@ -3,6 +3,7 @@
 import pytest
 
 from freshet.session import unique_name
+from freshet.sinks import folders
 from freshet.sinks.catalog import CatalogTable
 from tests.support import assert_rows
 
@@ -24,8 +25,21 @@ def test_append_new_adds_each_key_once_even_if_the_catalog_forgot_the_table(spar
     assert_rows(spark.table(table.name), [(1, "a", 1), (2, None, 2), (3, "c", 3)])
 
 
-def test_upsert_keeps_the_highest_version_through_a_replay(spark, table):
+@pytest.mark.parametrize("created_elsewhere", [False, True])
+def test_upsert_keeps_the_highest_version_through_a_replay(spark, table, created_elsewhere):
+    if created_elsewhere:
+        spark.createDataFrame([], SCHEMA).write.saveAsTable(table.name, table.table_format)
     batches = [[(1, "a", 5), (2, "b", 1), (2, "c", 2)], [(1, "late", 4), (2, None, 6), (3, "d", 7)]]
     for number in (0, 0, 1, 1):
         table.upsert(number, spark.createDataFrame(batches[number], SCHEMA), ["key"], "version")
     assert_rows(spark.table(table.name), [(1, "a", 5), (2, None, 6), (3, "d", 7)])
+
+
+def test_readers_see_every_upsert_across_snapshots(spark, table, monkeypatch):
+    monkeypatch.setattr(folders, "CHANGES_PER_SNAPSHOT", 2)
+    expected = {}
+    for number in range(5):
+        rows = [(key, f"batch {number}", number) for key in (0, number + 1)] * (number != 3)
+        table.upsert(number, spark.createDataFrame(rows, SCHEMA), ["key"], "version")
+        expected |= {row[0]: row for row in rows}
+        assert_rows(spark.newSession().table(table.name), expected.values())

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from freshet.functions.time import MINUTE, NO_TIME, SECOND
 from freshet.operators import joins
 from freshet.operators.asof import asof_join
+from freshet.operators.intervals import interval_join
 from freshet.session import temporary_settings
 from tests.support import assert_rows, at
 
@@ -34,14 +35,14 @@ def partners(row: tuple, right: list[tuple], before: timedelta, after: timedelta
     ]
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("how, tile", [("inner", 10**6), ("left", 10**6), ("inner", 2), ("left", 2)])
 @given(ROWS, ROWS, st.sampled_from([(0, 0), (1, 0), (1, 1), (0, 2), (2, -1)]))
-def test_interval_join(spark, how, left, right, band):
+def test_interval_join(spark, how, tile, left, right, band):
     before, after = (SECOND * end for end in band)
     unmatched = [(None, None)] if how == "left" else []
     assert_rows(
-        joins.interval_join(
-            *sides(spark, left, right), ["key"], "asked", "stated", before, after, how
+        interval_join(
+            *sides(spark, left, right), ["key"], "asked", "stated", before, after, how, tile
         ),
         [row + match for row in left for match in partners(row, right, before, after) or unmatched],
     )
@@ -49,7 +50,7 @@ def test_interval_join(spark, how, left, right, band):
 
 def test_interval_join_refuses_an_empty_band(spark):
     with pytest.raises(ValueError, match="ends before it starts"):
-        joins.interval_join(*sides(spark, [], []), ["key"], "asked", "stated", NO_TIME, -SECOND)
+        interval_join(*sides(spark, [], []), ["key"], "asked", "stated", NO_TIME, -SECOND)
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])

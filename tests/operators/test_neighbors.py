@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from freshet.operators.neighbor_graph import approximate_neighbors
@@ -68,6 +69,35 @@ def test_approximate_search_finds_most_neighbours_of_awkward_vectors(spark):
     assert rows_of(approximate_neighbors(reordered, 10)) == found
 
 
+def recall_and_share_of_pairs(spark, count: int, clusters: int, **settings: int) -> tuple:
+    chance = np.random.default_rng(3)
+    vectors = chance.normal(size=(count, 64))
+    if clusters:
+        vectors += chance.normal(size=(clusters, 64))[chance.integers(clusters, size=count)]
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame(pa.table({"id": np.arange(count), "vector": list(vectors)}))
+    comparisons = spark.sparkContext.accumulator(0)
+    hits = approximate_neighbors(table, 10, comparisons=comparisons, **settings).toArrow()
+    found = set(zip(hits["query_id"].to_pylist(), hits["vec_id"].to_pylist()))
+    exact = enumerate(np.argsort(-(units[:500] @ units.T), axis=1)[:, 1:11])
+    recall = np.mean([(query, other) in found for query, others in exact for other in others])
+    return recall, comparisons.value / count**2
+
+
+@pytest.mark.parametrize("clusters, largest_share", [(0, 0.6), (40, 0.3)])
+def test_the_share_of_pairs_that_are_scored_falls_with_size(spark, clusters, largest_share):
+    runs = [recall_and_share_of_pairs(spark, count, clusters) for count in (2_000, 20_000)]
+    (small_recall, small_share), (large_recall, large_share) = runs
+    print(runs)
+    assert min(small_recall, large_recall) >= 0.82
+    assert large_share < 0.85 * small_share < largest_share
+
+
+def test_centres_beyond_the_bound_are_trained_in_parts(spark):
+    recall, share = recall_and_share_of_pairs(spark, 3_000, 40, sample_values=64_000)
+    assert recall >= 0.82 and share < 0.3
+
+
 @pytest.mark.parametrize("rows", [[], [(1, [1.0, 2.0])]])
 def test_too_few_vectors_have_no_neighbours(spark, rows):
     assert approximate_neighbors(with_unusable(spark, rows), 10).isEmpty()

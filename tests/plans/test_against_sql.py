@@ -1,9 +1,12 @@
 """Every query that SQL can state gives the same columns, types and rows as DuckDB."""
 
+from concurrent.futures import wait
+
 import pytest
 
 from freshet import registry
-from tests.support import assert_matches_sql, plan_of, statement_for
+from tests.events import recording
+from tests.support import assert_matches_sql, statement_for
 
 QUERIES = registry.queries()
 
@@ -20,19 +23,27 @@ WITHOUT_SQL = {
 }
 
 # Operators that compare all pairs of rows, or call Python row by row.
-SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+SLOW_OPERATORS = {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"}
 
 
 @pytest.fixture(scope="module")
-def checks(spark, untidy_data, for_each_name):
+def runs(spark, untidy_data, for_each_name, tmp_path_factory):
     def check(name: str) -> None:
         result = QUERIES[name](spark, str(untidy_data))
         assert assert_matches_sql(result, statement_for(name), untidy_data) > 0
-        assert not [operator for operator in SLOW_OPERATORS if operator in plan_of(result)]
 
-    return for_each_name(check)
+    with recording(spark, tmp_path_factory.mktemp("events")) as events:
+        checks = for_each_name(check)
+        wait(checks.values())
+    return checks, events
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - WITHOUT_SQL))
-def test_query_matches_sql(checks, name):
+def test_query_matches_sql(runs, name):
+    checks, _ = runs
     checks[name].result()
+
+
+def test_no_plan_that_ran_has_a_slow_operator(runs):
+    _, events = runs
+    assert not events.operators() & SLOW_OPERATORS

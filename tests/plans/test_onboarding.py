@@ -2,7 +2,16 @@
 
 import json
 
-from freshet.plans.onboarding.jobs import LITERAL_NAMES, onboard_topics
+import pytest
+
+from freshet import Source
+from freshet.plans.onboarding.declarations import TableDeclaration
+from freshet.plans.onboarding.jobs import (
+    LITERAL_NAMES,
+    TableMirrorJob,
+    TopicLandingJob,
+    onboard_topics,
+)
 from freshet.session import temporary_settings
 from freshet.sinks.folders import VersionedTable
 from freshet.sources.inference import infer_fields
@@ -54,3 +63,87 @@ def test_tables_keep_exact_field_names_and_are_reported(spark, site):
     first = table[0].asDict()
     assert first | {"a.b `c`": first["a.b `c`"].toPython()} == {"message_id_": 1, **odd}
     assert list(table[-1]) == [7, *[None] * len(odd)]
+
+
+def test_very_wide_and_empty_topics_get_tables_beside_a_normal_one(spark, site):
+    wide = [{"kind": "k"} | {f"id{n}_{m}": m for m in range(60_000)} for n in range(2)]
+    topics = {"wide": wide, "empty": ["{}", "{}"], "junk": ["{"], "normal": [{"a": 1}]}
+    for n, (topic, payloads) in enumerate(topics.items()):
+        site.add("topic_messages", messages(topic, payloads, 10 * n))
+    assert onboard_topics(site.source, site.path("out"), max_columns=2).count() == 120_002
+
+    report = {row.topic: row for row in VersionedTable(spark, site.path("out/report")).read().collect()}
+    tables = {topic: VersionedTable(spark, row.location).read() for topic, row in report.items()}
+    counts = {"wide": 2, "empty": 2, "junk": 0, "normal": 1}
+    assert {topic: row.row_count for topic, row in report.items()} == counts
+    assert_rows(tables["empty"], [(10,), (11,)])
+    assert_rows(tables["normal"], [(30, 1)])
+    others = "size(other_fields)", "int(other_fields['id1_7'])"
+    assert_rows(
+        tables["wide"].selectExpr("kind", "id0_0", *others),
+        [("k", 0, 59_999, None), ("k", None, 60_000, 7)],
+    )
+
+
+def test_any_topic_lands_with_the_declared_fields_and_can_gain_one(site):
+    def landed(fields: str, payloads: list, first_id: int):
+        site.add("topic_messages", messages("app.events", payloads, first_id))
+        return site.job(TopicLandingJob, topic="app.events", fields=fields).run()
+
+    event = {"_id": "a", "batch": 2, "tags": [1, "x"], "late": True}
+    fields = "_id string, batch double, tags array<int>"
+    landed(fields, [event, {"batch": "2"}, "[]"], 1)
+    job = landed(f"{fields}, late boolean", [event], 4)
+    assert_rows(
+        job.read("rows"),
+        [
+            (1, at(1), "a", 2.0, [1, None], None),
+            (2, at(2), None, None, None, None),
+            (4, at(4), "a", 2.0, [1, None], True),
+        ],
+    )
+    assert_rows(job.read("quarantine").select("message_id", "payload"), [(3, "[]")])
+    assert site.source.topic("app.events", fields="late boolean").where("late").count() == 2
+
+
+STAFF = "staff(site int, badge string, salary decimal(8,2)) key(site, badge)"
+# Each delivery's changes: position in the log, operation, site, badge and salary.
+STAFF_CHANGES = [
+    [(1, "insert", 1, "a", 10), (2, "insert", 1, "A", 20), (5, "delete", 2, "a", 30)],
+    [(6, "update", 1, "a", None), (4, "update", 2, "a", 31), (7, "insert", None, "b", 1)],
+    [(1, "insert", 1, "a", 10), (8, "insert", 1, "a ", 40)],
+]
+
+
+@pytest.mark.parametrize("as_events", [False, True])
+def test_any_table_is_mirrored_by_a_composite_key_with_text(spark, site, as_events):
+    source = Source(spark, site.input, change_topics=["events"] * as_events)
+    log = "seq long, op string, site int, badge string, salary int"
+    for changes in STAFF_CHANGES:
+        if as_events:
+            events = [
+                {
+                    "op": {"insert": "c"}.get(op, op[0]),
+                    "after": dict(zip(("site", "badge", "salary"), row)),
+                    "source": {"table": table, "lsn": seq, "ts_ms": 0},
+                }
+                for seq, op, *row in changes
+                for table in ("staff", "other")
+            ]
+            site.add("topic_messages", messages("events", events))
+        else:
+            rows = spark.createDataFrame(changes, log).selectExpr(
+                "* EXCEPT (salary)",
+                "salary::decimal(8,2)",
+                "explode(array('staff', 'other')) AS table_name",
+            )
+            rows.write.mode("append").parquet(f"{site.input}/db_changes.parquet")
+        job = TableMirrorJob(source, site.path("out"), site.path("cp"), declarations=[STAFF]).run()
+    assert_rows(job.read("staff"), [(1, "A", 20, 2), (1, "a ", 40, 8), (1, "a", None, 6)])
+    assert_rows(job.read("set_aside").select("table_name", "seq"), [("staff", 7)])
+
+
+@pytest.mark.parametrize("text", ["t(a int)", "t(a int) key(b)", "t(a int, seq int) key(a)"])
+def test_a_faulty_declaration_is_refused(spark, text):
+    with pytest.raises(ValueError):
+        TableDeclaration.parse(text)

@@ -5,9 +5,10 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pytest
 
 from freshet import Source
-from freshet.operators.embedding import hashed_words
+from freshet.operators.embedding import embed, hashed_words, texts_per_call
 from freshet.plans.retrieval import jobs, queries
 from freshet.sinks.folders import KeyedTable, VersionedTable
 from tests.support import assert_rows, messages
@@ -16,6 +17,8 @@ from tests.support import assert_rows, messages
 def test_a_folder_loads_unchanged_and_reloads_only_what_differs(spark, site):
     folder = Path(site.path("my [docs]"))
     files = {"a.mdx": 'one\r\n"two" \n', "deep/er/b c%20é.mdx": "文\n\n", "same.mdx": "文\n\n"}
+    files |= {"_partial.mdx": "b", "_snippets/c.mdx": "c", ".h/d.mdx": "d", "e.mdx": ""}
+    files |= {"folder.mdx/a:b.mdx": "f", "k=v/g.mdx": "g"}
 
     def load():
         for name, content in (files | {"index.txt": "ignored"}).items():
@@ -64,8 +67,8 @@ def test_each_text_is_embedded_once_and_tried_three_times(spark, site, tmp_path)
     def model(texts: list[str]) -> list[list[float]]:
         for text in texts:
             (calls / f"{text}-{uuid.uuid4().hex}").touch()
-        if "broken" in texts or ("flaky" in texts and attempts()["flaky"] < 3):
-            raise TimeoutError
+            if text == "broken" or (text == "flaky" and attempts()["flaky"] < 3):
+                raise TimeoutError
         return [[len(text), 1.0] for text in texts]
 
     def embedded(version: str, texts: dict[int, str | None]):
@@ -83,6 +86,45 @@ def test_each_text_is_embedded_once_and_tried_three_times(spark, site, tmp_path)
     assert attempts() == {"flaky": 3, "broken": 3, "new": 1}
 
 
+@pytest.mark.parametrize("reports_each_text", [False, True])
+def test_every_flaky_text_of_a_batch_gets_its_own_three_tries(spark, tmp_path, reports_each_text):
+    def vector(text: str) -> list[float] | None:
+        (tmp_path / f"{text}-{uuid.uuid4().hex}").touch()
+        if text == "sound" or (text != "broken" and len(list(tmp_path.glob(f"{text}-*"))) == 3):
+            return [1.0]
+        if not reports_each_text:
+            raise TimeoutError
+        return None
+
+    def model(texts: list[str]) -> list:
+        return list(map(vector, texts))
+
+    texts = ["a", "b", "broken", "sound", "c"]
+    rows = spark.createDataFrame(zip(texts, texts), "name string, text string").coalesce(1)
+    vectors = embed(rows, "text", texts_per_call(4)(model) if reports_each_text else model)
+    assert dict(vectors.collect()) == dict.fromkeys(texts, [1.0]) | {"broken": None}
+    tries = Counter(file.name.partition("-")[0] for file in tmp_path.iterdir())
+    assert tries == dict.fromkeys(texts, 3) | {"sound": 1}
+
+
+def test_many_questions_and_later_searches_embed_each_document_once(spark, site):
+    log = site.path("embedded")
+
+    @texts_per_call(64)
+    def model(texts: list[str]) -> np.ndarray:
+        with open(log, "a") as lines:
+            lines.write("".join(f"{text}\n" for text in texts if text.startswith("document")))
+        return hashed_words(texts)
+
+    texts = [f"document {n}" for n in range(20)]
+    site.add("documents", [{"doc_id": n, "text": text} for n, text in enumerate(texts)])
+    site.add("topic_messages", messages("questions", [{"question": f"{n}?"} for n in range(600)]))
+    for _ in range(2):
+        hits = queries.free_text_search(spark, site.input, 3, model, index=site.path("index"))
+        assert hits.count() == 3 * 600
+    assert sorted(Path(log).read_text().splitlines()) == sorted(texts)
+
+
 def test_the_offline_model_reads_whole_texts_and_ignores_their_company():
     long_text = "word " * 100_000
     texts = [long_text, long_text + "ending", "Word, WORD!", "word word", "?", " ", "文"]

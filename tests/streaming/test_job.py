@@ -9,7 +9,9 @@ from freshet.plans.airline.jobs import CheckinNotificationJob
 from freshet.plans.order_book.jobs import QuotedOrdersJob
 from freshet.plans.purchases.jobs import OutboundVolumeJob
 from freshet.plans.visits.jobs import PageStatsJob
+from freshet.streaming import scope
 from freshet.streaming.scope import Scope
+from tests.events import recording
 from tests.support import assert_rows, at, messages, plan_of
 
 
@@ -111,7 +113,8 @@ def test_a_watermark_on_a_join_is_opt_in_and_frees_its_state(site, lateness, quo
 
 @pytest.mark.parametrize("kind", ["timestamp", "timestamp_ntz"])
 @pytest.mark.parametrize("days", [[], [0, 50], range(40)])
-def test_a_scope_selects_exactly_its_keys_and_bounds_the_scan(spark, site, kind, days):
+def test_a_scope_of_many_keys_bounds_the_scan_by_ranges(spark, site, monkeypatch, kind, days):
+    monkeypatch.setattr(scope, "LISTED_VALUES", 0)
     schema = f"id bigint, time {kind}"
     times = [None, *(at(days=day) for day in range(60))]
     rows = [(key, time) for key in (None, 1, 2) for time in times]
@@ -122,3 +125,25 @@ def test_a_scope_selects_exactly_its_keys_and_bounds_the_scan(spark, site, kind,
     ranges = {0: 0, 2: 2, 40: 1}[len(days)]
     assert plan_of(inside).count("GreaterThanOrEqual(time") == ranges
     assert_rows(inside, keys)
+
+
+@pytest.mark.parametrize("listed_values", [0, 600])
+def test_a_scope_selects_exactly_its_keys_whatever_they_hold(spark, site, monkeypatch, listed_values):
+    monkeypatch.setattr(scope, "LISTED_VALUES", listed_values)
+    texts = [None, "", " ", "a", "A", "a ", "it's", "\\", "${x}", "é", "é", "😀", "\x00", "z" * 999]
+    rows = [(text, at(n / 10**6), at(days=n).date(), n / 2) for text in texts for n in range(3)]
+    schema = "`odd name` string, time timestamp, day date, real double"
+    spark.createDataFrame(rows, schema).write.parquet(site.path("rows"))
+    keys = Scope(spark.createDataFrame(rows[::2], schema))
+    assert_rows(keys.restrict(spark.read.load(site.path("rows"))), rows[::2])
+
+
+def test_the_event_log_shows_the_plans_that_a_job_writes(spark, site):
+    class CarelessJob(PageStatsJob):
+        def update(self, batch):
+            batch.append("visitors", batch["visits"].crossJoin(spark.range(2)))
+
+    site.add("site_visits", visits((1, 1)))
+    with recording(spark, site.root) as events:
+        site.job(CarelessJob).run()
+    assert "BroadcastNestedLoopJoin" in events.operators()

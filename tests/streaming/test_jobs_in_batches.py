@@ -25,6 +25,7 @@ HISTORIES = {
     "forecast_history",
     "forecasts",
     "latency_counts",
+    "product_sales",
     "shortage_alerts",
 }
 
@@ -75,7 +76,7 @@ def check_job(name: str, site: Site, untidy_data: Path, model: str) -> None:
         return site.job(job_type, **settings)
 
     # The pricing job copies the products once, so they must all be there from the start.
-    at_once = {"db_changes"} if name.startswith("pricing.") else set()
+    at_once = {"db_changes"} if name == "pricing.DynamicPricingJob" else set()
     for part in range(DELIVERIES):
         deliver(untidy_data, site, part, at_once)
         if part == 1:

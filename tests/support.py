@@ -4,7 +4,7 @@ import importlib
 import json
 import math
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -31,6 +31,16 @@ def at(seconds: float = 0, **more: float) -> datetime:
     return START + timedelta(seconds=seconds, **more)
 
 
+def minute(number: int) -> tuple[datetime, datetime]:
+    """The start and the end of a minute, counted like `at`."""
+    return at(minutes=number), at(minutes=number + 1)
+
+
+def records(names: str, *rows: tuple, **shared: object) -> list[dict]:
+    """`rows` under the column `names`, each with the `shared` values too."""
+    return [dict(zip(names.split(), row, strict=True)) | shared for row in rows]
+
+
 def arrow_schema(table: str) -> pa.Schema:
     return to_arrow_schema(T.StructType.fromDDL(TABLES[table]))
 
@@ -63,6 +73,10 @@ class Site:
         pq.write_table(rows, target / "_arriving")
         (target / "_arriving").rename(target / f"{uuid.uuid4().hex}.parquet")
 
+    def ask(self, query: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
+        """A query's result over all input so far."""
+        return query(self.spark, self.input)
+
     def job(self, job_type: type[Job], **settings: object) -> Job:
         """A new instance of a job at this site's locations, as after a restart."""
         return job_type(self.source, self.path("output"), self.path("checkpoint"), **settings)
