@@ -22,40 +22,42 @@ class Chunker:
     """Cuts where the hash of the last `WINDOW` bytes is small, so cuts move with the content.
 
     Once a chunk has `min_bytes`, one in `words_per_cut` white spaces ends it. In text without white
-    space, one in `characters_per_cut` characters does. A chunk ends at `max_bytes` at the latest,
-    and never inside a character.
+    space, one in `characters_per_cut` characters does. If none has by `max_bytes`, as in a text that
+    repeats a few words, the chunk ends where the hash was least. No chunk ends inside a character.
     """
 
     min_bytes: int = 24
-    max_bytes: int = 256
+    max_bytes: int = 80
     words_per_cut: int = 4
     characters_per_cut: int = 16
 
     def __post_init__(self) -> None:
-        if not WINDOW <= self.min_bytes <= self.max_bytes:
-            raise ValueError(f"Chunk sizes must satisfy {WINDOW} <= min_bytes <= max_bytes")
+        # Every four bytes hold the end of a character.
+        if not WINDOW <= self.min_bytes <= self.max_bytes - 3:
+            raise ValueError(f"Chunk sizes must satisfy {WINDOW} <= min_bytes <= max_bytes - 3")
 
     def bounds(self, data: np.ndarray, offsets: np.ndarray) -> list[int]:
         """The offsets that part the UTF-8 texts in `data` into chunks."""
-        inside_character = np.append((data & 0xC0) == 0x80, False)
-        cuts = [*self._natural_cuts(data, inside_character).tolist(), len(data) + self.min_bytes]
+        ends_character = np.append((data[1:] & 0xC0) != 0x80, True)[: len(data)]
+        hashes = np.where(ends_character, gear_hashes(data), np.int32(2**16))
+        cuts = [*self._natural_cuts(data, hashes).tolist(), len(data) + self.min_bytes]
         bounds = [0]
         for start, text_end in pairwise(offsets.tolist()):
             while start < text_end:
-                cut = cuts[bisect_left(cuts, start + self.min_bytes)]
-                start = min(cut, start + self.max_bytes, text_end)
-                while start != cut and inside_character[start]:
-                    start -= 1
+                earliest, latest = start + self.min_bytes, start + self.max_bytes
+                start = min(cuts[bisect_left(cuts, earliest)], text_end)
+                if start > latest:
+                    start = earliest + int(hashes[earliest - 1 : latest].argmin())
                 bounds.append(start)
         return bounds
 
-    def _natural_cuts(self, data: np.ndarray, inside_character: np.ndarray) -> np.ndarray:
-        hashes, space = gear_hashes(data), among(data, _WHITE_SPACE)
+    def _natural_cuts(self, data: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        space = among(data, _WHITE_SPACE)
         near_space = space.copy()
         for step in _DOUBLINGS:
             near_space[step:] = near_space[step:] | near_space[:-step]
         after_word = space & (hashes < 2**16 // self.words_per_cut)
-        in_run = ~near_space & ~inside_character[1:] & (hashes < 2**16 // self.characters_per_cut)
+        in_run = ~near_space & (hashes < 2**16 // self.characters_per_cut)
         return np.flatnonzero(after_word | in_run) + 1
 
 

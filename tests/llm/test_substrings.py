@@ -45,7 +45,7 @@ def test_chunks_are_bounded_and_survive_an_insertion():
     for text in (prose(1, 2000), unspaced):
         before, after = chunks(text), chunks(f"{text[:700]}inserted{text[700:]}")
         assert "".join(before) == text and len(before) > 100
-        assert all(24 <= len(chunk.encode()) <= 256 for chunk in before[:-1])
+        assert all(24 <= len(chunk.encode()) <= 80 for chunk in before[:-1])
         assert len(set(before) - set(after)) <= 3
 
 
@@ -56,6 +56,13 @@ def test_nearly_every_passage_of_fifty_words_is_caught_wherever_it_lies():
     assert not any(changed[:300]) and sum(changed[300:]) >= 297
 
 
+def test_a_passage_that_repeats_one_word_is_caught():
+    for seed in range(100):
+        passage = f"{prose(seed, 2).replace(' ', 'é')} " * 51
+        first, second = (f"{prose(n, n)} {passage}{prose(-n, n)}" for n in (7, 12))
+        assert len(plainly_deduplicated([first, second])[1]) < len(second) - len(passage) / 2
+
+
 def test_removal_equals_a_single_pass_however_rows_are_batched(spark):
     draw, passages = random.Random(3), [prose(seed, 80) + " é😀" for seed in range(1000, 1006)]
     texts = [
