@@ -9,23 +9,19 @@ writes a file of its own, so what a lost executor leaves behind is never listed
 open the files with PyArrow, which reaches shared mounts, HDFS, S3, Google Cloud and Azure.
 """
 
-import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
-from itertools import batched, chain, groupby
+from itertools import chain, groupby
 from pathlib import Path
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from freshet.filesystem import Folder, literal_path
+from freshet.filesystem import Folder, literal_path, task_file_system
 from freshet.llm.addressable_codes import WORD, access, decode, encode
 from freshet.llm.batches import (
     binaries,
@@ -35,7 +31,8 @@ from freshet.llm.batches import (
     per_worker,
     whole_text,
 )
-from freshet.llm.words import TOKEN_ID, WordwiseEncoder
+from freshet.llm.tokenizing import load_encoder
+from freshet.llm.words import TOKEN_ID
 from freshet.operators.joins import with_values
 from freshet.session import PARTITIONS_SETTING
 
@@ -46,7 +43,6 @@ _DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, token_ids binary"
 # Positions find their segment by a join on their bits above these.
 _BUCKET_BITS = 20
 _PAGE_WORDS = 256
-_WORDS_PER_CALL = 1024
 
 
 def write_token_files(
@@ -61,7 +57,7 @@ def write_token_files(
     """
     spark = documents.sparkSession
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    encoder = per_worker(spark, partial(_load_encoder, definition, by_word))
+    encoder = per_worker(spark, partial(load_encoder, definition, by_word))
     write = partial(_write_file, folder=Folder(spark, path).uri(), encoder=encoder, end_id=end_id)
     (
         with_values(in_small_batches(documents), "doc_id")
@@ -132,21 +128,6 @@ def _segments(spark: SparkSession, path: str) -> DataFrame:
     return placed.select("file", "first_word", start.alias("start"), "n_tokens")
 
 
-def _load_encoder(definition: str, by_word: bool) -> Callable[[pa.Array], pa.Array]:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def packed_ids(texts: list[str]) -> Iterator[bytes]:
-        for group in batched(texts, _WORDS_PER_CALL):
-            for encoding in tokenizer.encode_batch_fast(group, add_special_tokens=False):
-                yield pack(f"<{len(encoding)}I", *encoding.ids)
-
-    if by_word:
-        return WordwiseEncoder(packed_ids)
-    return lambda texts: pa.array(packed_ids(texts.to_pylist()), pa.large_binary())
-
-
 def _write_file(
     batches: Iterator[pa.RecordBatch], folder: str, encoder: Broadcast, end_id: int
 ) -> Iterator[pa.RecordBatch]:
@@ -154,7 +135,7 @@ def _write_file(
         return
     part = TaskContext.get().partitionId()
     name = f"part-{part:06d}-{uuid.uuid4().hex}.dac"
-    files, root = _file_system(folder)
+    files, root = task_file_system(folder)
     files.create_dir(root)
     sizes, counts = [], []
     with files.open_output_stream(f"{root}/{name}") as file:
@@ -180,7 +161,7 @@ def _write_file(
 
 
 def _read_whole(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    files, root = _file_system(folder)
+    files, root = task_file_system(folder)
     for segment in chain.from_iterable(batch.to_pylist() for batch in batches):
         with files.open_input_file(f"{root}/{segment['file']}") as file:
             words = FileWords(file)
@@ -197,7 +178,7 @@ def _read_whole(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.R
 
 
 def _read_single(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    files, root = _file_system(folder)
+    files, root = task_file_system(folder)
     for batch in batches:
         places = zip(*(batch[name].to_pylist() for name in ("file", "first_word", "start")))
         remaining = batch["position"].to_numpy()
@@ -216,10 +197,3 @@ def _sections(words: FileWords, first_word: int) -> tuple[slice, slice, int]:
         raise ValueError(f"No segment of token ids begins at word {first_word}")
     ids, counts, codes = (first_word + 2 + n * documents for n in (0, 2, 3))
     return slice(ids, counts), slice(counts, codes), codes
-
-
-def _file_system(uri: str) -> tuple[FileSystem, str]:
-    """PyArrow's file system and path for a path as Hadoop writes it."""
-    if uri.startswith("file:"):
-        return LocalFileSystem(), re.sub("^file:/*", "/", uri)
-    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))

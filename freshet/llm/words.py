@@ -17,6 +17,8 @@ TOKEN_ID = np.dtype("<u4")
 HASH_BASE = 0x9E3779B97F4A7C15
 
 _LETTERS = string.ascii_letters.encode()
+# Signs that neither begin a contraction nor stand inside the name of a special token.
+_PUNCTUATION = b'!"#$%&()*,.:;?@'
 _WORD_BYTES = _LETTERS + string.digits.encode() + bytes(range(0x80, 0x100))
 _FOREIGN_PUNCTUATION = r"[^\x00-\x7f\pL\pN\pM]+"
 _UNSPACED_SCRIPTS = r"[\p{Han}\p{Hiragana}\p{Katakana}]"
@@ -62,9 +64,9 @@ def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
 class WordwiseEncoder:
     """Turns texts into token ids, calling `encode` only for words that it does not remember.
 
-    Texts are cut before a space that touches a visible ASCII character, before a line break that
-    follows one, and between an ASCII letter and a comma or full stop. The split patterns of
-    byte-level and word-level BPE cut there too, so the ids are those of the whole text.
+    Texts are cut before a space that touches a Latin letter or a visible ASCII character, before a
+    line break that follows one, and between a Latin letter and common punctuation. The split
+    patterns of byte-level and word-level BPE cut there too, so the ids are those of the whole text.
 
     `encode` gives each word's ids as the bytes of `TOKEN_ID`s. When more than `capacity` words are
     remembered, the later half is forgotten: frequent words tend to be met early.
@@ -89,18 +91,28 @@ class WordwiseEncoder:
 
 def _cut_at_token_bounds(texts: pa.Array) -> Words:
     data, offsets = flat_bytes(texts)
-    visible, space = (data > 0x20) & (data < 0x7F), data == ord(" ")
+    letters, space = _latin_letters(data), data == ord(" ")
+    visible = letters | (data > 0x20) & (data < 0x7F)
     before_visible = np.append(visible[1:], [False, False])
     # The last byte of a text is followed by nothing.
     before_visible[offsets - 1] = False
     cuts = np.append(space & before_visible[: len(data)], True)
     cuts[1:-1] |= (space | (data == ord("\n")))[1:] & visible[:-1]
-    cuts[1:-1] |= ((data == ord(",")) | (data == ord(".")))[1:] & among(data, _LETTERS)[:-1]
+    cuts[1:-1] |= among(data, _PUNCTUATION)[1:] & letters[:-1]
     cuts[offsets] = True
     bounds = np.flatnonzero(cuts)
     return _numbered(binaries(data, bounds), np.searchsorted(bounds, offsets))
 
 
+def _latin_letters(data: np.ndarray) -> np.ndarray:
+    """The bytes of ASCII letters, and those of U+00C0 to U+027F but for the signs × and ÷."""
+    letters = among(data, _LETTERS).copy()
+    leads = np.flatnonzero(among(data, bytes(range(0xC3, 0xCA))))
+    leads = leads[(data[leads] > 0xC3) | ~among(data[leads + 1], b"\x97\xb7")]
+    letters[leads] = letters[leads + 1] = True
+    return letters
+
+
 def _numbered(words: pa.Array, offsets: np.ndarray) -> Words:
     encoded = words.view(pa.large_string()).dictionary_encode()
     return Words(encoded.dictionary, encoded.indices.to_numpy(), offsets)
