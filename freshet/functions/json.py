@@ -32,7 +32,7 @@ _STRICT_SYNTAX = {
 VARIANT_DEPTH = 2000
 
 # Names in the envelope around a payload. No sender knows them, so none can close or reopen it.
-_OPENING, _CLOSING = secrets.token_hex(6), secrets.token_hex(6)
+_OPENING, _CLOSING, _ALIAS = (secrets.token_hex(6) for _ in range(3))
 
 # The parser refuses names of over 50,000 UTF-16 units, and has no option for that. In a payload
 # that it refused, this pattern passes over every string, and cuts valid names to half that length.
@@ -73,7 +73,7 @@ def parse_object(payload: Column, schema: T.StructType) -> Column:
     `object_fields`, so a query converts only those that it uses.
     """
     lenient = F.coalesce(
-        _parse_enclosed(payload, _struct_of(schema, _any_value)),
+        parse_value(payload, _struct_of(schema, _any_value)),
         _parse_field_by_field(_outsized(payload), schema),
     )
     checked = _apply(f"object -> {_checked('object', schema, top=True)}", lenient)
@@ -125,19 +125,29 @@ def _outsized(payload: Column) -> Column:
 
 
 def _parse_field_by_field(payload: Column, schema: T.StructType) -> Column:
-    """Fields that accept any value, by way of their texts: one that is too deep is null alone."""
-    marked = T.StructType([T.StructField(" " + f.name.replace('"', '" '), f.dataType) for f in schema])
-    texts, marked_texts = (_struct_of(fields, lambda _: "string") for fields in (schema, marked))
+    """Fields that accept any value, by way of their texts: one that is too deep is null alone.
+
+    Each field in turn is given the only name that the parser looks for, so it skips the others.
+    """
+
+    def plain_and_marked(name: Column) -> Column:
+        def text_of(found: Column) -> Column:
+            text = F.coalesce(found[_ALIAS], found[f" {_ALIAS}"])
+            return F.when(found.isNotNull(), F.array(F.replace(text, F.lit(_ALIAS), name)))
+
+        renamed = F.replace(payload, F.format_string('"%s"', name), F.lit(f'"{_ALIAS}"'))
+        both = F.array(renamed, with_strings_marked(renamed))
+        layout = f"struct<`{_ALIAS}` string, ` {_ALIAS}` string>"
+        return F.transform(F.transform(both, lambda text: _parse_enclosed(text, layout)), text_of)
+
     values = []
-    for field, twin in zip(schema, marked):
-        text, is_string = f"v.a.{quoted(field.name)}", f"startswith(v.b.{quoted(twin.name)}, ' ')"
+    for n, field in enumerate(schema, start=1):
+        text, is_string = f"v[{n}][0][0]", f"startswith(v[{n}][1][0], ' ')"
         variant = f"IF({is_string}, {text}::variant, try_parse_json({text}))"
         values.append(f"{text if _is_text(field.dataType) else variant} AS {quoted(field.name)}")
-    both = F.struct(
-        _parse_enclosed(payload, texts).alias("a"),
-        _parse_enclosed(with_strings_marked(payload), marked_texts).alias("b"),
-    )
-    return _apply(f"v -> IF(v.a IS NULL, NULL, struct({', '.join(values)}))", both)
+    # The first pass renames nothing, and only tells whether the payload is an object.
+    texts = F.transform(F.lit([_ALIAS, *schema.names]), plain_and_marked)
+    return _apply(f"v -> IF(v[0][0] IS NULL, NULL, struct({', '.join(values)}))", texts)
 
 
 def _has_variant(value_type: str) -> bool:

@@ -112,8 +112,8 @@ def price_totals(priced_status: DataFrame) -> DataFrame:
         .agg(
             F.sum(weight).alias("minutes"),
             F.sum(F.col("purchases") * weight).alias("purchases"),
-            F.sum(F.col("purchased") * weight).alias("units"),
-            F.sum(F.when(F.col("purchased").isNotNull(), weight)).alias("minutes_with_units"),
+            F.sum(F.zeroifnull("purchased") * weight).alias("units"),
+            F.sum(F.isnotnull("purchased").cast("int") * weight).alias("minutes_with_units"),
         )
     )
 

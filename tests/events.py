@@ -8,6 +8,8 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+OWNER = "tests.recording"
+
 
 class EventLog:
     """Can be read once its `recording` has ended."""
@@ -33,7 +35,12 @@ class EventLog:
         return sum(task["Output Metrics"]["Records Written"] for task in self._tasks())
 
     def _tasks(self) -> Iterator[dict]:
-        return filter(None, (end.get("Task Metrics") for end in self._events("SparkListenerTaskEnd")))
+        """The tasks of the recording thread and of those it started; others may run beside them."""
+        jobs = self._events("SparkListenerJobStart")
+        own = (job for job in jobs if job["Properties"].get(OWNER) == self._folder.name)
+        stages = {stage for job in own for stage in job["Stage IDs"]}
+        ends = (end for end in self._events("SparkListenerTaskEnd") if end["Stage ID"] in stages)
+        return filter(None, (end.get("Task Metrics") for end in ends))
 
     def _events(self, kind: str) -> Iterator[dict]:
         with (self._folder / "events").open() as lines:
@@ -56,9 +63,11 @@ def recording(spark: SparkSession, parent: Path) -> Iterator[EventLog]:
     context.listenerBus().waitUntilEmpty(60_000)
     listener.start()
     context.addSparkListener(listener)
+    context.setLocalProperty(OWNER, folder.name)
     try:
         yield EventLog(folder)
     finally:
+        context.setLocalProperty(OWNER, None)
         context.listenerBus().waitUntilEmpty(60_000)
         context.removeSparkListener(listener)
         listener.stop()

@@ -88,7 +88,6 @@ def recall_and_share_of_pairs(spark, count: int, clusters: int, **settings: int)
 def test_the_share_of_pairs_that_are_scored_falls_with_size(spark, clusters, largest_share):
     runs = [recall_and_share_of_pairs(spark, count, clusters) for count in (2_000, 20_000)]
     (small_recall, small_share), (large_recall, large_share) = runs
-    print(runs)
     assert min(small_recall, large_recall) >= 0.82
     assert large_share < 0.85 * small_share < largest_share
 

@@ -121,12 +121,19 @@ def small_batch(name: str, site: Site, history: int) -> EventLog:
     return events
 
 
+@pytest.fixture(scope="module")
+def recordings(spark, tmp_path_factory, for_each_name):
+    root = tmp_path_factory.mktemp("histories")
+
+    def after_both_histories(name: str) -> list[EventLog]:
+        sizes = SHORT_HISTORY, 10 * SHORT_HISTORY
+        return [small_batch(name, Site(spark, root / name / str(size)), size) for size in sizes]
+
+    return for_each_name(after_both_histories)
+
+
 @pytest.mark.parametrize("name", HISTORIES)
-def test_ten_times_the_history_costs_less_than_twice_as_much(spark, tmp_path, name):
-    short, long = (
-        small_batch(name, Site(spark, tmp_path / str(history)), history)
-        for history in (SHORT_HISTORY, 10 * SHORT_HISTORY)
-    )
-    print(name, short.rows_read(), long.rows_read(), short.rows_written(), long.rows_written())
+def test_ten_times_the_history_costs_less_than_twice_as_much(recordings, name):
+    short, long = recordings[name].result()
     assert 0 < long.rows_read() < 2 * short.rows_read()
     assert 0 < long.rows_written() < 2 * short.rows_written()

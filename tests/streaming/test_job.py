@@ -130,7 +130,8 @@ def test_a_scope_of_many_keys_bounds_the_scan_by_ranges(spark, site, monkeypatch
 @pytest.mark.parametrize("listed_values", [0, 600])
 def test_a_scope_selects_exactly_its_keys_whatever_they_hold(spark, site, monkeypatch, listed_values):
     monkeypatch.setattr(scope, "LISTED_VALUES", listed_values)
-    texts = [None, "", " ", "a", "A", "a ", "it's", "\\", "${x}", "é", "é", "😀", "\x00", "z" * 999]
+    texts = [None, "", " ", "a", "A", "a ", "it's", "\\", "${x}", "é", "e\u0301", "😀", "\x00"]
+    texts.append("z" * 999)
     rows = [(text, at(n / 10**6), at(days=n).date(), n / 2) for text in texts for n in range(3)]
     schema = "`odd name` string, time timestamp, day date, real double"
     spark.createDataFrame(rows, schema).write.parquet(site.path("rows"))

@@ -10,6 +10,8 @@ from pyspark.errors import StreamingQueryException
 
 from freshet import Source, registry
 from freshet.plans import DEFAULT_AS_OF
+from freshet.plans.onboarding.queries import ACCOUNT_TABLES, PURCHASE_FIELDS
+from freshet.plans.purchases.views import INBOUND
 from freshet.plans.traffic.jobs import train_forecaster
 from freshet.session import unique_name
 from freshet.sources.schemas import TABLES
@@ -39,6 +41,7 @@ def model(spark, untidy_data, tmp_path_factory) -> str:
 
 def settings_for(job_type: type, model: str) -> dict[str, object]:
     settings = {"as_of": DEFAULT_AS_OF, "table_name": unique_name("table"), "model": model}
+    settings |= {"topic": INBOUND, "fields": PURCHASE_FIELDS, "declarations": ACCOUNT_TABLES}
     parameters = inspect.signature(job_type).parameters
     return {name: value for name, value in settings.items() if name in parameters}
 
