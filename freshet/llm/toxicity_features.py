@@ -24,7 +24,7 @@ WORD_LISTS = {
         arse arsehole asshole bastard bitch bollocks bullshit crap damn dickhead fuck fucked fucker
         fucking goddamn jackass motherfucker piss prick shit shitty stfu twat wanker
     """.split(),
-    "threats": "choke destroy die hate hurt kill murder punch shoot stab strangle torture".split(),
+    "threats": "choke destroy hate hurt kill murder punch shoot stab strangle torture".split(),
 }
 # Second-person pronouns of English, French, German and Spanish.
 SECOND_PERSON = """
