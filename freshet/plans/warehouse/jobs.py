@@ -6,6 +6,9 @@ from freshet.sources.inputs import feeds
 from freshet.streaming.batch import Batch
 from freshet.streaming.job import ClockedJob
 
+# Products far outnumber warehouses, so they narrow a lookup most.
+BY_PRODUCT = ("product_id", "warehouse_id")
+
 
 class RecentSalesJob(ClockedJob):
     """Keep seven-day sales per warehouse and product correct as sales arrive and time passes."""
@@ -13,7 +16,7 @@ class RecentSalesJob(ClockedJob):
     inputs = feeds("stock_feed", "sale")
     append_tables = ("sales",)
     keyed_tables = {"recent_sales": views.ITEM}
-    sorted_by = {"sales": (*views.ITEM, "event_time"), "inventory_status": views.ITEM}
+    sorted_by = dict.fromkeys(("sales", "recent_sales", "inventory_status"), BY_PRODUCT)
 
     def update(self, batch: Batch) -> None:
         batch.append("sales", batch["sale"])
