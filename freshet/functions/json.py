@@ -35,10 +35,11 @@ VARIANT_DEPTH = 2000
 _OPENING, _CLOSING, _ALIAS = (secrets.token_hex(6) for _ in range(3))
 
 # The parser refuses names of over 50,000 UTF-16 units, and has no option for that. In a payload
-# that it refused, this pattern passes over every string, and cuts valid names to half that length.
+# that it refused, these patterns pass over every string, and cut valid names to half that length.
 _NAME_UNITS = 50_000
 _CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
-_LONG_NAME = rf'("{_CHARACTER}{{{_NAME_UNITS // 2}}}+){_CHARACTER}++("\s*+:)|("(?:[^"\\]++|\\.)*+"?)'
+_LONG_NAME = rf'("{_CHARACTER}{{{_NAME_UNITS // 2}}}+){_CHARACTER}++("\s*+:)'
+_ANY_STRING = r'("(?:[^"\\]++|\\.)*+"?)'
 
 # The kinds of variant that each declared type accepts.
 _ACCEPTED_KINDS = {
@@ -53,7 +54,7 @@ _ACCEPTED_KINDS = {
 
 def parse_value(payload: Column, value_type: str) -> Column:
     """The one JSON value that `payload` is; null if any part of it does not fit `value_type`."""
-    return F.coalesce(*(_parse_enclosed(text, value_type) for text in (payload, _outsized(payload))))
+    return _apply(_parse_value(value_type), payload)
 
 
 def with_strings_marked(payload: Column) -> Column:
@@ -72,16 +73,13 @@ def parse_object(payload: Column, schema: T.StructType) -> Column:
     takes any value, as its JSON text; a quoted number is not a number. Times stay text until
     `object_fields`, so a query converts only those that it uses.
     """
-    lenient = F.coalesce(
-        parse_value(payload, _struct_of(schema, _any_value)),
-        _parse_field_by_field(_outsized(payload), schema),
-    )
-    checked = _apply(f"object -> {_checked('object', schema, top=True)}", lenient)
+    attempts = _parse_value(_struct_of(schema, _any_value)), _parse_field_by_field(schema)
+    checked = _let("object", f"coalesce({', '.join(attempts)})", _checked("object", schema, True))
     layout = _layout(schema, _declared_type)
     # Spark's parser would take a quoted number for a decimal, so those are always checked.
     if "decimal(" in layout:
-        return checked
-    return F.coalesce(_parse_enclosed(payload, layout), checked)
+        return _apply(checked, payload)
+    return _apply(f"coalesce({_parse_enclosed('payload', layout)}, {checked})", payload)
 
 
 def object_fields(parsed: Column, schema: T.StructType) -> list[Column]:
@@ -105,60 +103,70 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _parse_enclosed(payload: Column, value_type: str) -> Column:
-    """The envelope comes back as it was only if the payload is one complete value."""
-    text = F.concat(F.lit(f'{{"body":{{"{_OPENING}":['), payload, F.lit(f'],"{_CLOSING}":[]}}}}'))
-    envelope = f"body map<string, array<{value_type}>>, broken string"
-    depth = {"maxNestingDepth": str(VARIANT_DEPTH if _has_variant(value_type) else _UNLIMITED)}
+def _apply(sql: str, payload: Column) -> Column:
+    """SQL over `payload` as a column. As one text, it takes a few calls into the JVM to build."""
+    return F.get(F.call_function("transform", F.array(payload), F.expr(f"payload -> {sql}")), 0)
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """SQL for `body`, in which `name` is a `value` that is computed only once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _string(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _parse_value(value_type: str) -> str:
+    attempts = (_parse_enclosed(text, value_type) for text in ("payload", _outsized()))
+    return f"coalesce({', '.join(attempts)})"
+
+
+def _parse_enclosed(text: str, value_type: str) -> str:
+    """The envelope comes back as it was only if `text` is one complete value."""
+    enclosed = f"""concat('{{"body":{{"{_OPENING}":[', {text}, '],"{_CLOSING}":[]}}}}')"""
+    envelope = _string(f"body map<string, array<{value_type}>>, broken string")
+    depth = {"maxNestingDepth": VARIANT_DEPTH if _has_variant(value_type) else _UNLIMITED}
+    options = ", ".join(f"'{name}', '{value}'" for name, value in (_STRICT_SYNTAX | depth).items())
     intact = f"e.broken IS NULL AND map_keys(e.body) = array('{_OPENING}', '{_CLOSING}')"
-    items = "map_values(e.body)[0]"
-    return _apply(
-        f"e -> IF({intact} AND size({items}) = 1, {items}[0], NULL)",
-        F.from_json(text, envelope, _STRICT_SYNTAX | depth),
-    )
+    parsed, items = f"from_json({enclosed}, {envelope}, map({options}))", "map_values(e.body)[0]"
+    return _let("e", parsed, f"IF({intact} AND size({items}) = 1, {items}[0], NULL)")
 
 
-def _outsized(payload: Column) -> Column:
+def _outsized() -> str:
     """A payload long enough to exceed a limit of the parser, with its overlong names cut."""
-    is_long = F.octet_length(payload) > 2 * VARIANT_DEPTH
-    return F.when(is_long, F.regexp_replace(payload, _LONG_NAME, "$1$2$3"))
+    shortened = f"regexp_replace(payload, {_string(f'{_LONG_NAME}|{_ANY_STRING}')}, '$1$2$3')"
+    return f"IF(octet_length(payload) > {2 * VARIANT_DEPTH}, {shortened}, NULL)"
 
 
-def _parse_field_by_field(payload: Column, schema: T.StructType) -> Column:
+def _parse_field_by_field(schema: T.StructType) -> str:
     """Fields that accept any value, by way of their texts: one that is too deep is null alone.
 
     Each field in turn is given the only name that the parser looks for, so it skips the others.
+    It is read twice, the second time `with_strings_marked`.
     """
-
-    def plain_and_marked(name: Column) -> Column:
-        def text_of(found: Column) -> Column:
-            text = F.coalesce(found[_ALIAS], found[f" {_ALIAS}"])
-            return F.when(found.isNotNull(), F.array(F.replace(text, F.lit(_ALIAS), name)))
-
-        renamed = F.replace(payload, F.format_string('"%s"', name), F.lit(f'"{_ALIAS}"'))
-        both = F.array(renamed, with_strings_marked(renamed))
-        layout = f"struct<`{_ALIAS}` string, ` {_ALIAS}` string>"
-        return F.transform(F.transform(both, lambda text: _parse_enclosed(text, layout)), text_of)
+    found = _parse_enclosed("text", f"struct<`{_ALIAS}` string, ` {_ALIAS}` string>")
+    restored = f"replace(coalesce(found.`{_ALIAS}`, found.` {_ALIAS}`), '{_ALIAS}', name)"
+    text_of_field = _let("found", found, f"IF(found IS NULL, NULL, array({restored}))")
+    renamed = f"""replace(outsized, concat('"', name, '"'), '"{_ALIAS}"')"""
+    marked = f"""replace({renamed}, '"', '" ')"""
+    both = f"transform(array({renamed}, {marked}), text -> {text_of_field})"
+    # The first pass renames nothing, and only tells whether the payload is an object.
+    names = ", ".join(map(_string, [_ALIAS, *schema.names]))
+    texts = _let("outsized", _outsized(), f"transform(array({names}), name -> {both})")
 
     values = []
     for n, field in enumerate(schema, start=1):
         text, is_string = f"v[{n}][0][0]", f"startswith(v[{n}][1][0], ' ')"
         variant = f"IF({is_string}, {text}::variant, try_parse_json({text}))"
         values.append(f"{text if _is_text(field.dataType) else variant} AS {quoted(field.name)}")
-    # The first pass renames nothing, and only tells whether the payload is an object.
-    texts = F.transform(F.lit([_ALIAS, *schema.names]), plain_and_marked)
-    return _apply(f"v -> IF(v[0][0] IS NULL, NULL, struct({', '.join(values)}))", texts)
+    return _let("v", texts, f"IF(v[0][0] IS NULL, NULL, struct({', '.join(values)}))")
 
 
 def _has_variant(value_type: str) -> bool:
     return "variant," in value_type or "variant>" in f"{value_type}>"
 
 
-def _apply(sql_lambda: str, value: Column) -> Column:
-    """The lambda's result for `value`, which is computed once however often it is used."""
-    return F.get(F.call_function("transform", F.array(value), F.expr(sql_lambda)), 0)
-
-
 def _is_text(declared: T.DataType) -> bool:
     return declared.simpleString() in ("string", *TIME_PATTERNS)
 
