@@ -42,6 +42,14 @@ def embed_documents(
     return _update_embeddings(source.table("documents"), output, checkpoint, model)
 
 
+def embed_help_articles(
+    source: Source, output: str, checkpoint: str, model: Model = hashed_words
+) -> DataFrame:
+    """Like `embed_documents`, for the articles of the help centre."""
+    articles = source.feed("help_texts", "article").withColumnRenamed("text_id", "doc_id")
+    return _update_embeddings(articles, output, checkpoint, model)
+
+
 def index_document_folder(
     source: Source,
     output: str,

@@ -46,12 +46,25 @@ def free_text_search(
     source, index = Source(spark, folder), index or scratch_folder(spark, "embeddings")
     questions = views.embedded_questions(source.topic("questions"), model)
     stored = jobs.embed_documents(source, index, f"{index}/vectors", model)
-    documents = stored.withColumnRenamed("doc_id", "vec_id")
-    return (
-        views.nearest_documents(questions, documents, hits)
-        .join(questions, "message_id")
-        .selectExpr("message_id", "question", "hit_rank", "vec_id AS doc_id", "similarity")
-    )
+    return views.hits_with_questions(questions, stored, hits)
+
+
+def help_article_search(
+    spark: SparkSession,
+    folder: str,
+    hits: int = views.HITS,
+    model: Model = hashed_words,
+    index: str | None = None,
+) -> DataFrame:
+    """The ten most relevant articles for each question put to the help centre.
+
+    Questions and articles without a text take no part. `index` is that of `free_text_search`.
+    """
+    source, index = Source(spark, folder), index or scratch_folder(spark, "embeddings")
+    asked = source.feed("help_texts", "question").toDF("message_id", "question")
+    stored = jobs.embed_help_articles(source, index, f"{index}/vectors", model)
+    found = views.hits_with_questions(views.embedded_questions(asked, model), stored, hits)
+    return found.withColumnsRenamed({"message_id": "question_id", "doc_id": "article_id"})
 
 
 def missing_embeddings(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,6 +28,15 @@ def nearest_documents(questions: DataFrame, embeddings: DataFrame, k: int = HITS
     return nearest(asked, _vectors(embeddings), k).withColumnRenamed("query_id", "message_id")
 
 
+def hits_with_questions(questions: DataFrame, stored: DataFrame, k: int = HITS) -> DataFrame:
+    """Each of the `embedded_questions` beside its `k` most similar `stored` embeddings."""
+    return (
+        nearest_documents(questions, stored.withColumnRenamed("doc_id", "vec_id"), k)
+        .join(questions, "message_id")
+        .selectExpr("message_id", "question", "hit_rank", "vec_id AS doc_id", "similarity")
+    )
+
+
 def similar_documents(embeddings: DataFrame, k: int = HITS) -> DataFrame:
     """About the `k` most similar other vectors for every stored vector."""
     return approximate_neighbors(_vectors(embeddings), k)

@@ -57,12 +57,14 @@ TABLES = {
         vehicle_speed_kph double, exit_time timestamp_ntz, vehicle_type string,
         license_plate string""",
     "topic_messages": "message_id bigint, topic string, ingested_at timestamp, payload string",
+    "help_texts": "text_id bigint, feed string, text string",
     "documents": "doc_id bigint, text string",
     "embeddings": "vec_id bigint, embedding array<float>",
 }
 
 # Tables that carry several inputs: the columns that belong to each value of `feed`.
 FEEDS = {
+    "help_texts": dict.fromkeys(("article", "question"), "text_id text"),
     "market_feed": {
         "tick": "asset_id event_time price bid_price ask_price volume",
         "enrichment": """asset_id event_time sector historical_volatility sector_performance

@@ -55,7 +55,7 @@ FEED_NAMES = FEEDS | {
     "road_passages": ["sensor", "camera"],
 }
 NEVER_NULL = {"feed", "topic", "ingested_at", "committed_at", "op", "row_id", "table_name"}
-IDENTIFYING = {"seq", "message_id", "doc_id", "vec_id"}
+IDENTIFYING = {"seq", "message_id", "doc_id", "vec_id", "text_id"}
 MISTYPED = ["7", 1.5, True, [], {}]
 
 

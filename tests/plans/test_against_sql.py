@@ -14,6 +14,7 @@ QUERIES = registry.queries()
 WITHOUT_SQL = {
     "retrieval.document_embeddings",
     "retrieval.free_text_search",
+    "retrieval.help_article_search",
     "retrieval.similar_documents",
     "traffic.congestion_outlook",
     "traffic.held_out_errors",

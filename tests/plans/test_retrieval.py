@@ -159,3 +159,13 @@ def test_free_text_search_matches_a_comparison_of_all_texts(spark, site):
     assert hits[0].doc_id == 7
     assert np.allclose([hit.similarity for hit in hits], np.sort(similarity)[:-11:-1], atol=1e-6)
     assert np.allclose([hit.similarity - similarity[hit.doc_id] for hit in hits], 0, atol=1e-6)
+
+
+def test_a_help_question_finds_the_articles_that_use_its_words(spark, site):
+    articles = {1: "Reset your password here.", 2: "Ship a parcel.", 3: "Ship a parcel.", 4: None}
+    questions = {5: "PASSWORD reset?", 6: "parcel", 7: "", 8: None}
+    for feed, texts in (("article", articles), ("question", questions)):
+        site.add("help_texts", [{"text_id": n, "feed": feed, "text": texts[n]} for n in texts])
+    found = queries.help_article_search(spark, site.input, hits=2)
+    expected = [(5, 1, 1), (5, 2, 2), (6, 1, 2), (6, 2, 3)]
+    assert_rows(found.select("question_id", "hit_rank", "article_id"), expected)
