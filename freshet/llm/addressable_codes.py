@@ -5,7 +5,7 @@ that need them. A level's bitmap says which values go on, and the number of set
 is its place in the next level. A rank directory makes that count take constant time.
 
 Everything is stored in little-endian 32-bit words: the number of levels, each level's chunk width
-and count, and then each level's packed chunks, bitmap and directory. The last level has only chunks.
+and count, then each level's packed chunks, bitmap and directory. The last level has only chunks.
 """
 
 from collections.abc import Iterator
@@ -127,7 +127,7 @@ def _rank(words: WordStore, level: Level, positions: np.ndarray) -> np.ndarray:
 
 
 def _pack(chunks: np.ndarray, width: int) -> np.ndarray:
-    """Every 32 chunks fill `width` words; each of the 32 places is filled for all groups at once."""
+    """Every 32 chunks fill `width` words; each of the 32 places is set for all groups at once."""
     places = np.pad(chunks, (0, -len(chunks) % WORD_BITS)).reshape(-1, WORD_BITS).T.copy()
     words = np.zeros((width, places.shape[1]), WORD)
     for place, chunk in enumerate(places):

@@ -20,7 +20,7 @@ def whole_text() -> Column:
 
 
 def in_small_batches(rows: DataFrame) -> DataFrame:
-    """`rows`, whose session now hands Python `BATCH_BYTES` at a time unless it has its own limit."""
+    """`rows`, whose session now hands Python `BATCH_BYTES` at a time unless it sets a limit."""
     if rows.sparkSession.conf.get(BATCH_SETTING, None) is None:
         rows.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
     return rows

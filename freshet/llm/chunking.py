@@ -22,7 +22,7 @@ class Chunker:
     """Cuts where the hash of the last `WINDOW` bytes is small, so cuts move with the content.
 
     Once a chunk has `min_bytes`, one in `words_per_cut` white spaces ends it. In text without white
-    space, one in `characters_per_cut` characters does. If none has by `max_bytes`, as in a text that
+    space, one in `characters_per_cut` characters does. If none has by `max_bytes`, as in text that
     repeats a few words, the chunk ends where the hash was least. No chunk ends inside a character.
     """
 

@@ -129,7 +129,7 @@ def _seeded(
 
 
 def _bloom_filter(items: DataFrame) -> np.ndarray:
-    """A filter in which each seed sets a few bits of one word, all chosen by the seed's own bits."""
+    """A filter in which each seed sets a few bits of one word, all chosen by its own bits."""
     seeds, seed = items.select(F.explode("seeds").alias("seed")), F.col("seed")
     size = min(max(2 ** (4 * seeds.count()).bit_length(), FILTER_WORDS.start), FILTER_WORDS.stop)
     bits = [F.expr(f"shiftleft(1L, int(shiftright(seed, {n}) & 63))") for n in _FILTER_SHIFTS]

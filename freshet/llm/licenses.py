@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 from freshet.llm.license_rules import HINT, RULES, LicenseRule
 
 # Phrases that are counted wherever they stand, whatever the rules make of them, and their labels.
-BASE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
+BASE_PHRASES = {
+    "cc by": "cc-by",
+    "general public license": "gpl",
+    "all rights reserved": "reserved",
+}
 
 _WORD = r"[0-9A-Za-z\x80-\x{10FFFF}]+"
 _NUMBER = r"<(\d+)>"

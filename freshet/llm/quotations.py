@@ -31,7 +31,7 @@ def reply_links(
     """Each distinct message's `conv_id` and `turn`, with the turn that it is a `reply_to`.
 
     A message replies to the earlier one of its conversation that first wrote what it quotes. Lines
-    and sentences are compared by their letters and digits, so rewrapping does no harm. The outermost
+    and sentences are compared by their letters and digits, so rewrapping is harmless. The outermost
     level of quotes that has a source decides, and is given as `quote_level`; within it the source
     of the most text wins, then the latest. A message with no such quote replies to the one before.
     """
@@ -118,10 +118,12 @@ def _own_text(lines: Column) -> Column:
     def introduces_quote(line: Column, n: Column) -> Column:
         following = F.get(lines, n + 1)
         after_blank = (F.get(lines, n + 2).level > 0) & ~following.body.rlike(r"\S")
-        return F.nvl((following.level > 0) | after_blank, F.lit(False)) & line.body.rlike(_ATTRIBUTION)
+        before_quote = F.nvl((following.level > 0) | after_blank, F.lit(False))
+        return before_quote & line.body.rlike(_ATTRIBUTION)
 
     own = F.filter(lines, lambda line, n: (line.level == 0) & ~introduces_quote(line, n))
-    tidied = F.btrim(F.regexp_replace(F.array_join(own.body, "\n"), r"\n{3,}", "\n\n"), F.lit("\r\n"))
+    closed_up = F.regexp_replace(F.array_join(own.body, "\n"), r"\n{3,}", "\n\n")
+    tidied = F.btrim(closed_up, F.lit("\r\n"))
     return F.when(F.array_max(lines.level) > 0, tidied).otherwise(F.array_join(lines.body, "\n"))
 
 

@@ -10,7 +10,7 @@ from freshet.llm.words import window_hashes
 
 
 class Tile(NamedTuple):
-    """`length` words that an item and a document share, with their first word's position in each."""
+    """`length` words that an item and a document share, with the position of the first in each."""
 
     item_start: int
     doc_start: int

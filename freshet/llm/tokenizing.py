@@ -31,8 +31,8 @@ def plain_spelling(tokenizer: Tokenizer) -> dict[int, str]:
     """What the tokenizer's model is given for each character of a plain word.
 
     Normalising and splitting a word costs several times as much as merging it, so words of these
-    characters go straight to the model. A character is listed if the tokenizer keeps it in one piece
-    with its neighbours and always spells it alike. None is if an added token could match a word.
+    characters go straight to the model. A character is listed if it stays in one piece with its
+    neighbours and is always spelled alike. None is if an added token could match a word.
     """
 
     def pieces(word: str) -> list[str]:
@@ -46,7 +46,7 @@ def plain_spelling(tokenizer: Tokenizer) -> dict[int, str]:
     spelling = {ord(letter): "".join(pieces(letter)) for letter in _LETTERS}
     for lead in _LEADS:
         spelling[ord(lead)] = "".join(pieces(f"{lead}a")).removesuffix(spelling[ord("a")])
-    added = ("".join(token.content.split()) for token in tokenizer.get_added_tokens_decoder().values())
+    added = ("".join(t.content.split()) for t in tokenizer.get_added_tokens_decoder().values())
     pairs = map("".join, product(string.ascii_letters, repeat=2))
     if any(not content.strip(_LETTERS) for content in added) or not stay_whole(*pairs, "ab" * 999):
         return {}
@@ -55,7 +55,9 @@ def plain_spelling(tokenizer: Tokenizer) -> dict[int, str]:
     return {ord(character): spelling[ord(character)] for character in letters + leads}
 
 
-def _packed_ids(tokenizer: Tokenizer, spelling: dict[int, str], texts: list[str]) -> Iterator[bytes]:
+def _packed_ids(
+    tokenizer: Tokenizer, spelling: dict[int, str], texts: list[str]
+) -> Iterator[bytes]:
     leads, letters = ([c for c in kind if ord(c) in spelling] for kind in (_LEADS, _LETTERS))
     is_plain = letters and re.compile(f"(?:{'|'.join(leads)})?[{''.join(letters)}]+").fullmatch
     merge, encode = tokenizer.model.tokenize, tokenizer.encode_batch_fast

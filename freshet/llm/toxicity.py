@@ -77,7 +77,7 @@ def fit_toxicity(
     """Learn from the documents whose `doc_id` has a `toxic` label of 0 or 1.
 
     At most `max_examples` documents are used, chosen by a hash of their id, and near copies count
-    once. They yield a lexicon of at most `max_terms` words and stems, the trees and the calibration.
+    once. They yield a lexicon of at most `max_terms` words and stems, the trees and a calibration.
     Null labels and ids are ignored, and an id with both labels is toxic.
     """
     examples = checkpointed(_examples(documents, labels, max_examples))
@@ -163,5 +163,6 @@ def _with_margin(
 ) -> DataFrame:
     """`rows` with the weighted sum of the trees' votes."""
     unused = {trees.probabilityCol: "", trees.predictionCol: ""}
-    rows = trees.transform(rows, {trees.featuresCol: features, trees.rawPredictionCol: name} | unused)
+    columns = {trees.featuresCol: features, trees.rawPredictionCol: name}
+    rows = trees.transform(rows, columns | unused)
     return rows.withColumn(name, vector_to_array(name)[1])
