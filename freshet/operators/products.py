@@ -60,6 +60,14 @@ def has_heavy_key(
     return not _sizes(tables, keys).where(F.col("_product") > smallest_tile).isEmpty()
 
 
+def most_repeats(*columns: DataFrame) -> list[int]:
+    """For each one-column table of keys, the rows of its most frequent key. This runs one job."""
+    tagged = (column.toDF("key").withColumn("table", F.lit(n)) for n, column in enumerate(columns))
+    counted = with_values(reduce(DataFrame.union, tagged), "key").groupBy("table", "key").count()
+    largest = dict(counted.groupBy("table").max("count").collect())
+    return [largest.get(n, 0) for n in range(len(columns))]
+
+
 def _join_all(sides: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     return reduce(lambda joined, side: joined.join(side, list(keys)), sides)
 

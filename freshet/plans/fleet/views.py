@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from freshet.functions.numbers import MONEY, exact, from_cents, rounded_quotient
 from freshet.operators.joins import balanced_join, collapse_copies, with_values
-from freshet.operators.products import product_join
+from freshet.operators.products import SMALLEST_TILE, most_repeats, product_join
 from freshet.session import checkpointed
 
 TRUCK = ("truck_id",)
@@ -75,7 +75,8 @@ def truck_totals(topics: Mapping[str, DataFrame]) -> DataFrame:
     parts = (
         topics[name].select(*TRUCK, value, F.lit(1).alias(name)) for name, value in TOTALLED.items()
     )
-    rows = with_values(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts), *TRUCK)
+    union = partial(DataFrame.unionByName, allowMissingColumns=True)
+    rows = with_values(reduce(union, parts), *TRUCK)
     return rows.groupBy(*TRUCK).agg(*(F.sum(name).alias(name) for name in rows.columns[1:]))
 
 
@@ -112,10 +113,19 @@ def fleet_overview(
 ) -> DataFrame:
     """`truck_figures` with the truck's model, each of its routes and who drives it.
 
-    Both joins multiply rows, so each is spread over the tasks by the size of its result.
+    Both joins multiply rows. If any key could form many, each join is spread over the tasks by the
+    size of its result.
     """
     models, figures = trucks.select(*TRUCK, "truck_model"), truck_figures(trucks, totals)
-    sides = [models, figures, routes.select(*LISTED["routes"])]
-    described = checkpointed(product_join(sides, TRUCK))
-    driven = product_join([described, drivers.select(*LISTED["drivers"])], ["driver_id"])
+    routes, drivers = routes.select(*LISTED["routes"]), drivers.select(*LISTED["drivers"])
+    listings, *trips, licenses = most_repeats(
+        *(rows.select(*TRUCK) for rows in (trucks, routes)),
+        *(rows.select("driver_id") for rows in (routes, drivers)),
+    )
+    if listings**2 * max(*trips, 1) * max(licenses, 1) <= SMALLEST_TILE:
+        described = models.join(figures, "truck_id").join(routes, "truck_id")
+        driven = described.join(drivers, "driver_id")
+    else:
+        described = checkpointed(product_join([models, figures, routes], TRUCK))
+        driven = product_join([described, drivers], ["driver_id"])
     return driven.drop("driver_id")
