@@ -33,7 +33,7 @@ class Cells:
         return cls(np.zeros((1, length)), np.zeros(1, np.int64))
 
     def route(self, units: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-        """Each vector's nearest cell, its similarity to the `count`-th, and the regions up to it."""
+        """Each vector's nearest cell, similarity to the `count`-th, and the regions up to it."""
         homes, bars, regions = [], [], []
         count = min(count, len(self.centres))
         for block in row_blocks(len(units), len(self.centres)):
@@ -71,7 +71,8 @@ class Cells:
                 shortlist.append((rows[row], members[column], rough[row, column]))
         rows, columns, rough = map(np.concatenate, zip(*shortlist))
         standing = rough >= best[rows, 0] - PRODUCT_NOISE
-        return best_of_shortlist(queries, candidates, rows[standing], columns[standing], k), compared
+        best = best_of_shortlist(queries, candidates, rows[standing], columns[standing], k)
+        return best, compared
 
 
 def _k_means(units: np.ndarray, count: int) -> np.ndarray:

@@ -63,13 +63,16 @@ def approximate_neighbors(
     parts = max(math.ceil(min(wanted * SAMPLE_PER_CELL, count) * (longest or 0) / sample_values), 1)
 
     def search_part(part: int) -> DataFrame:
-        own, size = F.pmod(F.xxhash64("id", F.lit("part")), F.lit(parts)) == part, wanted // parts + 1
-        sample = by_length(_sample(searchers.where(own), size * SAMPLE_PER_CELL, "centres").toArrow())
+        own = F.pmod(F.xxhash64("id", F.lit("part")), F.lit(parts)) == part
+        size = wanted // parts + 1
+        drawn = _sample(searchers.where(own), size * SAMPLE_PER_CELL, "centres")
+        sample = by_length(drawn.toArrow())
         regions = count // (parts * TILE_ROWS) + 1
         trained = {n: Cells.train(units, size, regions) for n, (_, units) in sample.items()}
         cells = context.broadcast(trained)
         probes = _cells_to_search(truth, trained, recall)
-        return _search(searchers, contenders.where(own), cells, probes, k + 1, tile_rows, comparisons)
+        members = contenders.where(own)
+        return _search(searchers, members, cells, probes, k + 1, tile_rows, comparisons)
 
     hits = reduce(DataFrame.union, map(search_part, range(parts)))
     found = rank_hits(hits, k + 1).selectExpr("query_id AS id", "vec_id", "similarity")
@@ -102,7 +105,8 @@ def _cells_to_search(
     truth: dict[int, tuple[np.ndarray, np.ndarray]], cells: dict[int, Cells], recall: float
 ) -> int:
     """The fewest cells per search that reach the share `recall` of the true neighbours."""
-    needed = [cells[length].searches_needed(*truth[length]) for length in truth.keys() & cells.keys()]
+    lengths = truth.keys() & cells.keys()
+    needed = [cells[length].searches_needed(*truth[length]) for length in lengths]
     return int(np.quantile(np.concatenate(needed), recall, method="higher")) if needed else 1
 
 
@@ -127,7 +131,8 @@ def _search(
                 for length, (_, units) in by_length(batch).items():
                     comparisons.add(len(units) * len(cells_for(length).centres))
                     own = batch.filter(pc.equal(lengths, length)).columns
-                    yield pa.record_batch([*own, *cells_for(length).route(units, count)], schema.names)
+                    routed = cells_for(length).route(units, count)
+                    yield pa.record_batch([*own, *routed], schema.names)
 
         plain = rows.select("id", "vector")
         added = {"home": F.lit(0), "bar": F.lit(0.0), "regions": F.lit([0])}

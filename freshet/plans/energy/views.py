@@ -104,7 +104,7 @@ def current_bills(usage: DataFrame, plans: DataFrame) -> DataFrame:
 
 
 def estimated_bills(usage: DataFrame, plans: DataFrame) -> DataFrame:
-    """The energy and bill per meter, plan and month if `usage_of_whole_days` goes on as it began."""
+    """Energy and bill per meter, plan and month if `usage_of_whole_days` goes on as it began."""
     energy, cost = map(_to_month_end, USAGE)
     return _billed_usage(usage, plans).select(
         *METER_PLAN,

@@ -107,7 +107,7 @@ class TopicLandingJob(TopicJob):
 class TableMirrorJob(Job):
     """Mirror any database tables from one change log, with the caller's columns and keys.
 
-    Each of `declarations` reads like `"staff(site int, badge string, name string) key(site, badge)"`
+    A declaration reads like `"staff(site int, badge string, name string) key(site, badge)"`
     and gives a table of that name, which also has the deciding `seq`. Changes with a null in their
     key are kept in `set_aside`.
     """

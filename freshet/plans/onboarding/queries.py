@@ -24,7 +24,10 @@ def topic_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def landed_topic(
-    spark: SparkSession, folder: str, topic: str = "purchase_constant", fields: str = PURCHASE_FIELDS
+    spark: SparkSession,
+    folder: str,
+    topic: str = "purchase_constant",
+    fields: str = PURCHASE_FIELDS,
 ) -> DataFrame:
     """Stream a topic into a typed table with the declared fields, and read it back."""
     return jobs.TopicLandingJob.backfill(spark, folder, topic=topic, fields=fields).read("rows")

@@ -39,4 +39,5 @@ QUALIFY row_number() OVER (PARTITION BY username ORDER BY seq DESC) = 1 AND op <
 UNION ALL
 SELECT table_name, NULL, NULL, NULL, meter_id, row_id, price_plan, seq
 FROM db_changes WHERE table_name = 'customers' AND meter_id IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY meter_id, row_id ORDER BY seq DESC) = 1 AND op <> 'delete'"""
+QUALIFY row_number() OVER (PARTITION BY meter_id, row_id ORDER BY seq DESC) = 1
+    AND op <> 'delete'"""

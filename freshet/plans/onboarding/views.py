@@ -29,7 +29,8 @@ def table_schemas(messages: DataFrame, fields: DataFrame, max_columns: int) -> D
     order = [F.desc("present_count"), "field_name"]
     ranked = top_k_per_group(fields, ["topic"], order, max_columns + 1, "rank")
     fits = F.col("rank") <= max_columns
-    kinds = F.map_from_entries(F.collect_list(F.when(fits, F.struct("field_name", "inferred_type"))))
+    entries = F.collect_list(F.when(fits, F.struct("field_name", "inferred_type")))
+    kinds = F.map_from_entries(entries)
     return (
         ranked.unionByName(messages.select("topic").distinct(), allowMissingColumns=True)
         .groupBy("topic")

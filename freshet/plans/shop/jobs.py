@@ -59,7 +59,8 @@ def _summarise_sales(batch: Batch) -> None:
     batch.append_new("product_sales", batch.written("sales").select(*PRODUCT, "sale_id"))
     listings = batch.delta("products").groupBy(*PRODUCT).sum("weight")
     relisted = batch.scope(PRODUCT, listings.where("`sum(weight)` <> 0"))
-    stale = batch.scope(["sale_id"], batch.delta("sales"), batch.previous("product_sales", relisted))
+    relisted_sales = batch.previous("product_sales", relisted)
+    stale = batch.scope(["sale_id"], batch.delta("sales"), relisted_sales)
     sales = batch.read("sales", stale)
     products = batch.read("products", batch.scope(PRODUCT, sales))
     batch.replace("sales_summary", stale, views.sales_summary(sales, products))

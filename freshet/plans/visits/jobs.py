@@ -86,7 +86,10 @@ class TopPagesJob(Job):
     below_age: int = views.YOUNG_BELOW
     pages: int = views.TOP_PAGES
 
-    inputs = {"visits": table("site_visits", "page_id", "user_id"), "users": changes("users", "age")}
+    inputs = {
+        "visits": table("site_visits", "page_id", "user_id"),
+        "users": changes("users", "age"),
+    }
     append_tables = ("visitors",)
     mirrors = ("users",)
     keyed_tables = {

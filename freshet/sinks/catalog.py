@@ -80,7 +80,9 @@ class CatalogTable:
             .merge()
         )
 
-    def _store_changes(self, batch: int, rows: DataFrame, keys: Sequence[str], version: str) -> None:
+    def _store_changes(
+        self, batch: int, rows: DataFrame, keys: Sequence[str], version: str
+    ) -> None:
         table = KeyedTable(self.spark, self.location, keys, self.table_format)
         if table.snapshots.batches(batch - 1):
             rows = checkpointed(rows)

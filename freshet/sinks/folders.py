@@ -65,7 +65,8 @@ class AppendTable:
         if not self.has_batch(batch):
             draft, writer = draft_name(), rows.write
             if order:
-                writer = _in_ranges(rows, order).write.option("parquet.page.row.count.limit", PAGE_ROWS)
+                writer = _in_ranges(rows, order).write
+                writer = writer.option("parquet.page.row.count.limit", PAGE_ROWS)
             writer.format(self._format).save(f"{self.path}/{draft}")
             self._folder.rename(draft, f"batch={batch}")
 
@@ -224,6 +225,6 @@ class VersionedTable:
 
 
 def _in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    # A sum of doubles may differ in its last digit when a task is repeated, and must not move a row.
+    # A sum of doubles may differ in its last digit when a task is rerun, and must not move a row.
     stable = [quoted(name) for name, kind in rows.dtypes if kind != "double"]
     return rows.repartitionByRange(*order, F.hash(F.lit(0), *stable)).sortWithinPartitions(*order)

@@ -29,7 +29,7 @@ def change_log(
 ) -> DataFrame:
     """The events of `tables` as a change log with the declared `columns`.
 
-    If the tables come with the name of a key, that column, or else `id`, is their `row_id`. Messages
+    If the tables come with a key's name, that column, or else `id`, is their `row_id`. Messages
     without a payload only serve the broker's compaction and are skipped. An unreadable event or
     value raises an error, since going on without it would leave a mirror wrong for good.
     """

@@ -31,7 +31,8 @@ def load_documents(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     list_entries = partial(_list_entries, uri=uri, pattern=pattern)
     folders, levels = spark.sql("SELECT '' AS name"), []
     while not folders.isEmpty():
-        levels.append(checkpointed(folders.mapInArrow(list_entries, "name string, is_folder boolean")))
+        listed = folders.mapInArrow(list_entries, "name string, is_folder boolean")
+        levels.append(checkpointed(listed))
         folders = levels[-1].where("is_folder").repartition(tasks, "name")
     files = reduce(DataFrame.union, levels).where("NOT is_folder").repartition(tasks, "name")
     loaded = files.mapInArrow(partial(_read_files, uri=uri), "file_name string, content binary")

@@ -27,7 +27,7 @@ class Batch:
     previous batch, which makes a replay after a failure give the same tables.
 
     A table in which later batches look rows up is stored in the order that `sorted_by` gives it.
-    Tables that are merged with their own earlier rows are sorted by their keys unless it names them.
+    Tables merged with their own earlier rows are sorted by their keys unless it names them.
     """
 
     def __init__(

@@ -1,4 +1,4 @@
-"""The part of a stored time series that a batch revises, where each row depends on the one before."""
+"""The part of a time series that a batch revises, where each row depends on the one before."""
 
 from collections.abc import Sequence
 
