@@ -19,6 +19,8 @@ HASH_BASE = 0x9E3779B97F4A7C15
 _LETTERS = string.ascii_letters.encode()
 # Signs that neither begin a contraction nor stand inside the name of a special token.
 _PUNCTUATION = b'!"#$%&()*,.:;?@'
+# Two signs among the accented letters, and the capital whose lower case ends in a combining mark.
+_NOT_LETTERS = "×÷İ"
 _WORD_BYTES = _LETTERS + string.digits.encode() + bytes(range(0x80, 0x100))
 _FOREIGN_PUNCTUATION = r"[^\x00-\x7f\pL\pN\pM]+"
 _UNSPACED_SCRIPTS = r"[\p{Han}\p{Hiragana}\p{Katakana}]"
@@ -105,10 +107,11 @@ def _cut_at_token_bounds(texts: pa.Array) -> Words:
 
 
 def _latin_letters(data: np.ndarray) -> np.ndarray:
-    """The bytes of ASCII letters, and those of U+00C0 to U+027F but for the signs × and ÷."""
+    """The bytes of ASCII letters, and those of the letters from U+00C0 to U+027F."""
     letters = among(data, _LETTERS).copy()
     leads = np.flatnonzero(among(data, bytes(range(0xC3, 0xCA))))
-    leads = leads[(data[leads] > 0xC3) | ~among(data[leads + 1], b"\x97\xb7")]
+    for first, second in map(str.encode, _NOT_LETTERS):
+        leads = leads[(data[leads] != first) | (data[leads + 1] != second)]
     letters[leads] = letters[leads + 1] = True
     return letters
 

@@ -32,6 +32,13 @@ def test_plain_words_go_straight_to_the_model(data_root: Path, name: str, spelle
     assert_same_ids(tokenizer, [*texts.to_pylist(), *ODD_TEXTS[1:], "Long" * 2000, mixed])
 
 
+@pytest.mark.parametrize("name", [WORD_TOKENIZER, "byte_bpe_50k.json"])
+def test_every_alphabetic_character_beside_every_kind_of_cut(name: str):
+    frames = ("a{0}. {0}!{0}", "{0} \n{0}\n  {0}'s", " a{0}a {0}\u0301,")
+    texts = [frame.format(chr(code)) for code in range(0x530) for frame in frames]
+    assert_same_ids(Tokenizer.from_file(tokenizer_file(name)), texts)
+
+
 def test_a_tokenizer_that_parts_plain_words_takes_no_shortcut():
     by_case, with_added = (Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER)) for _ in range(2))
     by_case.normalizer = None
