@@ -1,6 +1,7 @@
 """The corpus tables under an input folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from freshet.filesystem import literal_path
 from freshet.session import prepare_session
@@ -13,6 +14,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def on_all_cores(scan: DataFrame) -> DataFrame:
-    """A stored table, dealt out anew only if it has fewer splits than the cluster has cores."""
+    """A stored table, dealt out anew only if it has too few files and splits for all cores."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    if len(scan.inputFiles()) >= cores:
+        return scan
+    splits = scan.select(F.spark_partition_id()).distinct().count()
+    return scan.repartition(cores) if splits < cores else scan
