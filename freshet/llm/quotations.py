@@ -54,8 +54,9 @@ def threaded_dialogues(
     `text` rendered by `template`. Fenced code holds no quotes.
 
     Repeated rows are one message. Different messages with one turn are ordered by a hash, and a
-    null turn comes first. Null `conv_id`s form one conversation. A null text is empty, and a null
-    role is rendered as "unknown".
+    null turn comes first. Where they crowd a part, it is cut into rows of about `block_turns`
+    messages, numbered by `piece`, which is otherwise 0. Null `conv_id`s form one conversation. A
+    null text is empty, and a null role is rendered as "unknown".
     """
     parsed = _parsed(messages, block_turns)
     placed = _in_threads(checkpointed(_links(parsed, min_chars)))
@@ -79,7 +80,7 @@ def threaded_dialogues(
     return dialogues.select(
         "conversation.conv_id",
         F.col("thread.turn").alias("thread"),
-        F.col("block").alias("part"),
+        "block.*",
         "messages",
         F.array_join(rendered, "").alias("text"),
     )
@@ -105,13 +106,33 @@ def quote_lines(text: Column) -> Column:
 def _parsed(messages: DataFrame, block_turns: int) -> DataFrame:
     """Keys that are structs, so that nulls compare as values, and each message's `lines`."""
     turn, text = F.col("turn").cast("bigint"), F.coalesce("text", F.lit(""))
-    return messages.select(
+    keyed = messages.select(
         F.struct("conv_id").alias("conversation"),
         F.struct(turn.alias("turn"), F.xxhash64("role", text).alias("content")).alias("message"),
-        floor_quotient(F.greatest(turn, F.lit(0)), block_turns).alias("block"),
+        floor_quotient(F.greatest(turn, F.lit(0)), block_turns).alias("part"),
         "role",
-        quote_lines(text).alias("lines"),
+        "text",
     )
+    block, lines = F.struct("part", "piece").alias("block"), quote_lines(text).alias("lines")
+    return _in_pieces(keyed, block_turns).select(*_MESSAGE, block, "role", lines)
+
+
+def _in_pieces(keyed: DataFrame, size: int) -> DataFrame:
+    """Each part's messages in order, with a new `piece` after about every `size` of them.
+
+    A rank is estimated from the number of messages in earlier turns and the message's own hash, so
+    no task has to sort a turn that many messages share.
+    """
+    part = ["conversation", "part"]
+    if keyed.groupBy(*part).count().where(F.col("count") > size).isEmpty():
+        return keyed.withColumn("piece", F.lit(0).cast("bigint"))
+    slotted, slot = keyed.withColumn("slot", F.struct("message.turn")), [*part, "slot"]
+    turns = slotted.groupBy(*slot).agg(F.count_distinct("message.content").alias("peers"))
+    earlier = F.sum("peers").over(Window.partitionBy(*part).orderBy("slot")) - F.col("peers")
+    counted = balanced_join(slotted, checkpointed(turns.withColumn("earlier", earlier)), slot)
+    share = F.shiftright("message.content", 32) / 2**32 + 0.5
+    rank = F.col("earlier") + F.floor(share * F.col("peers"))
+    return counted.withColumn("piece", floor_quotient(rank, size))
 
 
 def _own_text(lines: Column) -> Column:

@@ -73,6 +73,16 @@ def test_a_random_reply_tree_is_rebuilt(spark, block_turns):
     ]
 
 
+def test_messages_that_share_a_few_turns_are_cut_into_bounded_rows(spark):
+    sent = [(None, (None, 0, 1)[n % 3], "user", prose(n, 5)) for n in range(400)]
+    messages = spark.createDataFrame(sent * 2, MESSAGES)
+    [whole] = threaded_dialogues(messages, 400).collect()
+    pieces = threaded_dialogues(messages, 100).orderBy("piece").collect()
+    assert [(row.part, row.piece) for row in pieces] == [(0, n) for n in range(4)]
+    assert max(len(row.messages) for row in pieces) < 130
+    assert [message for row in pieces for message in row.messages] == whole.messages
+
+
 def test_odd_rows(spark):
     long = "\n".join(prose(n, 10) for n in range(20_000))
     rows = [
