@@ -1,5 +1,6 @@
 """The keys that a batch of input affects, used to read no more history than they need."""
 
+from collections.abc import Iterator
 from functools import cached_property, reduce
 from itertools import batched
 from operator import add
@@ -12,15 +13,16 @@ from freshet.operators.joins import matching
 
 # Up to this many values are named one by one, so that a scan reads only the pages that hold them.
 LISTED_VALUES = 600
-# More keys are described by ranges: one for each of up to this many days, or else one for all.
-SEPARATE_DAYS = 32
+# More keys are described by up to this many ranges.
+SEPARATE_RANGES = 64
 # Keys of at most this many bytes are broadcast, so that stored rows are sifted where they lie.
 BROADCAST_BYTES = 32 * 2**20
 
 # Parquet would treat a longer list of values as the range from its least to its greatest.
 _VALUES_PER_LIST = 10
 _TIMES = ("timestamp", "timestamp_ntz")
-_ORDERED = (*_TIMES, "date", "bigint", "int", "string")
+_INTEGERS = ("bigint", "int")
+_ORDERED = (*_TIMES, "date", *_INTEGERS, "string")
 
 
 class Scope:
@@ -64,15 +66,29 @@ class Scope:
         return " AND ".join(["true", *map(_among, self._ordered_keys, columns)]), sum(sizes)
 
     def _ranges(self, size: Column) -> tuple[str, int]:
-        """Ranges are taken day by day, so one very late row does not open all history since."""
-        days = [F.to_date(key) for key, kind in self._ordered_keys.items() if kind in _TIMES][:1]
+        """Ranges are taken group by group, so a stray key does not open all history up to it."""
         within = F.concat_ws(" AND ", F.lit("true"), *map(_range, self._ordered_keys.items()))
         extents = F.sum(size).alias("size"), within.alias("within")
-        boxes = self.keys.groupBy(*days).agg(*extents).take(SEPARATE_DAYS + 1)
-        if len(boxes) > SEPARATE_DAYS:
-            boxes = self.keys.agg(*extents).take(1)
+        for groups in self._groupings():
+            boxes = self.keys.groupBy(*groups).agg(*extents).take(SEPARATE_RANGES + 1)
+            if len(boxes) <= SEPARATE_RANGES:
+                break
         return " OR ".join(box.within for box in boxes), sum(box.size for box in boxes)
 
+    def _groupings(self) -> Iterator[list[Column]]:
+        """By day, then by equal slices of the days or of an integer key, then all as one."""
+        kinds = self._ordered_keys.items()
+        days = [F.unix_date(F.to_date(key)) for key, kind in kinds if kind in _TIMES]
+        numbers = days + [F.col(key) for key, kind in kinds if kind in _INTEGERS]
+        if days:
+            yield days[:1]
+        if numbers:
+            position = numbers[0].cast("double")
+            ends = map(F.lit, self.keys.agg(F.min(position), F.max(position)).first())
+            # The greatest value and null each form one more group.
+            yield [F.width_bucket(position, *ends, SEPARATE_RANGES - 2)]
+        yield []
+
 
 EVERYTHING = Scope()
 
