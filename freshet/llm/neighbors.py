@@ -26,7 +26,7 @@ CENTRE_SAMPLE = 4096
 # The vector components in a shard or a block, which bound a task's memory.
 TILE_VALUES = 2**21
 
-_INDEX = "id bigint, vector array<double>, bits binary, scale double, offset double, error double"
+_INDEX = "id bigint, vector {}, bits binary, scale double, offset double, error double"
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -54,7 +54,8 @@ class BitIndex:
         sample = vectors.orderBy(F.xxhash64("id"), "id").limit(centre_sample).toArrow()
         centres = {length: _matrix(rows).mean(axis=0) for length, rows in _by_length(sample)}
         quantizer = Quantizer(centres, min_bits, seed)
-        coded = vectors.mapInArrow(partial(_with_codes, quantizer=quantizer), _INDEX)
+        schema = _INDEX.format(dict(vectors.dtypes)["vector"])
+        coded = vectors.mapInArrow(partial(_with_codes, quantizer=quantizer), schema)
         return cls(checkpointed(coded), quantizer)
 
     def search(
@@ -69,7 +70,6 @@ class BitIndex:
         """
         spark, asking = queries.sparkSession, _usable(queries)
         shards, blocks = (_parts(rows, tile_values) for rows in (self.rows, asking))
-        blocks = max(blocks, math.ceil(spark.sparkContext.defaultParallelism / shards))
         tasks = min(shards * blocks, int(spark.conf.get(PARTITIONS_SETTING)))
         tile = F.col("shard").cast("bigint") * blocks + F.col("block")
         sides = (
@@ -104,7 +104,10 @@ class BitIndex:
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
-    vector = F.col("embedding").cast("array<double>")
+    """Single-precision vectors are stored and shuffled as they are; `_matrix` widens them."""
+    vector = F.col("embedding")
+    if dict(embeddings.dtypes).get("embedding") != "array<float>":
+        vector = vector.cast("array<double>")
     finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
     usable = F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda value: value != 0)
     rows = in_small_batches(embeddings).where(usable)
@@ -130,7 +133,7 @@ def _by_length(rows: pa.Table) -> Iterator[tuple[int, pa.RecordBatch]]:
 
 
 def _matrix(rows: pa.RecordBatch) -> np.ndarray:
-    return rows["vector"].flatten().to_numpy().reshape(len(rows), -1)
+    return np.asarray(rows["vector"].flatten(), np.float64).reshape(len(rows), -1)
 
 
 def _with_codes(

@@ -66,6 +66,13 @@ def test_recall_with_a_third_of_the_vectors_equal(spark, tile_values):
     assert [row.score for row in rows] == pytest.approx(exact, rel=1e-12)
 
 
+def test_double_precision_vectors_keep_all_their_digits(spark):
+    rows = [(0, [1.0, 0.0]), (1, [1.0, 3.0]), (2, [1 + 2.0**-40, 3.0])]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    found = BitIndex.build(table).search(table.where("vec_id = 0"), 2)
+    assert found.orderBy("rank").collect() == [(0, 1, 2, 1 + 2.0**-40), (0, 2, 1, 1.0)]
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = [
