@@ -34,6 +34,10 @@ PREFERRED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line of each expression would slow the planning of every batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every batch runs the same generated code, which is compiled again once it leaves this cache.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader of its own, no stream could use the code that was compiled for another.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
