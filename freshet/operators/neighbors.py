@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from freshet.functions.vectors import best_hits, by_length
-from freshet.session import checkpointed
+from freshet.session import PARTITIONS_SETTING, checkpointed
 
 # Finds the best `k` hits of a tile's queries among its candidates.
 TileSearch = Callable[[pa.Table, pa.Table, int], Iterator[pa.RecordBatch]]
@@ -22,6 +22,8 @@ TileSearch = Callable[[pa.Table, pa.Table, int], Iterator[pa.RecordBatch]]
 BROADCAST_VALUES = 2**18
 # Beyond that, a task compares about this many queries with about this many candidates.
 TILE_ROWS = 8192
+# A row is copied to at most this many tiles where it lies; for more, its side is dealt out first.
+COPIES_IN_PLACE = 8
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -63,18 +65,24 @@ def search_cells(
 ) -> DataFrame:
     """The hits that `search` finds for each query among the candidates with the same `cell`.
 
-    A cell larger than `tile_rows` on either side becomes a grid of tiles, so that no task holds
-    more than a tile, however many rows the cell has. Both sides are computed once and stored.
+    A cell larger than `tile_rows` on either side becomes a grid of tiles, which are spread over the
+    tasks and searched one at a time. Both sides are computed once and stored. The size of each
+    cell's grid is broadcast, so cells must be far fewer than rows.
     """
     queries, candidates = checkpointed(queries), checkpointed(candidates)
 
     def bands(side: DataFrame, name: str) -> DataFrame:
         return side.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias(name))
 
-    grid = bands(queries, "rows").join(bands(candidates, "columns"), "cell")
+    grid = checkpointed(bands(queries, "rows").join(bands(candidates, "columns"), "cell"))
+    copies = grid.agg(F.max("rows").alias("rows"), F.max("columns").alias("columns")).first()
 
     def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
-        return side.join(grid, "cell").select(
+        if (copies[other] or 0) > COPIES_IN_PLACE:
+            # Without a count, Spark would merge the partitions of a side that is still small.
+            side = side.repartition(int(side.sparkSession.conf.get(PARTITIONS_SETTING)), "id")
+        # A shuffled join would bring a whole cell to one task before it is cut into tiles.
+        return side.join(F.broadcast(grid), "cell").select(
             # Fresh aliases keep the two sides apart when both come from the same table.
             *(F.col(name).alias(name) for name in side.columns),
             F.pmod(F.xxhash64("id"), F.col(own)).alias(own),

@@ -34,6 +34,10 @@ class EventLog:
     def rows_written(self) -> int:
         return sum(task["Output Metrics"]["Records Written"] for task in self._tasks())
 
+    def most_rows_shuffled_by_a_task(self) -> int:
+        writes = (task["Shuffle Write Metrics"] for task in self._tasks())
+        return max(write["Shuffle Records Written"] for write in writes)
+
     def _tasks(self) -> Iterator[dict]:
         """The tasks of the recording thread and of those it started; others may run beside them."""
         jobs = self._events("SparkListenerJobStart")

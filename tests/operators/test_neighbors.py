@@ -8,6 +8,8 @@ import pytest
 
 from freshet.operators.neighbor_graph import approximate_neighbors
 from freshet.operators.neighbors import nearest
+from freshet.session import temporary_settings
+from tests.events import recording
 from tests.support import assert_rows, rows_of
 
 SCHEMA = "id bigint, vector array<double>"
@@ -44,6 +46,26 @@ def test_exact_search_by_broadcast_and_by_tiles(spark, limits):
     assert_rows(found, all_pairs(queries, candidates, 5))
 
 
+@pytest.mark.parametrize("asked, offered", [(32, 1024), (1024, 32)])
+def test_no_task_deals_a_whole_side_or_all_its_copies_to_the_tiles(spark, tmp_path, asked, offered):
+    def vectors(first: int, count: int):
+        ids = spark.range(first, first + count, numPartitions=math.ceil(count / 128))
+        return ids.selectExpr("id", "array(sin(id), cos(id * id), sin(id / 7)) AS vector")
+
+    queries, candidates = vectors(10_000, asked), vectors(0, offered)
+    # Spark would merge partitions as small as these, wherever their rows had been sent.
+    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with temporary_settings(spark, unmerged), recording(spark, tmp_path) as events:
+        found = nearest(queries, candidates, 1, broadcast_values=0, tile_rows=32).toArrow()
+    assert_rows(spark.createDataFrame(found), all_pairs(queries.collect(), candidates.collect(), 1))
+    assert events.most_rows_shuffled_by_a_task() < max(asked, offered) / 2
+
+
+def test_tiles_find_nothing_where_no_lengths_agree(spark):
+    queries, candidates = (with_unusable(spark, [(n, [1.0] * n)]) for n in (2, 3))
+    assert nearest(queries, candidates, 5, broadcast_values=0).isEmpty()
+
+
 def test_approximate_search_finds_most_neighbours_of_awkward_vectors(spark):
     chance = np.random.default_rng(2)
     scattered = chance.normal(size=(400, 24))
