@@ -15,6 +15,8 @@ from freshet.operators.joins import matching
 LISTED_VALUES = 600
 # More keys are described by up to this many ranges.
 SEPARATE_RANGES = 64
+# Up to this many days get a range each. Of more, those that follow one another share a range.
+SEPARATE_DAYS = 32
 # Keys of at most this many bytes are broadcast, so that stored rows are sifted where they lie.
 BROADCAST_BYTES = 32 * 2**20
 
@@ -69,25 +71,31 @@ class Scope:
         """Ranges are taken group by group, so a stray key does not open all history up to it."""
         within = F.concat_ws(" AND ", F.lit("true"), *map(_range, self._ordered_keys.items()))
         extents = F.sum(size).alias("size"), within.alias("within")
-        for groups in self._groupings():
-            boxes = self.keys.groupBy(*groups).agg(*extents).take(SEPARATE_RANGES + 1)
-            if len(boxes) <= SEPARATE_RANGES:
+        for groups, most in self._groupings():
+            boxes = self.keys.groupBy(*groups).agg(*extents).take(most + 1)
+            if len(boxes) <= most:
                 break
         return " OR ".join(box.within for box in boxes), sum(box.size for box in boxes)
 
-    def _groupings(self) -> Iterator[list[Column]]:
-        """By day, then by equal slices of the days or of an integer key, then all as one."""
+    def _groupings(self) -> Iterator[tuple[list[Column], int]]:
+        """Ways to group the keys, each with the most groups that it may form.
+
+        By day, by run of days, by equal slices of the days or of an integer key, then all as one.
+        """
         kinds = self._ordered_keys.items()
         days = [F.unix_date(F.to_date(key)) for key, kind in kinds if kind in _TIMES]
         numbers = days + [F.col(key) for key, kind in kinds if kind in _INTEGERS]
         if days:
-            yield days[:1]
+            yield days[:1], SEPARATE_DAYS
+            found = self.keys.select(days[0]).distinct().take(SEPARATE_RANGES + 1)
+            if len(found) <= SEPARATE_RANGES:
+                yield [_run_of(days[0], {row[0] for row in found} - {None})], SEPARATE_RANGES
         if numbers:
             position = numbers[0].cast("double")
             ends = map(F.lit, self.keys.agg(F.min(position), F.max(position)).first())
             # The greatest value and null each form one more group.
-            yield [F.width_bucket(position, *ends, SEPARATE_RANGES - 2)]
-        yield []
+            yield [F.width_bucket(position, *ends, SEPARATE_RANGES - 2)], SEPARATE_RANGES
+        yield [], 1
 
 
 EVERYTHING = Scope()
@@ -97,6 +105,11 @@ def _bytes(key: str, kind: str) -> Column:
     return F.zeroifnull(F.octet_length(quoted(key))) + 8 if kind == "string" else F.lit(8)
 
 
+def _run_of(day: Column, days: set[int]) -> Column:
+    """The number of the run of consecutive `days` in which `day` lies; null for null."""
+    return reduce(add, ((day >= first).cast("int") for first in days if first - 1 not in days))
+
+
 def _literal(value: Column, kind: str) -> Column:
     """SQL for a constant equal to `value`; in hexadecimal, no character needs an escape."""
     digits = F.hex(value.cast("string"))
